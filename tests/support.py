@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
@@ -9,19 +9,35 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tests.odd_shop import topic_of
+from wakeline.sources.schemas import MESSAGE, ddl
 
 
 def sample_dir(scale: str = "sf0.01") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """Rows as a DataFrame, sent through Arrow so that no Python worker is needed to read them."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
+
+
+def messages_of(spark: SparkSession, payloads: Iterable[str | dict | None]) -> DataFrame:
+    return frame(spark, topic_of(payloads), ddl(MESSAGE))
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        if files := [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet({files})")
     return pa.table(connection.sql(sql))
 
 
@@ -42,16 +58,17 @@ def ordered(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """The same column names, types and rows. Doubles may differ in their last digits."""
+def assert_matches_sql(rows: DataFrame, data_dir: str | Path, sql: str) -> int:
+    """Check names, types and rows, and return the number of rows. Doubles may differ in their last digits."""
     found, expected = rows.toArrow(), run_sql(data_dir, sql)
-    assert found.column_names == expected.column_names
+    assert found.column_names == expected.column_names, found.column_names
     for ours, theirs in zip(found.schema, expected.schema):
         assert pa.types.is_nested(ours.type) or ours.type == theirs.type, ours.name
     found_rows, expected_rows = (ordered(tuple(r.values()) for r in table.to_pylist()) for table in (found, expected))
     for ours, theirs in zip(found_rows, expected_rows):
         assert all(map(_same, ours, theirs)), f"{ours} != {theirs}"
-    assert len(found_rows) == len(expected_rows)
+    assert len(found_rows) == len(expected_rows), f"{len(found_rows)} rows instead of {len(expected_rows)}"
+    return len(found_rows)
 
 
 def _same(ours: object, theirs: object) -> bool:

@@ -37,6 +37,12 @@ class JsonFormat:
 LENIENT = JsonFormat(ignore_errors=True)
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal freshly read messages out to all cores if they came in fewer splits. Parsing costs more than moving them."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() <= cores else messages
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``parsed``, for the functions in ``wakeline.functions.json``, and ``is_object``."""
     # Filters can't be pushed through a generator, so each payload is parsed once however often it is used.

@@ -27,14 +27,15 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error_share:
     threshold = min_share - error_share
     most = math.ceil(1 / (threshold - error_share))
     sketches = (
-        rows.select(F.col(column).alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .where("value IS NOT NULL")
+        rows.where(F.isnotnull(column))
+        .select(F.col(column).alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("row_count"))
     )
+    # Spark fails to combine no sketches at all. With a constant key there is then no group to combine.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(row_count) AS total_rows")
-        .where("total_rows > 0")
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("row_count").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (value, estimate)", "total_rows")
         .where(F.col("estimate") >= F.col("total_rows") * threshold)
     )

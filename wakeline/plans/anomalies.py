@@ -47,10 +47,10 @@ def metric_anomaly_model(
 
 
 def _observations(source: ParquetSource) -> DataFrame:
-    gauges = readings(source.topic(GAUGE_TOPIC), _FIELDS, not_null="value").withColumns(
+    gauges = readings(source.to_decode(GAUGE_TOPIC), _FIELDS, not_null="value").withColumns(
         {"topic": F.lit(GAUGE_TOPIC), "observed": F.col("value").cast("double")}
     )
-    steps = along_series(readings(source.topic(COUNTER_TOPIC), _FIELDS).where("value >= 0")).scan(
+    steps = along_series(readings(source.to_decode(COUNTER_TOPIC), _FIELDS).where("value >= 0")).scan(
         earlier=previous(F.struct("msg_time", "value"))
     )
     gain = F.expr("IF(value < earlier.value, value, value - earlier.value)")

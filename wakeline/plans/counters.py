@@ -70,7 +70,7 @@ def counter_trend_fit(spark: SparkSession, data_dir: str, *, horizon_seconds: in
 
 
 def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings(ParquetSource(spark, data_dir).topic(COUNTER_TOPIC), [*SERIES, "value"], not_null="value")
+    return readings(ParquetSource(spark, data_dir).to_decode(COUNTER_TOPIC), [*SERIES, "value"], not_null="value")
 
 
 _ALONG_SERIES_SQL = f"(PARTITION BY resource_id, metric ORDER BY {MESSAGE_ORDER_SQL})"

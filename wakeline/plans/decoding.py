@@ -23,12 +23,12 @@ METRIC_TOPICS = (GAUGE_TOPIC, COUNTER_TOPIC)
 
 def json_lenient_decode(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
     """Each metric event under the declared schema. Bad messages are skipped and bad fields are null."""
-    return readings(ParquetSource(spark, data_dir).topic(topic), METRIC_EVENT).select(*MESSAGE_ID, *METRIC_EVENT)
+    return readings(ParquetSource(spark, data_dir).to_decode(topic), METRIC_EVENT).select(*MESSAGE_ID, *METRIC_EVENT)
 
 
 def json_strict_check(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
     """Each message's verdict, and whether a strict ``decode`` would pass it, without and with ``fail_on_missing``."""
-    checked = check_messages(ParquetSource(spark, data_dir).topic(topic), METRIC_EVENT)
+    checked = check_messages(ParquetSource(spark, data_dir).to_decode(topic), METRIC_EVENT)
     verdicts = checked.select(*MESSAGE_ID, "verdict", "missing_fields").distinct()
     return verdicts.selectExpr(
         "*", "verdict IN ('ok', 'missing_field') AS passes_strict", "verdict = 'ok' AS passes_complete"
@@ -39,7 +39,7 @@ def json_timestamp_decode(
     spark: SparkSession, data_dir: str, *, topic: str = CHANGE_TOPIC, path: str = "after.utime"
 ) -> DataFrame:
     """The string at ``path`` of each message that has one, read under the SQL and under the ISO-8601 format."""
-    objects = parse_messages(ParquetSource(spark, data_dir).topic(topic)).where("is_object")
+    objects = parse_messages(ParquetSource(spark, data_dir).to_decode(topic)).where("is_object")
     texts = objects.select(*MESSAGE_ID, json.exact_string("parsed", path).alias("raw_text"))
     times = {"sql_time": parse_time("raw_text", "SQL"), "iso_time": parse_time("raw_text", "ISO-8601")}
     return texts.where("raw_text IS NOT NULL").distinct().withColumns(times)
@@ -54,7 +54,7 @@ def json_schemaless_decode(
     output: str | None = None,
 ) -> DataFrame:
     """Every leaf of every message with its path and type. Other messages are quarantined, or stop the job."""
-    messages = ParquetSource(spark, data_dir).topic(topic)
+    messages = ParquetSource(spark, data_dir).to_decode(topic)
     parsed = parse_messages(messages.select(*MESSAGE_ID, "payload").distinct())
     if fail_on_malformed:
         return leaves(require(parsed, F.col("is_object"), F.lit("malformed")), MESSAGE_ID)
@@ -103,7 +103,7 @@ def change_envelope_decode(
     return change_events(envelopes).select(*MESSAGE_ID, "op", "table_name", "pos", "id", "row_json")
 
 
-JSON_LENIENT_DECODE_SQL = f"SELECT * EXCLUDE (msg_time) FROM {readings_sql(GAUGE_TOPIC)}"
+JSON_LENIENT_DECODE_SQL = f"SELECT * EXCLUDE (msg_time, body) FROM {readings_sql(GAUGE_TOPIC)}"
 
 JSON_STRICT_CHECK_SQL = f"""
     SELECT topic_partition, msg_offset,

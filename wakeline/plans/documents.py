@@ -17,7 +17,7 @@ from wakeline.sql_fragments import millis_sql, readings_sql, records_sql, window
 
 def document_ids(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
     """Each series' document id, and how many series share it and would overwrite each other in an index."""
-    events = readings(ParquetSource(spark, data_dir).topic(topic), SERIES)
+    events = readings(ParquetSource(spark, data_dir).to_decode(topic), SERIES)
     series = events.groupBy(*SERIES).agg(document_id(SERIES).alias("doc_id"), F.count("*").alias("readings"))
     # An id is shared by at most four keys for each delimiter in it, so these groups are tiny.
     return series.withColumn("keys_sharing", F.count("*").over(Window.partitionBy("doc_id")))

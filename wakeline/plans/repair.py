@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import names_where
 from wakeline.operators.changelog import newest_records, with_millisecond_times
 from wakeline.sinks.index import DocumentIndex
+from wakeline.sinks.indexes import ITEMS_MIRROR, USERS_MIRROR
+from wakeline.sources.parquet import ParquetSource
 from wakeline.storage import materialize
 
 
@@ -39,3 +41,12 @@ def repair_index(index: DocumentIndex, snapshot: DataFrame, log: DataFrame) -> D
         "IF(deleted, 'delete', 'upsert') AS action",
         "IF(finding = 'outdated', differing, NULL) AS differing",
     )
+
+
+def repair_mirror(spark: SparkSession, data_dir: str, *, output: str, table: str = "order_items") -> DataFrame:
+    """Repair the index of ``users`` or ``order_items`` in ``output`` against the table's snapshot and changes."""
+    mirrors = {mirror.table.name: mirror for mirror in (USERS_MIRROR, ITEMS_MIRROR)}
+    if table not in mirrors:
+        raise ValueError(f"no index mirrors {table!r}; use one of {', '.join(mirrors)}")
+    mirror, source = mirrors[table], ParquetSource(spark, data_dir)
+    return repair_index(mirror.index(spark, output), source.snapshot(mirror.table), source.changes(mirror.table))

@@ -17,14 +17,14 @@ from wakeline.storage import materialize
 
 def resource_roots(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
     """Each resource's root and depth, or that its parents end at an id that never reports, or in a loop."""
-    messages = ParquetSource(spark, data_dir).topic(topic)
+    messages = ParquetSource(spark, data_dir).to_decode(topic)
     events = metric_events(messages, ["resource_id", "parent_id"], not_null="resource_id")
     return find_roots(_links(events)).withColumnRenamed("id", "resource_id")
 
 
 def resource_subtree_totals(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
     """Per ancestor and metric: the count, sum and maximum of the latest values of everything at or beneath it."""
-    messages = ParquetSource(spark, data_dir).topic(topic)
+    messages = ParquetSource(spark, data_dir).to_decode(topic)
     events = metric_events(messages, [*SERIES, "value", "parent_id"], not_null="resource_id")
     per_series = events.groupBy(*SERIES).agg(
         last_reading("parent_id").alias("last"),

@@ -57,7 +57,7 @@ def window_delta(
     spark: SparkSession, data_dir: str, *, topic: str = COUNTER_TOPIC, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Each series' last value minus its first, per window."""
-    events = readings(ParquetSource(spark, data_dir).topic(topic), METRIC_EVENT, not_null="value")
+    events = readings(ParquetSource(spark, data_dir).to_decode(topic), METRIC_EVENT, not_null="value")
     windows = in_windows(events, window_seconds).groupBy(*WINDOW_KEY)
     ends = windows.agg(
         F.count("*").alias("readings"),
@@ -79,7 +79,7 @@ def zero_steps(
     spark: SparkSession, data_dir: str, *, topic: str = COUNTER_TOPIC, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Every step of the window fold at which the next value equals the accumulator."""
-    events = readings(ParquetSource(spark, data_dir).topic(topic), [*SERIES, "value"], not_null="value")
+    events = readings(ParquetSource(spark, data_dir).to_decode(topic), [*SERIES, "value"], not_null="value")
     return steps_to_zero(fold_steps(materialize(in_windows(events, window_seconds))))
 
 
@@ -92,7 +92,7 @@ def window_fold_backfill(
     output: str | None = None,
 ) -> DataFrame:
     """Fold a stored topic, replace the stored results of the windows it covers, and return the whole table."""
-    events = readings(ParquetSource(spark, data_dir).topic(topic), METRIC_EVENT, not_null="value")
+    events = readings(ParquetSource(spark, data_dir).to_decode(topic), METRIC_EVENT, not_null="value")
     folds = fold_windows(materialize(in_windows(events, window_seconds)), carry=["resource", "parent_id"])
     path = f"{output or new_folder(spark, 'folds')}/window_folds_{window_seconds}s"
     table = KeyedTable(spark, path, FOLDS, WINDOW_KEY, time_column="window_start")
@@ -103,7 +103,7 @@ def metric_rollups(
     spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC, output: str | None = None
 ) -> DataFrame:
     """Summarise gauges per kind of resource and metric at three grains, replacing the stored windows they cover."""
-    events = readings(ParquetSource(spark, data_dir).topic(topic), ["resource", "metric", "value"], not_null="value")
+    events = readings(ParquetSource(spark, data_dir).to_decode(topic), ["resource", "metric", "value"], not_null="value")
     windows = in_windows(events, ROLLUP_GRAINS[0]).groupBy("resource", "metric", "window_start")
     finest = windows.agg(
         F.count("*").alias("readings"),
@@ -133,7 +133,7 @@ def metric_rollups(
 
 def metric_quantiles_approx(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
     """The estimated median, 95th and 99th percentile of each metric per hour, from mergeable sketches."""
-    events = readings(ParquetSource(spark, data_dir).topic(topic), ["metric", "value"], not_null="value")
+    events = readings(ParquetSource(spark, data_dir).to_decode(topic), ["metric", "value"], not_null="value")
     hours = events.groupBy("metric", window_start("msg_time", HOUR).alias("hour_start"))
     # This sketch keeps 64-bit integers as they are, whereas percentile_approx passes them through doubles.
     sketches = hours.agg(

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from wakeline.sources.jdbc import Database
 from wakeline.sources.schemas import SourceTable, conform, ddl
 
-_DEFAULT_TEXT_LENGTH = 256
-
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -28,7 +26,6 @@ class DatabaseTable:
         self._write(conform(rows, self.table.columns), "append")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        texts = [name for name, sql_type in self.table.columns.items() if sql_type == "string"]
-        types = ddl({name: f"varchar({self.table.max_lengths.get(name, _DEFAULT_TEXT_LENGTH)})" for name in texts})
+        types = ddl({name: f"varchar({length})" for name, length in self.table.max_lengths.items()})
         options = {"createTableColumnTypes": types, "numPartitions": str(self.connections), **self.database.options}
         rows.write.jdbc(self.database.url, self.table.name, mode, options)

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -113,7 +113,7 @@ class RecordingTransport:
 
     def attempts(self, spark: SparkSession) -> DataFrame:
         """One row for each action of each stored request, numbered by ``action_no``."""
-        requests = spark.read.schema(_REQUEST_SCHEMA).json(self.uri)
+        requests = spark.read.schema(_REQUEST_SCHEMA).json(unquote(self.uri))
         actions = requests.selectExpr("writer", "request_no", "posexplode(actions) AS (position, sent)")
         return actions.selectExpr("writer", "request_no", "position + 1 AS action_no", "sent.*")
 

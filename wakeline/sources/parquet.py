@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.changelog import current_rows
+from wakeline.operators.decode import spread
 from wakeline.sources.schemas import MESSAGE, Columns, SourceTable, conform, ddl
+from wakeline.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,10 @@ class ParquetSource:
     def topic(self, topic: str) -> DataFrame:
         return self.spark.read.schema(ddl(MESSAGE)).parquet(self._path(topic))
 
+    def to_decode(self, topic: str) -> DataFrame:
+        """A topic in enough splits to keep every core parsing."""
+        return spread(self.topic(topic))
+
     def change_stream(self, table: SourceTable) -> DataFrame:
         return self._stream(table.log, table.log_columns)
 
@@ -49,6 +55,8 @@ class ParquetSource:
         return f"{self.folder}/{name}.parquet"
 
     def _stream(self, name: str, columns: Columns) -> DataFrame:
+        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self._path(name)} doesn't exist; an input without rows yet is an empty folder")
         reader = self.spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", self.batch_bytes)
-        # A plain path must be a folder. As a pattern it may also match a single file, or nothing yet.
+        # A plain path must be a folder. As a pattern it may also match a single file.
         return reader.parquet(self._path(f"{{{name}}}"))

@@ -59,7 +59,7 @@ def readings_sql(topic: str, condition: str = "true") -> str:
     return f"""(
         SELECT * FROM (
             SELECT {MESSAGE_ORDER_SQL}, body ->> '$.resource' AS resource, body ->> '$.resource_id' AS resource_id,
-                   body ->> '$.metric' AS metric, {VALUE_SQL} AS value, body ->> '$.parent_id' AS parent_id
+                   body ->> '$.metric' AS metric, {VALUE_SQL} AS value, body ->> '$.parent_id' AS parent_id, body
             FROM {messages_sql(topic)} WHERE body IS NOT NULL)
         WHERE {condition})"""
 
@@ -70,7 +70,8 @@ def series_windows_sql(seconds: int) -> str:
         SELECT resource_id, metric, {window_sql("msg_time", seconds)} AS window_start,
                list(value ORDER BY {MESSAGE_ORDER_SQL}) AS vals,
                first(resource ORDER BY {MESSAGE_ORDER_SQL}) AS resource,
-               first(parent_id ORDER BY {MESSAGE_ORDER_SQL}) AS parent_id
+               first(parent_id ORDER BY {MESSAGE_ORDER_SQL}) AS parent_id,
+               first(body ORDER BY {MESSAGE_ORDER_SQL}) AS body
         FROM {readings_sql(COUNTER_TOPIC, "value IS NOT NULL")} GROUP BY 1, 2, 3)"""
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import json
 from wakeline.functions.times import time_literal
-from wakeline.operators.decode import parse_messages
+from wakeline.operators.decode import parse_messages, spread
 from wakeline.operators.frequent import hot_values
 from wakeline.operators.joins import salted_join
 from wakeline.sinks.index import DocumentIndex
@@ -66,9 +66,6 @@ class TopicArchive(TopicJob):
         if starts is not None:
             self.starts.replace(starts)
 
-    def stream(self) -> DataFrame:
-        return self.messages()
-
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
             self.archive.append_new(self._from_start(batch) if self.starts.exists() else batch, MESSAGE_ORDER, tag)
@@ -100,7 +97,7 @@ class MessageDedupe(TopicJob):
         self.sends = Table(self.spark, f"{output}/{self.name}", columns, time_column="msg_time")
 
     def stream(self) -> DataFrame:
-        return self.messages().where("payload IS NOT NULL").select(*self.sends.columns)
+        return super().stream().where("payload IS NOT NULL").select(*self.sends.columns)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
@@ -135,12 +132,10 @@ class AppendDocuments(TopicJob):
         )
         self.quarantine = Quarantine(self.spark, output, self.name)
 
-    def stream(self) -> DataFrame:
-        return self.messages().drop("msg_key")
-
     def apply(self, batch: DataFrame, tag: str) -> None:
         now = F.lit(int(self.clock()))
-        messages = parse_messages(batch).withColumn("fields", F.when(F.col("is_object"), json.members("parsed")))
+        fields = F.when(F.col("is_object"), json.members("parsed"))
+        messages = parse_messages(spread(batch)).withColumn("fields", fields)
         stamped = messages.withColumn("stamped", json.with_fields("fields", {"time": now})).select(
             *MESSAGE_ORDER,
             F.when(~F.col("is_object"), F.col("payload")).alias("payload"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.documents import MICROSECOND_TIMES, document_id
 from wakeline.operators.changelog import latest_per_key
-from wakeline.operators.decode import metric_events
+from wakeline.operators.decode import metric_events, spread
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sources.base import Source
 from wakeline.sources.schemas import GAUGE_TOPIC, MESSAGE, MESSAGE_ORDER, METRIC_EVENT, SERIES, pick, struct_of
@@ -33,11 +33,9 @@ class LatestMetric(TopicJob):
             self.spark, output, "test_sink", {"doc_id": "string"}, METRIC_EVENT, rank=_POSITION, sender=self.sender
         )
 
-    def stream(self) -> DataFrame:
-        return metric_events(self.messages(), METRIC_EVENT).withColumn("doc_id", document_id(["resource_id"]))
-
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.index.write(latest_per_key(batch, ["doc_id"], MESSAGE_ORDER), tag)
+        events = metric_events(spread(batch), METRIC_EVENT).withColumn("doc_id", document_id(["resource_id"]))
+        self.index.write(latest_per_key(events, ["doc_id"], MESSAGE_ORDER), tag)
 
     def result(self) -> DataFrame:
         return self.index.read()
@@ -67,15 +65,12 @@ class ResourceMetrics(TopicJob):
             sender=self.sender,
         )
 
-    def stream(self) -> DataFrame:
-        return metric_events(self.messages(), METRIC_EVENT, not_null="value")
-
     def apply(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            stored = self.index.lookup(batch, SERIES, before=tag).select(*SERIES, F.inline("newest_two"))
+        with cached(metric_events(spread(batch), METRIC_EVENT, not_null="value")) as arrived:
+            stored = self.index.lookup(arrived, SERIES, before=tag).select(*SERIES, F.inline("newest_two"))
             # Spark applies a limit on row_number before the shuffle too, so each task sends two rows per series.
             newest_first = Window.partitionBy(*SERIES).orderBy(*map(F.desc, MESSAGE_ORDER))
-            ranked = batch.unionByName(stored).distinct().withColumn("age", F.row_number().over(newest_first))
+            ranked = arrived.unionByName(stored).distinct().withColumn("age", F.row_number().over(newest_first))
             newest_two = F.sort_array(F.collect_list(F.struct(*_READING)), asc=False)
             series = ranked.where("age <= 2").groupBy(*SERIES).agg(newest_two.alias("newest_two"))
             documents = series.selectExpr("*", "newest_two[0] AS last", "get(newest_two, 1).value AS previous_value")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import json
 from wakeline.operators.changelog import as_writes, change_records, latest_per_key, snapshot_records
-from wakeline.operators.decode import parse_messages
+from wakeline.operators.decode import parse_messages, spread
 from wakeline.operators.envelopes import change_events, invalid_envelopes, read_envelopes
 from wakeline.session import concurrently
 from wakeline.sinks.indexes import ITEMS_MIRROR, USERS_MIRROR, Mirror
@@ -99,17 +99,14 @@ class ChangeTopicMirror(TopicJob):
         }
         self.quarantine = Quarantine(self.spark, output, self.name)
 
-    def stream(self) -> DataFrame:
-        return read_envelopes(self.messages())
-
     def apply(self, batch: DataFrame, tag: str) -> None:
         def route(name: str) -> None:
             table = self.tables[name]
-            events = change_events(batch.where(F.col("table_name") == name))
+            events = change_events(envelopes.where(F.col("table_name") == name))
             table.append(as_writes(latest_per_key(events, table.keys, table.rank)), tag)
 
-        with cached(batch):
-            self.quarantine.add(invalid_envelopes(batch), tag)
+        with cached(read_envelopes(spread(batch))) as envelopes:
+            self.quarantine.add(invalid_envelopes(envelopes), tag)
             concurrently(self.spark, [partial(route, name) for name in self.tables])
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.decode import metric_events
+from wakeline.operators.decode import metric_events, spread
 from wakeline.operators.series import bursts, merge_sessions
 from wakeline.sinks.keyed import KeyedTable, with_deletes
 from wakeline.sinks.table import Table
@@ -42,13 +42,10 @@ class ReportingSessions(TopicJob):
         session = {**key, "session_end": "timestamp_ntz", "readings": "bigint"}
         self.sessions = KeyedTable(self.spark, f"{output}/{self.name}", session, key)
 
-    def stream(self) -> DataFrame:
-        return metric_events(self.messages(), ["resource_id"], not_null="resource_id")
-
     def apply(self, batch: DataFrame, tag: str) -> None:
         resource = ["resource_id"]
-        with cached(batch):
-            fresh = self.seen.append_new(batch, MESSAGE_ORDER, tag)
+        with cached(metric_events(spread(batch), resource, not_null="resource_id")) as events:
+            fresh = self.seen.append_new(events, MESSAGE_ORDER, tag)
         arrived = bursts(fresh, resource, "msg_time", self.gap_seconds)
         with (
             cached(self.sessions.lookup(fresh.select(*resource).distinct(), resource, before=tag)) as stored,
@@ -95,7 +92,7 @@ class ActiveResources(TopicJob):
         self.windows = KeyedTable(self.spark, f"{output}/{self.name}", columns, key)
 
     def stream(self) -> DataFrame:
-        events = metric_events(self.messages(), ["resource", "resource_id"], not_null="resource_id")
+        events = metric_events(super().stream(), ["resource", "resource_id"], not_null="resource_id")
         # A sketch ignores the empty string, which is an id like any other, so it is given the id's hash.
         sketch = F.hll_sketch_agg(F.xxhash64("resource_id"), RESOURCE_SKETCH_BITS)
         return events.groupBy("resource", F.window("msg_time", self.window, self.slide)).agg(

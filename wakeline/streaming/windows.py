@@ -17,7 +17,7 @@ from wakeline.functions import json
 from wakeline.functions.columns import wide
 from wakeline.functions.times import plus_seconds
 from wakeline.operators.changelog import signed_rows
-from wakeline.operators.decode import fields, metric_events, parse_messages
+from wakeline.operators.decode import fields, metric_events, parse_messages, spread
 from wakeline.operators.folds import (
     WINDOW_KEY,
     WINDOW_SECONDS,
@@ -34,7 +34,16 @@ from wakeline.sinks.keyed import KeyedTable, Ledger
 from wakeline.sinks.quarantine import Quarantine
 from wakeline.sinks.table import Table
 from wakeline.sources.base import Source
-from wakeline.sources.schemas import COUNTER_TOPIC, MESSAGE, MESSAGE_ID, MESSAGE_ORDER, METRIC_EVENT, pick, struct_of
+from wakeline.sources.schemas import (
+    COUNTER_TOPIC,
+    MESSAGE,
+    MESSAGE_ID,
+    MESSAGE_ORDER,
+    METRIC_EVENT,
+    SERIES,
+    pick,
+    struct_of,
+)
 from wakeline.sql_fragments import series_windows_sql
 from wakeline.storage import cached
 from wakeline.streaming.job import TopicJob
@@ -84,19 +93,16 @@ class WindowFold(TopicJob):
         self.index = DocumentIndex(self.spark, output, "test_index", _WINDOW, extra=extra, sender=self.sender, **by_time)
         self.quarantine = Quarantine(self.spark, output, self.name)
 
-    def stream(self) -> DataFrame:
-        events = parse_messages(self.messages()).select(*MESSAGE_ORDER, "payload", "is_object", *fields(METRIC_EVENT))
-        return in_windows(events, self.window_seconds)
-
     def apply(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            events = batch.where("is_object AND value IS NOT NULL")
+        decoded = parse_messages(spread(batch)).select(*MESSAGE_ORDER, "payload", "is_object", *fields(METRIC_EVENT))
+        with cached(in_windows(decoded, self.window_seconds)) as messages:
+            events = messages.where("is_object AND value IS NOT NULL")
             touched, *_ = concurrently(
                 self.spark,
                 [
                     lambda: self.openers.append(_first_per_window(events), tag),
                     lambda: self.readings.append(events, tag),
-                    lambda: self.quarantine.add(batch.where("NOT is_object"), tag),
+                    lambda: self.quarantine.add(messages.where("NOT is_object"), tag),
                 ],
             )
         with (
@@ -152,10 +158,6 @@ class ParentWindowTotals(TopicJob):
         totals = {**_PARENT_WINDOW, "series": "bigint", "total_delta": "bigint", "max_delta": "bigint"}
         self.totals = KeyedTable(self.spark, f"{output}/{self.name}", totals, _PARENT_WINDOW, **by_time)
 
-    def stream(self) -> DataFrame:
-        events = metric_events(self.messages(), ["resource_id", "metric", "value", "parent_id"], not_null="value")
-        return in_windows(events, self.window_seconds)
-
     def apply(self, batch: DataFrame, tag: str) -> None:
         changed = self.deltas.append(self._revised_series(batch, tag), tag)
         # Emptied windows have no deltas left, so every changed one gets a row that weighs nothing.
@@ -175,7 +177,8 @@ class ParentWindowTotals(TopicJob):
     def _revised_series(self, batch: DataFrame, tag: str) -> DataFrame:
         """Merge the batch into the stored ends, and return the old and new ``delta`` of each as signed rows."""
         carried = ["value", "parent_id"]
-        arrived = batch.groupBy(*WINDOW_KEY).agg(
+        events = in_windows(metric_events(spread(batch), [*SERIES, *carried], not_null="value"), self.window_seconds)
+        arrived = events.groupBy(*WINDOW_KEY).agg(
             first_reading(*carried).alias("first"), last_reading(*carried).alias("last")
         )
         with cached(arrived):
