@@ -203,5 +203,5 @@ def _envelope(rng: random.Random) -> dict:
         return rng.choice([row] * 10 + [None, "text"])
 
     table = rng.choice(["users", "orders", "order_items"] * 3 + ["coupons", 7, None])
-    position = rng.choice([*range(12), "3", 1.5, 2**63, None])
-    return {"before": image(), "after": image(), "source": {"table": table, "pos": position}, "op": rng.choice("rcuudU")}
+    source = {"table": table, "pos": rng.choice([*range(12), "3", 1.5, 2**63, None])}
+    return {"before": image(), "after": image(), "source": source, "op": rng.choice("rcuudU")}

@@ -81,7 +81,8 @@ def test_envelopes_become_a_typed_log(spark):
         return {"before": before, "after": after, "source": {"table": table, "pos": pos}, "op": op}
 
     old, new = {"id": "1", "age": 30, "utime": "2025-03-01 08:00:00"}, {"id": "2", "utime": "2025-03-01T09:00:00"}
-    topic = [envelope(1, "r", after=old), envelope(2, "u", old, new), envelope(3, "c", after=old, table="coupons"), None]
+    ignored = [envelope(3, "c", after=old, table="coupons"), None]
+    topic = [envelope(1, "r", after=old), envelope(2, "u", old, new), *ignored]
     log = as_log(messages_of(spark, topic), USERS)
     assert tuples(log, "seq", "op", "id", "old_row.age", "new_row.utime") == [
         (1, "c", "1", None, datetime(2025, 3, 1, 8)),

@@ -13,8 +13,10 @@ from pyspark.errors import PySparkException
 
 from tests.odd_shop import topic_of, write_tables
 from tests.support import frame, messages_of, records, sql_records, tuples
+from wakeline.functions.json import field_json
 from wakeline.functions.times import parse_time
 from wakeline.operators.decode import LENIENT, JsonFormat, check_messages, decode, parse_messages
+from wakeline.operators.schemaless import stamp_objects
 from wakeline.plans.decoding import change_envelope_decode, json_schemaless_decode
 from wakeline.sinks.quarantine import Quarantine
 from wakeline.sources.schemas import COUNTER_TOPIC
@@ -121,6 +123,10 @@ def test_names_are_case_sensitive_and_unescaped(spark):
     assert decoded(spark, payloads, "value") == [None, 2, None, 4]
 
 
+def test_half_a_surrogate_pair_leaves_the_other_fields_intact(spark):
+    assert decoded(spark, ['{"metric":"\\ud800","value":3}'], "value") == [3]
+
+
 def test_verdicts(spark):
     payloads = ['{"metric":7,"value":"12"}', '{"metric":"x","value":null}', "{}", '{"value":"abc"}', "[1]"]
     checked = check_messages(messages_of(spark, payloads), SCHEMA)
@@ -190,6 +196,38 @@ def test_leaves_at_any_depth(spark, tmp_path, output):
         json_schemaless_decode(spark, data_dir, fail_on_malformed=True)
 
 
+def exactly(text: str) -> object:
+    return json.loads(text, parse_float=Decimal, object_pairs_hook=sorted)
+
+
+DEEP = "[" * 20 + "]" * 20
+AWKWARD_OBJECTS = [
+    " { \r\n } ",
+    '{"time":null}',
+    '{"a":"\\"time\\":1,\\\\","b":{"time":2,"c":["}",{"time":3}]},\n "time" : {"x":[1,","]} ,"Time":"time"}',
+    f'{{"long":{10**50 + 1},"huge":1e400,"fine":0.{"1" * 45},"time":"$1"}}',
+    f'{{"long":{10**50 + 1},"节点":"😀"}}',
+    f'{{"deep":{DEEP},"time":1}}',
+    f'{{"time":{DEEP},"a":1}}',
+    '{"t\\u0069me":5,"a":null}',
+    json.dumps({"trace": "at line\n" * 50_000, **{f"f{n}": [n] for n in range(20_000)}, "time": 0}),
+]
+
+
+def test_stamping_sets_the_time_and_keeps_everything_else(spark):
+    for row in records(stamp_objects(messages_of(spark, AWKWARD_OBJECTS), 77.9)):
+        sent = dict(exactly(row["payload"]))
+        assert exactly(row["doc"]) == sorted({**sent, "time": 77}.items())
+        assert (row["field_count"], row["replaced_time"]) == (len({*sent, "time"}), "time" in sent)
+        assert len(row["doc"].splitlines()) == 1
+
+
+def test_a_field_is_extracted_whole(spark):
+    parsed = parse_messages(messages_of(spark, [*AWKWARD_OBJECTS, f'{{"time":[{10**50 + 1}]}}']))
+    for payload, found in tuples(parsed.select("payload", field_json("payload", "parsed", "time"))):
+        assert (found and [exactly(found)]) == ([value for name, value in exactly(payload) if name == "time"] or None)
+
+
 def test_envelopes_match_plain_sql(spark, data_dir, output):
     def by_event(rows):
         key = ("topic_partition", "msg_offset", "op", "table_name", "pos", "id")

@@ -55,7 +55,8 @@ def test_roots(spark, as_if_large, graph):
 @pytest.mark.parametrize("graph", GRAPHS)
 def test_subtree_totals(spark, as_if_large, graph):
     parents, rng = GRAPHS[graph], random.Random(4)
-    values = [(node, metric, rng.choice([-7, 1, 2**63 - 1])) for node in parents for metric in "xy" if rng.random() < 0.7]
+    reported = [(node, metric) for node in parents for metric in "xy" if rng.random() < 0.7]
+    values = [(node, metric, rng.choice([-7, 1, 2**63 - 1])) for node, metric in reported]
     beneath = defaultdict(list)
     for node, metric, value in values:
         for ancestor in walk(parents, node):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.odd_shop import SKIPPED_HOUR
 from tests.support import frame, ordered, tuples
 from wakeline.functions.documents import document_id
 from wakeline.functions.times import cut_to_millis, window_start
@@ -97,7 +98,7 @@ def test_frequent_values_stay_within_their_error(spark):
 
 def test_times_are_floored_whatever_the_zone(spark):
     cases = [
-        (datetime(2025, 3, 9, 2, 34, 59, 999_999), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 2, 34, 59, 999_000)),
+        (datetime(2025, 3, 9, 2, 34, 59, 999_999), SKIPPED_HOUR, datetime(2025, 3, 9, 2, 34, 59, 999_000)),
         (datetime(2025, 3, 1, 0, 5), datetime(2025, 3, 1, 0, 5), datetime(2025, 3, 1, 0, 5)),
         (datetime(1969, 12, 31, 23, 59, 0, 1), datetime(1969, 12, 31, 23, 55), datetime(1969, 12, 31, 23, 59)),
     ]

@@ -17,7 +17,7 @@ from wakeline.streaming.archives import TOPIC_ARCHIVE_SQL, TopicArchive, append_
 from wakeline.streaming.mirrors import USERS_MIRROR_SQL, OrderItemsMirror, UsersMirror
 from wakeline.streaming.presence import ReportingSessions
 from wakeline.streaming.totals import USER_SPEND_SQL, TopSpenders, UserSpend
-from wakeline.streaming.windows import WindowFold
+from wakeline.streaming.windows import ClosedWindowDeltas, WindowFold
 
 
 class Feed:
@@ -72,18 +72,30 @@ def test_an_unlisted_user_moves_up_when_a_leader_falls(feed):
     assert feed.send(job, order_changes=[change(3 + n, "d", user) for n, user in enumerate("abd")]) == [(1, "c", 20)]
 
 
+def documents(job) -> list[str]:
+    return [row.doc for row in job.result().orderBy("window_start").collect()]
+
+
 def test_a_late_reading_revises_the_fold_and_its_zero_steps(feed):
     job = feed.job(WindowFold, clock=lambda: 1000.9)
     events = [{"value": 7, "unit": "kB"}, {"value": 7}, {"value": 1}, {"value": 3, "time": "boot"}]
     messages = topic_of(events, seconds=[10, 20, 300, 0])
     feed.send(job, counter_messages=messages[:3])
-    assert tuples(job.result(), "doc") == [('{"unit":"kB","value":0,"time":1000}',), ('{"value":1,"time":1000}',)]
+    assert documents(job) == ['{"time":1000,"value": 0, "unit": "kB"}', '{"time":1000,"value": 1}']
     assert tuples(job.zero_steps.read(), "msg_offset", "step_no") == [(1, 2)]
     feed.send(job, counter_messages=messages[3:])
-    assert tuples(job.result(), "doc") == [('{"value":1,"time":1000}',), ('{"value":3,"time":1000}',)]
+    assert documents(job) == ['{"value": 3, "time": 1000}', '{"time":1000,"value": 1}']
     assert tuples(job.zero_steps.read()) == []
 
 
+def test_a_window_closes_after_the_allowed_delay_and_stays_closed(feed):
+    job = feed.job(ClosedWindowDeltas, allowed_delay="1 minute")
+    messages = topic_of([{"value": value} for value in (10, 0, 25, 0, 99)], seconds=[0, 359, 200, 360, 299])
+    assert feed.send(job, counter_messages=messages[:2]) == []
+    assert feed.send(job, counter_messages=messages[:4]) == [(None, None, MIDNIGHT, 15)]
+    assert feed.send(job, counter_messages=messages[4:]) == [(None, None, MIDNIGHT, 15)]
+
+
 def test_a_late_reading_joins_two_sessions(feed):
     job, messages = feed.job(ReportingSessions), topic_of([{"resource_id": "r"}] * 3, seconds=[0, 600, 300])
     assert len(feed.send(job, counter_messages=messages[:2])) == 2
@@ -130,7 +142,8 @@ def test_a_new_checkpoint_reads_everything_again_and_doubles_nothing(spark, odd_
 
 
 def test_the_stream_takes_over_a_backfilled_index(spark, odd_dir, tmp_path, output):
-    user_spend_backfill(spark, write_tables(tmp_path / "old", snapshots({"o": "former"}, {"i": ("o", 1)})), output=output)
+    old_dir = write_tables(tmp_path / "old", snapshots({"o": "former"}, {"i": ("o", 1)}))
+    user_spend_backfill(spark, old_dir, output=output)
     job = UserSpend(ParquetSource(spark, odd_dir), output, str(tmp_path / "checkpoints"))
     assert_matches_sql(job.catch_up(), odd_dir, USER_SPEND_SQL)
 

@@ -123,14 +123,18 @@ def fail_after_writes(monkeypatch: pytest.MonkeyPatch, writes: int) -> None:
     monkeypatch.setattr(Table, "_write", failing_write)
 
 
-@pytest.mark.parametrize("job_type", STREAM_JOBS)
+def test_only_the_job_with_a_watermark_depends_on_arrival_order():
+    assert set(STREAM_JOBS) - set(CHECKS) == {windows.ClosedWindowDeltas}
+
+
+@pytest.mark.parametrize("job_type", CHECKS)
 def test_sample_tables_in_one_run(spark, tmp_path, output, job_type):
     job = job_type(ParquetSource(spark, sample_dir()), output, str(tmp_path / "checkpoints"))
     assert not job.catch_up().isEmpty()
     CHECKS[job_type](job, sample_dir())
 
 
-@pytest.mark.parametrize("job_type", STREAM_JOBS)
+@pytest.mark.parametrize("job_type", CHECKS)
 def test_odd_tables_in_pieces_with_a_failure(spark, as_if_large, tmp_path, output, monkeypatch, job_type):
     streamed = make_tables()
     data_dir = write_tables(tmp_path, {table.snapshot: streamed.pop(table.snapshot) for table in SHOP_TABLES})

@@ -10,6 +10,7 @@ from wakeline.plans import (
     decoding,
     delivery,
     documents,
+    drift,
     generate,
     loading,
     merging,
@@ -28,7 +29,7 @@ from wakeline.streaming.mirrors import ChangeTopicMirror, OrderItemsMirror, User
 from wakeline.streaming.orders import OrderDocuments, OrderLines
 from wakeline.streaming.presence import ActiveResources, ReportingSessions
 from wakeline.streaming.totals import ProductSales, SegmentSpend, TopSpenders, UserProductSpend, UserSpend
-from wakeline.streaming.windows import ParentWindowTotals, WindowFold
+from wakeline.streaming.windows import ClosedWindowDeltas, ParentWindowTotals, WindowFold
 
 STREAM_JOBS = (
     UsersMirror,
@@ -47,6 +48,7 @@ STREAM_JOBS = (
     ResourceMetrics,
     WindowFold,
     ParentWindowTotals,
+    ClosedWindowDeltas,
     ReportingSessions,
     ActiveResources,
     TopicArchive,
@@ -56,6 +58,7 @@ STREAM_JOBS = (
 
 BATCH_JOBS = (
     sales.user_spend_backfill,
+    sales.product_sales_backfill,
     sales.user_spend_salted_partials,
     sales.product_sales_as_of,
     sales.product_sales_cross,
@@ -74,6 +77,8 @@ BATCH_JOBS = (
     audits.change_lag_report,
     audits.orphan_rows,
     audits.item_list_price_check,
+    drift.change_schema_drift,
+    drift.update_column_profile,
     loading.snapshot_export,
     loading.order_items_bulk_load,
     merging.orders_daily_merge,

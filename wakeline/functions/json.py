@@ -1,32 +1,40 @@
 """Strict JSON parsing and typed field access, on Spark's variant type.
 
-``parse`` gives the value that every other function here takes as ``parsed``. Paths are dotted field names; the empty
-path is the message itself.
+``parse`` gives the value that the other functions take as ``parsed``; ``text`` is what it was parsed from. Paths are
+dotted field names, and the empty path is the message itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName, as_column
 
+INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
+
+# Fields are found in the text if the values up to them nest no deeper than this, and else in the parsed message.
+MAX_TEXT_DEPTH = 8
+
+_SEAL = f"s{secrets.token_hex(8)}"
+
 
 def parse(text: ColumnOrName) -> Column:
     """Parse a message, sealed against trailing text.
 
     Spark stops reading after the first JSON value, so it would accept ``{"a":1} junk``. The text is therefore parsed
-    as the first element of an array whose second element is the text's hash: only exactly one value leaves it there.
+    as the first element of an array whose second is a seal that no sender can know. Only exactly one value leaves the
+    seal in its place.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
 
 
 def is_object(text: ColumnOrName, parsed: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON object with no name repeated. Never null."""
-    sealed = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-    return sealed & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.try_variant_get(parsed, f"$[1].{_SEAL}", "variant").isNotNull() & as_column(text).rlike(r"\A\s*\{")
 
 
 def get(parsed: ColumnOrName, path: str, sql_type: str = "variant") -> Column:
@@ -76,10 +84,10 @@ def lenient_string(text: ColumnOrName, parsed: ColumnOrName, path: str) -> Colum
 def lenient_integer(parsed: ColumnOrName, path: str) -> Column:
     """A JSON number cut toward zero, or a string that holds an integer, if it fits 64 bits; else null."""
     found = spark_type(parsed, path)
-    quoted_integer = (found == "STRING") & get(parsed, path, "string").rlike(r"\A *[+-]?[0-9]+ *\z")
-    return F.when(
-        (found == "BIGINT") | found.startswith("DECIMAL") | quoted_integer, get(parsed, path, "bigint")
-    ).when(found == "DOUBLE", get(parsed, path, "decimal(38,18)").try_cast("bigint"))
+    quoted_integer = (found == "STRING") & get(parsed, path, "string").rlike(INTEGER_TEXT)
+    exact = (found == "BIGINT") | found.startswith("DECIMAL") | quoted_integer
+    from_double = get(parsed, path, "decimal(38,18)").try_cast("bigint")
+    return F.when(exact, get(parsed, path, "bigint")).when(found == "DOUBLE", from_double)
 
 
 def members(parsed: ColumnOrName) -> Column:
@@ -87,8 +95,41 @@ def members(parsed: ColumnOrName) -> Column:
     return get(parsed, "", "map<string,variant>")
 
 
-def with_fields(fields: ColumnOrName, values: Mapping[str, Column]) -> Column:
-    """An object's ``members`` with some integer fields set, in place of any that have those names."""
-    kept = F.map_filter(fields, lambda name, _: ~name.isin(*values))
-    added = [F.create_map(F.lit(name), value.cast("bigint").cast("variant")) for name, value in values.items()]
-    return F.map_concat(kept, *added)
+def field_json(text: ColumnOrName, parsed: ColumnOrName, name: str) -> Column:
+    """A top-level field as JSON. It is cut from the text, where numbers of any length keep their digits."""
+    return F.coalesce(F.nullif(F.regexp_extract(text, _up_to(name), 2), F.lit("")), F.to_json(get(parsed, name)))
+
+
+def with_integer(text: ColumnOrName, has_field: Column, name: str, value: Column) -> Column:
+    """An object's text with a top-level field set to an integer. ``has_field`` says whether it has that field.
+
+    The text is edited in place, so the other fields keep their order and spelling.
+    """
+    text, digits = as_column(text), value.cast("string")
+    added = F.concat(
+        F.lit(f'{{"{name}":'),
+        digits,
+        F.when(text.rlike(r"\A\s*\{\s*\}"), "").otherwise(","),
+        F.substr(text, F.instr(text, "{") + 1),
+    )
+    # A raw control character can't occur in JSON, so it safely marks the place of the old value.
+    marked = F.nullif(F.regexp_replace(text, _up_to(name), "$1\x01"), text)
+    others = F.map_filter(F.parse_json(text).cast("map<string,variant>"), lambda key, _: key != name)
+    rebuilt = F.to_json(F.map_concat(others, F.create_map(F.lit(name), F.parse_json(digits))))
+    return F.when(has_field, F.coalesce(F.replace(marked, F.lit("\x01"), digits), rebuilt)).otherwise(added)
+
+
+def on_one_line(text: ColumnOrName) -> Column:
+    """JSON without line breaks, which can only stand between its tokens."""
+    return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
+
+
+def _up_to(name: str) -> str:
+    """A pattern for a valid object up to a top-level field. Its groups are all before the value, and the value."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    container = "(?!)"
+    for _ in range(MAX_TEXT_DEPTH):
+        container = rf'[{{\[](?:{string}|[^"{{}}\[\]]++|{container})*+[}}\]]'
+    until_comma = rf'(?:{string}|[^"{{}}\[\],]++|{container})*+'
+    label = rf'\s*+"{re.escape(name)}"\s*+:\s*+'
+    return rf"\A(\s*+\{{(?:(?!{label}){until_comma},)*+{label})({until_comma})(?=[,}}])"

@@ -15,7 +15,7 @@ Centre = list[float]
 
 
 def assign_segments(rows: DataFrame, features: Sequence[Column], segments: int, seed: int = 0) -> DataFrame:
-    """Add ``segment`` to stored rows, numbered from 1 by the rising centre of the last feature.
+    """Add ``segment`` to stored rows, numbered from 1 by the rising mean of the last feature.
 
     Equal points are clustered once, weighted by their number. With too few distinct points, each is a segment.
     """
@@ -27,25 +27,29 @@ def assign_segments(rows: DataFrame, features: Sequence[Column], segments: int,
         centres = _learn_centres(points, segments, seed)
     if not centres:
         return rows.withColumn("segment", F.lit(None).cast("int"))
-    centres.sort(key=lambda centre: centre[::-1])
     return rows.withColumn("point", point).withColumn("segment", _nearest(centres)["number"]).drop("point")
 
 
 def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[Centre]:
+    """The centres, in the order of their points' mean in the last feature."""
     few = [row.point for row in points.take(segments + 1)]
     if len(few) <= segments:
-        return few
+        return sorted(few, key=lambda point: point[::-1])
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
     model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=5e-3).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     # K-means can end with a centre that no point is nearest to. Such a centre moves to the worst-served point.
     while True:
-        placed = points.select("point", _nearest(centres).alias("nearest")).select("point", "nearest.*")
-        worst = placed.groupBy("number").agg(F.max(F.struct("distance", "point")).alias("worst")).collect()
-        centres = [centres[row.number - 1] for row in worst]
+        placed = points.withColumn("nearest", _nearest(centres)).select("point", "weight", "nearest.*")
+        summaries = placed.groupBy("number").agg(
+            F.expr("sum(weight * element_at(point, -1)) / sum(weight) AS mean"),
+            F.max(F.struct("distance", "point")).alias("worst"),
+        )
+        clusters = sorted(summaries.collect(), key=lambda cluster: cluster.mean)
+        centres = [centres[cluster.number - 1] for cluster in clusters]
         if len(centres) == segments:
             return centres
-        centres.append(max(row.worst for row in worst).point)
+        centres.append(max(cluster.worst for cluster in clusters).point)
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

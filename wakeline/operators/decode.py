@@ -65,8 +65,20 @@ def has_object(path: str) -> Column:
     return json.spark_type("parsed", path).startswith("OBJECT")
 
 
-def fields(schema: Columns, time_format: str = "SQL") -> list[Column]:
-    return [field(name, sql_type, time_format).alias(name) for name, sql_type in schema.items()]
+def with_fields(parsed: DataFrame, schema: Columns, time_format: str = "SQL") -> DataFrame:
+    """Add each declared top-level ``field`` to parsed messages.
+
+    Casting one variant costs about as much as parsing a whole message. So plain text and integers are taken from one
+    more pass over the payload, and only the unusual values from the variant.
+    """
+    typed = {}
+    for name, sql_type in schema.items():
+        text, typed[name] = F.col(name), field(name, sql_type, time_format)
+        if sql_type == "string":
+            typed[name] = F.when(~text.contains("."), text).otherwise(typed[name])
+        elif sql_type in INTEGER_TYPES:
+            typed[name] = F.when(text.rlike(json.INTEGER_TEXT), text.try_cast(sql_type)).otherwise(typed[name])
+    return parsed.select("*", F.json_tuple("payload", *schema).alias(*schema)).withColumns(typed)
 
 
 def check_messages(messages: DataFrame, schema: Columns, time_format: str = "SQL") -> DataFrame:
@@ -95,7 +107,7 @@ def decode(messages: DataFrame, schema: Columns, json_format: JsonFormat) -> Dat
         passing = ["ok"] if json_format.fail_on_missing else ["ok", "missing_field"]
         checked = check_messages(messages, schema, json_format.time_format)
         accepted = require(checked, F.col("verdict").isin(passing), F.col("verdict"))
-    return accepted.select(*MESSAGE_ORDER, *fields(schema, json_format.time_format))
+    return with_fields(accepted, schema, json_format.time_format).select(*MESSAGE_ORDER, *schema)
 
 
 def require(messages: DataFrame, condition: Column, problem: Column) -> DataFrame:

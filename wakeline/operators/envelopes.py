@@ -49,5 +49,5 @@ def invalid_envelopes(envelopes: DataFrame) -> DataFrame:
 
 
 def _event(op: Column, image: str) -> Column:
-    row_json = F.to_json(json.get("parsed", image))
+    row_json = json.field_json("payload", "parsed", image)
     return F.struct(op.alias("op"), F.col(f"{image}_id").alias("id"), row_json.alias("row_json"))

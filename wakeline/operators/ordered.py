@@ -8,8 +8,10 @@ neighbours. The result is exactly that of the plain window, wherever the cuts fa
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ MAX_SLICES = 8192
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
-_SLICE = "_slice"
+_GROUP, _POSITION, _LARGE, _SLICE = "_group", "_position", "_large", "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -119,12 +121,15 @@ class OrderedGroups:
         This counts and samples ``rows``, so they should be stored or cached. Otherwise pass as ``sample_from``
         something cheap to scan in which keys and order are distributed alike.
         """
-        slice_no = _slice_number(rows if sample_from is None else sample_from, keys, order)
-        return cls(rows if slice_no is None else rows.withColumn(_SLICE, slice_no), keys, order)
+        group, position = F.xxhash64(*keys), F.struct(_GROUP, *order).alias(_POSITION)
+        cuts = _find_cuts((rows if sample_from is None else sample_from).withColumn(_GROUP, group).select(position))
+        if cuts:
+            rows = _with_slices(rows.withColumn(_GROUP, group).select("*", position), cuts).drop(_GROUP, _POSITION)
+        return cls(rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_LARGE, _SLICE)
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one new column per scan. A further call may use these columns, and shares this call's shuffle."""
@@ -144,7 +149,7 @@ class OrderedGroups:
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = (
-            self.sliced.where(F.isnotnull(_SLICE))
+            self.sliced.where(_LARGE)
             .groupBy(*self.keys, _SLICE)
             .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
         )
@@ -153,38 +158,31 @@ class OrderedGroups:
         return summaries.select(*self.keys, _SLICE, *carries)
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each large group and is null in the others; ``None`` if no group is large."""
-    spark = rows.sparkSession
-    total = rows.count()
+def _find_cuts(positions: DataFrame) -> list[dict]:
+    """Rising positions that cut the large groups into slices, from a sample of bounded size."""
+    spark = positions.sparkSession
+    total = positions.count()
     slices = min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES, total // min_split_rows(spark))
     if slices < 2:
-        return None
-
-    group = F.xxhash64(*keys)
-    position = F.struct(group.alias("_group"), *order)
+        return []
     sample_size = min(total, slices * SAMPLES_PER_SLICE)
     stride = sample_size // slices
-    sample = rows.select(position.alias("position")).sample(fraction=sample_size / total, seed=0)
-    # Cut at every stride-th sampled row whose group also holds the whole stride before it.
-    is_cut = f"i % {stride} = 0 AND p._group = get(sample, i - {stride})._group"
-    found = (
-        sample.agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        .selectExpr(f"slice(filter(sample, (p, i) -> {is_cut}), 1, {MAX_SLICES}) AS cuts")
-        .select(F.size("cuts"), F.to_json("cuts", _EXACT_TIMES), F.array_distinct("cuts._group"))
-    )
-    cut_count, cuts_json, large_groups = found.first()
-    if cut_count == 0:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), _EXACT_TIMES)
-    return F.when(group.isin(large_groups), _count_at_most(cuts, cut_count, position))
-
-
-def _count_at_most(sorted_array: Column, length: int, value: Column) -> Column:
-    """How many elements are at most ``value``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(sorted_array, passed + step - 1) <= value, passed + step).otherwise(passed),
-    )
+    sample = positions.sample(fraction=sample_size / total, seed=0)
+    in_order = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list(_POSITION)), _EXACT_TIMES)).first()[0])
+    marks = in_order[::stride][:MAX_SLICES]
+    return [mark for before, mark in pairwise(marks) if mark[_GROUP] == before[_GROUP]]
+
+
+def _with_slices(rows: DataFrame, cuts: Sequence[dict]) -> DataFrame:
+    """Give each row of a large group the number of cuts at or before its position. Other rows get null.
+
+    The binary search takes one projection per step, which Spark compiles, whereas it would interpret a loop.
+    """
+    cut_type = ArrayType(rows.schema[_POSITION].dataType)
+    large_groups = ", ".join(f"{group}L" for group in {cut[_GROUP] for cut in cuts})
+    rows = rows.withColumn(_LARGE, F.expr(f"{_GROUP} IN ({large_groups})")).withColumn(_SLICE, F.when(F.col(_LARGE), 0))
+    for power in reversed(range(len(cuts).bit_length())):
+        candidates = F.from_json(F.lit(json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)])), cut_type, _EXACT_TIMES)
+        passed = F.when(F.get(candidates, _SLICE) <= F.col(_POSITION), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + passed)
+    return rows

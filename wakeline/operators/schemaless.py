@@ -1,4 +1,4 @@
-"""Taking parsed JSON objects apart without a declared schema."""
+"""Working on JSON objects without a declared schema."""
 
 from __future__ import annotations
 
@@ -14,6 +14,18 @@ from wakeline.storage import materialize
 LEVELS_PER_PASS = 6
 
 
+def stamp_objects(objects: DataFrame, epoch_seconds: float) -> DataFrame:
+    """Make each ``payload`` a ``doc`` whose field ``time`` is the given one, and note its ``field_count``."""
+    named = objects.withColumns({"time": F.lit(int(epoch_seconds)), "names": F.json_object_keys("payload")})
+    replaced = F.array_contains("names", "time")
+    stamps = {
+        "doc": json.on_one_line(json.with_integer("payload", replaced, "time", F.col("time"))),
+        "field_count": F.size("names") + F.when(replaced, 0).otherwise(1),
+        "replaced_time": replaced,
+    }
+    return named.withColumns(stamps).drop("names")
+
+
 def top_level_fields(objects: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per ``field_name`` with its JSON ``kind``, and one with both null for an empty object.
 

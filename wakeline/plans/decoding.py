@@ -15,7 +15,7 @@ from wakeline.operators.schemaless import leaves, top_level_fields
 from wakeline.sinks.quarantine import Quarantine
 from wakeline.sources.parquet import ParquetSource
 from wakeline.sources.schemas import CHANGE_TOPIC, COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE_ID, METRIC_EVENT
-from wakeline.sql_fragments import VALUE_SQL, json_string_sql, messages_sql, readings_sql
+from wakeline.sql_fragments import VALUE_SQL, json_kind_sql, json_string_sql, messages_sql, readings_sql
 from wakeline.storage import materialize, new_folder
 
 METRIC_TOPICS = (GAUGE_TOPIC, COUNTER_TOPIC)
@@ -128,10 +128,6 @@ JSON_TIMESTAMP_DECODE_SQL = f"""
     FROM (SELECT *, {json_string_sql("body", "after.utime")} AS raw_text FROM {messages_sql(CHANGE_TOPIC)})
     WHERE raw_text IS NOT NULL"""
 
-_KIND_SQL = """
-    CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-         WHEN json_type(node) = 'VARCHAR' THEN 'string' ELSE lower(json_type(node)) END"""
-
 JSON_SCHEMALESS_DECODE_SQL = f"""
     WITH RECURSIVE nodes AS (
         SELECT topic_partition, msg_offset, '' AS field_path, body::JSON AS node
@@ -142,14 +138,14 @@ JSON_SCHEMALESS_DECODE_SQL = f"""
                                            || range(json_array_length(node)::BIGINT)::VARCHAR[]),
                unnest((node -> '$.*') || (node -> '$[*]'))
         FROM nodes)
-    SELECT topic_partition, msg_offset, field_path, {_KIND_SQL} AS kind,
+    SELECT topic_partition, msg_offset, field_path, {json_kind_sql("node")} AS kind,
            CASE WHEN kind IN ('string', 'boolean') THEN node ->> '$' END AS text_value,
            CASE WHEN kind = 'number' THEN TRY_CAST(node::VARCHAR AS DECIMAL(38, 6)) END AS number_value
     FROM nodes WHERE field_path <> '' AND len(json_keys(node)) = 0 AND json_array_length(node) = 0"""
 
 JSON_FIELD_PROFILE_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{topic}' AS topic, field_name, {_KIND_SQL} AS kind, count(*) AS messages,
+    SELECT '{topic}' AS topic, field_name, {json_kind_sql("node")} AS kind, count(*) AS messages,
            count(*) / (SELECT count(body) FROM {messages_sql(topic)}) AS share,
            min(msg_time) AS first_seen, max(msg_time) AS last_seen, field_name IN {tuple(METRIC_EVENT)} AS declared
     FROM (SELECT msg_time, unnest(json_keys(body)) AS field_name, unnest(body -> '$.*') AS node

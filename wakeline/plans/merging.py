@@ -8,21 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import change_records
+from wakeline.operators.changelog import change_records, latest_per_key
 from wakeline.sinks.table import Table
 from wakeline.sinks.tracked import TrackedTable
 from wakeline.sources.parquet import ParquetSource
 from wakeline.sources.schemas import ORDERS, SourceTable
 from wakeline.sql_fragments import records_sql
-from wakeline.storage import cached, materialize, new_folder
+from wakeline.storage import materialize, new_folder
 
-# What a run did with an id's newest change of the day.
+# What a run did with an id's newest change of the day, unless that was stale.
 OUTCOMES = {
-    "inserted": "NOT stale AND NOT deleted AND replaced IS NULL",
-    "updated": "NOT stale AND NOT deleted AND replaced IS NOT NULL",
-    "deleted": "NOT stale AND deleted AND replaced IS NOT NULL",
-    "already_absent": "NOT stale AND deleted AND replaced IS NULL",
-    "stale": "stale",
+    "inserted": "NOT deleted AND replaced IS NULL",
+    "updated": "NOT deleted AND replaced IS NOT NULL",
+    "deleted": "deleted AND replaced IS NOT NULL",
+    "already_absent": "deleted AND replaced IS NULL",
 }
 
 
@@ -34,7 +33,7 @@ class DailyMerge:
     """
 
     def __init__(self, spark: SparkSession, output: str, table: SourceTable):
-        report = {"merge_day": "date", **dict.fromkeys(OUTCOMES, "bigint"), "rows_after": "bigint"}
+        report = {"merge_day": "date", **dict.fromkeys([*OUTCOMES, "stale", "rows_after"], "bigint")}
         self.rows = TrackedTable(spark, f"{output}/{table.name}", table, list(table.fields))
         self.runs = Table(spark, f"{output}/{table.name}_runs", report)
 
@@ -42,31 +41,31 @@ class DailyMerge:
         """Merge the changes that landed on the given days, by default all, oldest day first. Returns the report."""
         if not self.rows.exists():
             self.rows.load(snapshot)
-        merged = [run.merge_day for run in self.runs.read().select("merge_day").collect()]
-        day = F.col("landed_ts").cast("date")
-        due = ~day.isin(merged) if days is None else day.isin([each for each in days if each not in merged])
-        records = change_records(log.where(due).withColumn("merge_day", day), self.rows.fields, keep=["merge_day"])
-        by_day = materialize(records, partition_by="merge_day")
-
-        last_day = max(merged, default=None)
-        for (merge_day,) in sorted(by_day.select("merge_day").distinct().collect()):
-            if last_day is not None and merge_day < last_day:
-                raise ValueError(f"{merge_day} can't be merged after {last_day}")
-            self._run(by_day.where(F.col("merge_day") == merge_day), merge_day, last_day)
-            last_day = merge_day
+        row_counts = dict(self.runs.read().select("merge_day", "rows_after").collect())
+        landed = F.col("landed_ts").cast("date")
+        due = ~landed.isin(list(row_counts)) if days is None else landed.isin(list(set(days) - set(row_counts)))
+        records = change_records(log.where(due).withColumn("day", landed), self.rows.fields, keep=["day"])
+        by_day = materialize(latest_per_key(records, ["day", "id"], ["seq"]), partition_by="day")
+
+        for day, id_count in sorted(by_day.groupBy("day").count().collect()):
+            last_day = max(row_counts, default=None)
+            if last_day is not None and day < last_day:
+                raise ValueError(f"{day} can't be merged after {last_day}")
+            row_counts[day] = self._run(day, by_day.where(F.col("day") == day), id_count, row_counts.get(last_day))
         return self.runs.read()
 
-    def _run(self, changes: DataFrame, day: date, last_day: date | None) -> None:
+    def _run(self, day: date, changes: DataFrame, id_count: int, rows_before: int | None) -> int:
+        """Merge one day's newest changes, report the run, and return the number of rows after it."""
         tag = f"day{day:%Y%m%d}"
-        if last_day is None:
-            rows_before = self.rows.read(before=tag).agg(F.count("*"))
-        else:
-            rows_before = self.runs.read().where(F.col("merge_day") == last_day).select("rows_after")
-        with cached(self.rows.compare(changes, tag)) as compared:
-            self.rows.store(compared, tag)
-            counts = compared.agg(*[F.count_if(F.expr(condition)).alias(name) for name, condition in OUTCOMES.items()])
-            rows_after = rows_before.scalar() + F.col("inserted") - F.col("deleted")
-            self.runs.append(counts.withColumns({"merge_day": F.lit(day), "rows_after": rows_after}), tag)
+        if rows_before is None:
+            rows_before = self.rows.read(before=tag).count()
+        outcomes = [f"count_if({condition}) AS {name}" for name, condition in OUTCOMES.items()]
+        counts = self.rows.merge(changes, tag).selectExpr(*outcomes).first()
+        rows_after = rows_before + counts.inserted - counts.deleted
+        report = {"merge_day": day, **counts.asDict(), "stale": id_count - sum(counts), "rows_after": rows_after}
+        one_row = changes.sparkSession.range(1, numPartitions=1)
+        self.runs.append(one_row.withColumns({name: F.lit(value) for name, value in report.items()}), tag)
+        return rows_after
 
 
 def orders_daily_merge(

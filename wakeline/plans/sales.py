@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.hashing import stable_salt
 from wakeline.functions.times import time_literal
 from wakeline.operators.changelog import current_rows
-from wakeline.sinks.indexes import spend_index
+from wakeline.sinks.indexes import sales_index, spend_index
 from wakeline.sources.parquet import ParquetSource
 from wakeline.sources.schemas import ITEMS, ORDERS
 from wakeline.sql_fragments import current_sql, order_lines_sql
@@ -37,6 +37,20 @@ def user_spend_backfill(spark: SparkSession, data_dir: str, *, output: str | Non
     return index.read()
 
 
+def product_sales_backfill(
+    spark: SparkSession, data_dir: str, *, salts: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Replace the content of the sales-per-product index with the snapshots' counts, and read it back.
+
+    Spark sends a product one partial count from every task. With ``salts``, those are first summed in that many
+    buckets, which costs another shuffle and pays only when there are very many tasks.
+    """
+    source = ParquetSource(spark, data_dir)
+    index = sales_index(spark, output or new_folder(spark, "sales"))
+    index.replace(_product_sales(source.snapshot(ITEMS), source.snapshot(ORDERS), salts))
+    return index.read()
+
+
 def user_spend_salted_partials(spark: SparkSession, data_dir: str, *, salts: int = SALTS) -> DataFrame:
     """Split each user's spend into partial totals. An item's salt depends on its id alone, so it never moves."""
     source = ParquetSource(spark, data_dir)
@@ -59,9 +73,7 @@ def product_sales_as_of(spark: SparkSession, data_dir: str, *, moment: datetime
     earlier = F.col("commit_ts") < time_literal(moment)
     items = current_rows(source.snapshot(ITEMS), source.changes(ITEMS).where(earlier), ["order_id", "product_id"])
     orders = current_rows(source.snapshot(ORDERS), source.changes(ORDERS).where(earlier), [])
-    per_order = items.groupBy("order_id", "product_id").count()
-    sold = per_order.join(orders.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
-    return sold.groupBy(F.col("product_id").alias("id")).agg(F.sum("count").alias("quantity"))
+    return _product_sales(items, orders)
 
 
 def product_sales_cross(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +107,20 @@ def product_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _product_sales(items: DataFrame, orders: DataFrame, salts: int | None = None) -> DataFrame:
+    per_order = items.groupBy("order_id", "product_id").count()
+    sold = per_order.join(orders.selectExpr("id AS order_id"), "order_id", "left_semi")
+    if salts:
+        sold = sold.groupBy("product_id", stable_salt("order_id", salts)).agg(F.sum("count").alias("count"))
+    return sold.groupBy(F.col("product_id").alias("id")).agg(F.sum("count").alias("quantity"))
+
+
 _SNAPSHOT_LINES = "shop_order_items i JOIN shop_orders o ON i.order_id = o.id"
 
 USER_SPEND_BACKFILL_SQL = f"SELECT user_id AS id, sum(price)::BIGINT AS price1 FROM {_SNAPSHOT_LINES} GROUP BY 1"
 
+PRODUCT_SALES_BACKFILL_SQL = f"SELECT product_id AS id, count(*) AS quantity FROM {_SNAPSHOT_LINES} GROUP BY 1"
+
 USER_SPEND_SALTED_PARTIALS_SQL = f"""
     SELECT user_id AS id, (('0x' || md5(i.id)[:8])::BIGINT % {SALTS})::INT AS salt,
            count(*) AS item_count, sum(price)::BIGINT AS partial_price

@@ -103,7 +103,8 @@ def metric_rollups(
     spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC, output: str | None = None
 ) -> DataFrame:
     """Summarise gauges per kind of resource and metric at three grains, replacing the stored windows they cover."""
-    events = readings(ParquetSource(spark, data_dir).to_decode(topic), ["resource", "metric", "value"], not_null="value")
+    messages = ParquetSource(spark, data_dir).to_decode(topic)
+    events = readings(messages, ["resource", "metric", "value"], not_null="value")
     windows = in_windows(events, ROLLUP_GRAINS[0]).groupBy("resource", "metric", "window_start")
     finest = windows.agg(
         F.count("*").alias("readings"),
@@ -169,7 +170,8 @@ WINDOW_FOLD_BACKFILL_SQL = f"""
 ZERO_STEPS_SQL = f"""
     SELECT topic_partition, msg_offset, resource_id, metric, window_start, len(so_far) AS step_no, value
     FROM (SELECT *, {window_sql("msg_time", WINDOW_SECONDS)} AS window_start,
-                 list(value) OVER (PARTITION BY resource_id, metric, window_start ORDER BY {MESSAGE_ORDER_SQL}) AS so_far
+                 list(value) OVER (PARTITION BY resource_id, metric, window_start
+                                   ORDER BY {MESSAGE_ORDER_SQL}) AS so_far
           FROM {readings_sql(COUNTER_TOPIC, "value IS NOT NULL")})
     WHERE len(so_far) > 1 AND {_FOLD_SQL.format("so_far")} = 0"""
 

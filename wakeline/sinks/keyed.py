@@ -8,12 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import latest_per_key, net
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.joins import join_null_safe, key_bytes
+from wakeline.session import broadcast_limit
 from wakeline.sinks.table import UNTAGGED, Table
 from wakeline.sources.schemas import Columns
 
 
-class KeyedTable(Table):
+class _MergedByKey(Table):
+    """A table in which each commit holds a key at most once, and reading merges the rows of a key."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], *, time_column: str | None = None
+    ):
+        super().__init__(spark, path, columns, time_column=time_column)
+        self.keys = list(keys)
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows. If the keys of the later commits can be broadcast, the first one isn't shuffled."""
+        commits = self._commits(before)
+        base, later = self._scan(commits[:1]), self._scan(commits[1:])
+        size = later.agg(key_bytes(self.keys)).first()[0] if commits[1:] else None
+        if size is None:
+            return self._visible(base)
+        if size > broadcast_limit(self.spark):
+            return self._visible(self._merge(base.unionByName(later)))
+        revised = F.broadcast(later.select(*self.keys))
+        untouched, touched = (join_null_safe(base, revised, self.keys, how) for how in ("left_anti", "left_semi"))
+        return self._visible(untouched).unionByName(self._visible(self._merge(touched.unionByName(later))))
+
+
+class KeyedTable(_MergedByKey):
     """One row per key, null being a value. Lookups must be on key columns.
 
     A write holds each key at most once, and removes the keys whose optional column ``deleted`` is true. The row with
@@ -31,8 +55,7 @@ class KeyedTable(Table):
         rank: Sequence[str] = (),
         time_column: str | None = None,
     ):
-        super().__init__(spark, path, {**columns, "deleted": "boolean"}, time_column=time_column)
-        self.keys = list(keys)
+        super().__init__(spark, path, {**columns, "deleted": "boolean"}, keys, time_column=time_column)
         self.rank = list(rank)
 
     def versions(self, probe: DataFrame, before: str | None = None) -> DataFrame:
@@ -54,18 +77,15 @@ class KeyedTable(Table):
         return super()._visible(merged).where("NOT deleted").drop("deleted")
 
 
-class Ledger(Table):
+class Ledger(_MergedByKey):
     """Sums per key, stored as signed amounts. Every column that isn't a key is summed.
 
     Adding needs no read. A key whose sums are all zero has no row. Lookups must be on key columns.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], *, time_column: str | None = None
-    ):
-        super().__init__(spark, path, columns, time_column=time_column)
-        self.keys = list(keys)
-        self.measures = [name for name in columns if name not in keys]
+    @property
+    def measures(self) -> list[str]:
+        return [name for name in self.columns if name not in self.keys]
 
     def append(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         return super().append(self._merge(rows), tag)

@@ -41,26 +41,22 @@ class TrackedTable:
         records = snapshot_records(snapshot, self.fields).withColumn("replaced", F.lit(None))
         return self._rows.append(records, SNAPSHOT).selectExpr("id", *self.fields, "1 AS weight")
 
-    def compare(self, changes: DataFrame, tag: str) -> DataFrame:
-        """Each id's newest change record, with the row it ``replaced``, if any, and whether it is ``stale``."""
+    def merge(self, changes: DataFrame, tag: str) -> DataFrame:
+        """Store each id's newest change record, unless a newer one is stored.
+
+        Returns those records, each with ``deleted`` and the row that it ``replaced``, if any.
+        """
         version = F.struct("seq", "deleted", *self.fields)
         incoming = as_writes(changes).select("id", version.alias("new"))
         stored = self._rows.versions(changes, before=tag).select("id", version.alias("old"))
         both = incoming.unionByName(stored, allowMissingColumns=True)
         newest = both.groupBy("id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
-        return newest.select(
-            "id",
-            "new.*",
-            F.when(~F.col("old.deleted"), F.col("old").dropFields("deleted")).alias("replaced"),
-            F.expr("coalesce(old.seq >= new.seq, false) AS stale"),
-        )
-
-    def store(self, compared: DataFrame, tag: str) -> DataFrame:
-        """Store the changes that aren't stale. Returns the rows that left, with ``weight`` -1, and came, with 1."""
-        stored = self._rows.append(compared.where("NOT stale"), tag)
-        before = F.when(F.isnotnull("replaced"), F.struct("id", *[f"replaced.{name}" for name in self.fields]))
-        after = F.when(~F.col("deleted"), F.struct("id", *self.fields))
-        return signed_rows(stored, before, after, keep=[])
+        replaced = F.when(~F.col("old.deleted"), F.col("old").dropFields("deleted"))
+        fresh = newest.where("old.seq IS NULL OR old.seq < new.seq").select("id", "new.*", replaced.alias("replaced"))
+        return self._rows.append(fresh, tag)
 
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
-        return self.store(self.compare(changes, tag), tag)
+        """``merge`` the changes, and return the rows that left, with ``weight`` -1, and those that came, with 1."""
+        before = F.when(F.isnotnull("replaced"), F.struct("id", *[f"replaced.{name}" for name in self.fields]))
+        after = F.when(~F.col("deleted"), F.struct("id", *self.fields))
+        return signed_rows(self.merge(changes, tag), before, after, keep=[])

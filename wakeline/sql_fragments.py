@@ -43,7 +43,8 @@ def millis_sql(time: str) -> str:
 def messages_sql(topic: str) -> str:
     """Distinct messages, with ``body`` set where the payload is a JSON object."""
     return f"""(
-        SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
+        SELECT *, CASE WHEN json_valid(payload)
+                       THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
         FROM (SELECT DISTINCT * FROM {topic}))"""
 
 
@@ -75,6 +76,11 @@ def series_windows_sql(seconds: int) -> str:
         FROM {readings_sql(COUNTER_TOPIC, "value IS NOT NULL")} GROUP BY 1, 2, 3)"""
 
 
+def json_kind_sql(node: str) -> str:
+    return f"""CASE WHEN json_type({node}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                    WHEN json_type({node}) = 'VARCHAR' THEN 'string' ELSE lower(json_type({node})) END"""
+
+
 def json_string_sql(document: str, path: str) -> str:
     return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN {document} ->> '$.{path}' END"
 

@@ -56,9 +56,14 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to the shared folder and read them back, so that later passes scan only the columns they need."""
+    """Write rows to a new folder in the shared one and read them back, so that later passes scan only their columns.
+
+    The new folder is removed when the application ends.
+    """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path, partitionBy=partition_by)
+    written = Folder(rows.sparkSession, path)
+    written._system.deleteOnExit(written._path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,11 +14,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions import json
 from wakeline.functions.times import time_literal
 from wakeline.operators.decode import parse_messages, spread
 from wakeline.operators.frequent import hot_values
 from wakeline.operators.joins import salted_join
+from wakeline.operators.schemaless import stamp_objects
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.quarantine import Quarantine
 from wakeline.sinks.table import Table
@@ -133,20 +133,9 @@ class AppendDocuments(TopicJob):
         self.quarantine = Quarantine(self.spark, output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        now = F.lit(int(self.clock()))
-        fields = F.when(F.col("is_object"), json.members("parsed"))
-        messages = parse_messages(spread(batch)).withColumn("fields", fields)
-        stamped = messages.withColumn("stamped", json.with_fields("fields", {"time": now})).select(
-            *MESSAGE_ORDER,
-            F.when(~F.col("is_object"), F.col("payload")).alias("payload"),
-            now.alias("time"),
-            F.size("stamped").alias("field_count"),
-            F.map_contains_key("fields", "time").alias("replaced_time"),
-            F.to_json("stamped").alias("doc"),
-        )
-        with cached(stamped):
-            self.quarantine.add(stamped.where("doc IS NULL"), tag)
-            self.index.write_new(stamped.where("doc IS NOT NULL"), tag)
+        with cached(parse_messages(spread(batch)).drop("msg_key", "parsed")) as messages:
+            self.quarantine.add(messages.where("NOT is_object"), tag)
+            self.index.write_new(stamp_objects(messages.where("is_object"), self.clock()), tag)
 
     def result(self) -> DataFrame:
         return self.index.read().drop("msg_time")

@@ -123,9 +123,10 @@ class ChangingJoin:
 
 def add_to_totals(totals: Ledger, signed: DataFrame, tag: str) -> DataFrame:
     """Add signed measures. Returns each key that moved with its new totals, zeros included, and their ``change``."""
-    changes = totals.append(signed, tag)
-    earlier = totals.lookup(changes, totals.keys, before=tag)
-    parts = changes.withColumn("change", F.struct(*totals.measures)).unionByName(earlier, allowMissingColumns=True)
+    changes = totals.append(signed, tag).withColumn("change", F.struct(*totals.measures))
+    if tag == SNAPSHOT:
+        return changes
+    parts = changes.unionByName(totals.lookup(changes, totals.keys, before=tag), allowMissingColumns=True)
     return parts.groupBy(*totals.keys).agg(
         *[F.sum(name).alias(name) for name in totals.measures],
         F.struct(*[F.sum(f"change.{name}").alias(name) for name in totals.measures]).alias("change"),

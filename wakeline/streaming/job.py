@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.session import configured
 from wakeline.sinks.bulk import BulkSender
+from wakeline.sinks.keyed import KeyedTable
 from wakeline.sources.base import Source
 from wakeline.sources.parquet import ParquetSource
 from wakeline.storage import Folder, new_folder
@@ -111,3 +112,23 @@ class TopicJob(StreamJob):
 
     def stream(self) -> DataFrame:
         return self.source.topic_stream(self.topic)
+
+
+class StateStoreJob(TopicJob):
+    """A job whose stream is a windowed aggregate in Spark's state store. What it emits is upserted into ``windows``."""
+
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    windows: KeyedTable
+
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        # The state store commits only if the batch is computed, which a repeated tag would skip. Upserts need no tag.
+        self.windows.append(batch)
+
+    def result(self) -> DataFrame:
+        return self.windows.read()

@@ -15,7 +15,7 @@ from wakeline.sources.base import Source
 from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE, MESSAGE_ORDER, pick
 from wakeline.sql_fragments import readings_sql
 from wakeline.storage import cached
-from wakeline.streaming.job import TopicJob
+from wakeline.streaming.job import StateStoreJob, TopicJob
 
 GAP_SECONDS = 300
 
@@ -57,7 +57,7 @@ class ReportingSessions(TopicJob):
         return self.sessions.read()
 
 
-class ActiveResources(TopicJob):
+class ActiveResources(StateStoreJob):
     """Estimates per sliding window how many distinct resources of each kind reported.
 
     The state is one sketch per kind and window, in Spark's state store. A sketch is unmoved by repeats, and small
@@ -67,12 +67,6 @@ class ActiveResources(TopicJob):
     name = "active_resources"
     default_topic = GAUGE_TOPIC
     output_mode = "update"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
 
     def __init__(
         self,
@@ -95,16 +89,10 @@ class ActiveResources(TopicJob):
         events = metric_events(super().stream(), ["resource", "resource_id"], not_null="resource_id")
         # A sketch ignores the empty string, which is an id like any other, so it is given the id's hash.
         sketch = F.hll_sketch_agg(F.xxhash64("resource_id"), RESOURCE_SKETCH_BITS)
-        return events.groupBy("resource", F.window("msg_time", self.window, self.slide)).agg(
+        windows = events.groupBy("resource", F.window("msg_time", self.window, self.slide)).agg(
             F.max("msg_time").alias("last_seen"), F.hll_sketch_estimate(sketch).alias("active")
         )
-
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        # The state store commits only if the batch is computed, which a repeated tag would skip. Upserts need no tag.
-        self.windows.append(batch.withColumn("window_start", F.col("window.start")))
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
+        return windows.withColumn("window_start", F.col("window.start"))
 
 
 def reporting_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

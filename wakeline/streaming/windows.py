@@ -1,7 +1,7 @@
-"""Windowed results over metric topics, in which every reading counts however late it comes.
+"""Windowed results over metric topics.
 
-A watermark would drop late readings and hold back the last windows. These jobs instead write each window as soon as it
-has a reading, and revise it whenever another one arrives.
+A watermark drops late readings and holds back the last windows. Except for ``ClosedWindowDeltas``, these jobs instead
+write each window as soon as it has a reading, and revise it whenever another one arrives.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import json
 from wakeline.functions.columns import wide
-from wakeline.functions.times import plus_seconds
+from wakeline.functions.times import epoch_micros, from_epoch_micros, plus_seconds
 from wakeline.operators.changelog import signed_rows
-from wakeline.operators.decode import fields, metric_events, parse_messages, spread
+from wakeline.operators.decode import metric_events, parse_messages, spread, with_fields
 from wakeline.operators.folds import (
     WINDOW_KEY,
     WINDOW_SECONDS,
@@ -28,6 +28,7 @@ from wakeline.operators.folds import (
     steps_to_zero,
 )
 from wakeline.operators.joins import join_null_safe
+from wakeline.operators.schemaless import stamp_objects
 from wakeline.session import concurrently
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.keyed import KeyedTable, Ledger
@@ -46,7 +47,7 @@ from wakeline.sources.schemas import (
 )
 from wakeline.sql_fragments import series_windows_sql
 from wakeline.storage import cached
-from wakeline.streaming.job import TopicJob
+from wakeline.streaming.job import StateStoreJob, TopicJob
 
 _WINDOW = {"resource_id": "string", "metric": "string", "window_start": "timestamp_ntz"}
 _PARENT_WINDOW = {"parent_id": "string", "metric": "string", "window_start": "timestamp_ntz"}
@@ -90,11 +91,11 @@ class WindowFold(TopicJob):
             **pick(METRIC_EVENT, ["value", "resource", "parent_id"]),
             "time": "bigint",
         }
-        self.index = DocumentIndex(self.spark, output, "test_index", _WINDOW, extra=extra, sender=self.sender, **by_time)
+        self.index = DocumentIndex(self.spark, output, "test_index", _WINDOW, extra=extra, sender=self.sender)
         self.quarantine = Quarantine(self.spark, output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        decoded = parse_messages(spread(batch)).select(*MESSAGE_ORDER, "payload", "is_object", *fields(METRIC_EVENT))
+        decoded = with_fields(parse_messages(spread(batch)), METRIC_EVENT).drop("msg_key", "parsed")
         with cached(in_windows(decoded, self.window_seconds)) as messages:
             events = messages.where("is_object AND value IS NOT NULL")
             touched, *_ = concurrently(
@@ -123,11 +124,13 @@ class WindowFold(TopicJob):
     def _documents(self, steps: DataFrame, touched: DataFrame) -> DataFrame:
         folds = steps.groupBy(*WINDOW_KEY).agg(F.max_by("accumulator", "step_no").cast("bigint").alias("value"))
         openers = _first_per_window(self.openers.lookup(touched, WINDOW_KEY))
-        now = F.lit(int(self.clock()))
-        document = json.with_fields(json.members("parsed"), {"value": F.col("value"), "time": now})
-        return parse_messages(join_null_safe(openers, folds, WINDOW_KEY)).withColumns(
-            {"window_end": plus_seconds("window_start", self.window_seconds), "time": now, "doc": F.to_json(document)}
+        folded = join_null_safe(openers, folds, WINDOW_KEY).withColumns(
+            {
+                "payload": json.with_integer("payload", F.lit(True), "value", F.col("value")),
+                "window_end": plus_seconds("window_start", self.window_seconds),
+            }
         )
+        return stamp_objects(folded, self.clock())
 
 
 def _first_per_window(events: DataFrame) -> DataFrame:
@@ -184,12 +187,9 @@ class ParentWindowTotals(TopicJob):
         with cached(arrived):
             stored = self.ends.lookup(arrived, WINDOW_KEY, before=tag)
             earlier = stored.withColumns({"old_first": F.col("first"), "old_last": F.col("last")})
-            merged = (
-                earlier.unionByName(arrived, allowMissingColumns=True)
-                .groupBy(*WINDOW_KEY)
-                .agg(F.min("first").alias("first"), *[F.max(end).alias(end) for end in ("last", "old_first", "old_last")])
-            )
-            ends = self.ends.append(merged, tag)
+            both = earlier.unionByName(arrived, allowMissingColumns=True)
+            latest = [F.max(end).alias(end) for end in ("last", "old_first", "old_last")]
+            ends = self.ends.append(both.groupBy(*WINDOW_KEY).agg(F.min("first").alias("first"), *latest), tag)
         before, after = _movement("old_first", "old_last"), _movement("first", "last")
         return signed_rows(ends, before, after, keep=["metric", "window_start"])
 
@@ -199,6 +199,43 @@ def _movement(first: str, last: str) -> Column:
     return F.when(F.isnotnull(first), F.struct(f"{first}.parent_id", delta.alias("delta")))
 
 
+class ClosedWindowDeltas(StateStoreJob):
+    """Writes each series' last value minus its first once per window, for readers who can't take revisions.
+
+    A window closes when a reading arrives that was sent ``allowed_delay`` after its end, and later readings for it are
+    dropped; ``late_message_report`` shows how many. The state is two readings per series and open window.
+    """
+
+    name = "closed_window_deltas"
+    default_topic = COUNTER_TOPIC
+
+    def __init__(
+        self,
+        source: Source,
+        output: str,
+        checkpoint: str,
+        *,
+        window_seconds: int = WINDOW_SECONDS,
+        allowed_delay: str = "30 minutes",
+        **options: Any,
+    ):
+        super().__init__(source, output, checkpoint, **options)
+        self.window_seconds = window_seconds
+        self.allowed_delay = allowed_delay
+        self.windows = KeyedTable(self.spark, f"{output}/{self.name}", {**_WINDOW, "delta": "bigint"}, _WINDOW)
+
+    def stream(self) -> DataFrame:
+        events = metric_events(super().stream(), [*SERIES, "value"], not_null="value")
+        # A watermark needs an instant rather than a time without zone.
+        timed = events.withColumn("sent", F.timestamp_micros(epoch_micros("msg_time")))
+        ends = (
+            timed.withWatermark("sent", self.allowed_delay)
+            .groupBy(*SERIES, F.window("sent", f"{self.window_seconds} seconds"))
+            .agg((last_reading("value")["value"] - first_reading("value")["value"]).alias("delta"))
+        )
+        return ends.withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
+
+
 def window_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' folded value and document per 5-minute window, after the whole topic."""
     return WindowFold.run_once(spark, data_dir)
