@@ -57,7 +57,8 @@ def _switched(timeline: DataFrame) -> DataFrame:
 
     by_group = OrderedGroups.of(relevant.where("switch_no < last_no"), ["parent", "group"], ["switch_no"], moves)
     holdings = by_group.scan(held=running_sum("weight"), next_no=following("switch_no")).rows.where("held != 0")
-    ranges = holdings.selectExpr("*", "switch_no + 1 AS low", "coalesce(next_no, last_no) AS high")
+    bounds = ["switch_no + 1 AS low", "coalesce(next_no, last_no) AS high"]
+    ranges = holdings.selectExpr("parent", "group", "held", *bounds)
 
     # Ranges meet switches block by block, so the work follows the number of results rather than of all pairs.
     blocks = f"sequence(low div {SWITCHES_PER_BLOCK}, high div {SWITCHES_PER_BLOCK})"
