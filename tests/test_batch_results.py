@@ -2,28 +2,96 @@
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable
-
 import pytest
 
 from tests.support import assert_matches_sql
 from wakeline.catalog import BATCH_JOBS
-from wakeline.plans.repair import repair_mirror
-
+from wakeline.plans import (
+    audits,
+    change_logs,
+    counters,
+    decoding,
+    delivery,
+    documents,
+    drift,
+    loading,
+    merging,
+    profiles,
+    repair,
+    resources,
+    revisions,
+    sales,
+    topics,
+    windows,
+)
 
-def sql_of(job: Callable) -> str | None:
-    return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)
+PLAIN_SQL = {
+    sales.user_spend_backfill: sales.USER_SPEND_BACKFILL_SQL,
+    sales.product_sales_backfill: sales.PRODUCT_SALES_BACKFILL_SQL,
+    sales.user_spend_salted_partials: sales.USER_SPEND_SALTED_PARTIALS_SQL,
+    sales.product_sales_as_of: sales.PRODUCT_SALES_AS_OF_SQL,
+    sales.product_sales_cross: sales.PRODUCT_SALES_CROSS_SQL,
+    profiles.user_profiles: profiles.USER_PROFILES_SQL,
+    profiles.product_catalog_sales: profiles.PRODUCT_CATALOG_SALES_SQL,
+    revisions.order_lines_daily_delta: revisions.ORDER_LINES_DAILY_DELTA_SQL,
+    revisions.user_spend_daily_changes: revisions.USER_SPEND_DAILY_CHANGES_SQL,
+    revisions.product_sales_revisions: revisions.PRODUCT_SALES_REVISIONS_SQL,
+    change_logs.item_change_feed: change_logs.ITEM_CHANGE_FEED_SQL,
+    change_logs.item_retractions: change_logs.ITEM_RETRACTIONS_SQL,
+    change_logs.item_log_compaction: change_logs.ITEM_LOG_COMPACTION_SQL,
+    change_logs.user_history: change_logs.USER_HISTORY_SQL,
+    audits.change_chain_audit: audits.CHANGE_CHAIN_AUDIT_SQL,
+    audits.change_lag_report: audits.CHANGE_LAG_REPORT_SQL,
+    audits.orphan_rows: audits.ORPHAN_ROWS_SQL,
+    audits.item_list_price_check: audits.ITEM_LIST_PRICE_CHECK_SQL,
+    drift.change_schema_drift: drift.CHANGE_SCHEMA_DRIFT_SQL,
+    drift.update_column_profile: drift.UPDATE_COLUMN_PROFILE_SQL,
+    loading.snapshot_export: loading.SNAPSHOT_EXPORT_SQL,
+    loading.order_items_bulk_load: loading.ORDER_ITEMS_BULK_LOAD_SQL,
+    merging.orders_daily_merge: merging.ORDERS_DAILY_MERGE_SQL,
+    documents.document_ids: documents.DOCUMENT_IDS_SQL,
+    documents.user_documents: documents.USER_DOCUMENTS_SQL,
+    documents.upsert_actions: documents.UPSERT_ACTIONS_SQL,
+    delivery.bulk_retry: delivery.BULK_RETRY_SQL,
+    decoding.json_lenient_decode: decoding.JSON_LENIENT_DECODE_SQL,
+    decoding.json_strict_check: decoding.JSON_STRICT_CHECK_SQL,
+    decoding.json_timestamp_decode: decoding.JSON_TIMESTAMP_DECODE_SQL,
+    decoding.json_schemaless_decode: decoding.JSON_SCHEMALESS_DECODE_SQL,
+    decoding.json_field_profile: decoding.JSON_FIELD_PROFILE_SQL,
+    topics.topic_offset_audit: topics.TOPIC_OFFSET_AUDIT_SQL,
+    topics.late_message_report: topics.LATE_MESSAGE_REPORT_SQL,
+    windows.window_delta: windows.WINDOW_DELTA_SQL,
+    windows.zero_steps: windows.ZERO_STEPS_SQL,
+    windows.window_fold_backfill: windows.WINDOW_FOLD_BACKFILL_SQL,
+    windows.metric_rollups: windows.METRIC_ROLLUPS_SQL,
+    counters.counter_increase: counters.COUNTER_INCREASE_SQL,
+    counters.stalled_counters: counters.STALLED_COUNTERS_SQL,
+    counters.counter_trend_fit: counters.COUNTER_TREND_FIT_SQL,
+    resources.resource_roots: resources.RESOURCE_ROOTS_SQL,
+    resources.resource_subtree_totals: resources.RESOURCE_SUBTREE_TOTALS_SQL,
+}
 
 
-@pytest.mark.parametrize("job", [job for job in BATCH_JOBS if sql_of(job)])
-def test_result_matches_plain_sql(spark, data_dir, job):
+@pytest.mark.parametrize("job", PLAIN_SQL)
+def test_result_matches_plain_sql(spark, data_dir, job, capsys):
     result = job(spark, data_dir)
-    assert assert_matches_sql(result, data_dir, sql_of(job)) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert assert_matches_sql(result, data_dir, PLAIN_SQL[job]) > 0
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize("job", [job for job in BATCH_JOBS if job is not repair_mirror])
+def test_salting_leaves_the_counts_as_they_are(spark, odd_dir):
+    assert_matches_sql(sales.product_sales_backfill(spark, odd_dir, salts=4), odd_dir, sales.PRODUCT_SALES_BACKFILL_SQL)
+
+
+def test_scans_read_only_the_fields_in_use(spark, odd_dir, capsys):
+    sales.product_sales_as_of(spark, odd_dir).explain("formatted")
+    schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and not any(name in line for line in schemas for name in ("old_row", "price", "user_id", "utime"))
+
+
+@pytest.mark.parametrize("job", [job for job in BATCH_JOBS if job is not repair.repair_mirror])
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

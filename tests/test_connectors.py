@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
@@ -16,9 +20,15 @@ from wakeline.sinks.jdbc import DatabaseTable
 from wakeline.sources.jdbc import Database
 from wakeline.sources.kafka import KafkaSource, as_log, as_messages
 from wakeline.sources.parquet import ParquetSource
-from wakeline.sources.schemas import ITEMS, USERS, ddl
+from wakeline.sources.schemas import ITEMS, PRODUCTS, USERS, ddl
 from wakeline.streaming.handover import SnapshotHandover
 
+STATEMENTS = {
+    "c": """INSERT INTO products ("id", "price") VALUES ('{key}', {price})""",
+    "u": """UPDATE products SET "price" = {price} WHERE "id" = '{key}'""",
+    "d": """DELETE FROM products WHERE "id" = '{key}'""",
+}
+
 
 @pytest.fixture
 def database(spark, tmp_path):
@@ -60,6 +70,46 @@ def test_the_handover_has_no_gap_and_no_overlap(spark, tmp_path, output):
     assert tuples(job.catch_up(), "id", "price", "origin") == sorted(replayed + streamed)
 
 
+def test_handing_over_a_database_table_that_is_being_written(spark, database, tmp_path, output):
+    prices = {f"p{number}": 0 for number in range(30)}
+    products = [{"id": key, "title": "hat", "price": price} for key, price in prices.items()]
+    DatabaseTable(database, PRODUCTS).append(frame(spark, products, ddl(PRODUCTS.columns)))
+    statement = spark._jvm.java.sql.DriverManager.getConnection(database.url).createStatement()
+    log, committing, done, rng = [], threading.Lock(), threading.Event(), random.Random(7)
+
+    def keep_writing() -> None:
+        while not done.wait(0.02):
+            key, seq = f"p{rng.randrange(60)}", len(log) + 1
+            op = rng.choice("uud") if key in prices else "c"
+            with committing:
+                statement.executeUpdate(STATEMENTS[op].format(key=key, price=seq))
+                log.append(change(seq, op, key, price=seq))
+            prices[key] = seq
+            if op == "d":
+                del prices[key]
+
+    def position() -> int:
+        with committing:
+            write_tables(tmp_path, {PRODUCTS.log: log}, part=len(log))
+            return len(log)
+
+    files = ParquetSource(spark, str(tmp_path))
+    source = SimpleNamespace(
+        spark=spark, snapshot=database.snapshot, changes=files.changes, change_stream=files.change_stream
+    )
+    job = SnapshotHandover(source, output, str(tmp_path / "checkpoints"), position=position, table=PRODUCTS)
+    with ThreadPoolExecutor() as pool:
+        writer = pool.submit(keep_writing)
+        try:
+            job.catch_up()
+        finally:
+            done.set()
+    writer.result()
+    low, high = job.marks.read().first()
+    assert low < high < position()
+    assert dict(tuples(job.catch_up(), "id", "price")) == prices
+
+
 def test_kafka_options(spark):
     options = KafkaSource(spark, "broker.example:9092", starting_offsets={0: 7, 1: 2**33}).reader_options("events")
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("broker.example:9092", "events")

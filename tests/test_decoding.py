@@ -17,9 +17,16 @@ from wakeline.functions.json import field_json
 from wakeline.functions.times import parse_time
 from wakeline.operators.decode import LENIENT, JsonFormat, check_messages, decode, parse_messages
 from wakeline.operators.schemaless import stamp_objects
-from wakeline.plans.decoding import change_envelope_decode, json_schemaless_decode
+from wakeline.plans.decoding import (
+    change_envelope_decode,
+    json_lenient_decode,
+    json_schemaless_decode,
+    json_strict_check,
+    json_strict_decode,
+)
 from wakeline.sinks.quarantine import Quarantine
-from wakeline.sources.schemas import COUNTER_TOPIC
+from wakeline.sources.parquet import ParquetSource
+from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE_ID
 from wakeline.sql_fragments import CHANGE_EVENTS_SQL
 
 SCHEMA = {"metric": "string", "value": "bigint"}
@@ -149,6 +156,17 @@ def test_strict_decoding_stops_even_if_no_field_is_used(spark, payload, fail_on_
         decode(messages, SCHEMA, JsonFormat(fail_on_missing=fail_on_missing)).count()
 
 
+@pytest.mark.parametrize(("fail_on_missing", "verdict"), [(False, "passes_strict"), (True, "passes_complete")])
+def test_the_check_predicts_what_strict_decoding_passes(spark, odd_dir, tmp_path, fail_on_missing, verdict):
+    passing = json_strict_check(spark, odd_dir).where(verdict).select(*MESSAGE_ID)
+    messages = ParquetSource(spark, odd_dir).topic(GAUGE_TOPIC)
+    messages.join(passing, MESSAGE_ID).write.parquet(str(tmp_path / f"{GAUGE_TOPIC}.parquet"))
+    strictly = json_strict_decode(spark, str(tmp_path), fail_on_missing=fail_on_missing)
+    assert tuples(strictly) == tuples(json_lenient_decode(spark, str(tmp_path)))
+    with pytest.raises(PySparkException, match="message at partition"):
+        json_strict_decode(spark, odd_dir, fail_on_missing=fail_on_missing).collect()
+
+
 def test_strict_decoding_passes_missing_fields_by_default(spark):
     assert decoded(spark, ['{"metric":"x"}', '{"value":"12"}'], "value", json_format=JsonFormat()) == [None, 12]
 

@@ -124,6 +124,17 @@ def test_the_clock_of_appended_documents_can_be_held(spark, odd_dir):
     assert set(tuples(append_documents_stream(spark, odd_dir), "time")) == {(1_741_392_000,)}
 
 
+def test_state_made_with_other_options_is_refused(feed):
+    feed.send(feed.job(WindowFold, window_seconds=60))
+    with pytest.raises(ValueError, match="other options: topic=counter_messages&window_seconds=60"):
+        feed.job(WindowFold).catch_up()
+
+
+def test_a_missing_input_is_not_taken_for_an_empty_one(feed):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        feed.job(TopicArchive, topic="mistyped").catch_up()
+
+
 def test_a_continuous_job_keeps_its_checkpoint_after_a_stop(spark, odd_dir, tmp_path, output):
     job = UsersMirror(ParquetSource(spark, odd_dir), output, str(tmp_path))
     query = job.start("100 milliseconds")
@@ -148,8 +159,8 @@ def test_the_stream_takes_over_a_backfilled_index(spark, odd_dir, tmp_path, outp
     assert_matches_sql(job.catch_up(), odd_dir, USER_SPEND_SQL)
 
 
-@pytest.mark.parametrize(("parallelism", "files"), [(None, 5), (2, 2)])
-def test_write_parallelism(spark, odd_dir, tmp_path, output, parallelism, files):
-    OrderItemsMirror(ParquetSource(spark, odd_dir), output, str(tmp_path), write_parallelism=parallelism).catch_up()
+@pytest.mark.parametrize(("options", "files"), [({}, 5), ({"write_parallelism": 2}, 2)])
+def test_write_parallelism(spark, odd_dir, tmp_path, output, options, files):
+    OrderItemsMirror(ParquetSource(spark, odd_dir), output, str(tmp_path), **options).catch_up()
     newest_commit = max(Path(output, "order_items_view").iterdir())
     assert len(list(newest_commit.glob("*.parquet"))) == files

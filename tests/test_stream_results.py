@@ -24,6 +24,26 @@ from wakeline.streaming.job import StreamJob
 
 Check = Callable[[StreamJob, str], object]
 
+# Each job with a fixed result: the function that runs it once, and that result in plain SQL.
+PLAIN_SQL = {
+    mirrors.UsersMirror: (mirrors.users_mirror_stream, mirrors.USERS_MIRROR_SQL),
+    mirrors.OrderItemsMirror: (mirrors.order_items_mirror_stream, mirrors.ORDER_ITEMS_MIRROR_SQL),
+    totals.UserSpend: (totals.user_spend_stream, totals.USER_SPEND_SQL),
+    totals.ProductSales: (totals.product_sales_stream, totals.PRODUCT_SALES_SQL),
+    totals.UserProductSpend: (totals.user_product_spend_stream, totals.USER_PRODUCT_SPEND_SQL),
+    totals.SegmentSpend: (totals.segment_spend_stream, totals.SEGMENT_SPEND_SQL),
+    totals.TopSpenders: (totals.top_spenders_stream, totals.TOP_SPENDERS_SQL),
+    orders.OrderLines: (orders.order_lines_stream, orders.ORDER_LINES_SQL),
+    orders.OrderDocuments: (orders.order_documents_stream, orders.ORDER_DOCUMENTS_SQL),
+    activity.ProductNetSales: (activity.product_net_sales_stream, activity.PRODUCT_NET_SALES_SQL),
+    activity.OrdersWithoutItems: (activity.orders_without_items_stream, activity.ORDERS_WITHOUT_ITEMS_SQL),
+    metrics.LatestMetric: (metrics.latest_metric_stream, metrics.LATEST_METRIC_SQL),
+    metrics.ResourceMetrics: (metrics.resource_metrics_stream, metrics.RESOURCE_METRICS_SQL),
+    windows.ParentWindowTotals: (windows.parent_window_totals_stream, windows.PARENT_WINDOW_TOTALS_SQL),
+    presence.ReportingSessions: (presence.reporting_sessions_stream, presence.REPORTING_SESSIONS_SQL),
+    mirrors.ChangeTopicMirror: (mirrors.change_topic_mirror_stream, mirrors.CHANGE_TOPIC_MIRROR_SQL),
+}
+
 
 def matches(sql: str) -> Check:
     return lambda job, data_dir: assert_matches_sql(job.result(), data_dir, sql)
@@ -86,23 +106,9 @@ def check_active_resources(job, data_dir) -> None:
 
 
 CHECKS: dict[type[StreamJob], Check] = {
-    mirrors.UsersMirror: matches(mirrors.USERS_MIRROR_SQL),
-    mirrors.OrderItemsMirror: matches(mirrors.ORDER_ITEMS_MIRROR_SQL),
+    **{job_type: matches(sql) for job_type, (_, sql) in PLAIN_SQL.items()},
     mirrors.ChangeTopicMirror: check_change_topic_mirror,
-    totals.UserSpend: matches(totals.USER_SPEND_SQL),
-    totals.ProductSales: matches(totals.PRODUCT_SALES_SQL),
-    totals.UserProductSpend: matches(totals.USER_PRODUCT_SPEND_SQL),
-    totals.SegmentSpend: matches(totals.SEGMENT_SPEND_SQL),
-    totals.TopSpenders: matches(totals.TOP_SPENDERS_SQL),
-    orders.OrderLines: matches(orders.ORDER_LINES_SQL),
-    orders.OrderDocuments: matches(orders.ORDER_DOCUMENTS_SQL),
-    activity.ProductNetSales: matches(activity.PRODUCT_NET_SALES_SQL),
-    activity.OrdersWithoutItems: matches(activity.ORDERS_WITHOUT_ITEMS_SQL),
-    metrics.LatestMetric: matches(metrics.LATEST_METRIC_SQL),
-    metrics.ResourceMetrics: matches(metrics.RESOURCE_METRICS_SQL),
     windows.WindowFold: check_window_fold,
-    windows.ParentWindowTotals: matches(windows.PARENT_WINDOW_TOTALS_SQL),
-    presence.ReportingSessions: matches(presence.REPORTING_SESSIONS_SQL),
     presence.ActiveResources: check_active_resources,
     archives.TopicArchive: matches("SELECT DISTINCT * FROM counter_messages"),
     archives.MessageDedupe: check_sends,
@@ -127,8 +133,14 @@ def test_only_the_job_with_a_watermark_depends_on_arrival_order():
     assert set(STREAM_JOBS) - set(CHECKS) == {windows.ClosedWindowDeltas}
 
 
-@pytest.mark.parametrize("job_type", CHECKS)
-def test_sample_tables_in_one_run(spark, tmp_path, output, job_type):
+@pytest.mark.parametrize("job_type", PLAIN_SQL)
+def test_sample_tables_match_plain_sql(spark, job_type):
+    run_once, sql = PLAIN_SQL[job_type]
+    assert assert_matches_sql(run_once(spark, sample_dir()), sample_dir(), sql) > 0
+
+
+@pytest.mark.parametrize("job_type", [job_type for job_type in CHECKS if job_type not in PLAIN_SQL])
+def test_sample_tables_match_brute_force(spark, tmp_path, output, job_type):
     job = job_type(ParquetSource(spark, sample_dir()), output, str(tmp_path / "checkpoints"))
     assert not job.catch_up().isEmpty()
     CHECKS[job_type](job, sample_dir())

@@ -91,6 +91,7 @@ BATCH_JOBS = (
     delivery.bulk_retry,
     repair.repair_mirror,
     decoding.json_lenient_decode,
+    decoding.json_strict_decode,
     decoding.json_strict_check,
     decoding.json_timestamp_decode,
     decoding.json_schemaless_decode,

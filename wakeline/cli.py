@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 from types import UnionType
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from wakeline.catalog import BATCH_JOBS, STREAM_JOBS
 from wakeline.plans.generate import load_missing, load_shop, make_users, tables_in
 from wakeline.session import build_session
-from wakeline.sinks.bulk import BulkSender
+from wakeline.sinks.bulk import BulkLimits, BulkSender
 from wakeline.sinks.jdbc import DatabaseTable
 from wakeline.sinks.transports import HttpTransport
 from wakeline.sources.base import Source
@@ -62,22 +62,25 @@ def _parser() -> argparse.ArgumentParser:
 
     streams = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="JOB")
     for job in STREAM_JOBS:
-        command = _job_parser(streams, job.name, job, [base.__init__ for base in job.__mro__], _run_stream)
+        command = _job_parser(streams, job.name, job, _run_stream)
         origin = command.add_mutually_exclusive_group(required=True)
         origin.add_argument("--source", help="folder of Parquet snapshots, change logs and topics")
         origin.add_argument("--kafka", metavar="SERVERS", help="Kafka cluster of the topics and change envelopes")
         command.add_argument("--database", metavar="JDBC_URL", help="with --kafka: where the snapshots are read")
         command.add_argument("--change-topic", default=CHANGE_TOPIC, help="with --kafka: the topic of change envelopes")
+        command.add_argument("--kafka-offsets", help="with --kafka: where to begin", **FLAG_TYPES[dict[int, int]])
         command.add_argument("--output", required=True, help="folder of the indexes and tables")
         command.add_argument("--checkpoint", required=True, help="folder of the checkpoints")
         command.add_argument("--search-url", help="also deliver documents to this search cluster")
+        command.add_argument("--search-writers", type=int, metavar="N", help="parallel senders; default: one per core")
+        command.add_argument("--search-actions", type=int, default=BulkLimits.actions, help="most actions per request")
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between batches; default: %(default)s")
         pace.add_argument("--once", action="store_true", help="stop after what has arrived so far")
 
     batches = commands.add_parser("batch", help="run a batch job").add_subparsers(required=True, metavar="JOB")
     for job in BATCH_JOBS:
-        command = _job_parser(batches, job.__name__, job, [job], _run_batch)
+        command = _job_parser(batches, job.__name__, job, _run_batch)
         command.add_argument("--source", required=True, help="folder of Parquet snapshots, change logs and topics")
         command.add_argument("--result", help="new folder for the result as Parquet; default: show its first rows")
 
@@ -91,28 +94,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_parser(
-    commands: Any, name: str, job: Callable, signatures: Iterable[Callable], run: Callable
-) -> argparse.ArgumentParser:
-    """A command with a flag for each keyword-only parameter of ``signatures`` whose type can be written as text."""
+def _job_parser(commands: Any, name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
+    """A command with a flag for each of the job's keyword-only parameters whose type can be written as text."""
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    options = []
-    for function in filter(inspect.isfunction, signatures):
-        hints = get_type_hints(function)
-        for parameter in inspect.signature(function).parameters.values():
-            hint = hints.get(parameter.name)
-            kinds = [kind for kind in (get_args(hint) if isinstance(hint, UnionType) else [hint]) if kind in FLAG_TYPES]
-            if parameter.kind is parameter.KEYWORD_ONLY and kinds and parameter.name not in options:
-                required = parameter.default is parameter.empty
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    required=required,
-                    default=parameter.default,
-                    help=None if required or parameter.default is None else "default: %(default)s",
-                    **FLAG_TYPES[kinds[0]],
-                )
-                options.append(parameter.name)
+    hints, options = get_type_hints(job), []
+    for parameter in inspect.signature(job).parameters.values():
+        hint = hints[parameter.name]
+        kinds = [kind for kind in (get_args(hint) if isinstance(hint, UnionType) else [hint]) if kind in FLAG_TYPES]
+        if parameter.kind is parameter.KEYWORD_ONLY and kinds:
+            required = parameter.default is parameter.empty
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                required=required,
+                default=parameter.default,
+                help=None if required or parameter.default is None else "default: %(default)s",
+                **FLAG_TYPES[kinds[0]],
+            )
+            options.append(parameter.name)
     command.set_defaults(run=run, job=job, options=options)
     return command
 
@@ -129,12 +128,13 @@ def _source(spark: SparkSession, parsed: argparse.Namespace) -> Source:
     if parsed.source:
         return ParquetSource(spark, parsed.source)
     database = Database(spark, parsed.database, _credentials(DATABASE_CREDENTIALS)) if parsed.database else None
-    return KafkaSource(spark, parsed.kafka, database, parsed.change_topic)
+    return KafkaSource(spark, parsed.kafka, database, parsed.change_topic, parsed.kafka_offsets or "earliest")
 
 
 def _run_stream(spark: SparkSession, parsed: argparse.Namespace) -> None:
     transport = HttpTransport(parsed.search_url, _credentials(SEARCH_CREDENTIALS))
-    sender = BulkSender(transport) if parsed.search_url else None
+    limits = BulkLimits(parsed.search_actions)
+    sender = BulkSender(transport, parsed.search_writers, limits) if parsed.search_url else None
     job = parsed.job(_source(spark, parsed), parsed.output, parsed.checkpoint, sender=sender, **_options(parsed))
     if parsed.once:
         job.catch_up()

@@ -1,10 +1,10 @@
 """What is normal for a series, learned from its own history and from its peers'.
 
-Observations have a ``series``, a ``peers`` group and an ``observed`` number. They are compared on an asinh scale, which
-is logarithmic for large numbers and takes zero and negative ones too. On that scale a series scatters around its own
-level by some *noise*, and the levels of a peer group scatter around theirs by some *spread*. The fewer observations a
-series has, the more its level and noise are drawn toward its peers'; one without any is judged by them alone. Medians
-and quartiles keep the anomalies in the history from counting as normal.
+Observations have a ``series``, a ``peers`` group, an ``observed`` number and the ``resolution`` to which it was
+measured. They are compared on an asinh scale, which is logarithmic for large numbers and takes zero and negative ones
+too. On that scale a series scatters around its own level by some *noise*, and the levels of a peer group scatter around
+theirs by some *spread*. The fewer observations a series has, the more its level and noise are drawn toward its peers';
+one without any is judged by them alone. Medians and quartiles keep past anomalies from counting as normal.
 """
 
 from __future__ import annotations
@@ -41,27 +41,26 @@ _NORMAL_QUARTILE_RANGE = 1.349
 
 
 def fit_series(history: DataFrame) -> DataFrame:
-    """The ``SERIES_BASELINE`` of each series, which belongs to the peers that most of its observations name."""
+    """The ``SERIES_BASELINE`` of each series. One whose observations name several peer groups counts in the first."""
     level, noise = _median_and_scatter(F.asinh("observed"))
     return history.groupBy("series").agg(
-        F.mode("peers", deterministic=True).alias("peers"),
+        F.min("peers").alias("peers"),
         F.count("*").alias("history"),
         level.alias("own_level"),
         noise.alias("own_noise"),
-        F.stddev_samp(F.asinh("observed")).alias("deviation"),
+        _deviation(F.asinh("observed")).alias("deviation"),
     )
 
 
 def fit_peers(series: DataFrame) -> DataFrame:
     """The ``PEER_BASELINE`` of each group. Every series has one vote, however often it reports."""
     level, spread = _median_and_scatter(F.col("own_level"))
-    # The standard deviation of a few values tends to be low. This is the Wilson-Hilferty estimate of how low.
-    unbiased = F.expr("IF(history > 1, deviation / pow(1 - 2 / (9 * (history - 1)), 1.5), NULL)")
+    enough = F.count("deviation") >= MIN_EVIDENCE
     return series.groupBy("peers").agg(
         F.count("*").alias("peer_count"),
         level.alias("peer_level"),
         spread.alias("spread"),
-        F.when(F.count(unbiased) >= MIN_EVIDENCE, F.percentile_approx(unbiased, 0.5)).alias("peer_noise"),
+        F.when(enough, F.percentile_approx("deviation", 0.5)).alias("peer_noise"),
     )
 
 
@@ -82,9 +81,9 @@ def score(observations: DataFrame, series: DataFrame, peers: DataFrame) -> DataF
         .when(peer_variance.isNull(), own_variance)
         .otherwise((history * own_variance + PEER_NOISE_WEIGHT * peer_variance) / (history + PEER_NOISE_WEIGHT))
     )
-    # A flat history proves no precision: allow a little relative noise, and half a unit for whole numbers.
-    half_unit = 0.5 / F.cosh(F.coalesce("own_level", "peer_level"))
-    noisy = joined.withColumn("noise_variance", noise_variance + MIN_RELATIVE_NOISE**2 + half_unit**2)
+    # A flat history proves no precision: always allow for a little relative noise and for the resolution.
+    small_step = F.col("resolution") / F.cosh(F.coalesce("own_level", "peer_level"))
+    noisy = joined.withColumn("noise_variance", noise_variance + MIN_RELATIVE_NOISE**2 + small_step**2)
 
     level_variance, spread_variance = F.try_divide("noise_variance", history), F.pow("spread", 2)
     has_peers = F.col("peer_count") >= MIN_EVIDENCE
@@ -96,6 +95,11 @@ def score(observations: DataFrame, series: DataFrame, peers: DataFrame) -> DataF
     return noisy.select(*observations.columns, "history", F.sinh(level).alias("expected"), deviations.alias("score"))
 
 
+def _deviation(value: Column) -> Column:
+    """The standard deviation, which tends to be low for few values, raised by the Wilson-Hilferty factor."""
+    return F.stddev_samp(value) / (1 - F.try_divide(F.lit(2 / 9), F.count(value) - 1)) ** 1.5
+
+
 def _median_and_scatter(value: Column) -> tuple[Column, Column]:
     quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75])
     return quartiles[1], (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE

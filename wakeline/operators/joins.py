@@ -29,13 +29,13 @@ def salted_join(
     """An inner or left join in which the rows of each ``hot`` key are spread over many tasks.
 
     A row's salt comes from its columns ``spread_by``, so a retried task sends it the same way. ``one`` has few rows
-    per key, and those of hot keys are copied to every salt.
+    per key, and those of hot keys are copied to every salt. Null keys match nothing, and are always spread.
     """
-    if not hot:
+    if not hot and how == "inner":
         return many.join(one, on, how)
     salts = min(parallelism(many.sparkSession), MAX_SALTS)
     is_hot = F.col(on).isin(list(hot))
-    salted = many.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0))
+    salted = many.withColumn("_salt", F.when(is_hot | F.isnull(on), F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [on, "_salt"], how).drop("_salt")
 

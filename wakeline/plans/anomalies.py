@@ -16,6 +16,9 @@ from wakeline.sources.parquet import ParquetSource
 from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE_ID, SERIES
 from wakeline.storage import materialize, new_folder
 
+# How far a sender's time may be from the moment it read its counter. Rates over short steps are that much less exact.
+CLOCK_JITTER_SECONDS = 0.1
+
 _FIELDS = ["resource", *SERIES, "value"]
 
 
@@ -43,25 +46,28 @@ def metric_anomaly_model(
     series = Table(spark, f"{output}/series_baselines", SERIES_BASELINE).replace(fit_series(history))
     peers = Table(spark, f"{output}/peer_baselines", PEER_BASELINE).replace(fit_peers(series))
     verdicts = {"held_out": held_out, "is_anomaly": (F.abs("score") >= threshold).eqNullSafe(True)}
-    return score(observations, series, peers).withColumns(verdicts).drop("series", "peers")
+    return score(observations, series, peers).withColumns(verdicts).drop("resolution", "series", "peers")
 
 
 def _observations(source: ParquetSource) -> DataFrame:
     gauges = readings(source.to_decode(GAUGE_TOPIC), _FIELDS, not_null="value").withColumns(
-        {"topic": F.lit(GAUGE_TOPIC), "observed": F.col("value").cast("double")}
+        {"topic": F.lit(GAUGE_TOPIC), "observed": F.col("value").cast("double"), "resolution": F.lit(0.5)}
     )
     steps = along_series(readings(source.to_decode(COUNTER_TOPIC), _FIELDS).where("value >= 0")).scan(
         earlier=previous(F.struct("msg_time", "value"))
     )
     gain = F.expr("IF(value < earlier.value, value, value - earlier.value)")
-    rate = F.try_divide(gain, micros_between("earlier.msg_time", "msg_time") / MICROS_PER_SECOND)
-    counters = steps.rows.withColumns({"topic": F.lit(COUNTER_TOPIC), "observed": rate}).drop("earlier")
-    return gauges.unionByName(counters).select(
+    seconds = micros_between("earlier.msg_time", "msg_time") / MICROS_PER_SECOND
+    rate = F.try_divide(gain, seconds)
+    resolution = F.try_divide(1 + rate * CLOCK_JITTER_SECONDS, seconds)
+    counters = steps.rows.withColumns({"topic": F.lit(COUNTER_TOPIC), "observed": rate, "resolution": resolution})
+    return gauges.unionByName(counters.drop("earlier")).select(
         "topic",
         *MESSAGE_ID,
         "msg_time",
         *_FIELDS,
         "observed",
+        "resolution",
         F.to_json(F.array("topic", *SERIES)).alias("series"),
         F.to_json(F.array("topic", "resource", "metric")).alias("peers"),
     )

@@ -95,11 +95,13 @@ def _known_ids(source: ParquetSource, table: SourceTable) -> DataFrame:
 
 
 def _broken_links(links: DataFrame, parents: DataFrame) -> DataFrame:
-    named = links.where("parent_id IS NOT NULL")
-    looked_up = salted_join(named, parents, "parent_id", hot_values(named, "parent_id"), ["child_id"], "left")
-    cause = F.when(F.isnull("deleted"), "unknown").when(F.col("deleted"), "deleted")
-    unmatched = looked_up.select(*links.columns, cause.alias("cause")).where("cause IS NOT NULL")
-    return unmatched.unionByName(links.where("parent_id IS NULL").withColumn("cause", F.lit("null_reference")))
+    looked_up = salted_join(links, parents, "parent_id", hot_values(links, "parent_id"), ["child_id"], "left")
+    cause = (
+        F.when(F.isnull("parent_id"), "null_reference")
+        .when(F.isnull("deleted"), "unknown")
+        .when(F.col("deleted"), "deleted")
+    )
+    return looked_up.select(*links.columns, cause.alias("cause")).where("cause IS NOT NULL")
 
 
 def item_list_price_check(spark: SparkSession, data_dir: str) -> DataFrame:

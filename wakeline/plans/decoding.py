@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import json
 from wakeline.functions.times import parse_time
-from wakeline.operators.decode import check_messages, parse_messages, readings, require
+from wakeline.operators.decode import JsonFormat, check_messages, decode, parse_messages, readings, require
 from wakeline.operators.envelopes import change_events, invalid_envelopes, read_envelopes
 from wakeline.operators.schemaless import leaves, top_level_fields
 from wakeline.sinks.quarantine import Quarantine
@@ -26,8 +26,17 @@ def json_lenient_decode(spark: SparkSession, data_dir: str, *, topic: str = GAUG
     return readings(ParquetSource(spark, data_dir).to_decode(topic), METRIC_EVENT).select(*MESSAGE_ID, *METRIC_EVENT)
 
 
+def json_strict_decode(
+    spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC, fail_on_missing: bool = False
+) -> DataFrame:
+    """Each metric event under the declared schema. The first message that departs from it stops the job."""
+    json_format = JsonFormat(fail_on_missing=fail_on_missing)
+    events = decode(ParquetSource(spark, data_dir).to_decode(topic), METRIC_EVENT, json_format)
+    return events.select(*MESSAGE_ID, *METRIC_EVENT).distinct()
+
+
 def json_strict_check(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
-    """Each message's verdict, and whether a strict ``decode`` would pass it, without and with ``fail_on_missing``."""
+    """Each message's verdict, and whether ``json_strict_decode`` passes it without and with ``fail_on_missing``."""
     checked = check_messages(ParquetSource(spark, data_dir).to_decode(topic), METRIC_EVENT)
     verdicts = checked.select(*MESSAGE_ID, "verdict", "missing_fields").distinct()
     return verdicts.selectExpr(

@@ -38,7 +38,7 @@ def bulk_delivery(
     """Send every item change in full requests, and list where each action went. By default every core writes."""
     index = record_in(spark, new_folder(spark, "requests", parent=output))
     limits = BulkLimits(max_actions, max_bytes, max_seconds)
-    sender = BulkSender(index, writers or spark.sparkContext.defaultParallelism, limits, isolate_documents=False)
+    sender = BulkSender(index, writers, limits, isolate_documents=False)
     sender.deliver(change_actions(ParquetSource(spark, data_dir).changes(ITEMS), ITEMS), ITEMS_MIRROR.index_name)
     return index.attempts(spark).select("seq", "doc_id", "action", "writer", "request_no", "action_no", "action_bytes")
 
@@ -54,8 +54,7 @@ def bulk_retry(
     """Send every order change to an overloaded index, and sum up per document what it refused and accepted."""
     index = record_in(spark, new_folder(spark, "requests", parent=output), DRILL_REFUSALS)
     # The stand-in relents after a number of attempts rather than after some time, so pauses would gain nothing.
-    retry = Retry(retry_timeout, first_pause=0.0)
-    sender = BulkSender(index, writers or spark.sparkContext.defaultParallelism, retry=retry)
+    sender = BulkSender(index, writers, retry=Retry(retry_timeout, first_pause=0.0))
     sender.deliver(change_actions(ParquetSource(spark, data_dir).changes(ORDERS), ORDERS), ORDERS_MIRROR.index_name)
 
     accepted = F.col("answer") == ACCEPTED

@@ -47,7 +47,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def min_split_rows(spark: SparkSession) -> int:
     """The size below which a group isn't worth splitting, whatever its share of the rows."""
-    return int(spark.conf.get(MIN_SPLIT_ROWS, "5000"))
+    return int(spark.conf.get(MIN_SPLIT_ROWS, "1000"))
 
 
 @contextmanager

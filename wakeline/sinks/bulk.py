@@ -63,7 +63,7 @@ class Retry:
 
 @dataclass(frozen=True)
 class BulkSender:
-    """Sends actions through ``writers`` parallel tasks. All actions of a document use one writer, in ``seq`` order.
+    """Sends actions through ``writers`` tasks, by default one per core. A document's actions use one, by ``seq``.
 
     An index applies the accepted actions of a request even if it refuses others. With ``isolate_documents``, a request
     therefore holds at most one action per document, and every action is applied in its turn. Without it requests are
@@ -73,7 +73,7 @@ class BulkSender:
     """
 
     transport: Transport
-    writers: int = 8
+    writers: int | None = None
     limits: BulkLimits = field(default_factory=BulkLimits)
     retry: Retry = field(default_factory=Retry)
     isolate_documents: bool = True
@@ -92,7 +92,7 @@ class BulkSender:
             yield pa.record_batch({"sent": [sent]})
 
         by_writer = (
-            actions.repartition(self.writers, "doc_id")
+            actions.repartition(self.writers or actions.sparkSession.sparkContext.defaultParallelism, "doc_id")
             .sortWithinPartitions("seq", "doc_id")
             .select("doc_id", _action_lines(index).cast("binary"))
         )

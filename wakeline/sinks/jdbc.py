@@ -12,7 +12,11 @@ from wakeline.sources.schemas import SourceTable, conform, ddl
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """Rows are inserted in batches over at most ``connections`` connections, in one transaction per task."""
+    """Rows are inserted in batches over at most ``connections`` connections, in one transaction per task.
+
+    A table that is created here has no primary key. Create it beforehand with one if a task that is lost just after
+    its commit must not insert its rows again.
+    """
 
     database: Database
     table: SourceTable

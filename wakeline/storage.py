@@ -35,6 +35,9 @@ class Folder:
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toString()
 
+    def _remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -62,8 +65,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path, partitionBy=partition_by)
-    written = Folder(rows.sparkSession, path)
-    written._system.deleteOnExit(written._path)
+    Folder(rows.sparkSession, path)._remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from wakeline.operators.joins import join_null_safe
 from wakeline.session import concurrently
 from wakeline.sinks.keyed import KeyedTable, Ledger
 from wakeline.sinks.table import Table
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import ITEMS, ORDERS
 from wakeline.sql_fragments import window_sql
 from wakeline.storage import cached
@@ -22,6 +21,7 @@ from wakeline.streaming.job import StreamJob
 PATIENCE_SECONDS = 300
 
 
+@dataclass(kw_only=True)
 class ProductNetSales(StreamJob):
     """Keeps each product's added and withdrawn items and their net price per window of commit time.
 
@@ -30,21 +30,20 @@ class ProductNetSales(StreamJob):
 
     name = "product_net_sales"
 
-    def __init__(
-        self, source: Source, output: str, checkpoint: str, *, window_seconds: int = WINDOW_SECONDS, **options: Any
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.window_seconds = window_seconds
+    window_seconds: int = WINDOW_SECONDS
+
+    def __post_init__(self) -> None:
         image = "struct<product_id string, price bigint>"
-        change = {"seq": "bigint", "commit_ts": "timestamp_ntz", "withdrawn": image, "added": image}
+        change = {"seq": "bigint", "id": "string", "commit_ts": "timestamp_ntz", "withdrawn": image, "added": image}
         self.seen = Table(self.spark, f"{self.state}/changes", change, time_column="commit_ts")
         key = {"product_id": "string", "window_start": "timestamp_ntz"}
         sums = {"added": "bigint", "withdrawn": "bigint", "net_price": "bigint"}
-        self.windows = Ledger(self.spark, f"{output}/{self.name}", {**key, **sums}, key)
+        self.windows = Ledger(self.spark, f"{self.output}/{self.name}", {**key, **sums}, key)
 
     def stream(self) -> DataFrame:
         return self.source.change_stream(ITEMS).selectExpr(
             "seq",
+            "id",
             "commit_ts",
             "IF(op = 'c' OR old_row IS NULL, NULL, struct(old_row.product_id, old_row.price)) AS withdrawn",
             "IF(op = 'd' OR new_row IS NULL, NULL, struct(new_row.product_id, new_row.price)) AS added",
@@ -52,7 +51,7 @@ class ProductNetSales(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            changes = self.seen.append_new(batch, ["seq", "commit_ts"], tag)
+            changes = self.seen.append_new(batch, ["seq", "id", "commit_ts"], tag)
         images = changes.select(
             window_start("commit_ts", self.window_seconds).alias("window_start"),
             F.expr("stack(2, added, 1, withdrawn, -1) AS (image, sign)"),
@@ -70,6 +69,7 @@ class ProductNetSales(StreamJob):
         return self.windows.read()
 
 
+@dataclass(kw_only=True)
 class OrdersWithoutItems(StreamJob):
     """Keeps the inserted orders for which no item was inserted within ``patience_seconds``.
 
@@ -82,17 +82,15 @@ class OrdersWithoutItems(StreamJob):
 
     name = "orders_without_items"
 
-    def __init__(
-        self, source: Source, output: str, checkpoint: str, *, patience_seconds: int = PATIENCE_SECONDS, **options: Any
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.patience_seconds = patience_seconds
+    patience_seconds: int = PATIENCE_SECONDS
+
+    def __post_init__(self) -> None:
         self.slot = {"order_id": "string", "slot": "timestamp_ntz"}
         times = {"last_in_slot": "timestamp_ntz", "first_in_next": "timestamp_ntz"}
         self.item_times = Table(self.spark, f"{self.state}/item_times", {**self.slot, **times}, time_column="slot")
         order = {"seq": "bigint", "commit_ts": "timestamp_ntz", "due_ts": "timestamp_ntz", "user_id": "string"}
         self.alerts = KeyedTable(
-            self.spark, f"{output}/{self.name}", {**self.slot, **order}, [*self.slot, "seq"], time_column="slot"
+            self.spark, f"{self.output}/{self.name}", {**self.slot, **order}, [*self.slot, "seq"], time_column="slot"
         )
 
     def stream(self) -> DataFrame:

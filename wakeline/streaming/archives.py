@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from wakeline.operators.schemaless import stamp_objects
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.quarantine import Quarantine
 from wakeline.sinks.table import Table
-from wakeline.sources.base import Source
 from wakeline.sources.parquet import ParquetSource
 from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE, MESSAGE_ID, MESSAGE_ORDER, ddl, pick
 from wakeline.storage import cached
@@ -34,6 +33,7 @@ REPLAY_TIME = datetime(2025, 3, 8, tzinfo=timezone.utc)
 _STARTS = {"topic_partition": "bigint", "start_offset": "bigint"}
 
 
+@dataclass(kw_only=True)
 class TopicArchive(TopicJob):
     """Archives a topic's messages, each once.
 
@@ -43,21 +43,13 @@ class TopicArchive(TopicJob):
     """
 
     name = "topic_archive"
-    default_topic = COUNTER_TOPIC
-
-    def __init__(
-        self,
-        source: Source,
-        output: str,
-        checkpoint: str,
-        *,
-        starting_offsets: dict[int, int] | DataFrame | None = None,
-        **options: Any,
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.starting_offsets = starting_offsets
+
+    topic: str = COUNTER_TOPIC
+    starting_offsets: dict[int, int] | DataFrame | None = None
+
+    def __post_init__(self) -> None:
         self.starts = Table(self.spark, f"{self.state}/starting_offsets", _STARTS)
-        self.archive = Table(self.spark, f"{output}/{self.name}", MESSAGE, time_column="msg_time")
+        self.archive = Table(self.spark, f"{self.output}/{self.name}", MESSAGE, time_column="msg_time")
 
     def prepare(self) -> None:
         starts = self.starting_offsets
@@ -85,16 +77,17 @@ def offsets_at(messages: DataFrame, moment: datetime) -> DataFrame:
     return later.groupBy("topic_partition").agg(F.min("msg_offset").alias("start_offset"))
 
 
+@dataclass(kw_only=True)
 class MessageDedupe(TopicJob):
     """Stores one message per send. A sender's retry has a new offset, but the same time and payload."""
 
     name = "message_dedupe"
-    default_topic = COUNTER_TOPIC
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    topic: str = COUNTER_TOPIC
+
+    def __post_init__(self) -> None:
         columns = pick(MESSAGE, ["msg_time", "payload", *MESSAGE_ID])
-        self.sends = Table(self.spark, f"{output}/{self.name}", columns, time_column="msg_time")
+        self.sends = Table(self.spark, f"{self.output}/{self.name}", columns, time_column="msg_time")
 
     def stream(self) -> DataFrame:
         return super().stream().where("payload IS NOT NULL").select(*self.sends.columns)
@@ -107,6 +100,7 @@ class MessageDedupe(TopicJob):
         return self.sends.read()
 
 
+@dataclass(kw_only=True)
 class AppendDocuments(TopicJob):
     """Adds each JSON object of a topic to an index, with the write ``time`` set and every other field kept.
 
@@ -114,23 +108,21 @@ class AppendDocuments(TopicJob):
     """
 
     name = "append_documents"
-    default_topic = GAUGE_TOPIC
 
-    def __init__(
-        self, source: Source, output: str, checkpoint: str, *, clock: Callable[[], float] = time.time, **options: Any
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.clock = clock
+    topic: str = GAUGE_TOPIC
+    clock: Callable[[], float] = time.time
+
+    def __post_init__(self) -> None:
         self.index = DocumentIndex(
             self.spark,
-            output,
+            self.output,
             f"{self.topic}_index",
             pick(MESSAGE, MESSAGE_ID),
             extra={"msg_time": "timestamp_ntz", "time": "bigint", "field_count": "int", "replaced_time": "boolean"},
             time_column="msg_time",
             sender=self.sender,
         )
-        self.quarantine = Quarantine(self.spark, output, self.name)
+        self.quarantine = Quarantine(self.spark, self.output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(parse_messages(spread(batch)).drop("msg_key", "parsed")) as messages:

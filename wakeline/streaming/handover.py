@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from wakeline.operators.changelog import as_writes, change_records, latest_per_key, newest_records
 from wakeline.sinks.keyed import KeyedTable
 from wakeline.sinks.table import Table
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import ITEMS, SourceTable
 from wakeline.storage import cached, materialize
 from wakeline.streaming.job import StreamJob
 
 
+@dataclass(kw_only=True)
 class SnapshotHandover(StreamJob):
     """Mirrors a live table without locking it. ``position`` asks the database for its current log position.
 
@@ -26,26 +26,15 @@ class SnapshotHandover(StreamJob):
     that was captured too late for the replay. Each row's ``origin`` says which of the three steps wrote it.
     """
 
-    name = "handover"
+    position: Callable[[], int]
+    table: SourceTable = ITEMS
 
-    def __init__(
-        self,
-        source: Source,
-        output: str,
-        checkpoint: str,
-        *,
-        position: Callable[[], int],
-        table: SourceTable = ITEMS,
-        **options: Any,
-    ):
-        self.name = f"{table.name}_handover"
-        super().__init__(source, output, checkpoint, **options)
-        self.position = position
-        self.table = table
-        columns = {**table.columns, "seq": "bigint", "origin": "string"}
-        self.rows = KeyedTable(self.spark, f"{output}/{table.name}", columns, ["id"], rank=["seq"])
+    def __post_init__(self) -> None:
+        self.name = f"{self.table.name}_handover"
+        columns = {**self.table.columns, "seq": "bigint", "origin": "string"}
+        self.rows = KeyedTable(self.spark, f"{self.output}/{self.table.name}", columns, ["id"], rank=["seq"])
         self.marks = Table(self.spark, f"{self.state}/marks", {"low": "bigint", "high": "bigint"})
-        self.replayed = Table(self.spark, f"{self.state}/replayed", table.log_columns)
+        self.replayed = Table(self.spark, f"{self.state}/replayed", self.table.log_columns)
 
     def prepare(self) -> None:
         low = self.position()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Mapping
 from functools import partial, reduce
-from typing import Any, ClassVar
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from wakeline.session import concurrently
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.keyed import Ledger
 from wakeline.sinks.tracked import SNAPSHOT, TrackedTable
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import Columns, SourceTable
 from wakeline.storage import cached
 from wakeline.streaming.job import StreamJob
@@ -38,8 +37,7 @@ class ViewJob(StreamJob):
 
     index: DocumentIndex
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    def __post_init__(self) -> None:
         self.tracked = {
             table: TrackedTable(self.spark, f"{self.state}/{table.name}", table, fields)
             for table, fields in self.inputs.items()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from dataclasses import dataclass, field, fields
 from typing import Any, ClassVar
+from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +21,10 @@ from wakeline.storage import Folder, new_folder
 CHECKPOINT_INTERVAL = "5 minutes"
 
 _RUN_PREFIX = "run-"
-_PREPARED = "prepared"
+_PREPARED_PREFIX = "prepared-"
 
 
+@dataclass
 class StreamJob(ABC):
     """A named job that reads ``source`` and keeps tables or indexes in the folder ``output`` current.
 
@@ -35,14 +38,26 @@ class StreamJob(ABC):
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[dict[str, str]] = {}
+    adjustable: ClassVar[tuple[str, ...]] = ()
+    """The numbers and names among the options that may differ from one run to the next."""
 
-    def __init__(self, source: Source, output: str, checkpoint: str, *, sender: BulkSender | None = None):
-        self.spark = source.spark
-        self.source = source
-        self.output = output
-        self.checkpoint = f"{checkpoint}/{self.name}"
-        self.state = f"{output}/_state/{self.name}"
-        self.sender = sender
+    source: Source
+    output: str
+    checkpoint: str
+    sender: BulkSender | None = field(default=None, kw_only=True)
+
+    @abstractmethod
+    def __post_init__(self) -> None:
+        """Declare the job's tables and indexes."""
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.source.spark
+
+    @property
+    def state(self) -> str:
+        """The folder of the job's working tables."""
+        return f"{self.output}/_state/{self.name}"
 
     def prepare(self) -> None:
         """Work that precedes the first batch, such as loading snapshots. It is repeated until it has finished once."""
@@ -74,41 +89,49 @@ class StreamJob(ABC):
         folder = new_folder(spark, cls.name)
         return cls(ParquetSource(spark, data_dir), f"{folder}/output", f"{folder}/checkpoints", **options).catch_up()
 
-    def _start(self, **trigger: Any) -> StreamingQuery:
+    def _prepare_once(self) -> None:
+        """Prepare unless that is done, and refuse state that was made with another topic, window or the like."""
+        options = {each.name: getattr(self, each.name) for each in fields(self) if each.kw_only}
+        fixed = {name: value for name, value in options.items() if name not in self.adjustable}
+        marker = _PREPARED_PREFIX + urlencode(sorted(item for item in fixed.items() if isinstance(item[1], int | str)))
         state = Folder(self.spark, self.state)
-        if not state.has(_PREPARED):
+        found = [name for name in state.names() if name.startswith(_PREPARED_PREFIX)]
+        if not found:
             self.prepare()
-            state.touch(_PREPARED)
-        run = self._run_id()
+            state.touch(marker)
+        elif found != [marker]:
+            raise ValueError(f"{self.state} was made with other options: {found[0].removeprefix(_PREPARED_PREFIX)}")
+
+    def _start(self, **trigger: Any) -> StreamingQuery:
+        self._prepare_once()
+        checkpoint = f"{self.checkpoint}/{self.name}"
+        run = _run_id(Folder(self.spark, checkpoint))
         with configured(self.spark, self.settings):
             return (
                 self.stream()
                 .writeStream.queryName(f"{self.name}-{run}")
                 .outputMode(self.output_mode)
-                .option("checkpointLocation", self.checkpoint)
+                .option("checkpointLocation", checkpoint)
                 .foreachBatch(lambda batch, number: self.apply(batch, f"{run}.{number}"))
                 .trigger(**trigger)
                 .start()
             )
 
-    def _run_id(self) -> str:
-        """A name that lasts as long as the checkpoint. Batch numbers restart with a new one, and tags must not."""
-        folder = Folder(self.spark, self.checkpoint)
-        marker = min((name for name in folder.names() if name.startswith(_RUN_PREFIX)), default=None)
-        if marker is None:
-            marker = f"{_RUN_PREFIX}{uuid.uuid4().hex[:8]}"
-            folder.touch(marker)
-        return marker.removeprefix(_RUN_PREFIX)
 
+def _run_id(checkpoint: Folder) -> str:
+    """A name that lasts as long as the checkpoint. Batch numbers restart with a new one, and tags must not."""
+    marker = min((name for name in checkpoint.names() if name.startswith(_RUN_PREFIX)), default=None)
+    if marker is None:
+        marker = f"{_RUN_PREFIX}{uuid.uuid4().hex[:8]}"
+        checkpoint.touch(marker)
+    return marker.removeprefix(_RUN_PREFIX)
 
+
+@dataclass(kw_only=True)
 class TopicJob(StreamJob):
     """A job that reads one topic."""
 
-    default_topic: ClassVar[str]
-
-    def __init__(self, source: Source, output: str, checkpoint: str, *, topic: str | None = None, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
-        self.topic = topic or self.default_topic
+    topic: str
 
     def stream(self) -> DataFrame:
         return self.source.topic_stream(self.topic)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from wakeline.functions.documents import MICROSECOND_TIMES, document_id
 from wakeline.operators.changelog import latest_per_key
 from wakeline.operators.decode import metric_events, spread
 from wakeline.sinks.index import DocumentIndex
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import GAUGE_TOPIC, MESSAGE, MESSAGE_ORDER, METRIC_EVENT, SERIES, pick, struct_of
 from wakeline.sql_fragments import MESSAGE_ORDER_SQL, readings_sql
 from wakeline.storage import cached
@@ -21,16 +20,17 @@ _POSITION = pick(MESSAGE, MESSAGE_ORDER)
 _READING = {**_POSITION, **pick(METRIC_EVENT, ["value", "resource", "parent_id"])}
 
 
+@dataclass(kw_only=True)
 class LatestMetric(TopicJob):
     """Keeps each resource's latest event, whatever its metric. Unreadable messages are skipped."""
 
     name = "test"
-    default_topic = GAUGE_TOPIC
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    topic: str = GAUGE_TOPIC
+
+    def __post_init__(self) -> None:
         self.index = DocumentIndex(
-            self.spark, output, "test_sink", {"doc_id": "string"}, METRIC_EVENT, rank=_POSITION, sender=self.sender
+            self.spark, self.output, "test_sink", {"doc_id": "string"}, METRIC_EVENT, rank=_POSITION, sender=self.sender
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
@@ -41,6 +41,7 @@ class LatestMetric(TopicJob):
         return self.index.read()
 
 
+@dataclass(kw_only=True)
 class ResourceMetrics(TopicJob):
     """Keeps the latest and the previous value of every series.
 
@@ -48,15 +49,15 @@ class ResourceMetrics(TopicJob):
     """
 
     name = "resource_metrics"
-    default_topic = GAUGE_TOPIC
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    topic: str = GAUGE_TOPIC
+
+    def __post_init__(self) -> None:
         series = pick(METRIC_EVENT, SERIES)
         values = {"value": "bigint", "previous_value": "bigint"}
         self.index = DocumentIndex(
             self.spark,
-            output,
+            self.output,
             f"{self.name}_sink",
             series,
             {**series, **values, **pick(_READING, ["msg_time", "resource", "parent_id"])},

@@ -6,8 +6,9 @@ versions when they are read, so a batch neither reads nor rewrites what is store
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Any, ClassVar
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from wakeline.session import concurrently
 from wakeline.sinks.indexes import ITEMS_MIRROR, USERS_MIRROR, Mirror
 from wakeline.sinks.keyed import KeyedTable
 from wakeline.sinks.quarantine import Quarantine
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import CHANGE_TOPIC, ITEMS, MESSAGE, MESSAGE_ORDER, ORDERS, USERS, pick
 from wakeline.sql_fragments import CHANGE_EVENTS_SQL, current_sql, json_integer_sql, json_string_sql, millis_sql
 from wakeline.storage import cached
@@ -34,22 +34,21 @@ ROUTED_FIELDS = {
 }
 
 
+@dataclass(kw_only=True)
 class TableMirror(StreamJob):
     """Keeps a document index equal to a table, from its snapshot and then its changes.
 
-    ``write_parallelism`` is the number of tasks that write each batch of changes. The snapshot is written by the tasks
-    that read it, without a shuffle.
+    ``write_parallelism`` is the number of tasks that write each batch of changes; ``None`` leaves it to Spark. The
+    snapshot is written by the tasks that read it, without a shuffle.
     """
 
     mirror: ClassVar[Mirror]
-    default_write_parallelism: ClassVar[int | None] = None
+    adjustable = ("write_parallelism",)
 
-    def __init__(
-        self, source: Source, output: str, checkpoint: str, *, write_parallelism: int | None = None, **options: Any
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.write_parallelism = write_parallelism or self.default_write_parallelism
-        self.index = self.mirror.index(self.spark, output, self.sender)
+    write_parallelism: int | None = None
+
+    def __post_init__(self) -> None:
+        self.index = self.mirror.index(self.spark, self.output, self.sender)
 
     def prepare(self) -> None:
         self.index.replace(snapshot_records(self.source.snapshot(self.mirror.table), self.mirror.fields))
@@ -72,14 +71,17 @@ class UsersMirror(TableMirror):
     mirror = USERS_MIRROR
 
 
+@dataclass(kw_only=True)
 class OrderItemsMirror(TableMirror):
     """Keeps the index of order items current."""
 
     name = "order_items"
     mirror = ITEMS_MIRROR
-    default_write_parallelism = 5
+
+    write_parallelism: int | None = 5
 
 
+@dataclass(kw_only=True)
 class ChangeTopicMirror(TopicJob):
     """Routes a topic of raw change envelopes to one keyed table per source table.
 
@@ -87,17 +89,17 @@ class ChangeTopicMirror(TopicJob):
     """
 
     name = "change_topic"
-    default_topic = CHANGE_TOPIC
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    topic: str = CHANGE_TOPIC
+
+    def __post_init__(self) -> None:
         rank = {"pos": "bigint", **pick(MESSAGE, MESSAGE_ORDER)}
         columns = {"id": "string", **rank, "row_json": "string"}
         self.tables = {
-            name: KeyedTable(self.spark, f"{output}/{self.name}/{name}", columns, ["id"], rank=rank)
+            name: KeyedTable(self.spark, f"{self.output}/{self.name}/{name}", columns, ["id"], rank=rank)
             for name in ROUTED_TABLES
         }
-        self.quarantine = Quarantine(self.spark, output, self.name)
+        self.quarantine = Quarantine(self.spark, self.output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         def route(name: str) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from wakeline.operators.joins import salted_join
 from wakeline.session import concurrently
 from wakeline.sinks.keyed import with_deletes
 from wakeline.sinks.tracked import SNAPSHOT
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import ITEMS, ORDERS, USERS, pick, struct_of
 from wakeline.sql_fragments import current_sql, order_lines_sql
 from wakeline.storage import cached
@@ -28,8 +25,8 @@ class OrderLines(ViewJob):
     name = "order_lines"
     inputs = {ITEMS: ("order_id", "product_id", "price"), ORDERS: ("user_id", "amount")}
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    def __post_init__(self) -> None:
+        super().__post_init__()
         key, item = {"item_id": "string"}, pick(ITEMS.fields, self.inputs[ITEMS])
         items = self.ledger("items_by_order", {**key, **item}, {"copies": "bigint"})
         self.lines = ChangingJoin(items, self.tracked[ORDERS], "order_id")
@@ -53,8 +50,8 @@ class OrderDocuments(ViewJob):
     name = "order_documents"
     inputs = {ITEMS: ("order_id", "product_id", "price", "quantity"), ORDERS: ("amount", "user_id"), USERS: ("name",)}
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    def __post_init__(self) -> None:
+        super().__post_init__()
         weight = {"weight": "bigint"}
         self.items_by_order = self.ledger("items_by_order", {"order_id": "string", **NESTED_ITEM}, weight)
         self.orders_by_user = self.ledger("orders_by_user", pick(ORDERS.columns, ["user_id", "id"]), weight)

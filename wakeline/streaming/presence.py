@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from wakeline.operators.decode import metric_events, spread
 from wakeline.operators.series import bursts, merge_sessions
 from wakeline.sinks.keyed import KeyedTable, with_deletes
 from wakeline.sinks.table import Table
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE, MESSAGE_ORDER, pick
 from wakeline.sql_fragments import readings_sql
 from wakeline.storage import cached
@@ -23,6 +22,7 @@ GAP_SECONDS = 300
 RESOURCE_SKETCH_BITS = 14
 
 
+@dataclass(kw_only=True)
 class ReportingSessions(TopicJob):
     """Keeps the periods in which each resource reported without a silence of more than ``gap_seconds``.
 
@@ -31,16 +31,16 @@ class ReportingSessions(TopicJob):
     """
 
     name = "reporting_sessions"
-    default_topic = COUNTER_TOPIC
 
-    def __init__(self, source: Source, output: str, checkpoint: str, *, gap_seconds: int = GAP_SECONDS, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
-        self.gap_seconds = gap_seconds
+    topic: str = COUNTER_TOPIC
+    gap_seconds: int = GAP_SECONDS
+
+    def __post_init__(self) -> None:
         reading = {**pick(MESSAGE, MESSAGE_ORDER), "resource_id": "string"}
         self.seen = Table(self.spark, f"{self.state}/readings", reading, time_column="msg_time")
         key = {"resource_id": "string", "session_start": "timestamp_ntz"}
         session = {**key, "session_end": "timestamp_ntz", "readings": "bigint"}
-        self.sessions = KeyedTable(self.spark, f"{output}/{self.name}", session, key)
+        self.sessions = KeyedTable(self.spark, f"{self.output}/{self.name}", session, key)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         resource = ["resource_id"]
@@ -57,6 +57,7 @@ class ReportingSessions(TopicJob):
         return self.sessions.read()
 
 
+@dataclass(kw_only=True)
 class ActiveResources(StateStoreJob):
     """Estimates per sliding window how many distinct resources of each kind reported.
 
@@ -65,25 +66,16 @@ class ActiveResources(StateStoreJob):
     """
 
     name = "active_resources"
-    default_topic = GAUGE_TOPIC
     output_mode = "update"
 
-    def __init__(
-        self,
-        source: Source,
-        output: str,
-        checkpoint: str,
-        *,
-        window: str = "15 minutes",
-        slide: str = "5 minutes",
-        **options: Any,
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.window = window
-        self.slide = slide
+    topic: str = GAUGE_TOPIC
+    window: str = "15 minutes"
+    slide: str = "5 minutes"
+
+    def __post_init__(self) -> None:
         key = {"resource": "string", "window_start": "timestamp_ntz"}
         columns = {**key, "last_seen": "timestamp_ntz", "active": "bigint"}
-        self.windows = KeyedTable(self.spark, f"{output}/{self.name}", columns, key)
+        self.windows = KeyedTable(self.spark, f"{self.output}/{self.name}", columns, key)
 
     def stream(self) -> DataFrame:
         events = metric_events(super().stream(), ["resource", "resource_id"], not_null="resource_id")

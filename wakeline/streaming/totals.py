@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Any, ClassVar
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from wakeline.operators.spend import SPEND, total_price, weighted, with_spend
 from wakeline.sinks.indexes import sales_index, spend_index
 from wakeline.sinks.keyed import with_deletes
 from wakeline.sinks.tracked import SNAPSHOT
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import ITEMS, ORDERS, USERS, Columns, pick
 from wakeline.sql_fragments import current_sql, order_lines_sql
 from wakeline.storage import cached
@@ -28,8 +28,8 @@ class LineTotals(ViewJob):
     group: ClassVar[Columns] = {"user_id": "string"}
     measures: ClassVar[Columns] = SPEND
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    def __post_init__(self) -> None:
+        super().__post_init__()
         item_keys = pick(ITEMS.fields, ["order_id", *[name for name in self.group if name in ITEMS.fields]])
         self.lines = ChangingJoin(self.ledger("per_order", item_keys, self.measures), self.tracked[ORDERS], "order_id")
         self.totals = self.ledger("totals", self.group, self.measures)
@@ -49,9 +49,9 @@ class UserSpend(LineTotals):
 
     name = "user_prices"
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
-        self.index = spend_index(self.spark, output, self.sender)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.index = spend_index(self.spark, self.output, self.sender)
 
     def revise(self, signed: SignedRows, tag: str) -> None:
         users = self.revised_totals(signed, tag)
@@ -66,9 +66,9 @@ class ProductSales(LineTotals):
     group = {"product_id": "string"}
     measures = {"item_count": "bigint"}
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
-        self.index = sales_index(self.spark, output, self.sender)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.index = sales_index(self.spark, self.output, self.sender)
 
     def measure(self, items: DataFrame) -> DataFrame:
         return items.withColumnRenamed("weight", "item_count")
@@ -85,8 +85,8 @@ class UserProductSpend(LineTotals):
     inputs = {ITEMS: ("order_id", "product_id", "price"), ORDERS: ("user_id",)}
     group = {"user_id": "string", "product_id": "string"}
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    def __post_init__(self) -> None:
+        super().__post_init__()
         self.index = self.new_index(self.group, {"quantity": "bigint", "price1": "bigint"})
 
     def revise(self, signed: SignedRows, tag: str) -> None:
@@ -103,8 +103,8 @@ class SegmentSpend(LineTotals):
     name = "segment_spend"
     inputs = {**LineTotals.inputs, USERS: ("gender", "age")}
 
-    def __init__(self, source: Source, output: str, checkpoint: str, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
+    def __post_init__(self) -> None:
+        super().__post_init__()
         segment, measures = {"gender": "string", "age_band": "bigint"}, {"buyers": "bigint", **SPEND}
         self.buyers = ChangingJoin(self.ledger("buyers", self.group, measures), self.tracked[USERS], "user_id")
         self.segments = self.ledger("segments", segment, measures)
@@ -119,6 +119,7 @@ class SegmentSpend(LineTotals):
         self.publish(segments.withColumns({"price1": total_price(), "deleted": F.col("item_count") == 0}), tag)
 
 
+@dataclass(kw_only=True)
 class TopSpenders(LineTotals):
     """Keeps a leaderboard of the highest-spending users current.
 
@@ -128,9 +129,10 @@ class TopSpenders(LineTotals):
 
     name = "top_spenders"
 
-    def __init__(self, source: Source, output: str, checkpoint: str, *, size: int = LEADERBOARD_SIZE, **options: Any):
-        super().__init__(source, output, checkpoint, **options)
-        self.size = size
+    size: int = LEADERBOARD_SIZE
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
         self.index = self.new_index({"place": "int"}, {"id": "string", "price1": "bigint"})
 
     def revise(self, signed: SignedRows, tag: str) -> None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,6 @@ from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.keyed import KeyedTable, Ledger
 from wakeline.sinks.quarantine import Quarantine
 from wakeline.sinks.table import Table
-from wakeline.sources.base import Source
 from wakeline.sources.schemas import (
     COUNTER_TOPIC,
     MESSAGE,
@@ -55,6 +54,7 @@ _POSITION = pick(MESSAGE, MESSAGE_ORDER)
 _OPENER = {"resource": "string", "parent_id": "string", "payload": "string"}
 
 
+@dataclass(kw_only=True)
 class WindowFold(TopicJob):
     """Folds each series' values per window, and indexes the window's first message with the result as its value.
 
@@ -63,42 +63,33 @@ class WindowFold(TopicJob):
     """
 
     name = "window_fold"
-    default_topic = COUNTER_TOPIC
-
-    def __init__(
-        self,
-        source: Source,
-        output: str,
-        checkpoint: str,
-        *,
-        window_seconds: int = WINDOW_SECONDS,
-        clock: Callable[[], float] = time.time,
-        **options: Any,
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.window_seconds = window_seconds
-        self.clock = clock
+
+    topic: str = COUNTER_TOPIC
+    window_seconds: int = WINDOW_SECONDS
+    clock: Callable[[], float] = time.time
+
+    def __post_init__(self) -> None:
         by_time = {"time_column": "window_start"}
         reading = {**_WINDOW, **_POSITION, "value": "bigint"}
         self.readings = Table(self.spark, f"{self.state}/readings", reading, **by_time)
         self.openers = Table(self.spark, f"{self.state}/openers", {**_WINDOW, **_POSITION, **_OPENER}, **by_time)
         step = {**pick(MESSAGE, MESSAGE_ID), **_WINDOW}
         self.zero_steps = KeyedTable(
-            self.spark, f"{output}/zero_steps", {**step, "step_no": "bigint", "value": "bigint"}, step, **by_time
+            self.spark, f"{self.output}/zero_steps", {**step, "step_no": "bigint", "value": "bigint"}, step, **by_time
         )
         extra = {
             "window_end": "timestamp_ntz",
             **pick(METRIC_EVENT, ["value", "resource", "parent_id"]),
             "time": "bigint",
         }
-        self.index = DocumentIndex(self.spark, output, "test_index", _WINDOW, extra=extra, sender=self.sender)
-        self.quarantine = Quarantine(self.spark, output, self.name)
+        self.index = DocumentIndex(self.spark, self.output, "test_index", _WINDOW, extra=extra, sender=self.sender)
+        self.quarantine = Quarantine(self.spark, self.output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         decoded = with_fields(parse_messages(spread(batch)), METRIC_EVENT).drop("msg_key", "parsed")
         with cached(in_windows(decoded, self.window_seconds)) as messages:
             events = messages.where("is_object AND value IS NOT NULL")
-            touched, *_ = concurrently(
+            touched, arrived, _ = concurrently(
                 self.spark,
                 [
                     lambda: self.openers.append(_first_per_window(events), tag),
@@ -106,14 +97,12 @@ class WindowFold(TopicJob):
                     lambda: self.quarantine.add(messages.where("NOT is_object"), tag),
                 ],
             )
-        with (
-            cached(self.readings.lookup(touched, WINDOW_KEY).distinct()) as readings,
-            cached(fold_steps(readings)) as steps,
-        ):
+        earlier = self.readings.lookup(touched, WINDOW_KEY, before=tag)
+        with cached(arrived.unionByName(earlier).distinct()) as readings, cached(fold_steps(readings)) as steps:
             concurrently(
                 self.spark,
                 [
-                    lambda: self.index.write(self._documents(steps, touched), tag),
+                    lambda: self.index.write(self._documents(steps, touched, tag), tag),
                     lambda: self.zero_steps.replace_groups(touched, WINDOW_KEY, steps_to_zero(steps), tag),
                 ],
             )
@@ -121,9 +110,9 @@ class WindowFold(TopicJob):
     def result(self) -> DataFrame:
         return self.index.read()
 
-    def _documents(self, steps: DataFrame, touched: DataFrame) -> DataFrame:
+    def _documents(self, steps: DataFrame, touched: DataFrame, tag: str) -> DataFrame:
         folds = steps.groupBy(*WINDOW_KEY).agg(F.max_by("accumulator", "step_no").cast("bigint").alias("value"))
-        openers = _first_per_window(self.openers.lookup(touched, WINDOW_KEY))
+        openers = _first_per_window(touched.unionByName(self.openers.lookup(touched, WINDOW_KEY, before=tag)))
         folded = join_null_safe(openers, folds, WINDOW_KEY).withColumns(
             {
                 "payload": json.with_integer("payload", F.lit(True), "value", F.col("value")),
@@ -137,6 +126,7 @@ def _first_per_window(events: DataFrame) -> DataFrame:
     return events.groupBy(*WINDOW_KEY).agg(first_reading(*_OPENER).alias("first")).select(*WINDOW_KEY, "first.*")
 
 
+@dataclass(kw_only=True)
 class ParentWindowTotals(TopicJob):
     """Rolls each series' movement per window up to its parent resource.
 
@@ -145,13 +135,11 @@ class ParentWindowTotals(TopicJob):
     """
 
     name = "parent_window_totals"
-    default_topic = COUNTER_TOPIC
 
-    def __init__(
-        self, source: Source, output: str, checkpoint: str, *, window_seconds: int = WINDOW_SECONDS, **options: Any
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.window_seconds = window_seconds
+    topic: str = COUNTER_TOPIC
+    window_seconds: int = WINDOW_SECONDS
+
+    def __post_init__(self) -> None:
         by_time = {"time_column": "window_start"}
         reading = struct_of({**_POSITION, "value": "bigint", "parent_id": "string"})
         ends = dict.fromkeys(["first", "last", "old_first", "old_last"], reading)
@@ -159,7 +147,7 @@ class ParentWindowTotals(TopicJob):
         delta = {**_PARENT_WINDOW, "delta": "decimal(38,0)"}
         self.deltas = Ledger(self.spark, f"{self.state}/deltas", {**delta, "weight": "bigint"}, delta, **by_time)
         totals = {**_PARENT_WINDOW, "series": "bigint", "total_delta": "bigint", "max_delta": "bigint"}
-        self.totals = KeyedTable(self.spark, f"{output}/{self.name}", totals, _PARENT_WINDOW, **by_time)
+        self.totals = KeyedTable(self.spark, f"{self.output}/{self.name}", totals, _PARENT_WINDOW, **by_time)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         changed = self.deltas.append(self._revised_series(batch, tag), tag)
@@ -199,6 +187,7 @@ def _movement(first: str, last: str) -> Column:
     return F.when(F.isnotnull(first), F.struct(f"{first}.parent_id", delta.alias("delta")))
 
 
+@dataclass(kw_only=True)
 class ClosedWindowDeltas(StateStoreJob):
     """Writes each series' last value minus its first once per window, for readers who can't take revisions.
 
@@ -207,22 +196,14 @@ class ClosedWindowDeltas(StateStoreJob):
     """
 
     name = "closed_window_deltas"
-    default_topic = COUNTER_TOPIC
-
-    def __init__(
-        self,
-        source: Source,
-        output: str,
-        checkpoint: str,
-        *,
-        window_seconds: int = WINDOW_SECONDS,
-        allowed_delay: str = "30 minutes",
-        **options: Any,
-    ):
-        super().__init__(source, output, checkpoint, **options)
-        self.window_seconds = window_seconds
-        self.allowed_delay = allowed_delay
-        self.windows = KeyedTable(self.spark, f"{output}/{self.name}", {**_WINDOW, "delta": "bigint"}, _WINDOW)
+    adjustable = ("allowed_delay",)
+
+    topic: str = COUNTER_TOPIC
+    window_seconds: int = WINDOW_SECONDS
+    allowed_delay: str = "30 minutes"
+
+    def __post_init__(self) -> None:
+        self.windows = KeyedTable(self.spark, f"{self.output}/{self.name}", {**_WINDOW, "delta": "bigint"}, _WINDOW)
 
     def stream(self) -> DataFrame:
         events = metric_events(super().stream(), [*SERIES, "value"], not_null="value")
