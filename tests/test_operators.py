@@ -16,9 +16,10 @@ from wakeline.functions.documents import document_id
 from wakeline.functions.times import cut_to_millis, window_start
 from wakeline.operators import ordered as scans
 from wakeline.operators.frequent import frequent_values, hot_values
-from wakeline.operators.joins import keep_matching, salted_join
+from wakeline.operators.joins import salted_join, split_by_keys
 from wakeline.operators.ordered import OrderedGroups
 from wakeline.session import broadcast_limit, configured
+from wakeline.sinks.table import Table
 
 
 @pytest.fixture
@@ -79,11 +80,21 @@ def test_salted_join_spreads_a_hot_key(spark):
 
 
 @pytest.mark.parametrize("limit", ["10MB", "4k", "64b", "-1"])
-def test_keep_matching_is_exact_under_any_broadcast_limit(spark, skewed, limit):
-    probe = skewed.where("position % 7 = 0 OR position IS NULL")
+def test_a_lookup_is_exact_under_any_broadcast_limit(spark, skewed, output, limit):
+    table = Table(spark, output, dict(skewed.dtypes))
+    table.append(skewed)
+    probe = skewed.where("position % 7 = 0 OR position IS NULL").withColumn("position", F.col("position").cast("int"))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert broadcast_limit(spark) == {"10MB": 10 * 2**20, "4k": 4096, "64b": 64, "-1": -1}[limit]
-        assert tuples(keep_matching(skewed, probe.union(probe), ["key", "position"], 9000)) == tuples(probe)
+        assert tuples(table.lookup(probe.union(probe), ["key", "position"])) == tuples(probe)
+
+
+def test_a_small_bloom_filter_keeps_most_other_keys_out(spark):
+    rows = spark.range(100_000).selectExpr("string(id) AS key", "id % 50 = 0 AS wanted")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        maybe, surely_not = split_by_keys(rows, rows.where("wanted"), ["key"])
+    assert surely_not.where("wanted").isEmpty()
+    assert maybe.count() < 4000 and maybe.count() + surely_not.count() == 100_000
 
 
 def test_frequent_values_stay_within_their_error(spark):

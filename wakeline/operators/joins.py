@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.session import broadcast_limit, parallelism
 
 MAX_SALTS = 4096
 
-# What one row costs in a broadcast hash table, beyond the bytes of its key.
-_BROADCAST_ROW_BYTES = 32
-_FILTER_BITS_PER_KEY = 3
+# What one word of a Bloom filter takes up as a broadcast row, and how many of its bits a key sets.
+_BYTES_PER_WORD = 32
+_BITS_PER_KEY = 3
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null matches null. The key columns are those of ``left``."""
+    """An equi-join in which null matches null. The key columns are those of ``left``."""
     renamed = {name: f"_right_{name}" for name in on}
     condition = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -40,32 +40,20 @@ def salted_join(
     return salted.join(copied, [on, "_salt"], how).drop("_salt")
 
 
-def key_bytes(on: Sequence[str]) -> Column:
-    """An aggregate that bounds the size of the broadcast keys from above."""
-    return F.sum(F.octet_length(F.concat_ws("", *on)) + _BROADCAST_ROW_BYTES)
+def split_by_keys(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, where they are scanned, into those whose key may occur in ``probe`` and those whose key doesn't.
 
-
-def keep_matching(rows: DataFrame, probe: DataFrame, on: Sequence[str], probe_bytes: int) -> DataFrame:
-    """The rows whose key occurs in ``probe``, null matching null. ``probe_bytes`` is its measured ``key_bytes``.
-
-    Keys that fit the session's broadcast limit are broadcast. Beyond it, a Bloom filter of that size drops most rows
-    where they are scanned, and only the rest are shuffled to an exact join.
+    The probe's keys are broadcast as a Bloom filter: a table of 64-bit words that can't outgrow the session's broadcast
+    limit, however many keys there are. More keys only let more other keys pass. All rows of a key go the same way.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    keys = probe.select(*on)
-    if probe_bytes <= limit:
-        return join_null_safe(rows, F.broadcast(keys), on, "left_semi")
-    words = limit // _BROADCAST_ROW_BYTES
-    candidates = _bloom_filtered(rows, keys, on, words) if words > 0 else rows
-    return join_null_safe(candidates, keys.distinct(), on, "left_semi")
-
-
-def _bloom_filtered(rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int) -> DataFrame:
-    """All rows whose key is in ``keys``, and a few others. The filter is a table of at most ``words`` rows."""
+    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
+    if words < 1:
+        return rows, rows.limit(0)
     digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    bits = [f"shiftleft(1L, CAST(shiftright({digest}, {6 * n}) & 63 AS int))" for n in range(_FILTER_BITS_PER_KEY)]
-    word = F.expr(f"pmod(shiftright({digest}, {6 * _FILTER_BITS_PER_KEY}), {words})")
-    mask = F.expr(" | ".join(bits))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    bits = [f"shiftleft(1L, CAST(shiftright({digest}, {6 * n}) & 63 AS int))" for n in range(_BITS_PER_KEY)]
+    word, mask = f"pmod(shiftright({digest}, {6 * _BITS_PER_KEY}), {words})", f"({' | '.join(bits)})"
+    # Equal values of different types hash differently.
+    keys = probe.select(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND (_bits & {mask}) = {mask}")
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")

@@ -15,7 +15,11 @@ T = TypeVar("T")
 
 MIN_SPLIT_ROWS = "spark.wakeline.minSplitRows"
 
+# The jobs cache only for the length of a batch, which is too short for compression to pay.
+UNCOMPRESSED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 DEFAULTS = {
+    **UNCOMPRESSED_CACHE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.documents import MILLISECOND_TIMES, document_id, from_document, to_document
 from wakeline.operators.changelog import latest_per_key
+from wakeline.operators.joins import join_null_safe
 from wakeline.sinks.bulk import BulkSender
 from wakeline.sinks.keyed import KeyedTable, with_deleted_flag, with_deletes
 from wakeline.sinks.table import UNTAGGED
@@ -72,7 +73,8 @@ class DocumentIndex:
             return
         if self.table.rank:
             # A late change may have lost to a stored one, so send whichever is current now.
-            written = latest_per_key(self.table.versions(written), self.keys, [*self.table.rank, "_version"])
+            versions = join_null_safe(self.table.versions(written), written.select(*self.keys), self.keys, "left_semi")
+            written = latest_per_key(versions, self.keys, [*self.table.rank, "_version"])
         self._send(written)
 
     def write_new(self, rows: DataFrame, tag: str = UNTAGGED) -> None:

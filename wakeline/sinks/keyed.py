@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import latest_per_key, net
-from wakeline.operators.joins import join_null_safe, key_bytes
-from wakeline.session import broadcast_limit
+from wakeline.operators.joins import join_null_safe, split_by_keys
 from wakeline.sinks.table import UNTAGGED, Table
 from wakeline.sources.schemas import Columns
 
@@ -24,17 +23,17 @@ class _MergedByKey(Table):
         self.keys = list(keys)
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The current rows. If the keys of the later commits can be broadcast, the first one isn't shuffled."""
+        """The current rows. Of the first commit, only the rows that later ones may have revised are shuffled."""
         commits = self._commits(before)
-        base, later = self._scan(commits[:1]), self._scan(commits[1:])
-        size = later.agg(key_bytes(self.keys)).first()[0] if commits[1:] else None
-        if size is None:
-            return self._visible(base)
-        if size > broadcast_limit(self.spark):
-            return self._visible(self._merge(base.unionByName(later)))
-        revised = F.broadcast(later.select(*self.keys))
-        untouched, touched = (join_null_safe(base, revised, self.keys, how) for how in ("left_anti", "left_semi"))
-        return self._visible(untouched).unionByName(self._visible(self._merge(touched.unionByName(later))))
+        if len(commits) < 2:
+            return self._visible(self._scan(commits))
+        later = self._scan(commits[1:])
+        revised, untouched = split_by_keys(self._scan(commits[:1]), later, self.keys)
+        return self._visible(untouched).unionByName(self._visible(self._merge(revised.unionByName(later))))
+
+    def versions(self, probe: DataFrame, before: str | None = None) -> DataFrame:
+        """``candidates`` by the whole key, unmerged: each commit's row, delete markers too, with its ``_version``."""
+        return self._narrowed(self._commits(before), probe, self.keys)
 
 
 class KeyedTable(_MergedByKey):
@@ -58,10 +57,6 @@ class KeyedTable(_MergedByKey):
         super().__init__(spark, path, {**columns, "deleted": "boolean"}, keys, time_column=time_column)
         self.rank = list(rank)
 
-    def versions(self, probe: DataFrame, before: str | None = None) -> DataFrame:
-        """Every stored row of the probe's keys, delete markers included, with the ``_version`` that wrote it."""
-        return self._matching(self._commits(before), probe, self.keys)
-
     def replace_groups(self, groups: DataFrame, on: Sequence[str], rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         """Make ``rows`` the whole content of the given groups, and leave the other groups alone."""
         earlier = self.lookup(groups, on, before=tag)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
-from wakeline.operators.joins import join_null_safe, keep_matching, key_bytes
+from wakeline.operators.joins import join_null_safe, split_by_keys
 from wakeline.sources.schemas import Columns, conform, ddl
 from wakeline.storage import Folder
 
@@ -76,13 +76,17 @@ class Table:
         return self.version() >= 0
 
     def read(self, before: str | None = None) -> DataFrame:
+        return self._visible(self._scan(self._commits(before)))
+
+    def candidates(self, probe: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
+        """The rows that match a row of ``probe`` in the columns ``on``, and some others. The rest aren't shuffled."""
         commits = self._commits(before)
-        return self._visible(self._combined(self._scan(commits), commits))
+        stored = self._narrowed(commits, probe, on)
+        return self._visible(self._merge(stored) if len(commits) > 1 else stored)
 
     def lookup(self, probe: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
-        """The rows that match a row of ``probe`` in the columns ``on``. The probe is read twice."""
-        commits = self._commits(before)
-        return self._visible(self._combined(self._matching(commits, probe, on), commits))
+        """Exactly the rows that match a stored or cached ``probe``, null matching null."""
+        return join_null_safe(self.candidates(probe, on, before), probe.select(*on).distinct(), on, "left_semi")
 
     def append(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         """Add rows, and return them as stored, free of their lineage."""
@@ -96,7 +100,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], tag: str = UNTAGGED) -> DataFrame:
         """Add one row for each key that the table doesn't hold yet, and return those rows."""
-        known = self.lookup(rows, keys, before=tag).select(*keys)
+        known = self.candidates(rows, keys, before=tag).select(*keys)
         unique = rows.dropDuplicates(list(keys))
         return self.append(join_null_safe(unique, known, keys, "left_anti"), tag)
 
@@ -121,9 +125,6 @@ class Table:
     def _visible(self, merged: DataFrame) -> DataFrame:
         return merged.select(*self.columns)
 
-    def _combined(self, stored: DataFrame, commits: Sequence[Commit]) -> DataFrame:
-        return self._merge(stored) if len(commits) > 1 else stored
-
     def _listed(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
         return [Commit(int(match[1]), int(match[2]), match[3], match[0]) for match in matches]
@@ -151,17 +152,14 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return self.spark.read.schema(ddl(columns)).parquet(*[f"{self.path}/{commit.name}" for commit in commits])
 
-    def _matching(self, commits: Sequence[Commit], probe: DataFrame, on: Sequence[str]) -> DataFrame:
+    def _narrowed(self, commits: Sequence[Commit], probe: DataFrame, on: Sequence[str]) -> DataFrame:
         stored = self._scan(commits)
         if not commits:
             return stored
-        by_hour = self.time_column in on
-        size, *hours = probe.agg(key_bytes(on), *([F.collect_set(self._hour())] if by_hour else [])).first()
-        if size is None:
-            return stored.limit(0)
-        if by_hour:
-            stored = stored.where(f"_hour IN ({', '.join(map(str, hours[0]))})")
-        return keep_matching(stored, probe, on, size)
+        if self.time_column in on:
+            (hours,) = probe.agg(F.collect_set(self._hour())).first()
+            stored = stored.where(F.col("_hour").isin(hours))
+        return split_by_keys(stored, probe, on)[0]
 
     def _hour(self) -> Column:
         return F.pmod(floor_div(epoch_micros(self.time_column), 3600 * MICROS_PER_SECOND), _HOUR_CYCLE).cast("int")

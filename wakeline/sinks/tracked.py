@@ -33,6 +33,9 @@ class TrackedTable:
     def read(self, before: str | None = None) -> DataFrame:
         return self._rows.read(before).select("id", *self.fields)
 
+    def candidates(self, ids: DataFrame, before: str | None = None) -> DataFrame:
+        return self._rows.candidates(ids, ["id"], before).select("id", *self.fields)
+
     def lookup(self, ids: DataFrame, before: str | None = None) -> DataFrame:
         return self._rows.lookup(ids, ["id"], before).select("id", *self.fields)
 
@@ -52,8 +55,8 @@ class TrackedTable:
         both = incoming.unionByName(stored, allowMissingColumns=True)
         newest = both.groupBy("id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
         replaced = F.when(~F.col("old.deleted"), F.col("old").dropFields("deleted"))
-        fresh = newest.where("old.seq IS NULL OR old.seq < new.seq").select("id", "new.*", replaced.alias("replaced"))
-        return self._rows.append(fresh, tag)
+        fresh = newest.where("new IS NOT NULL AND (old.seq IS NULL OR old.seq < new.seq)")
+        return self._rows.append(fresh.select("id", "new.*", replaced.alias("replaced")), tag)
 
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
         """``merge`` the changes, and return the rows that left, with ``weight`` -1, and those that came, with 1."""

@@ -108,7 +108,7 @@ class OrdersWithoutItems(StreamJob):
                 self.spark,
                 [
                     lambda: self.alerts.lookup(new_items, self.slot, before=tag),
-                    lambda: self.item_times.lookup(new_orders, self.slot, before=tag),
+                    lambda: self.item_times.candidates(new_orders, self.slot, before=tag),
                 ],
             )
             due = new_orders.withColumn("due_ts", plus_seconds("commit_ts", self.patience_seconds))

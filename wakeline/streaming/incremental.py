@@ -105,14 +105,9 @@ class ChangingJoin:
         key = self.foreign_key
         changed_children = self.children.append(children, tag)
         changed_parents = parents.withColumnRenamed("id", key)
-        old_parents, old_children, hot = concurrently(
-            self.children.spark,
-            [
-                lambda: self.parents.lookup(changed_children.selectExpr(f"{key} AS id"), before=tag),
-                lambda: self.children.lookup(changed_parents, [key], before=tag),
-                lambda: hot_values(changed_children, key) if self.children.keys != [key] else [],
-            ],
-        )
+        old_parents = self.parents.candidates(changed_children.selectExpr(f"{key} AS id"), before=tag)
+        old_children = self.children.candidates(changed_parents, [key], before=tag)
+        hot = hot_values(changed_children, key) if self.children.keys != [key] else []
         join = partial(salted_join, on=key, hot=hot, spread_by=self.children.keys)
         by_children = join(changed_children, old_parents.withColumnRenamed("id", key))
         by_parents = join(old_children.unionByName(changed_children), changed_parents)
@@ -124,8 +119,9 @@ def add_to_totals(totals: Ledger, signed: DataFrame, tag: str) -> DataFrame:
     changes = totals.append(signed, tag).withColumn("change", F.struct(*totals.measures))
     if tag == SNAPSHOT:
         return changes
-    parts = changes.unionByName(totals.lookup(changes, totals.keys, before=tag), allowMissingColumns=True)
-    return parts.groupBy(*totals.keys).agg(
+    parts = changes.unionByName(totals.versions(changes, before=tag), allowMissingColumns=True)
+    sums = parts.groupBy(*totals.keys).agg(
         *[F.sum(name).alias(name) for name in totals.measures],
         F.struct(*[F.sum(f"change.{name}").alias(name) for name in totals.measures]).alias("change"),
     )
+    return sums.where(F.isnotnull(f"change.{totals.measures[0]}"))

@@ -11,7 +11,7 @@ from urllib.parse import urlencode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.session import configured
+from wakeline.session import UNCOMPRESSED_CACHE, configured
 from wakeline.sinks.bulk import BulkSender
 from wakeline.sinks.keyed import KeyedTable
 from wakeline.sources.base import Source
@@ -37,7 +37,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
-    settings: ClassVar[dict[str, str]] = {}
+    settings: ClassVar[dict[str, str]] = UNCOMPRESSED_CACHE
     adjustable: ClassVar[tuple[str, ...]] = ()
     """The numbers and names among the options that may differ from one run to the next."""
 

@@ -76,12 +76,13 @@ class OrderDocuments(ViewJob):
             self.publish(nest_orders(signed[ORDERS], signed[ITEMS], signed[USERS]), tag)
             return
         with cached(self._touched_orders(signed)) as touched, cached(self.tracked[ORDERS].lookup(touched)) as orders:
-            items = self.items_by_order.lookup(orders.selectExpr("id AS order_id"), ["order_id"])
-            users = self.tracked[USERS].lookup(orders.selectExpr("user_id AS id").distinct())
+            items = self.items_by_order.candidates(orders.selectExpr("id AS order_id"), ["order_id"])
+            users = self.tracked[USERS].candidates(orders.selectExpr("user_id AS id"))
             self.publish(with_deletes(nest_orders(orders, items, users), touched, ["id"], kept=orders), tag)
 
     def _touched_orders(self, signed: SignedRows) -> DataFrame:
-        of_users = self.orders_by_user.lookup(signed[USERS].selectExpr("id AS user_id"), ["user_id"])
+        """The orders whose document may have changed. Rebuilding a few more does no harm."""
+        of_users = self.orders_by_user.candidates(signed[USERS].selectExpr("id AS user_id"), ["user_id"])
         of_items = signed[ITEMS].where("order_id IS NOT NULL").selectExpr("order_id AS id")
         return signed[ORDERS].select("id").union(of_items).union(of_users.select("id")).distinct()
 

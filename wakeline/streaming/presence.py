@@ -48,7 +48,7 @@ class ReportingSessions(TopicJob):
             fresh = self.seen.append_new(events, MESSAGE_ORDER, tag)
         arrived = bursts(fresh, resource, "msg_time", self.gap_seconds)
         with (
-            cached(self.sessions.lookup(fresh.select(*resource).distinct(), resource, before=tag)) as stored,
+            cached(self.sessions.candidates(fresh, resource, before=tag)) as stored,
             cached(merge_sessions(stored.unionByName(arrived), resource, self.gap_seconds)) as merged,
         ):
             self.sessions.append(with_deletes(merged.subtract(stored), stored, self.sessions.keys, kept=merged), tag)

@@ -112,7 +112,7 @@ class WindowFold(TopicJob):
 
     def _documents(self, steps: DataFrame, touched: DataFrame, tag: str) -> DataFrame:
         folds = steps.groupBy(*WINDOW_KEY).agg(F.max_by("accumulator", "step_no").cast("bigint").alias("value"))
-        openers = _first_per_window(touched.unionByName(self.openers.lookup(touched, WINDOW_KEY, before=tag)))
+        openers = _first_per_window(touched.unionByName(self.openers.candidates(touched, WINDOW_KEY, before=tag)))
         folded = join_null_safe(openers, folds, WINDOW_KEY).withColumns(
             {
                 "payload": json.with_integer("payload", F.lit(True), "value", F.col("value")),
