@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.support import assert_matches_sql
+from tests.odd_shop import make_tables, topic_of, write_tables
+from tests.support import assert_matches_sql, ordered, tuples
 from wakeline.catalog import BATCH_JOBS
+from wakeline.operators import replay
 from wakeline.plans import (
     audits,
     change_logs,
@@ -24,6 +29,7 @@ from wakeline.plans import (
     topics,
     windows,
 )
+from wakeline.sources.schemas import COUNTER_TOPIC, ITEMS, ORDERS
 
 PLAIN_SQL = {
     sales.user_spend_backfill: sales.USER_SPEND_BACKFILL_SQL,
@@ -82,6 +88,43 @@ def test_result_matches_plain_sql(spark, data_dir, job, capsys):
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
+def test_revisions_equal_a_replay_change_by_change(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(replay, "SWITCHES_PER_BLOCK", 2)
+    tables = make_tables()
+    rows = {table: {row["id"]: row for row in tables[table.snapshot]} for table in (ORDERS, ITEMS)}
+
+    def sold() -> Counter:
+        return Counter(item.get("product_id") for item in rows[ITEMS].values() if item.get("order_id") in rows[ORDERS])
+
+    log = defaultdict(dict)
+    for table in rows:
+        for change in tables[table.log]:
+            log[change["seq"]][table] = change
+    expected, after = [], sold()
+    for seq in sorted(log):
+        for table, change in log[seq].items():
+            rows[table][change["id"]] = change["new_row"] or {}
+            if change["op"] == "d":
+                del rows[table][change["id"]]
+        before, after = after, sold()
+        moved = [product for product in {*before, *after} if before[product] != after[product]]
+        expected += [(seq, product, after[product] - before[product], after[product]) for product in moved]
+    assert tuples(revisions.product_sales_revisions(spark, odd_dir)) == ordered(expected)
+
+
+@pytest.mark.parametrize(
+    ("values", "folded"),
+    [([10, 15, 22, 30], 13), ([-1, 2**31 - 1], 2**31), ([2**63 - 1] * 5, 2**63 - 1), ([-1, 2**63 - 1], None)],
+)
+def test_the_fold_is_exact_in_64_bits_and_fails_beyond(spark, tmp_path, values, folded):
+    data_dir = write_tables(tmp_path, {COUNTER_TOPIC: topic_of({"value": value} for value in values)})
+    if folded is None:
+        with pytest.raises(PySparkException, match="OVERFLOW"):
+            windows.window_fold_backfill(spark, data_dir)
+    else:
+        assert tuples(windows.window_fold_backfill(spark, data_dir), "value") == [(folded,)]
+
+
 def test_salting_leaves_the_counts_as_they_are(spark, odd_dir):
     assert_matches_sql(sales.product_sales_backfill(spark, odd_dir, salts=4), odd_dir, sales.PRODUCT_SALES_BACKFILL_SQL)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from tests.support import frame, tuples
 from wakeline.session import configured
 from wakeline.sinks.keyed import KeyedTable, Ledger
 from wakeline.sinks.table import Table
-from wakeline.storage import materialize
+from wakeline.storage import materialize, shared_folder
 
 COLUMNS = {"key": "string", "number": "bigint"}
 
@@ -81,6 +82,17 @@ def test_a_lookup_by_time_pushes_its_hours_down_to_the_files(spark, output):
     assert tuples(found) == [(datetime(2025, 3, 1, 1, 30),)]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tuning_yields_to_chosen_settings(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "64m"
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import change_records, latest_per_key, snapshot_records
-from wakeline.operators.joins import salted_join
+from wakeline.operators.joins import salted_join, split_by_keys
 
 
 def closing_spans(snapshot: DataFrame, log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The spans of a table's rows. A day closes with the highest ``seq`` committed on or before it."""
     changes = change_records(log.withColumn("from_day", F.col("commit_ts").cast("date")), fields, keep=["from_day"])
-    versions = snapshot_records(snapshot, fields).unionByName(
+    touched, untouched = split_by_keys(snapshot.select("id", *fields), log, ["id"])
+    versions = snapshot_records(touched, fields).unionByName(
         latest_per_key(changes, ["id", "from_day"], ["seq"]), allowMissingColumns=True
     )
     # However often an id changes, it is down to one row per day here.
     days = Window.partitionBy("id").orderBy("from_day")
     winners = versions.withColumn("highest", F.max("seq").over(days)).where("seq <=> highest")
-    spans = winners.withColumn("to_day", F.lead("from_day").over(days))
-    return spans.where("op != 'd'").select("id", *fields, "from_day", "to_day")
+    spans = winners.withColumn("to_day", F.lead("from_day").over(days)).where("op != 'd'")
+    return spans.select("id", *fields, "from_day", "to_day").unionByName(untouched, allowMissingColumns=True)
 
 
 def join_spans(many: DataFrame, one: DataFrame, on: str, hot: Sequence = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import change_records, signed_rows, snapshot_records, with_millisecond_times
+from wakeline.operators.joins import split_by_keys
 from wakeline.operators.ordered import OrderedGroups, following, running_sum
 from wakeline.sinks.table import Table
 from wakeline.sources.parquet import ParquetSource
@@ -56,14 +57,16 @@ def item_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_log_compaction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store each item's newest record. Deletes stay as markers, so that a late change can't revive the item."""
     source = ParquetSource(spark, data_dir)
-    changes = change_records(source.changes(ITEMS), ITEMS.fields).distinct()
-    records = snapshot_records(source.snapshot(ITEMS), ITEMS.fields).unionByName(changes)
+    log = source.changes(ITEMS)
+    touched, untouched = split_by_keys(snapshot_records(source.snapshot(ITEMS), ITEMS.fields), log, ["id"])
+    records = touched.unionByName(change_records(log, ITEMS.fields).distinct())
     newest = records.groupBy("id").agg(
         F.max_by(F.struct("op", "seq", *ITEMS.fields), F.struct("seq")).alias("record"),
         (F.count("*") - 1).alias("superseded"),
     )
     table = Table(spark, f"{output or new_folder(spark, 'compaction')}/item_log", COMPACTED_ITEMS)
-    return table.replace(newest.select("id", "record.*", "superseded"))
+    alone = untouched.withColumn("superseded", F.lit(0))
+    return table.replace(newest.select("id", "record.*", "superseded").unionByName(alone))
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -18,23 +18,29 @@ MIN_SPLIT_ROWS = "spark.wakeline.minSplitRows"
 # The jobs cache only for the length of a batch, which is too short for compression to pay.
 UNCOMPRESSED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
-DEFAULTS = {
-    **UNCOMPRESSED_CACHE,
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
     # A micro-batch uses more generated classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+TUNING = {
+    **UNCOMPRESSED_CACHE,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def build_session(name: str = "wakeline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``DEFAULTS``, overridden by ``settings``."""
-    conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """A session with the given settings. ``TUNING`` applies where neither they nor the cluster say otherwise."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for setting, value in TUNING.items():
+        if not chosen.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def broadcast_limit(spark: SparkSession) -> int:

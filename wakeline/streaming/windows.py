@@ -97,7 +97,8 @@ class WindowFold(TopicJob):
                     lambda: self.quarantine.add(messages.where("NOT is_object"), tag),
                 ],
             )
-        earlier = self.readings.lookup(touched, WINDOW_KEY, before=tag)
+        # Folding a few untouched windows again costs less than an exact join, which a hot window would skew.
+        earlier = self.readings.candidates(touched, WINDOW_KEY, before=tag)
         with cached(arrived.unionByName(earlier).distinct()) as readings, cached(fold_steps(readings)) as steps:
             concurrently(
                 self.spark,
@@ -112,7 +113,7 @@ class WindowFold(TopicJob):
 
     def _documents(self, steps: DataFrame, touched: DataFrame, tag: str) -> DataFrame:
         folds = steps.groupBy(*WINDOW_KEY).agg(F.max_by("accumulator", "step_no").cast("bigint").alias("value"))
-        openers = _first_per_window(touched.unionByName(self.openers.candidates(touched, WINDOW_KEY, before=tag)))
+        openers = _first_per_window(touched.unionByName(self.openers.lookup(touched, WINDOW_KEY, before=tag)))
         folded = join_null_safe(openers, folds, WINDOW_KEY).withColumns(
             {
                 "payload": json.with_integer("payload", F.lit(True), "value", F.col("value")),
