@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_matches_sql
 from wakeline.cli import main
 from wakeline.plans.generate import tables_in
 from wakeline.sinks.indexes import ITEMS_MIRROR
+from wakeline.sinks.table import Table
 from wakeline.sources.schemas import SHOP_TABLES
 from wakeline.streaming.mirrors import ORDER_ITEMS_MIRROR_SQL
 from wakeline.streaming.totals import PRODUCT_SALES_SQL
 
 
 def test_a_streaming_job(spark, odd_dir, tmp_path, output):
+    result = str(tmp_path / "result")
     places = ["--source", odd_dir, "--output", output, "--checkpoint", str(tmp_path)]
-    main(["stream", "order_items", *places, "--write-parallelism", "2", "--once"], spark)
+    main(["stream", "order_items", *places, "--write-parallelism", "2", "--once", "--result", result], spark)
+    assert_matches_sql(spark.read.parquet(result), odd_dir, ORDER_ITEMS_MIRROR_SQL)
     assert_matches_sql(ITEMS_MIRROR.index(spark, output).read(), odd_dir, ORDER_ITEMS_MIRROR_SQL)
 
 
@@ -29,6 +34,13 @@ def test_generating_a_shop(spark, output):
     assert [tables_in(spark, output)(table).read().count() for table in SHOP_TABLES] == [3, 4, 5, 5]
 
 
+def test_only_folders_older_than_the_previous_version_are_obsolete(spark, output, capsys):
+    table = Table(spark, f"{output}/_state/job/numbers", {"id": "bigint"})
+    oldest, *_ = [Path(table.replace(spark.range(1)).inputFiles()[0]).parent.name for _ in range(3)]
+    main(["obsolete", "--output", output], spark)
+    assert capsys.readouterr().out.split() == [f"{table.path}/{oldest}"]
+
+
 @pytest.mark.parametrize("arguments", [[], ["stream", "users"], ["batch", "unknown", "--source", "x"]])
 def test_incomplete_commands_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -1,4 +1,4 @@
-"""The command line: ``python -m wakeline {stream,batch,generate} ...``. A job's keyword parameters are its flags."""
+"""The command line: ``python -m wakeline <command> ...``. A job's keyword parameters are its flags."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from wakeline.plans.generate import load_missing, load_shop, make_users, tables_
 from wakeline.session import build_session
 from wakeline.sinks.bulk import BulkLimits, BulkSender
 from wakeline.sinks.jdbc import DatabaseTable
+from wakeline.sinks.table import obsolete_under
 from wakeline.sinks.transports import HttpTransport
 from wakeline.sources.base import Source
 from wakeline.sources.jdbc import Database
@@ -77,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between batches; default: %(default)s")
         pace.add_argument("--once", action="store_true", help="stop after what has arrived so far")
+        command.add_argument("--result", help="with --once: new folder for a plain Parquet copy of the job's result")
 
     batches = commands.add_parser("batch", help="run a batch job").add_subparsers(required=True, metavar="JOB")
     for job in BATCH_JOBS:
@@ -91,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--first-order", type=int, default=1, help="default: %(default)s")
     command.add_argument("--last-order", type=int, required=True)
     command.add_argument("--seed", type=int, default=0, help="default: %(default)s")
+
+    command = commands.add_parser("obsolete", help="list the superseded folders of stored tables, for a retention job")
+    command.set_defaults(run=_run_obsolete)
+    command.add_argument("--output", required=True, help="folder of the indexes and tables")
     return parser
 
 
@@ -136,10 +142,12 @@ def _run_stream(spark: SparkSession, parsed: argparse.Namespace) -> None:
     limits = BulkLimits(parsed.search_actions)
     sender = BulkSender(transport, parsed.search_writers, limits) if parsed.search_url else None
     job = parsed.job(_source(spark, parsed), parsed.output, parsed.checkpoint, sender=sender, **_options(parsed))
-    if parsed.once:
-        job.catch_up()
-    else:
+    if not parsed.once:
         job.start(parsed.interval).awaitTermination()
+    elif parsed.result:
+        job.catch_up().write.parquet(parsed.result)
+    else:
+        job.catch_up()
 
 
 def _run_batch(spark: SparkSession, parsed: argparse.Namespace) -> None:
@@ -157,3 +165,8 @@ def _run_generate(spark: SparkSession, parsed: argparse.Namespace) -> None:
         targets = tables_in(spark, parsed.target)
     load_missing(make_users(spark, parsed.users, parsed.seed), USERS, targets)
     load_shop(spark, range(parsed.first_order, parsed.last_order + 1), parsed.seed, targets)
+
+
+def _run_obsolete(spark: SparkSession, parsed: argparse.Namespace) -> None:
+    for folder in obsolete_under(spark, parsed.output):
+        print(folder)

@@ -29,7 +29,7 @@ class DailyMerge:
     """The table ``<output>/<name>``, and beside it the report of its runs.
 
     A run is one commit to the table, followed by its report row. A day that has a report row is never merged again,
-    and one that stopped in between is finished from the table's commit.
+    so merge a day only once it is over. One that stopped in between is finished from the table's commit.
     """
 
     def __init__(self, spark: SparkSession, output: str, table: SourceTable):

@@ -189,3 +189,11 @@ class Table:
         if self.time_column:
             merged = merged.sortWithinPartitions("_hour")
         self._write(merged, commits[start].first, commits[-1].last, UNTAGGED)
+
+
+def obsolete_under(spark: SparkSession, root: str) -> list[str]:
+    """The ``obsolete_folders`` of every table at or beneath a folder."""
+    names = Folder(spark, root).subfolders()
+    if any(map(_FOLDER_NAME.fullmatch, names)):
+        return Table(spark, root, {}).obsolete_folders()
+    return [folder for name in sorted(names) for folder in obsolete_under(spark, f"{root}/{name}")]

@@ -23,6 +23,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def subfolders(self) -> list[str]:
+        return [status.getPath().getName() for status in self._system.listStatus(self._path) if status.isDirectory()]
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._path.suffix(f"/{name}"))
 
