@@ -125,6 +125,13 @@ def test_the_fold_is_exact_in_64_bits_and_fails_beyond(spark, tmp_path, values,
         assert tuples(windows.window_fold_backfill(spark, data_dir), "value") == [(folded,)]
 
 
+def test_gaps_are_found_within_and_across_words(spark, tmp_path):
+    offsets = [-2, 0, 0, 1, 63, 64, 127, 2**40]
+    messages = [{**message, "msg_offset": offset} for offset in offsets for message in topic_of([None])]
+    audit = topics.topic_offset_audit(spark, write_tables(tmp_path, {COUNTER_TOPIC: messages}))
+    assert tuples(audit) == [(COUNTER_TOPIC, 0, -2, 2**40 + 1, 7, 1, 2**40 - 4, 4, 2**40 - 128)]
+
+
 def test_salting_leaves_the_counts_as_they_are(spark, odd_dir):
     assert_matches_sql(sales.product_sales_backfill(spark, odd_dir, salts=4), odd_dir, sales.PRODUCT_SALES_BACKFILL_SQL)
 

@@ -14,29 +14,42 @@ from wakeline.operators.ordered import OrderedGroups, previous, running_max
 from wakeline.sources.parquet import ParquetSource
 from wakeline.sources.schemas import CHANGE_TOPIC, COUNTER_TOPIC, GAUGE_TOPIC, ITEMS, MESSAGE_ID, MESSAGE_ORDER, ORDERS
 from wakeline.sql_fragments import MESSAGE_ORDER_SQL, window_sql
+from wakeline.storage import materialize
 
 TOPICS = (CHANGE_TOPIC, GAUGE_TOPIC, COUNTER_TOPIC)
 DELAY_SECONDS = (0, 60, 300, 1800, 3600)
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and partition: where to resume, how many deliveries were repeats, and the gaps among the offsets."""
+    """Per topic and partition: where to resume, how many deliveries were repeats, and the gaps among the offsets.
+
+    Offsets are packed into 64-bit words before the shuffle, which drops the repeats and most of the rows.
+    """
     source = ParquetSource(spark, data_dir)
     topics = [source.topic(topic).select(F.lit(topic).alias("topic"), *MESSAGE_ID) for topic in TOPICS]
-    deliveries = reduce(DataFrame.unionByName, topics)
     partition = ["topic", "topic_partition"]
-    messages = deliveries.groupBy(*partition, "msg_offset").count()
-    in_order = OrderedGroups.of(messages, partition, ["msg_offset"], sample_from=deliveries)
-    steps = in_order.scan(earlier=previous("msg_offset")).rows
-    skipped = F.expr("coalesce(msg_offset - earlier - 1, 0)")
-    return steps.groupBy(*partition).agg(
-        F.min("msg_offset").alias("first_offset"),
-        (F.max("msg_offset") + 1).alias("next_offset"),
-        F.count("*").alias("messages"),
-        F.sum(F.col("count") - 1).alias("redelivered"),
-        F.sum(skipped).alias("missing"),
-        F.count_if(skipped > 0).alias("gaps"),
-        F.max(skipped).alias("longest_gap"),
+    words = (
+        reduce(DataFrame.unionByName, topics)
+        .groupBy(*partition, F.shiftright("msg_offset", 6).alias("word"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, CAST(msg_offset & 63 AS int))) AS bits"),
+            F.count("*").alias("deliveries"),
+            F.min("msg_offset").alias("lowest"),
+            F.max("msg_offset").alias("highest"),
+        )
+    )
+    in_order = OrderedGroups.of(materialize(words), partition, ["word"]).scan(earlier=previous("highest"))
+    within_word = "transform(regexp_extract_all(bin(bits), '(0+)1'), zeros -> length(zeros))"
+    gaps = in_order.rows.withColumn("gaps", F.expr(f"filter(array(lowest - earlier - 1) || {within_word}, n -> n > 0)"))
+    first, after_last, messages = F.min("lowest"), F.max("highest") + 1, F.sum(F.bit_count("bits"))
+    return gaps.groupBy(*partition).agg(
+        first.alias("first_offset"),
+        after_last.alias("next_offset"),
+        messages.alias("messages"),
+        (F.sum("deliveries") - messages).alias("redelivered"),
+        (after_last - first - messages).alias("missing"),
+        F.sum(F.size("gaps")).alias("gaps"),
+        F.coalesce(F.max(F.array_max("gaps")), F.lit(0)).alias("longest_gap"),
     )
 
 

@@ -152,16 +152,16 @@ class ParentWindowTotals(TopicJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         changed = self.deltas.append(self._revised_series(batch, tag), tag)
-        # Emptied windows have no deltas left, so every changed one gets a row that weighs nothing.
-        deltas = self.deltas.lookup(changed, _PARENT_WINDOW).unionByName(
-            changed.selectExpr(*_PARENT_WINDOW, "0L AS weight"), allowMissingColumns=True
-        )
+        # Every changed window is marked by a row that weighs nothing, which is all that an emptied one has left.
+        marks = changed.selectExpr(*_PARENT_WINDOW, "0L AS weight", "true AS changed")
+        deltas = self.deltas.candidates(changed, _PARENT_WINDOW).unionByName(marks, allowMissingColumns=True)
         totals = deltas.groupBy(*_PARENT_WINDOW).agg(
             F.sum("weight").alias("series"),
             F.sum(F.col("delta") * F.col("weight")).alias("total_delta"),
             F.max("delta").alias("max_delta"),
+            F.bool_or("changed").alias("changed"),
         )
-        self.totals.append(totals.withColumn("deleted", F.col("series") == 0), tag)
+        self.totals.append(totals.where("changed").withColumn("deleted", F.col("series") == 0), tag)
 
     def result(self) -> DataFrame:
         return self.totals.read()
