@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.storage import cached
+from wakeline.storage import materialize
 
 Centre = list[float]
 
@@ -23,8 +23,8 @@ def assign_segments(rows: DataFrame, features: Sequence[Column], segments: int,
     point = F.array(
         *[(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)]
     )
-    with cached(rows.groupBy(point.alias("point")).agg(F.count("*").alias("weight"))) as points:
-        centres = _learn_centres(points, segments, seed)
+    points = materialize(rows.groupBy(point.alias("point")).agg(F.count("*").alias("weight")))
+    centres = _learn_centres(points, segments, seed)
     if not centres:
         return rows.withColumn("segment", F.lit(None).cast("int"))
     return rows.withColumn("point", point).withColumn("segment", _nearest(centres)["number"]).drop("point")
