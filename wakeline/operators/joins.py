@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import ColumnOrName, any_of
+from wakeline.operators.frequent import hot_values
 from wakeline.session import broadcast_limit, parallelism
 
 MAX_SALTS = 4096
@@ -33,11 +35,26 @@ def salted_join(
     """
     if not hot and how == "inner":
         return many.join(one, on, how)
+    return _join_salted(many, one, [on], F.col(on).isin(list(hot)), spread_by, how)
+
+
+def balanced_join(
+    many: DataFrame, one: DataFrame, on: Sequence[str], spread_by: Sequence[ColumnOrName], how: str = "inner"
+) -> DataFrame:
+    """A ``salted_join`` that finds the hot keys itself, in a pass over the key columns of ``many``."""
+    digest = F.xxhash64(*[F.col(name).cast(many.schema[name].dataType) for name in on])
+    hot = hot_values(many.select(digest.alias("digest")), "digest")
+    return _join_salted(many, one, on, digest.isin(hot), spread_by, how) if hot else many.join(one, list(on), how)
+
+
+def _join_salted(
+    many: DataFrame, one: DataFrame, on: Sequence[str], is_hot: Column, spread_by: Sequence[ColumnOrName], how: str
+) -> DataFrame:
     salts = min(parallelism(many.sparkSession), MAX_SALTS)
-    is_hot = F.col(on).isin(list(hot))
-    salted = many.withColumn("_salt", F.when(is_hot | F.isnull(on), F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0))
+    is_spread = is_hot | any_of(map(F.isnull, on))
+    salted = many.withColumn("_salt", F.when(is_spread, F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [on, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def split_by_keys(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,8 @@ class Folder:
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toString()
 
-    def _remove_on_exit(self) -> None:
+    def _create_for_this_run(self) -> None:
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
 
@@ -61,14 +62,17 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write rows to a new folder in the shared one and read them back, so that later passes scan only their columns.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    Folder(spark, path)._create_for_this_run()
+    return path
+
 
-    The new folder is removed when the application ends.
-    """
-    path = new_folder(rows.sparkSession, "stage")
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write rows to a scratch folder and read them back, so that later passes scan only their columns."""
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
-    Folder(rows.sparkSession, path)._remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
