@@ -95,15 +95,15 @@ def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedup_lines(documents).select("doc_id", "n_lines", "n_dropped", kept)
 
 
-_LOWER_CASE_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-
-REPEATED_LINE_REMOVAL_SQL = rf"""
+REPEATED_LINE_REMOVAL_SQL = r"""
 WITH split AS (
     SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
 ), lines AS (
     SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM split
 ), keyed AS (
-    SELECT *, regexp_replace({_LOWER_CASE_SQL.format("line")}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key FROM lines
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
 ), repeated AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 ), judged AS (
@@ -125,23 +125,6 @@ def document_perplexity(spark: SparkSession, source_dir: str, *, order: int = 3)
     )
 
 
-# The columns of ``document_perplexity`` that don't depend on the n-gram model.
-WORD_FREQUENCY_SCORES_SQL = rf"""
-WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
-        unnest(regexp_extract_all({_LOWER_CASE_SQL.format("coalesce(text, '')")}, '[^ \t-\r]+') || ['']) AS token
-    FROM documents
-), counts AS (
-    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
-), totals AS (
-    SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS words FROM counts
-)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
-    sum(log10((coalesce(seen, 0) + 0.1::DOUBLE) / (train_tokens + 0.1::DOUBLE * (words + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
-"""
-
-
 def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
     components = simhash_components(read_table(spark, source_dir, "documents"))
