@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.odd_shop import topic_of, write_tables
 from tests.support import assert_matches_sql, frame, records, sql_records, tuples
+from wakeline.operators.baselines import SERIES_BASELINE
 from wakeline.operators.clustering import assign_segments
 from wakeline.plans.anomalies import metric_anomaly_model
 from wakeline.plans.profiles import user_spend_segments
 from wakeline.plans.sales import product_buyers_approx
 from wakeline.plans.topics import hot_keys_approx
 from wakeline.plans.windows import metric_quantiles_approx
+from wakeline.sinks.table import Table
 from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC
 from wakeline.sql_fragments import readings_sql, window_sql
 
@@ -103,10 +105,10 @@ def test_every_reading_gets_a_verdict(spark, data_dir):
         for topic, condition in ((GAUGE_TOPIC, "value IS NOT NULL"), (COUNTER_TOPIC, "value >= 0"))
     )
     assert_matches_sql(scored.select("topic", "topic_partition", "msg_offset", "value"), data_dir, usable)
-    assert scored.where("isnan(score) OR is_anomaly IS NULL OR held_out IS NULL").isEmpty()
+    assert scored.where("isnan(score) OR is_anomaly IS NULL").isEmpty()
 
 
-def test_planted_anomalies_are_found_in_held_out_readings(spark, tmp_path):
+def test_planted_anomalies_are_found_in_readings_not_yet_learned(spark, tmp_path):
     rng = random.Random(6)
     events, planted = {GAUGE_TOPIC: [], COUNTER_TOPIC: []}, set()
 
@@ -129,9 +131,45 @@ def test_planted_anomalies_are_found_in_held_out_readings(spark, tmp_path):
     report(GAUGE_TOPIC, "wild newcomer", 29, 10**7, True)
 
     data_dir = write_tables(tmp_path, {topic: topic_of(*zip(*rows)) for topic, rows in events.items()})
-    held_out = records(metric_anomaly_model(spark, data_dir).where("held_out"))
+    held_out = records(metric_anomaly_model(spark, data_dir).where("msg_time >= TIMESTAMP_NTZ '2025-03-02 01:40:00'"))
     truth = np.array([(row["topic"], row["msg_offset"]) in planted for row in held_out])
     flagged = np.array([row["is_anomaly"] for row in held_out])
     assert truth.sum() > 30 and flagged[truth].mean() >= 0.95 and flagged[~truth].mean() <= 0.01
     newcomers = {row["resource_id"]: row["is_anomaly"] for row in held_out if row["history"] == 0}
     assert newcomers == {"usual newcomer": False, "wild newcomer": True}
+
+
+def gauges(tmp_path, readings: list[tuple[str, int, int]]) -> str:
+    events = [({"resource_id": resource_id, "value": value}, 60 * minute) for resource_id, minute, value in readings]
+    return write_tables(tmp_path, {GAUGE_TOPIC: topic_of(*zip(*events))})
+
+
+def test_a_late_series_gains_its_own_history_and_nothing_sees_the_future(spark, as_if_large, tmp_path, output):
+    rng = random.Random(1)
+    levels = {f"old{number}": 1000 * 2**number for number in range(8)}
+    old = [(key, minute, int(level * rng.gauss(1, 0.05))) for minute in range(90) for key, level in levels.items()]
+    late = [("late", minute, 16_000 if minute == 85 else int(rng.gauss(8000, 400))) for minute in range(70, 90)]
+    scored = metric_anomaly_model(spark, gauges(tmp_path / "all", old + late), output=output)
+    found = sorted(tuples(scored.where("resource_id = 'late'"), "history", "is_anomaly"))
+    assert found == [(history, history == 15) for history in range(20)]
+    assert sorted(tuples(Table(spark, f"{output}/series_baselines", SERIES_BASELINE).read(), "history")) == [
+        (20,),
+        *[(90,)] * 8,
+    ]
+
+    def scores(rows) -> dict:
+        return {(key, time): score for key, time, score in tuples(rows, "resource_id", "msg_time", "score")}
+
+    earlier = [reading for reading in old + late if reading[1] < 78]
+    before, after = scores(metric_anomaly_model(spark, gauges(tmp_path / "earlier", earlier))), scores(scored)
+    assert before == pytest.approx({key: after[key] for key in before})
+
+
+def test_noise_that_does_not_grow_with_the_level(spark, tmp_path):
+    rng = random.Random(2)
+    levels = {f"room{number}": rng.gauss(15, 15) for number in range(400)}
+    usual = [(key, minute, round(rng.gauss(level, 3))) for key, level in levels.items() for minute in rng.sample(range(99), 4)]
+    spiked = [("cold", minute, value) for minute, value in [(50, 1), (60, -2), (70, 2), (80, 30)]]
+    scored = records(metric_anomaly_model(spark, gauges(tmp_path, usual + spiked)))
+    flagged = [(row["resource_id"], row["value"]) for row in scored if row["is_anomaly"]]
+    assert ("cold", 30) in flagged and len(flagged) <= 0.005 * len(scored)

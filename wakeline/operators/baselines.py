@@ -1,105 +1,166 @@
 """What is normal for a series, learned from its own history and from its peers'.
 
-Observations have a ``series``, a ``peers`` group, an ``observed`` number and the ``resolution`` to which it was
-measured. They are compared on an asinh scale, which is logarithmic for large numbers and takes zero and negative ones
-too. On that scale a series scatters around its own level by some *noise*, and the levels of a peer group scatter around
-theirs by some *spread*. The fewer observations a series has, the more its level and noise are drawn toward its peers';
-one without any is judged by them alone. Medians and quartiles keep past anomalies from counting as normal.
+Observations have a ``series``, a ``peers`` group, a message's time and position, an ``observed`` number and the
+``resolution`` to which it was measured. Each is judged by all that came before it and by nothing else: the earlier
+observations of its series, and its peers' in earlier windows. The model consists of sums, so it keeps learning.
+
+A series scatters around its own level by some *noise*, and the levels of a peer group scatter around theirs by some
+*spread*. The fewer observations a series has, the more its level and noise are drawn toward its peers'. Levels are
+learned from medians of three, and noise from the logarithms of the steps between observations, which keeps past
+anomalies from counting as normal.
+
+Noise may be constant, as a temperature's is, or grow with the level, as that of counts and sizes does. So the sums are
+kept on three scales, and a peer group is judged on the one on which its steps have been most alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.frequent import hot_values
-from wakeline.operators.joins import salted_join
+from wakeline.operators.folds import in_windows
+from wakeline.operators.joins import balanced_join
+from wakeline.operators.ordered import OrderedGroups, previous, running_count, running_sum
+from wakeline.sources.schemas import MESSAGE_ORDER
+from wakeline.storage import materialize
 
-SERIES_BASELINE = {
-    "series": "string",
-    "peers": "string",
-    "history": "bigint",
-    "own_level": "double",
-    "own_noise": "double",
-    "deviation": "double",
-}
-PEER_BASELINE = {
-    "peers": "string",
-    "peer_count": "bigint",
-    "peer_level": "double",
-    "spread": "double",
-    "peer_noise": "double",
+
+class Scale(NamedTuple):
+    onto: Callable[[Column], Column]
+    back: Callable[[Column], Column]
+
+
+SCALES = {
+    # Spark's asinh is infinite for large negative numbers.
+    "log": Scale(lambda x: F.signum(x) * F.asinh(F.abs(x)), F.sinh),
+    "root": Scale(lambda x: F.signum(x) * F.sqrt(F.abs(x)), lambda y: y * F.abs(y)),
+    "plain": Scale(lambda x: x, lambda y: y),
 }
 
-# The least history, or the fewest peers, on which anything is scored.
+_OWN_SUMS = [f"{scale}_{name}" for scale in SCALES for name in ("level", "step")]
+_PEER_SUMS = ["votes", "step_votes", *[f"peer_{name}{power}" for name in _OWN_SUMS for power in ("", "_square")]]
+
+SERIES_BASELINE = {"series": "string", "history": "bigint", **dict.fromkeys(_OWN_SUMS, "double")}
+PEER_BASELINE = {"peers": "string", **dict.fromkeys(_PEER_SUMS, "double")}
+
+# The fewest steps, of a series or of its peers, on which anything is scored.
 MIN_EVIDENCE = 5
-# The peers' noise weighs as much as this many of a series' own observations.
+# The peers' noise weighs as much as this many of a series' own steps.
 PEER_NOISE_WEIGHT = 10
 MIN_RELATIVE_NOISE = 0.02
 
-_NORMAL_QUARTILE_RANGE = 1.349
+# The mean and the variance of the logarithm of a step's size, for normal noise of 1.
+_LOG_STEP_MEAN = -0.2886
+_LOG_STEP_VARIANCE = math.pi**2 / 8
 
 
-def fit_series(history: DataFrame) -> DataFrame:
-    """The ``SERIES_BASELINE`` of each series. One whose observations name several peer groups counts in the first."""
-    level, noise = _median_and_scatter(F.asinh("observed"))
-    return history.groupBy("series").agg(
-        F.min("peers").alias("peers"),
-        F.count("*").alias("history"),
-        level.alias("own_level"),
-        noise.alias("own_noise"),
-        _deviation(F.asinh("observed")).alias("deviation"),
-    )
+def with_evidence(observations: DataFrame) -> DataFrame:
+    """Store observations with what each adds to its series' sums, and with its window."""
+    along = OrderedGroups.of(observations, ["series"], MESSAGE_ORDER).scan(last=previous("observed"))
+    recent = F.array("observed", "last", "last_but_one")
+    median = F.when(F.isnotnull("last_but_one"), F.array_sort(recent)[1]).otherwise(F.col("observed"))
+    evidence = {}
+    for name, scale in SCALES.items():
+        step = scale.onto(F.col("observed")) - scale.onto(F.col("last"))
+        evidence |= {f"{name}_level": scale.onto(median), f"{name}_step": F.log(F.hypot(step, _least_noise(scale) / 2))}
+    return materialize(in_windows(along.scan(last_but_one=previous("last")).rows.withColumns(evidence)))
 
 
-def fit_peers(series: DataFrame) -> DataFrame:
-    """The ``PEER_BASELINE`` of each group. Every series has one vote, however often it reports."""
-    level, spread = _median_and_scatter(F.col("own_level"))
-    enough = F.count("deviation") >= MIN_EVIDENCE
-    return series.groupBy("peers").agg(
-        F.count("*").alias("peer_count"),
-        level.alias("peer_level"),
-        spread.alias("spread"),
-        F.when(enough, F.percentile_approx("deviation", 0.5)).alias("peer_noise"),
-    )
+def fit_series(evidence: DataFrame) -> DataFrame:
+    """The ``SERIES_BASELINE`` of each series after all its observations."""
+    return evidence.groupBy("series").agg(F.count("*").alias("history"), *_sums(_OWN_SUMS))
+
 
+def fit_peers(votes: DataFrame) -> DataFrame:
+    """The ``PEER_BASELINE`` of each group after all its ``peer_votes``."""
+    return votes.groupBy("peers").agg(*_sums(_PEER_SUMS))
 
-def score(observations: DataFrame, series: DataFrame, peers: DataFrame) -> DataFrame:
-    """Add to stored observations the ``history`` behind them, the ``expected`` number and a signed ``score``.
+
+def peer_votes(evidence: DataFrame) -> DataFrame:
+    """Store what each window adds to its group's sums. A series votes once per window, however often it reports."""
+    latest = F.max_by(F.struct(*_OWN_SUMS), F.struct(*MESSAGE_ORDER)).alias("vote")
+    votes = evidence.groupBy("peers", "window_start", "series").agg(latest).select("peers", "window_start", "vote.*")
+    moments = [F.sum(F.pow(name, power)) for name in _OWN_SUMS for power in (1, 2)]
+    sums = votes.groupBy("peers", "window_start").agg(F.count("*"), F.count("log_step"), *moments)
+    return materialize(sums.toDF("peers", "window_start", *_PEER_SUMS))
+
+
+def score(evidence: DataFrame, votes: DataFrame) -> DataFrame:
+    """Add the ``history`` before each observation, the ``expected`` number and a signed ``score``.
 
     The score counts standard deviations. It is null where neither the series nor its peers give enough evidence.
     """
-    joined = observations
-    for key, baselines in (("series", series.drop("peers")), ("peers", peers)):
-        joined = salted_join(joined, baselines, key, hot_values(observations, key), observations.columns, "left")
-    joined = joined.fillna(0, ["history", "peer_count"])
-
-    history = F.col("history")
-    own_variance, peer_variance = F.pow("own_noise", 2), F.pow("peer_noise", 2)
-    noise_variance = (
-        F.when(history < MIN_EVIDENCE, peer_variance)
-        .when(peer_variance.isNull(), own_variance)
-        .otherwise((history * own_variance + PEER_NOISE_WEIGHT * peer_variance) / (history + PEER_NOISE_WEIGHT))
+    totals = {f"total_{name}": running_sum(name) for name in _OWN_SUMS}
+    rows = OrderedGroups.of(evidence, ["series"], MESSAGE_ORDER).scan(seen=running_count(), **totals)
+    # Taking the previous totals is exact, whereas subtracting a huge observation from its own total is not.
+    rows = rows.scan(earlier=previous(F.struct(*totals))).rows.withColumn("history", F.col("seen") - 1)
+    joined = balanced_join(materialize(rows), _peers_so_far(votes), ["peers", "window_start"], MESSAGE_ORDER)
+    chosen = joined.withColumns(
+        {
+            "position": _on_chosen_scale(lambda _, scale: scale.onto(F.col("observed"))),
+            "least_noise": _on_chosen_scale(lambda _, scale: _least_noise(scale)),
+            "own_level": F.try_divide(_on_chosen_scale(lambda name, _: F.col(f"earlier.total_{name}_level")), "history"),
+            "own_steps": _on_chosen_scale(lambda name, _: F.col(f"earlier.total_{name}_step")),
+        }
+    )
+
+    prior = F.when(F.isnull("peer_step"), 0).otherwise(PEER_NOISE_WEIGHT)
+    steps = F.greatest(F.col("history") - 1, F.lit(0)) + prior
+    log_step = F.try_divide(F.nvl("own_steps", F.lit(0)) + prior * F.nvl("peer_step", F.lit(0)), steps)
+    # An estimate from few steps may be too low, and a flat history proves no precision.
+    log_noise = log_step - _LOG_STEP_MEAN + F.try_divide(F.lit(_LOG_STEP_VARIANCE), steps)
+    variance = F.when(steps >= MIN_EVIDENCE, F.exp(2 * log_noise) + F.pow("least_noise", 2))
+    noisy = chosen.withColumn("noise_variance", variance)
+
+    level_variance = F.try_divide("noise_variance", "history")
+    trust = F.nvl(F.try_divide("spread_variance", F.col("spread_variance") + level_variance), F.lit(1.0))
+    level = F.coalesce(trust * F.col("own_level") + (1 - trust) * F.col("peer_level"), "own_level", "peer_level")
+    uncertainty = F.when(F.col("history") == 0, F.col("spread_variance")).otherwise(trust * level_variance)
+    return noisy.withColumn("level", level).withColumns(
+        {
+            "expected": _on_chosen_scale(lambda _, scale: scale.back(F.col("level"))),
+            "score": (F.col("position") - F.col("level")) / F.sqrt(F.col("noise_variance") + uncertainty),
+        }
+    )
+
+
+def _peers_so_far(votes: DataFrame) -> DataFrame:
+    """Per group and window, the ``scale`` and what the earlier windows say on it. A group has one row per window."""
+    earlier = Window.partitionBy("peers").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    sums = votes.withColumns({name: F.sum(name).over(earlier) for name in _PEER_SUMS})
+
+    def mean(name: str) -> Column:
+        count = F.col("step_votes" if "step" in name else "votes")
+        return F.when(count >= MIN_EVIDENCE, F.col(f"peer_{name}") / count)
+
+    def variance(name: str) -> Column:
+        return F.abs(mean(f"{name}_square") - mean(name) ** 2)
+
+    ranked = [F.struct(variance(f"{name}_step").alias("misfit"), F.lit(name).alias("name")) for name in SCALES]
+    return sums.withColumn("scale", F.least(*ranked)["name"]).select(
+        "peers",
+        "window_start",
+        "scale",
+        _on_chosen_scale(lambda name, _: mean(f"{name}_level")).alias("peer_level"),
+        _on_chosen_scale(lambda name, _: variance(f"{name}_level")).alias("spread_variance"),
+        _on_chosen_scale(lambda name, _: mean(f"{name}_step")).alias("peer_step"),
     )
-    # A flat history proves no precision: always allow for a little relative noise and for the resolution.
-    small_step = F.col("resolution") / F.cosh(F.coalesce("own_level", "peer_level"))
-    noisy = joined.withColumn("noise_variance", noise_variance + MIN_RELATIVE_NOISE**2 + small_step**2)
 
-    level_variance, spread_variance = F.try_divide("noise_variance", history), F.pow("spread", 2)
-    has_peers = F.col("peer_count") >= MIN_EVIDENCE
-    trust = F.when(has_peers, spread_variance / (spread_variance + level_variance)).otherwise(1.0)
-    blended = F.when(has_peers, trust * F.col("own_level") + (1 - trust) * F.col("peer_level"))
-    level = F.coalesce(blended, "own_level", "peer_level")
-    uncertainty = F.when(history == 0, spread_variance).otherwise(trust * level_variance)
-    deviations = (F.asinh("observed") - level) / F.sqrt(F.col("noise_variance") + uncertainty)
-    return noisy.select(*observations.columns, "history", F.sinh(level).alias("expected"), deviations.alias("score"))
+
+def _on_chosen_scale(value: Callable[[str, Scale], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("scale") == name, value(name, scale)) for name, scale in SCALES.items()])
 
 
-def _deviation(value: Column) -> Column:
-    """The standard deviation, which tends to be low for few values, raised by the Wilson-Hilferty factor."""
-    return F.stddev_samp(value) / (1 - F.try_divide(F.lit(2 / 9), F.count(value) - 1)) ** 1.5
+def _least_noise(scale: Scale) -> Column:
+    """The resolution and a little relative noise, as a distance on the scale."""
+    observed = F.col("observed")
+    blur = F.hypot("resolution", MIN_RELATIVE_NOISE * observed)
+    return (scale.onto(observed + blur) - scale.onto(observed - blur)) / 2
 
 
-def _median_and_scatter(value: Column) -> tuple[Column, Column]:
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75])
-    return quartiles[1], (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
+def _sums(names: list[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import MICROS_PER_SECOND, epoch_micros, micros_between, window_start
-from wakeline.operators.baselines import PEER_BASELINE, SERIES_BASELINE, fit_peers, fit_series, score
+from wakeline.functions.times import MICROS_PER_SECOND, micros_between
+from wakeline.operators import baselines
 from wakeline.operators.decode import readings
-from wakeline.operators.folds import WINDOW_SECONDS
 from wakeline.operators.ordered import previous
 from wakeline.operators.series import along_series
 from wakeline.sinks.table import Table
@@ -23,30 +22,26 @@ _FIELDS = ["resource", *SERIES, "value"]
 
 
 def metric_anomaly_model(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    history_share: float = 2 / 3,
-    threshold: float = 4.0,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, threshold: float = 4.0, output: str | None = None
 ) -> DataFrame:
-    """Learn what is normal from the earlier readings, store that model, and score every reading against it.
+    """Score every reading against all that came before it, and store the model of all readings.
 
     A gauge is judged by its value and a counter by its gain per second. Peers are the series of the same metric and
-    kind of resource. ``held_out`` marks the later readings, which the model hasn't seen. A reading is an anomaly if it
-    lies ``threshold`` standard deviations from what is ``expected``; one that can't be judged has a null ``score``.
+    kind of resource. ``history`` counts the series' earlier observations. A reading is an anomaly if it lies
+    ``threshold`` standard deviations from what is ``expected``; one that can't be judged has a null ``score``.
     """
     observations = materialize(_observations(ParquetSource(spark, data_dir)))
-    window = epoch_micros(window_start("msg_time", WINDOW_SECONDS))
-    (last_learned,) = observations.agg(F.percentile_approx(window, history_share)).first()
-    held_out = window > F.lit(last_learned)
+    evidence = baselines.with_evidence(observations.where("observed IS NOT NULL"))
+    votes = baselines.peer_votes(evidence)
 
     output = output or new_folder(spark, "anomalies")
-    history = observations.where(~held_out & F.isnotnull("observed"))
-    series = Table(spark, f"{output}/series_baselines", SERIES_BASELINE).replace(fit_series(history))
-    peers = Table(spark, f"{output}/peer_baselines", PEER_BASELINE).replace(fit_peers(series))
-    verdicts = {"held_out": held_out, "is_anomaly": (F.abs("score") >= threshold).eqNullSafe(True)}
-    return score(observations, series, peers).withColumns(verdicts).drop("resolution", "series", "peers")
+    Table(spark, f"{output}/series_baselines", baselines.SERIES_BASELINE).replace(baselines.fit_series(evidence))
+    Table(spark, f"{output}/peer_baselines", baselines.PEER_BASELINE).replace(baselines.fit_peers(votes))
+
+    scored = baselines.score(evidence, votes).select(*observations.columns, "history", "expected", "score")
+    every = scored.unionByName(observations.where("observed IS NULL"), allowMissingColumns=True)
+    is_anomaly = (F.abs("score") >= threshold).eqNullSafe(True)
+    return every.withColumn("is_anomaly", is_anomaly).drop("resolution", "series", "peers")
 
 
 def _observations(source: ParquetSource) -> DataFrame:
