@@ -28,3 +28,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def wide(column: ColumnOrName) -> Column:
     """An integer widened to 38 digits, so that sums and differences of 64-bit values can't overflow midway."""
     return as_column(column).cast("decimal(38,0)")
+
+
+def narrow(column: ColumnOrName) -> Column:
+    """A ``wide`` result as 64 bits. One that doesn't fit fails the job."""
+    return as_column(column).cast("bigint")

@@ -1,7 +1,8 @@
 """Item counts and price sums in a form that can be added to and taken from.
 
 A sum of prices is null when every price is null, and absent when there are no items. Neither can be told from a
-running sum alone, so the items and the priced items are counted beside it.
+running sum alone, so the items and the priced items are counted beside it. Prices are summed in 38 digits, since a
+partial sum may be too large for 64 bits although it never reaches a result.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import ColumnOrName, as_column
+from wakeline.functions.columns import ColumnOrName, as_column, narrow
 
-SPEND = {"item_count": "bigint", "priced_count": "bigint", "price_sum": "bigint"}
+SPEND = {"item_count": "bigint", "priced_count": "bigint", "price_sum": "decimal(38,0)"}
 
 
 def with_spend(items: DataFrame) -> DataFrame:
     """Add what one item with a ``price`` contributes to the ``SPEND`` measures."""
     return items.selectExpr(
-        "*", "1L AS item_count", "IF(price IS NULL, 0L, 1L) AS priced_count", "coalesce(price, 0L) AS price_sum"
+        "*",
+        "1L AS item_count",
+        "IF(price IS NULL, 0L, 1L) AS priced_count",
+        "CAST(coalesce(price, 0L) AS decimal(38,0)) AS price_sum",
     )
 
 
@@ -30,4 +34,4 @@ def weighted(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
 
 def total_price(priced_count: ColumnOrName = "priced_count", price_sum: ColumnOrName = "price_sum") -> Column:
     """What ``sum(price)`` over the items would give."""
-    return F.when(as_column(priced_count) > 0, as_column(price_sum))
+    return F.when(as_column(priced_count) > 0, narrow(price_sum))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import narrow, wide
 from wakeline.functions.times import cut_to_millis
 from wakeline.operators.clustering import assign_segments
 from wakeline.sources.parquet import ParquetSource
@@ -19,7 +20,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     per_order = (
         source.current(ITEMS, ["order_id", "price"])
         .groupBy(F.col("order_id").alias("id"))
-        .agg(F.count("*").alias("item_count"), F.sum("price").alias("price"))
+        .agg(F.count("*").alias("item_count"), F.sum(wide("price")).alias("price"))
     )
     per_user = (
         source.current(ORDERS, ["user_id", "ctime"])
@@ -33,7 +34,8 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     users = source.current(USERS, ["name", "age"])
-    return users.join(per_user, "id", "left").fillna(0, ["order_count", "item_count", "price1"])
+    profiles = users.join(per_user, "id", "left").withColumn("price1", narrow("price1"))
+    return profiles.fillna(0, ["order_count", "item_count", "price1"])
 
 
 def product_catalog_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def product_catalog_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id AS id",
         "1L AS sold",
         "quantity AS units",
-        "price AS price_total",
+        "CAST(price AS decimal(38,0)) AS price_total",
         "price AS min_price",
         "price AS max_price",
     )
@@ -60,17 +62,18 @@ def product_catalog_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     catalog = source.current(PRODUCTS, ["title", "price"]).join(sales, "id", "left")
     named = catalog.withColumnsRenamed({"price": "list_price", "sold": "quantity"})
+    named = named.withColumn("price_total", narrow("price_total"))
     return named.fillna(0, ["quantity", "units", "price_total", "buyers"])
 
 
 def user_spend_segments(spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 0) -> DataFrame:
     """Cluster buyers by the logarithms of their order count and spend. Segment 1 spends least."""
     source = ParquetSource(spark, data_dir)
-    per_order = source.snapshot(ITEMS).groupBy("order_id").agg(F.sum("price").alias("price"))
+    per_order = source.snapshot(ITEMS).groupBy("order_id").agg(F.sum(wide("price")).alias("price"))
     buyers = (
         per_order.join(source.snapshot(ORDERS).selectExpr("id AS order_id", "user_id AS id"), "order_id")
         .groupBy("id")
-        .agg(F.count("*").alias("order_count"), F.sum("price").alias("price1"))
+        .agg(F.count("*").alias("order_count"), narrow(F.sum("price")).alias("price1"))
     )
     features = [F.log1p("order_count"), F.log1p(F.greatest("price1", F.lit(0)))]
     return assign_segments(materialize(buyers), features, segments, seed)

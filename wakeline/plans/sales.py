@@ -1,7 +1,7 @@
 """Spend per user and sales per product, in batch.
 
 Items are always reduced per order before they meet their order, so neither an order with very many items nor a hot
-user or product overloads a task.
+user or product overloads a task. Partial sums of prices are wide, so only a result can overflow.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import narrow, wide
 from wakeline.functions.hashing import stable_salt
 from wakeline.functions.times import time_literal
 from wakeline.operators.changelog import current_rows
@@ -30,20 +31,20 @@ BUYER_SKETCH_BITS = 14
 def user_spend_backfill(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Replace the content of the spend-per-user index with the snapshots' totals, and read it back."""
     source = ParquetSource(spark, data_dir)
-    per_order = source.snapshot(ITEMS).groupBy("order_id").agg(F.sum("price").alias("price"))
+    per_order = source.snapshot(ITEMS).groupBy("order_id").agg(F.sum(wide("price")).alias("price"))
     buyers = source.snapshot(ORDERS).selectExpr("id AS order_id", "user_id AS id")
     index = spend_index(spark, output or new_folder(spark, "spend"))
-    index.replace(per_order.join(buyers, "order_id").groupBy("id").agg(F.sum("price").alias("price1")))
+    index.replace(per_order.join(buyers, "order_id").groupBy("id").agg(narrow(F.sum("price")).alias("price1")))
     return index.read()
 
 
 def product_sales_backfill(
-    spark: SparkSession, data_dir: str, *, salts: int | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, salts: int = SALTS, output: str | None = None
 ) -> DataFrame:
     """Replace the content of the sales-per-product index with the snapshots' counts, and read it back.
 
-    Spark sends a product one partial count from every task. With ``salts``, those are first summed in that many
-    buckets, which costs another shuffle and pays only when there are very many tasks.
+    A few products hold most items, so they are counted in two stages: first in ``salts`` buckets per product, which
+    spread over the cluster, and then per product. With zero salts there is one stage.
     """
     source = ParquetSource(spark, data_dir)
     index = sales_index(spark, output or new_folder(spark, "sales"))
@@ -57,13 +58,13 @@ def user_spend_salted_partials(spark: SparkSession, data_dir: str, *, salts: int
     per_order = (
         source.snapshot(ITEMS)
         .groupBy("order_id", stable_salt("id", salts).alias("salt"))
-        .agg(F.count("*").alias("item_count"), F.sum("price").alias("price"))
+        .agg(F.count("*").alias("item_count"), F.sum(wide("price")).alias("price"))
     )
     buyers = source.snapshot(ORDERS).selectExpr("id AS order_id", "user_id AS id")
     return (
         per_order.join(buyers, "order_id")
         .groupBy("id", "salt")
-        .agg(F.sum("item_count").alias("item_count"), F.sum("price").alias("partial_price"))
+        .agg(F.sum("item_count").alias("item_count"), narrow(F.sum("price")).alias("partial_price"))
     )
 
 
@@ -107,7 +108,7 @@ def product_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _product_sales(items: DataFrame, orders: DataFrame, salts: int | None = None) -> DataFrame:
+def _product_sales(items: DataFrame, orders: DataFrame, salts: int = 0) -> DataFrame:
     per_order = items.groupBy("order_id", "product_id").count()
     sold = per_order.join(orders.selectExpr("id AS order_id"), "order_id", "left_semi")
     if salts:

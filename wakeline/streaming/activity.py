@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import narrow
 from wakeline.functions.times import plus_seconds, window_start
 from wakeline.operators.folds import WINDOW_SECONDS
 from wakeline.operators.joins import join_null_safe
@@ -37,7 +38,7 @@ class ProductNetSales(StreamJob):
         change = {"seq": "bigint", "id": "string", "commit_ts": "timestamp_ntz", "withdrawn": image, "added": image}
         self.seen = Table(self.spark, f"{self.state}/changes", change, time_column="commit_ts")
         key = {"product_id": "string", "window_start": "timestamp_ntz"}
-        sums = {"added": "bigint", "withdrawn": "bigint", "net_price": "bigint"}
+        sums = {"added": "bigint", "withdrawn": "bigint", "net_price": "decimal(38,0)"}
         self.windows = Ledger(self.spark, f"{self.output}/{self.name}", {**key, **sums}, key)
 
     def stream(self) -> DataFrame:
@@ -61,12 +62,12 @@ class ProductNetSales(StreamJob):
             "window_start",
             "IF(sign > 0, 1, 0) AS added",
             "IF(sign < 0, 1, 0) AS withdrawn",
-            "sign * coalesce(image.price, 0) AS net_price",
+            "sign * CAST(coalesce(image.price, 0) AS decimal(38,0)) AS net_price",
         )
         self.windows.append(amounts, tag)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().withColumn("net_price", narrow("net_price"))
 
 
 @dataclass(kw_only=True)

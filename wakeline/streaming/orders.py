@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import narrow, wide
 from wakeline.operators.changelog import latest_per_key, net
 from wakeline.operators.frequent import hot_values
 from wakeline.operators.joins import salted_join
@@ -28,7 +29,7 @@ class OrderLines(ViewJob):
     def __post_init__(self) -> None:
         super().__post_init__()
         key, item = {"item_id": "string"}, pick(ITEMS.fields, self.inputs[ITEMS])
-        items = self.ledger("items_by_order", {**key, **item}, {"copies": "bigint"})
+        items = self.ledger("items_by_order", {**item, **key}, {"copies": "bigint"})
         self.lines = ChangingJoin(items, self.tracked[ORDERS], "order_id")
         self.index = self.new_index(key, {**item, **pick(ORDERS.fields, self.inputs[ORDERS])})
 
@@ -90,13 +91,13 @@ def nest_orders(orders: DataFrame, items: DataFrame, users: DataFrame) -> DataFr
     """Stored or cached orders, each with its user's name and its items in the order of their ids."""
     lines = items.where("order_id IS NOT NULL").groupBy("order_id").agg(
         F.count("*").alias("item_count"),
-        F.sum("price").alias("total_price"),
+        F.sum(wide("price")).alias("total_price"),
         F.sort_array(F.collect_list(F.struct(*NESTED_ITEM))).alias("order_lines"),
     )
     names = users.selectExpr("id AS user_id", "name AS user_name")
     named = salted_join(orders, names, "user_id", hot_values(orders, "user_id"), ["id"], "left")
-    nested = named.join(lines.withColumnRenamed("order_id", "id"), "id", "left")
-    return nested.fillna(0, ["item_count", "total_price"]).withColumn("order_lines", F.nvl("order_lines", F.array()))
+    nested = named.join(lines.withColumnRenamed("order_id", "id"), "id", "left").fillna(0, ["item_count", "total_price"])
+    return nested.withColumns({"total_price": narrow("total_price"), "order_lines": F.nvl("order_lines", F.array())})
 
 
 def order_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
