@@ -36,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send small inputs down the paths meant for large ones: split groups, salted keys and crowded Bloom filters."""
+    """Send small inputs down the paths meant for large ones: split groups, salted keys and few broadcasts."""
     with configured(spark, {MIN_SPLIT_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "128"}):
         yield
 

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.odd_shop import topic_of
+from wakeline.sinks.table import Table
 from wakeline.sources.schemas import MESSAGE, ddl
 
 
 def sample_dir(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -28,6 +32,35 @@ def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
 
 
+def stage_metrics(spark: SparkSession) -> dict[int, object]:
+    """What Spark has recorded about its recent stages, by stage id."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList()).take(300)
+    return {stage.stageId(): stage for stage in jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)}
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the scans of some work produce."""
+    last = max(stage_metrics(spark), default=-1)
+    work()
+    return sum(stage.inputRecords() for number, stage in stage_metrics(spark).items() if number > last)
+
+
+def fail_after_writes(monkeypatch: pytest.MonkeyPatch, writes: int) -> None:
+    """Let the job stop once, right after that many of its writes have been committed."""
+    write, remaining = Table._write, iter(reversed(range(writes)))
+
+    def failing_write(*arguments):
+        stored = write(*arguments)
+        if next(remaining, None) == 0:
+            raise ConnectionError("made-up failure")
+        return stored
+
+    monkeypatch.setattr(Table, "_write", failing_write)
+
+
 def messages_of(spark: SparkSession, payloads: Iterable[str | dict | None]) -> DataFrame:
     return frame(spark, topic_of(payloads), ddl(MESSAGE))
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql
+from tests.odd_shop import change, topic_of, write_tables
+from tests.support import assert_matches_sql, tuples
 from wakeline.cli import main
 from wakeline.plans.generate import tables_in
+from wakeline.sinks.bulk import BulkLimits
 from wakeline.sinks.indexes import ITEMS_MIRROR
 from wakeline.sinks.table import Table
-from wakeline.sources.schemas import SHOP_TABLES
+from wakeline.sinks.transports import record_in
+from wakeline.sources.schemas import GAUGE_TOPIC, SHOP_TABLES
+from wakeline.streaming.job import StreamJob
 from wakeline.streaming.mirrors import ORDER_ITEMS_MIRROR_SQL
 from wakeline.streaming.totals import PRODUCT_SALES_SQL
 
@@ -24,6 +29,47 @@ def test_a_streaming_job(spark, odd_dir, tmp_path, output):
     assert_matches_sql(ITEMS_MIRROR.index(spark, output).read(), odd_dir, ORDER_ITEMS_MIRROR_SQL)
 
 
+def stream(spark, job: str, folder: Path, *flags: str) -> None:
+    places = ["--output", str(folder / "output"), "--checkpoint", str(folder / "checkpoints")]
+    main(["stream", job, *places, *([] if "--kafka" in flags else ["--source", str(folder)]), "--once", *flags], spark)
+
+
+def test_kafka_and_delivery_settings_reach_the_job(spark, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job: started.append(job))
+    # These credentials are made up.
+    (tmp_path / "client").write_text('# comment\n\nsecurity.protocol = SASL_SSL\nsasl.jaas.config=module user="u";\n')
+    kafka = ["--kafka", "broker.example:9092"]
+    delivery = ["--search-url", "https://search.example", "--search-bytes", "9000", "--search-seconds", "1.5"]
+    stream(spark, "test", tmp_path, *kafka)
+    stream(spark, "test", tmp_path, *kafka, "--kafka-properties", str(tmp_path / "client"), "--batch-messages", "500")
+    stream(spark, "test", tmp_path, *kafka, *delivery, "--search-retry-seconds", "7")
+    default, chosen = (job.source.reader_options("events") for job in started[:2])
+    assert (default["maxOffsetsPerTrigger"], chosen["maxOffsetsPerTrigger"]) == ("10000000", "500")
+    assert (chosen["kafka.security.protocol"], chosen["kafka.sasl.jaas.config"]) == ("SASL_SSL", 'module user="u";')
+    assert (started[2].sender.limits, started[2].sender.retry.timeout) == (BulkLimits(42, 9000, 1.5), 7)
+
+
+def test_a_live_table_into_a_named_index_and_a_typed_copy(spark, tmp_path):
+    write_tables(tmp_path, {"shop_users": [{"id": "1", "age": 30}], "user_changes": [change(1, "u", "1", age=29)]})
+    stream(spark, "users", tmp_path, "--live", "--index-name", "people", "--search-record", str(tmp_path / "remote"))
+    ((index_name, doc),) = tuples(record_in(spark, str(tmp_path / "remote")).documents(spark), "index_name", "doc")
+    assert index_name == "people" and '"age":30' in doc
+    stream(spark, "handover", tmp_path, "--table", "users", "--result", str(tmp_path / "copy"))
+    assert tuples(spark.read.parquet(str(tmp_path / "copy")), "age", "origin") == [(30, "scan")]
+
+
+def test_strict_decoding_in_bounded_batches(spark, tmp_path):
+    for part, message in enumerate(topic_of([{"value": 1}, {"value": 2}])):
+        write_tables(tmp_path, {GAUGE_TOPIC: [message]}, part)
+    with pytest.raises(ValueError, match="needs strict"):
+        stream(spark, "test", tmp_path, "--fail-on-missing")
+    with pytest.raises(StreamingQueryException, match="missing_field message at partition 0"):
+        stream(spark, "test", tmp_path, "--strict", "--fail-on-missing", "--batch-bytes", "1")
+    stream(spark, "test", tmp_path, "--strict", "--batch-bytes", "1")
+    assert (tmp_path / "checkpoints" / "test" / "commits" / "1").exists()
+
+
 def test_a_batch_job_with_a_parameter(spark, odd_dir, output):
     main(["batch", "product_sales_as_of", "--source", odd_dir, "--moment", "2030-01-01", "--result", output], spark)
     assert_matches_sql(spark.read.parquet(output), odd_dir, PRODUCT_SALES_SQL)

@@ -7,21 +7,25 @@ import random
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
-from tests.odd_shop import change, write_tables
+from tests.odd_shop import change, topic_of, write_tables
 from tests.support import frame, messages_of, tuples
 from wakeline.plans.generate import load_shop, tables_in
 from wakeline.sinks.jdbc import DatabaseTable
+from wakeline.sinks.quarantine import Quarantine
 from wakeline.sources.jdbc import Database
 from wakeline.sources.kafka import KafkaSource, as_log, as_messages
 from wakeline.sources.parquet import ParquetSource
-from wakeline.sources.schemas import ITEMS, PRODUCTS, USERS, ddl
+from wakeline.sources.schemas import CHANGE_TOPIC, ITEMS, ORDERS, PRODUCTS, USERS, ddl
 from wakeline.streaming.handover import SnapshotHandover
+from wakeline.streaming.mirrors import OrderItemsMirror
+from wakeline.streaming.totals import UserSpend
 
 STATEMENTS = {
     "c": """INSERT INTO products ("id", "price") VALUES ('{key}', {price})""",
@@ -95,7 +99,11 @@ def test_handing_over_a_database_table_that_is_being_written(spark, database, tm
 
     files = ParquetSource(spark, str(tmp_path))
     source = SimpleNamespace(
-        spark=spark, snapshot=database.snapshot, changes=files.changes, change_stream=files.change_stream
+        spark=spark,
+        snapshot=database.snapshot,
+        changes=files.changes,
+        change_stream=files.change_stream,
+        rejected_changes=files.rejected_changes,
     )
     job = SnapshotHandover(source, output, str(tmp_path / "checkpoints"), position=position, table=PRODUCTS)
     with ThreadPoolExecutor() as pool:
@@ -139,3 +147,20 @@ def test_envelopes_become_a_typed_log(spark):
         (2, "c", "2", None, datetime(2025, 3, 1, 9)),
         (2, "d", "1", 30, None),
     ]
+
+
+@pytest.mark.parametrize("job_type", [OrderItemsMirror, UserSpend])
+def test_invalid_envelopes_reach_the_quarantine(spark, tmp_path, output, monkeypatch, job_type):
+    valid = {"after": {"id": "i", "order_id": "o", "price": 5}, "source": {"table": "order_items", "pos": 1}, "op": "c"}
+    topic = topic_of([valid, None, '{"after":', {**valid, "op": "x"}])
+    tables = {CHANGE_TOPIC: topic * 2, ORDERS.snapshot: [{"id": "o", "user_id": "i"}], ITEMS.snapshot: []}
+    files = ParquetSource(spark, write_tables(tmp_path, tables))
+    monkeypatch.setattr(KafkaSource, "topic_stream", lambda _, name: files.topic_stream(name))
+    job = job_type(KafkaSource(spark, "broker.example:9092", database=files), output, str(tmp_path / "checkpoints"))
+    assert tuples(job.catch_up(), "id") == [("i",)]
+    assert tuples(Quarantine(spark, output, job.name).read(), "msg_offset") == [(2,), (3,)]
+
+
+def test_a_database_can_give_its_log_position(spark, database):
+    asked = replace(database, position_query="SELECT 42 AS reached FROM SYSIBM.SYSDUMMY1")
+    assert KafkaSource(spark, "broker.example:9092", asked).position(USERS) == 42

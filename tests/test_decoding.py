@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 
 from tests.odd_shop import topic_of, write_tables
 from tests.support import frame, messages_of, records, sql_records, tuples
-from wakeline.functions.json import field_json
+from wakeline.functions.json import field
 from wakeline.functions.times import parse_time
 from wakeline.operators.decode import LENIENT, JsonFormat, check_messages, decode, parse_messages
 from wakeline.operators.schemaless import stamp_objects
@@ -71,6 +71,7 @@ def test_only_exactly_one_object_is_a_message(spark):
 def test_corrupted_objects_are_judged_as_a_strict_parser_would(spark, rng):
     def corrupted() -> str:
         text = '{"alpha":[1,-2.5e3,null],"beta":{"gamma":"x\\n\\u00e9"},"delta":true}'
+        text = rng.choice([text, text.replace("null", '[[{"deep":[[],{}]},[0]]]'), text.replace("beta", "b\\u0065ta")])
         at = rng.randrange(len(text) + 1)
         return text[:at] + rng.choice(["", *"{}[],:\"\\ \n\x01-+.e0'/"]) + text[at + rng.choice([0, 1, 3]) :]
 
@@ -154,6 +155,8 @@ def test_strict_decoding_stops_even_if_no_field_is_used(spark, payload, fail_on_
     messages = messages_of(spark, ['{"metric":"x","value":null}', payload])
     with pytest.raises(PySparkException, match=f"{problem} message at partition 0, offset 1"):
         decode(messages, SCHEMA, JsonFormat(fail_on_missing=fail_on_missing)).count()
+    with pytest.raises(PySparkException, match=f"{problem} message"):
+        decode(messages, SCHEMA, JsonFormat(fail_on_missing=fail_on_missing)).dropna().count()
 
 
 @pytest.mark.parametrize(("fail_on_missing", "verdict"), [(False, "passes_strict"), (True, "passes_complete")])
@@ -233,7 +236,7 @@ AWKWARD_OBJECTS = [
 
 
 def test_stamping_sets_the_time_and_keeps_everything_else(spark):
-    for row in records(stamp_objects(messages_of(spark, AWKWARD_OBJECTS), 77.9)):
+    for row in records(stamp_objects(parse_messages(messages_of(spark, AWKWARD_OBJECTS)), 77.9)):
         sent = dict(exactly(row["payload"]))
         assert exactly(row["doc"]) == sorted({**sent, "time": 77}.items())
         assert (row["field_count"], row["replaced_time"]) == (len({*sent, "time"}), "time" in sent)
@@ -242,7 +245,7 @@ def test_stamping_sets_the_time_and_keeps_everything_else(spark):
 
 def test_a_field_is_extracted_whole(spark):
     parsed = parse_messages(messages_of(spark, [*AWKWARD_OBJECTS, f'{{"time":[{10**50 + 1}]}}']))
-    for payload, found in tuples(parsed.select("payload", field_json("payload", "parsed", "time"))):
+    for payload, found in tuples(parsed.select("payload", field("members", "time"))):
         assert (found and [exactly(found)]) == ([value for name, value in exactly(payload) if name == "time"] or None)
 
 

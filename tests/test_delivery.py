@@ -6,6 +6,7 @@ import http.client
 import itertools
 import json
 from collections import defaultdict
+from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support import frame, records, sql_records, tuples
 from wakeline.plans.delivery import bulk_delivery, bulk_retry
 from wakeline.sinks.bulk import (
     ACCEPTED,
+    OUTDATED,
     REFUSED,
     Action,
     BulkLimits,
@@ -134,6 +136,33 @@ def test_replacing_an_index_deletes_vanished_documents_remotely(spark, tmp_path,
     assert remote_content(spark, remote) == [("b", '{"id":"b","price1":null}')]
 
 
+def test_a_clock_that_is_set_back_loses_no_update(spark, tmp_path, output, monkeypatch):
+    remote = record_in(spark, str(tmp_path / "remote"))
+    for price, now in [(1, 5000), (2, 9000), (3, 1000)]:
+        monkeypatch.setattr("wakeline.sinks.index.time", SimpleNamespace(time_ns=lambda: now))
+        restarted = spend_index(spark, output, BulkSender(remote, writers=1))
+        restarted.write(frame(spark, [("a", price)], "id string, price1 bigint"))
+    assert tuples(remote.documents(spark), "doc") == [('{"id":"a","price1":3}',)]
+
+
+def test_a_shared_id_keeps_a_document_while_either_key_is_left(spark, tmp_path, output):
+    remote = record_in(spark, str(tmp_path / "remote"))
+    index, schema = spend_index(spark, output, BulkSender(remote, writers=1)), "id string, price1 bigint, deleted boolean"
+    index.write(frame(spark, [(None, 1, False), ("n/a", 2, False)], schema))
+    index.write(frame(spark, [("n/a", None, True)], schema))
+    assert remote_content(spark, remote) == [("n/a", '{"id":null,"price1":1}')]
+    index.write(frame(spark, [(None, None, True)], schema))
+    assert remote_content(spark, remote) == []
+
+
+def test_a_version_conflict_fails_an_index_but_not_a_replayed_log(spark, output):
+    always_newer = SimpleNamespace(connect=lambda *_: nullcontext(lambda body: [OUTDATED]))
+    sender = BulkSender(always_newer, writers=1)
+    assert sender.deliver(frame(spark, [("a", 1, "{}")], ACTIONS), "people") == 1
+    with pytest.raises(PythonException, match=OUTDATED):
+        spend_index(spark, output, sender).write(frame(spark, [("a", 1)], "id string, price1 bigint"))
+
+
 @pytest.fixture
 def post(monkeypatch):
     """Sends one delete through the HTTP transport, to a made-up connection that gives a fixed reply."""
@@ -155,7 +184,7 @@ def post(monkeypatch):
 def test_http_statuses_become_answers(post):
     statuses = [("index", 201), ("index", 409), ("delete", 404), ("index", 429), ("index", 404)]
     answers, calls = post(200, {"items": [{kind: {"status": status, "error": "why"}} for kind, status in statuses]})
-    assert answers == [ACCEPTED, ACCEPTED, ACCEPTED, REFUSED, "status 404: why"]
+    assert answers == [ACCEPTED, OUTDATED, ACCEPTED, REFUSED, "status 404: why"]
     assert [call[:2] for call in calls] == [("POST", "/prefix/_bulk")]
     assert post(429, {})[0] == [REFUSED]
     with pytest.raises(DeliveryError, match="401"):

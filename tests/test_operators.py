@@ -89,12 +89,24 @@ def test_a_lookup_is_exact_under_any_broadcast_limit(spark, skewed, output, limi
         assert tuples(table.lookup(probe.union(probe), ["key", "position"])) == tuples(probe)
 
 
-def test_a_small_bloom_filter_keeps_most_other_keys_out(spark):
+@pytest.mark.parametrize(("limit", "untouched"), [("32k", 98_000), ("16k", 0)])
+def test_rows_are_split_by_keys_only_if_those_fit_a_broadcast(spark, limit, untouched):
     rows = spark.range(100_000).selectExpr("string(id) AS key", "id % 50 = 0 AS wanted")
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         maybe, surely_not = split_by_keys(rows, rows.where("wanted"), ["key"])
     assert surely_not.where("wanted").isEmpty()
-    assert maybe.count() < 4000 and maybe.count() + surely_not.count() == 100_000
+    assert (maybe.count(), surely_not.count()) == (100_000 - untouched, untouched)
+
+
+@pytest.mark.parametrize(("step", "limit"), [(10**6, "1m"), (7000, "1m"), (201, "-1"), (20, "1m"), (20, "-1")])
+def test_a_sorted_table_finds_few_and_many_keys(spark, output, step, limit):
+    rows = spark.range(50_000).selectExpr("string(nullif(id, 0)) AS key", "id AS number")
+    table = Table(spark, output, dict(rows.dtypes), sorted_by="key")
+    table.append(rows)
+    probe = rows.where(f"number % {step} = 0")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert tuples(table.candidates(probe, ["key"])) == tuples(probe)
+        assert table.candidates(probe.limit(0), ["key"]).isEmpty()
 
 
 def test_frequent_values_stay_within_their_error(spark):

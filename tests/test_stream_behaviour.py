@@ -6,18 +6,21 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.odd_shop import MIDNIGHT, change, topic_of, write_tables
-from tests.support import assert_matches_sql, tuples
+from tests.odd_shop import MIDNIGHT, change, make_tables, topic_of, write_tables
+from tests.support import assert_matches_sql, fail_after_writes, tuples
 from wakeline.plans.sales import user_spend_backfill
 from wakeline.sources.parquet import ParquetSource
 from wakeline.sources.schemas import COUNTER_TOPIC
 from wakeline.streaming.activity import PRODUCT_NET_SALES_SQL, OrdersWithoutItems, ProductNetSales
 from wakeline.streaming.archives import TOPIC_ARCHIVE_SQL, TopicArchive, append_documents_stream, topic_resume_stream
+from wakeline.streaming.closing import CLOSED_WINDOW_DELTAS_SQL, LATE_READINGS_SQL, ClosedWindowDeltas
+from wakeline.streaming.ingest import StrictIngest
 from wakeline.streaming.mirrors import USERS_MIRROR_SQL, OrderItemsMirror, UsersMirror
 from wakeline.streaming.presence import ReportingSessions
 from wakeline.streaming.totals import USER_SPEND_SQL, TopSpenders, UserSpend
-from wakeline.streaming.windows import ClosedWindowDeltas, WindowFold
+from wakeline.streaming.windows import WindowFold
 
 
 class Feed:
@@ -81,19 +84,62 @@ def test_a_late_reading_revises_the_fold_and_its_zero_steps(feed):
     events = [{"value": 7, "unit": "kB"}, {"value": 7}, {"value": 1}, {"value": 3, "time": "boot"}]
     messages = topic_of(events, seconds=[10, 20, 300, 0])
     feed.send(job, counter_messages=messages[:3])
-    assert documents(job) == ['{"time":1000,"value": 0, "unit": "kB"}', '{"time":1000,"value": 1}']
+    assert documents(job) == ['{"unit":"kB","value":0,"time":1000}', '{"value":1,"time":1000}']
     assert tuples(job.zero_steps.read(), "msg_offset", "step_no") == [(1, 2)]
     feed.send(job, counter_messages=messages[3:])
-    assert documents(job) == ['{"value": 3, "time": 1000}', '{"time":1000,"value": 1}']
+    assert documents(job) == ['{"value":3,"time":1000}', '{"value":1,"time":1000}']
     assert tuples(job.zero_steps.read()) == []
 
 
 def test_a_window_closes_after_the_allowed_delay_and_stays_closed(feed):
-    job = feed.job(ClosedWindowDeltas, allowed_delay="1 minute")
-    messages = topic_of([{"value": value} for value in (10, 0, 25, 0, 99)], seconds=[0, 359, 200, 360, 299])
+    job = feed.job(ClosedWindowDeltas, delay_seconds=60)
+    messages = topic_of([{"value": value} for value in (10, 0, 25, 7, 99)], seconds=[0, 359, 200, 360, 299])
     assert feed.send(job, counter_messages=messages[:2]) == []
-    assert feed.send(job, counter_messages=messages[:4]) == [(None, None, MIDNIGHT, 15)]
-    assert feed.send(job, counter_messages=messages[4:]) == [(None, None, MIDNIGHT, 15)]
+    assert feed.send(job, counter_messages=messages[:4]) == [(None, None, MIDNIGHT, 2, 15)]
+    assert feed.send(job, counter_messages=messages[4:] * 2) == [(None, None, MIDNIGHT, 2, 15)]
+    assert tuples(job.late.read(), "msg_offset", "payload") == [(4, '{"value": 99}')]
+    assert tuples(job.open_windows.read(), "window_start") == [(MIDNIGHT + timedelta(minutes=5),)]
+    job.finish()
+    assert tuples(job.result(), "readings", "delta") == [(2, 15), (2, 7)] and job.open_windows.read().isEmpty()
+
+
+def test_a_window_waits_for_every_partition(feed):
+    job, ahead = feed.job(ClosedWindowDeltas, partitions=2), topic_of([{"value": 1}, "no reading"], seconds=[0, 900])
+    behind = [{**message, "topic_partition": 1} for message in topic_of([{"value": 5}, None], seconds=[1, 600])]
+    assert feed.send(job, counter_messages=ahead) == []
+    assert feed.send(job, counter_messages=behind) == [(None, None, MIDNIGHT, 2, 4)]
+
+
+def test_closed_windows_do_not_depend_on_batches_or_failures(feed, as_if_large, monkeypatch):
+    messages = sorted(make_tables()[COUNTER_TOPIC], key=lambda message: message["msg_offset"])
+    job = feed.job(ClosedWindowDeltas)
+    feed.send(job, counter_messages=messages[:30])
+    fail_after_writes(monkeypatch, 4)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        feed.send(job, counter_messages=messages[10:300])
+    feed.send(feed.job(ClosedWindowDeltas, input_ends=True), counter_messages=messages[200:])
+    assert assert_matches_sql(job.result(), feed.folder, CLOSED_WINDOW_DELTAS_SQL) > 0
+    assert assert_matches_sql(job.late.read(), feed.folder, LATE_READINGS_SQL) > 0
+
+
+def test_strict_ingest_can_stop_at_a_refused_message(feed):
+    with pytest.raises(ValueError, match="exclude each other"):
+        feed.job(StrictIngest, ignore_errors=True, fail_on_missing=True)
+    job = feed.job(StrictIngest, stop_at_refused=True)
+    with pytest.raises(StreamingQueryException, match="counter_messages: bad_value message at partition 0, offset 1"):
+        feed.send(job, counter_messages=topic_of([{"value": 1}, {"value": "junk"}]))
+    assert job.result().isEmpty()
+    outcomes = tuples(feed.job(StrictIngest).catch_up(), "outcome", "value", "payload")
+    assert outcomes == [("accepted", 1, None), ("bad_value", None, '{"value": "junk"}')]
+
+
+def test_a_live_scan_is_not_undone_by_the_changes_before_it(feed):
+    # The scan saw a later price than the log's last, whose change was never captured.
+    shop = {**snapshots({"o": "u"}, {"i": ("o", 7)}), "item_changes": [change(1, "u", "i", order_id="o", price=1)]}
+    job = feed.job(UserSpend, live=True)
+    assert feed.send(job, **shop) == [("u", 7)]
+    assert tuples(feed.job(OrderItemsMirror, live=True).catch_up(), "price") == [(7,)]
+    assert feed.send(job, order_changes=[change(2, "u", "o", user_id="v")]) == [("v", 7)]
 
 
 def test_a_late_reading_joins_two_sessions(feed):
@@ -126,7 +172,7 @@ def test_the_clock_of_appended_documents_can_be_held(spark, odd_dir):
 
 def test_state_made_with_other_options_is_refused(feed):
     feed.send(feed.job(WindowFold, window_seconds=60))
-    with pytest.raises(ValueError, match="other options: topic=counter_messages&window_seconds=60"):
+    with pytest.raises(ValueError, match="other options: .*topic=counter_messages&window_seconds=60"):
         feed.job(WindowFold).catch_up()
 
 

@@ -12,15 +12,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import make_tables, write_tables
-from tests.support import assert_matches_sql, ordered, records, sample_dir, sql_records, tuples
+from tests.support import assert_matches_sql, fail_after_writes, ordered, records, sample_dir, sql_records, tuples
 from wakeline.catalog import STREAM_JOBS
 from wakeline.plans.windows import ZERO_STEPS_SQL
 from wakeline.sinks.table import Table
 from wakeline.sources.parquet import ParquetSource
-from wakeline.sources.schemas import SHOP_TABLES
-from wakeline.sql_fragments import CHANGE_EVENTS_SQL, messages_sql, readings_sql, series_windows_sql, window_sql
-from wakeline.streaming import activity, archives, metrics, mirrors, orders, presence, totals, windows
+from wakeline.sources.schemas import ITEMS, SHOP_TABLES
+from wakeline.sql_fragments import (
+    CHANGE_EVENTS_SQL,
+    current_sql,
+    messages_sql,
+    readings_sql,
+    series_windows_sql,
+    window_sql,
+)
+from wakeline.streaming import activity, archives, closing, ingest, metrics, mirrors, orders, presence, totals, windows
+from wakeline.streaming.handover import SnapshotHandover
 from wakeline.streaming.job import StreamJob
+from wakeline.streaming.search_sync import SHOP_DOCUMENTS_SQL, ShopSearchSync, shop_search_sync_stream
 
 Check = Callable[[StreamJob, str], object]
 
@@ -105,6 +114,13 @@ def check_active_resources(job, data_dir) -> None:
         assert abs(estimate - count) <= 0.03 * count
 
 
+def check_handover(job, data_dir) -> None:
+    current = f"SELECT {', '.join(ITEMS.columns)} FROM {current_sql(ITEMS)}"
+    assert_matches_sql(job.result().select(*ITEMS.columns), data_dir, current)
+
+
+OPTIONS = {ingest.StrictIngest: {"fail_on_missing": True}}
+
 CHECKS: dict[type[StreamJob], Check] = {
     **{job_type: matches(sql) for job_type, (_, sql) in PLAIN_SQL.items()},
     mirrors.ChangeTopicMirror: check_change_topic_mirror,
@@ -113,24 +129,25 @@ CHECKS: dict[type[StreamJob], Check] = {
     archives.TopicArchive: matches("SELECT DISTINCT * FROM counter_messages"),
     archives.MessageDedupe: check_sends,
     archives.AppendDocuments: check_appended_documents,
+    ingest.StrictIngest: matches(ingest.STRICT_INGEST_SQL),
+    ShopSearchSync: matches(SHOP_DOCUMENTS_SQL),
+    SnapshotHandover: check_handover,
 }
 
 
-def fail_after_writes(monkeypatch: pytest.MonkeyPatch, writes: int) -> None:
-    """Let the job stop once, right after that many of its writes have been committed."""
-    write, remaining = Table._write, iter(reversed(range(writes)))
+def test_only_the_job_that_closes_windows_needs_offsets_in_order():
+    assert set(STREAM_JOBS) - set(CHECKS) == {closing.ClosedWindowDeltas}
 
-    def failing_write(*arguments):
-        stored = write(*arguments)
-        if next(remaining, None) == 0:
-            raise ConnectionError("made-up failure")
-        return stored
 
-    monkeypatch.setattr(Table, "_write", failing_write)
+def test_closed_windows_match_plain_sql(spark, data_dir):
+    found = closing.closed_window_deltas_stream(spark, data_dir)
+    assert assert_matches_sql(found, data_dir, closing.CLOSED_WINDOW_DELTAS_SQL) > 0
 
 
-def test_only_the_job_with_a_watermark_depends_on_arrival_order():
-    assert set(STREAM_JOBS) - set(CHECKS) == {windows.ClosedWindowDeltas}
+def test_a_search_cluster_that_refuses_actions_ends_with_every_document(spark, data_dir):
+    found = tuples(shop_search_sync_stream(spark, data_dir))
+    right = {tuple(row.values()) for row in sql_records(data_dir, SHOP_DOCUMENTS_SQL)}
+    assert set(found) <= right and sorted(row[:2] for row in found) == sorted({row[:2] for row in right})
 
 
 @pytest.mark.parametrize("job_type", PLAIN_SQL)
@@ -141,14 +158,15 @@ def test_sample_tables_match_plain_sql(spark, job_type):
 
 @pytest.mark.parametrize("job_type", [job_type for job_type in CHECKS if job_type not in PLAIN_SQL])
 def test_sample_tables_match_brute_force(spark, tmp_path, output, job_type):
-    job = job_type(ParquetSource(spark, sample_dir()), output, str(tmp_path / "checkpoints"))
+    options = OPTIONS.get(job_type, {})
+    job = job_type(ParquetSource(spark, sample_dir()), output, str(tmp_path / "checkpoints"), **options)
     assert not job.catch_up().isEmpty()
     CHECKS[job_type](job, sample_dir())
 
 
 @pytest.mark.parametrize("job_type", CHECKS)
 def test_odd_tables_in_pieces_with_a_failure(spark, as_if_large, tmp_path, output, monkeypatch, job_type):
-    streamed = make_tables()
+    streamed, options = make_tables(), OPTIONS.get(job_type, {})
     data_dir = write_tables(tmp_path, {table.snapshot: streamed.pop(table.snapshot) for table in SHOP_TABLES})
     monkeypatch.setattr(Table, "max_commits", 3)
 
@@ -156,7 +174,7 @@ def test_odd_tables_in_pieces_with_a_failure(spark, as_if_large, tmp_path, outpu
         write_tables(tmp_path, {name: rows[part::3] for name, rows in streamed.items()}, part)
 
     def restart() -> StreamJob:
-        job = job_type(ParquetSource(spark, data_dir), output, str(tmp_path / "checkpoints"))
+        job = job_type(ParquetSource(spark, data_dir), output, str(tmp_path / "checkpoints"), **options)
         job.catch_up()
         return job
 

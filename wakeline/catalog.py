@@ -24,19 +24,25 @@ from wakeline.plans import (
 )
 from wakeline.streaming.activity import OrdersWithoutItems, ProductNetSales
 from wakeline.streaming.archives import AppendDocuments, MessageDedupe, TopicArchive
+from wakeline.streaming.closing import ClosedWindowDeltas
+from wakeline.streaming.handover import SnapshotHandover
+from wakeline.streaming.ingest import StrictIngest
 from wakeline.streaming.metrics import LatestMetric, ResourceMetrics
 from wakeline.streaming.mirrors import ChangeTopicMirror, OrderItemsMirror, UsersMirror
 from wakeline.streaming.orders import OrderDocuments, OrderLines
 from wakeline.streaming.presence import ActiveResources, ReportingSessions
+from wakeline.streaming.search_sync import ShopSearchSync
 from wakeline.streaming.totals import ProductSales, SegmentSpend, TopSpenders, UserProductSpend, UserSpend
-from wakeline.streaming.windows import ClosedWindowDeltas, ParentWindowTotals, WindowFold
+from wakeline.streaming.windows import ParentWindowTotals, WindowFold
 
 STREAM_JOBS = (
     UsersMirror,
     OrderItemsMirror,
     ChangeTopicMirror,
+    SnapshotHandover,
     UserSpend,
     ProductSales,
+    ShopSearchSync,
     UserProductSpend,
     SegmentSpend,
     TopSpenders,
@@ -51,6 +57,7 @@ STREAM_JOBS = (
     ClosedWindowDeltas,
     ReportingSessions,
     ActiveResources,
+    StrictIngest,
     TopicArchive,
     MessageDedupe,
     AppendDocuments,

@@ -8,6 +8,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_type_hints
 
@@ -16,15 +17,15 @@ from pyspark.sql import SparkSession
 from wakeline.catalog import BATCH_JOBS, STREAM_JOBS
 from wakeline.plans.generate import load_missing, load_shop, make_users, tables_in
 from wakeline.session import build_session
-from wakeline.sinks.bulk import BulkLimits, BulkSender
+from wakeline.sinks.bulk import BulkLimits, BulkSender, Retry
 from wakeline.sinks.jdbc import DatabaseTable
 from wakeline.sinks.table import obsolete_under
-from wakeline.sinks.transports import HttpTransport
+from wakeline.sinks.transports import HttpTransport, record_in
 from wakeline.sources.base import Source
 from wakeline.sources.jdbc import Database
 from wakeline.sources.kafka import KafkaSource
 from wakeline.sources.parquet import ParquetSource
-from wakeline.sources.schemas import CHANGE_TOPIC, USERS
+from wakeline.sources.schemas import CHANGE_TOPIC, SHOP_TABLES, USERS, SourceTable
 from wakeline.streaming.job import CHECKPOINT_INTERVAL
 
 # Credentials come from these environment variables, so that they stay out of process listings.
@@ -40,6 +41,22 @@ def offsets(text: str) -> dict[int, int]:
     return {int(partition): int(offset) for partition, offset in (pair.split("=") for pair in text.split(","))}
 
 
+def names(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
+def shop_table(name: str) -> SourceTable:
+    (table,) = (table for table in SHOP_TABLES if table.name == name)
+    return table
+
+
+def properties(path: str) -> dict[str, str]:
+    """The ``name=value`` lines of a file."""
+    lines = (line.strip() for line in Path(path).read_text().splitlines())
+    pairs = (line.split("=", 1) for line in lines if line and not line.startswith("#"))
+    return {name.strip(): value.strip() for name, value in pairs}
+
+
 # How a parameter of each type is read from its flag, and what the help shows for it.
 FLAG_TYPES: dict[Any, dict[str, Any]] = {
     bool: {"action": "store_true"},
@@ -49,6 +66,8 @@ FLAG_TYPES: dict[Any, dict[str, Any]] = {
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     list[date]: {"type": days, "metavar": "DAY,..."},
     dict[int, int]: {"type": offsets, "metavar": "PARTITION=OFFSET,..."},
+    tuple[str, ...]: {"type": names, "metavar": "NAME,..."},
+    SourceTable: {"type": shop_table, "metavar": "|".join(table.name for table in SHOP_TABLES)},
 }
 
 
@@ -64,17 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     streams = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="JOB")
     for job in STREAM_JOBS:
         command = _job_parser(streams, job.name, job, _run_stream)
-        origin = command.add_mutually_exclusive_group(required=True)
-        origin.add_argument("--source", help="folder of Parquet snapshots, change logs and topics")
-        origin.add_argument("--kafka", metavar="SERVERS", help="Kafka cluster of the topics and change envelopes")
-        command.add_argument("--database", metavar="JDBC_URL", help="with --kafka: where the snapshots are read")
-        command.add_argument("--change-topic", default=CHANGE_TOPIC, help="with --kafka: the topic of change envelopes")
-        command.add_argument("--kafka-offsets", help="with --kafka: where to begin", **FLAG_TYPES[dict[int, int]])
         command.add_argument("--output", required=True, help="folder of the indexes and tables")
         command.add_argument("--checkpoint", required=True, help="folder of the checkpoints")
-        command.add_argument("--search-url", help="also deliver documents to this search cluster")
-        command.add_argument("--search-writers", type=int, metavar="N", help="parallel senders; default: one per core")
-        command.add_argument("--search-actions", type=int, default=BulkLimits.actions, help="most actions per request")
+        _add_source_flags(command)
+        _add_search_flags(command)
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--interval", default=CHECKPOINT_INTERVAL, help="time between batches; default: %(default)s")
         pace.add_argument("--once", action="store_true", help="stop after what has arrived so far")
@@ -100,6 +112,36 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_source_flags(command: argparse.ArgumentParser) -> None:
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder of Parquet snapshots, change logs and topics")
+    origin.add_argument("--kafka", metavar="SERVERS", help="Kafka cluster of the topics and change envelopes")
+    _add_limit(command, "--batch-bytes", ParquetSource.batch_bytes, "with --source: most bytes per input and batch")
+    kafka = command.add_argument_group("with --kafka")
+    kafka.add_argument("--kafka-properties", type=properties, default={}, metavar="FILE", help="consumer properties")
+    kafka.add_argument("--kafka-offsets", help="where to begin; default: earliest", **FLAG_TYPES[dict[int, int]])
+    _add_limit(kafka, "--batch-messages", KafkaSource.batch_messages, "most messages per input and batch")
+    kafka.add_argument("--change-topic", default=CHANGE_TOPIC, help="the topic of change envelopes")
+    kafka.add_argument("--database", metavar="JDBC_URL", help="where the snapshots are read")
+    kafka.add_argument("--position-query", metavar="SQL", help="for live tables: gives the database's log position")
+
+
+def _add_search_flags(command: argparse.ArgumentParser) -> None:
+    search = command.add_argument_group("delivery to a search cluster")
+    target = search.add_mutually_exclusive_group()
+    target.add_argument("--search-url", help="also deliver documents to this cluster")
+    target.add_argument("--search-record", metavar="FOLDER", help="record the requests here instead, as a dry run")
+    search.add_argument("--search-writers", type=int, metavar="N", help="parallel senders; default: one per core")
+    _add_limit(search, "--search-actions", BulkLimits.actions, "most actions per request")
+    _add_limit(search, "--search-bytes", BulkLimits.size_bytes, "most bytes per request")
+    _add_limit(search, "--search-seconds", BulkLimits.seconds, "longest that a request waits to fill")
+    _add_limit(search, "--search-retry-seconds", Retry.timeout, "how long refused actions are resent")
+
+
+def _add_limit(flags: Any, name: str, default: float, meaning: str) -> None:
+    flags.add_argument(name, default=default, help=f"{meaning}; default: %(default)s", **FLAG_TYPES[type(default)])
+
+
 def _job_parser(commands: Any, name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
     """A command with a flag for each of the job's keyword-only parameters whose type can be written as text."""
     description = inspect.getdoc(job).replace("``", "")
@@ -114,7 +156,7 @@ def _job_parser(commands: Any, name: str, job: Callable, run: Callable) -> argpa
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
                 default=parameter.default,
-                help=None if required or parameter.default is None else "default: %(default)s",
+                help=None if required or isinstance(parameter.default, SourceTable | None) else "default: %(default)s",
                 **FLAG_TYPES[kinds[0]],
             )
             options.append(parameter.name)
@@ -132,16 +174,33 @@ def _credentials(variables: dict[str, str]) -> dict[str, str]:
 
 def _source(spark: SparkSession, parsed: argparse.Namespace) -> Source:
     if parsed.source:
-        return ParquetSource(spark, parsed.source)
-    database = Database(spark, parsed.database, _credentials(DATABASE_CREDENTIALS)) if parsed.database else None
-    return KafkaSource(spark, parsed.kafka, database, parsed.change_topic, parsed.kafka_offsets or "earliest")
+        return ParquetSource(spark, parsed.source, parsed.batch_bytes)
+    login = _credentials(DATABASE_CREDENTIALS)
+    return KafkaSource(
+        spark,
+        parsed.kafka,
+        database=parsed.database and Database(spark, parsed.database, login, position_query=parsed.position_query),
+        change_topic=parsed.change_topic,
+        starting_offsets=parsed.kafka_offsets or "earliest",
+        batch_messages=parsed.batch_messages,
+        consumer=parsed.kafka_properties,
+    )
+
+
+def _sender(spark: SparkSession, parsed: argparse.Namespace) -> BulkSender | None:
+    if parsed.search_url:
+        transport = HttpTransport(parsed.search_url, _credentials(SEARCH_CREDENTIALS))
+    elif parsed.search_record:
+        transport = record_in(spark, parsed.search_record)
+    else:
+        return None
+    limits = BulkLimits(parsed.search_actions, parsed.search_bytes, parsed.search_seconds)
+    return BulkSender(transport, parsed.search_writers, limits, Retry(parsed.search_retry_seconds))
 
 
 def _run_stream(spark: SparkSession, parsed: argparse.Namespace) -> None:
-    transport = HttpTransport(parsed.search_url, _credentials(SEARCH_CREDENTIALS))
-    limits = BulkLimits(parsed.search_actions)
-    sender = BulkSender(transport, parsed.search_writers, limits) if parsed.search_url else None
-    job = parsed.job(_source(spark, parsed), parsed.output, parsed.checkpoint, sender=sender, **_options(parsed))
+    source, sender = _source(spark, parsed), _sender(spark, parsed)
+    job = parsed.job(source, parsed.output, parsed.checkpoint, sender=sender, **_options(parsed))
     if not parsed.once:
         job.start(parsed.interval).awaitTermination()
     elif parsed.result:

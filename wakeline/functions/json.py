@@ -1,135 +1,193 @@
-"""Strict JSON parsing and typed field access, on Spark's variant type.
+"""Exact access to the fields of JSON objects, as column expressions.
 
-``parse`` gives the value that the other functions take as ``parsed``; ``text`` is what it was parsed from. Paths are
-dotted field names, and the empty path is the message itself.
+Spark's own JSON functions accept trailing text, pass numbers through doubles, and give up on deep nesting and on long
+numbers and names. So a message is only checked and cut into its top-level fields, each of which keeps its own text.
+
+``members`` gives those fields as one string in which two control characters, which JSON can't hold raw, mark where each
+name and each value begins. ``field`` takes one value from there, still as JSON, and the other functions read such a
+value. If an object repeats a name, its last value counts.
 """
 
 from __future__ import annotations
 
+import json
 import re
-import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName, as_column
 
-INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
+# The tokens of RFC 8259. The quantifiers are possessive, so that matching takes linear time and no stack.
+SPACE = r"[ \t\n\r]*+"
+STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+SCALAR = rf"{STRING}|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
+
+# Values nested up to this deep are matched by one pattern. Deeper ones are walked token by token, to the same result.
+PATTERN_DEPTH = 4
+
+# JSON's grammar as a stack machine. A key is what is expected and the next token, with s for a string and n for any
+# other scalar; its value is what is expected instead. V is a value, O and A the inside of a new object or array, M and
+# E what follows a member or an element, and K a further member.
+_GRAMMAR = {
+    **{"Vs": "", "Vn": "", "V{": "O", "V[": "A"},
+    **{"Os": ":VM", "O}": "", "M,": "K", "M}": "", "Ks": ":VM", "::": ""},
+    **{"As": "E", "An": "E", "A{": "OE", "A[": "AE", "A]": "", "E,": "VE", "E]": ""},
+}
+
+_NAME, _VALUE = "\x02", "\x01"
+_ANY_LENGTH = str(2**31 - 1)
+
 
-# Fields are found in the text if the values up to them nest no deeper than this, and else in the parsed message.
-MAX_TEXT_DEPTH = 8
+def value_pattern(depth: int = PATTERN_DEPTH) -> str:
+    """A pattern for exactly the JSON values whose containers nest at most that deep."""
+    if not depth:
+        return f"(?:{SCALAR})"
+    inner = value_pattern(depth - 1)
+    array = rf"\[{SPACE}(?:{inner}{SPACE}(?:,{SPACE}(?!\])|(?=\])))*+\]"
+    record = rf"\{{{SPACE}(?:{STRING}{SPACE}:{SPACE}{inner}{SPACE}(?:,{SPACE}(?!\}})|(?=\}})))*+\}}"
+    return f"(?:{SCALAR}|{array}|{record})"
 
-_SEAL = f"s{secrets.token_hex(8)}"
+
+def members(column: str) -> Column:
+    """The top-level fields of a text that is exactly one JSON object; null for any other text.
+
+    This is a generator of one row. Filters can't be pushed through it, so the text is read once however often the
+    result is used.
+    """
+    member = rf'(?:\A{SPACE}\{{|(?!\A),){SPACE}("[^"\\\x00-\x1f]*+"){SPACE}:{SPACE}({value_pattern()}){SPACE}'
+    # Whatever isn't such a member swallows the rest of the text and leaves a last mark without a value.
+    pattern = rf"(?s)\G(?:{member}(?:(?=,)|\}}{SPACE}\z)|.++|\A)"
+    return F.expr(
+        rf"""explode(transform(
+            array(regexp_replace({column}, r'{pattern}', '{_NAME}$1{_VALUE}$2')),
+            marked -> CASE
+                WHEN NOT endswith(marked, '{_VALUE}') THEN marked
+                WHEN {column} RLIKE r'\A{SPACE}\{{' AND contains({column}, '}}') THEN {_walked_members(column)}
+            END))"""
+    )
 
 
-def parse(text: ColumnOrName) -> Column:
-    """Parse a message, sealed against trailing text.
+def _walked_members(column: str) -> str:
+    """SQL for the ``members`` of any text that begins with a brace, however it nests and whatever its names escape.
 
-    Spark stops reading after the first JSON value, so it would accept ``{"a":1} junk``. The text is therefore parsed
-    as the first element of an array whose second is a seal that no sender can know. Only exactly one value leaves the
-    seal in its place.
+    It runs the tokens through ``_GRAMMAR`` and notes where each top-level member ends. A token that doesn't fit makes
+    the stack null.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
+    rules = ", ".join(f"'{key}', '{value}'" for key, value in _GRAMMAR.items())
+    kind = """CASE WHEN startswith(token, '"') THEN 's' WHEN contains('{}[],:', token) THEN token ELSE 'n' END"""
+    name = f"from_json('[' || tokens[ends[n] + 1] || ']', 'array<string>', map('maxStringLen', '{_ANY_LENGTH}'))"
+    return rf"""transform(
+        array(regexp_extract_all({column}, r'(?s)\G{SPACE}(?:({SCALAR}|[{{}}\[\],:])|.++)')),
+        tokens -> aggregate(
+            tokens,
+            struct(binary('V') AS stack, 0 AS place, array(0) AS ends),
+            (walk, token) -> struct(
+                binary(try_element_at(map({rules}), string(substr(walk.stack, 1, 1)) || {kind}))
+                    || substr(walk.stack, 2) AS stack,
+                walk.place + 1 AS place,
+                IF(walk.stack = binary('M'), walk.ends || array(walk.place), walk.ends) AS ends),
+            walk -> IF(walk.stack = binary(''), transform(array(walk.ends), ends -> array_join(
+                transform(slice(ends, 2, size(ends)), (after, n) -> concat(
+                    '{_NAME}', btrim(to_json({name}), '[]'),
+                    '{_VALUE}', array_join(transform(sequence(ends[n] + 3, after - 1), at -> tokens[at]), ''))),
+                ''))[0], NULL)))[0]"""
 
 
-def is_object(text: ColumnOrName, parsed: ColumnOrName) -> Column:
-    """Whether the text is exactly one JSON object with no name repeated. Never null."""
-    return F.try_variant_get(parsed, f"$[1].{_SEAL}", "variant").isNotNull() & as_column(text).rlike(r"\A\s*\{")
+def field(fields: ColumnOrName, name: str) -> Column:
+    """The JSON text of one of the ``members``; null if it is absent."""
+    fields, label = as_column(fields), _label(name)
+    return F.when(fields.contains(label), F.substring_index(F.substring_index(fields, label, -1), _NAME, 1))
 
 
-def get(parsed: ColumnOrName, path: str, sql_type: str = "variant") -> Column:
-    """The value at a path, cast as Spark would; null if it is absent or can't be cast."""
-    steps = "".join(f'["{name}"]' for name in path.split(".") if name)
-    return F.try_variant_get(parsed, f"$[0]{steps}", sql_type)
+def entries(fields: ColumnOrName) -> Column:
+    """The ``members`` as an array of ``name`` and ``value``, both as JSON text."""
+    patterns = {"name": f"{_NAME}([^{_VALUE}]*+)", "value": f"{_VALUE}([^{_NAME}]*+)"}
+    return F.arrays_zip(*[F.regexp_extract_all(fields, F.lit(each)).alias(part) for part, each in patterns.items()])
 
 
-def spark_type(parsed: ColumnOrName, path: str) -> Column:
-    """Spark's name for the type at a path: ``VOID`` for a JSON null, and null for an absent field."""
-    return F.schema_of_variant(get(parsed, path))
+def outline(fields: ColumnOrName) -> Column:
+    """The ``members`` with each value cut to its first character, which is enough for ``kind_of``."""
+    return F.regexp_replace(fields, f"({_VALUE}.)[^{_NAME}]*+", "$1")
 
 
-def kind_of(type_name: ColumnOrName) -> Column:
-    """The JSON word for a type that Spark found in a variant."""
-    type_name = as_column(type_name)
+def field_count(fields: ColumnOrName) -> Column:
+    return F.octet_length(fields) - F.octet_length(F.replace(fields, F.lit(_NAME)))
+
+
+def with_integer(fields: ColumnOrName, name: str, value: Column) -> Column:
+    """The ``members`` with one field set to an integer. The others keep their order and their text."""
+    others = F.regexp_replace(fields, f"{re.escape(_label(name))}[^{_NAME}]*+", "")
+    return F.concat(others, F.lit(_label(name)), value.cast("string"))
+
+
+def as_object(fields: ColumnOrName) -> Column:
+    """The ``members`` as JSON on one line. Line breaks can only stand between tokens."""
+    text = F.substring(fields, 2, int(_ANY_LENGTH))
+    for old, new in {_NAME: ",", _VALUE: ":", "\n": "", "\r": ""}.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.concat(F.lit("{"), text, F.lit("}"))
+
+
+def kind_of(value: ColumnOrName) -> Column:
+    """The JSON word for a value's type."""
+    first = F.substring(value, 1, 1)
     return (
-        F.when(type_name == "STRING", "string")
-        .when(type_name == "BOOLEAN", "boolean")
-        .when(type_name.isNull() | (type_name == "VOID"), "null")
-        .when(type_name.startswith("OBJECT"), "object")
-        .when(type_name.startswith("ARRAY"), "array")
-        .otherwise("number")
+        F.when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "n", "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isNotNull(), "number")
     )
 
 
-def exact_string(parsed: ColumnOrName, path: str) -> Column:
-    """A JSON string; null for any other type."""
-    return F.when(spark_type(parsed, path) == "STRING", get(parsed, path, "string"))
+def exact_string(value: ColumnOrName) -> Column:
+    """A JSON string, unescaped; null for any other type."""
+    value = as_column(value)
+    unescaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", {"maxStringLen": _ANY_LENGTH})[0]
+    return F.when(value.startswith('"'), F.when(value.contains("\\"), unescaped).otherwise(F.btrim(value, F.lit('"'))))
 
 
-def exact_integer(parsed: ColumnOrName, path: str, sql_type: str = "bigint") -> Column:
+def exact_integer(value: ColumnOrName, sql_type: str = "bigint") -> Column:
     """A JSON integer that fits ``sql_type``; null for anything else."""
-    return F.when(spark_type(parsed, path) == "BIGINT", get(parsed, path, sql_type))
-
+    return as_column(value).try_cast(sql_type)
 
-def lenient_string(text: ColumnOrName, parsed: ColumnOrName, path: str) -> Column:
-    """A JSON string as it is, and any other value as compact JSON.
 
-    A variant sorts names and turns ``7.0`` into ``7``, so values that this could alter are read from the text again.
-    """
-    found, value = spark_type(parsed, path), get(parsed, path, "string")
-    unaltered = found.isin("STRING", "BIGINT", "BOOLEAN") | (found.startswith("DECIMAL") & value.contains("."))
-    return F.when(unaltered, value).when(value.isNotNull(), F.get_json_object(text, f"$.{path}"))
+def lenient_string(value: ColumnOrName) -> Column:
+    """A JSON string unescaped, and any other value but null as its own text without white space."""
+    value = as_column(value)
+    compact = F.regexp_replace(value, rf"({STRING})|[ \t\n\r]++", "$1")
+    return F.coalesce(exact_string(value), F.when(value != "null", compact))
 
 
-def lenient_integer(parsed: ColumnOrName, path: str) -> Column:
+def lenient_integer(value: ColumnOrName) -> Column:
     """A JSON number cut toward zero, or a string that holds an integer, if it fits 64 bits; else null."""
-    found = spark_type(parsed, path)
-    quoted_integer = (found == "STRING") & get(parsed, path, "string").rlike(INTEGER_TEXT)
-    exact = (found == "BIGINT") | found.startswith("DECIMAL") | quoted_integer
-    from_double = get(parsed, path, "decimal(38,18)").try_cast("bigint")
-    return F.when(exact, get(parsed, path, "bigint")).when(found == "DOUBLE", from_double)
+    value = as_column(value)
+    quoted = F.regexp_extract(exact_string(value), r"\A *+([+-]?[0-9]++) *+\z", 1)
+    return F.coalesce(exact_integer(value), F.coalesce(quoted, _whole_units(value, places=0)).try_cast("bigint"))
 
 
-def members(parsed: ColumnOrName) -> Column:
-    """An object's top-level fields, as a map from name to variant."""
-    return get(parsed, "", "map<string,variant>")
+def rounded_decimal(value: ColumnOrName, places: int) -> Column:
+    """A JSON number rounded to so many places, halves away from zero, if that fits 38 digits; else null."""
+    return F.concat(_whole_units(value, places + 1), F.lit(f"e-{places + 1}")).try_cast(f"decimal(38,{places})")
 
 
-def field_json(text: ColumnOrName, parsed: ColumnOrName, name: str) -> Column:
-    """A top-level field as JSON. It is cut from the text, where numbers of any length keep their digits."""
-    return F.coalesce(F.nullif(F.regexp_extract(text, _up_to(name), 2), F.lit("")), F.to_json(get(parsed, name)))
+def _label(name: str) -> str:
+    return f"{_NAME}{json.dumps(name, ensure_ascii=False)}{_VALUE}"
 
 
-def with_integer(text: ColumnOrName, has_field: Column, name: str, value: Column) -> Column:
-    """An object's text with a top-level field set to an integer. ``has_field`` says whether it has that field.
+def _whole_units(value: ColumnOrName, places: int) -> Column:
+    """The digits of a JSON number times ``10 ** places``, cut toward zero; null if no Spark type could hold them.
 
-    The text is edited in place, so the other fields keep their order and spelling.
+    Moving the point within the text is exact for any number of digits and any exponent.
     """
-    text, digits = as_column(text), value.cast("string")
-    added = F.concat(
-        F.lit(f'{{"{name}":'),
-        digits,
-        F.when(text.rlike(r"\A\s*\{\s*\}"), "").otherwise(","),
-        F.substr(text, F.instr(text, "{") + 1),
+    number = r"\A(-?+)([0-9]++)\.?+([0-9]*+)[eE]?+(.*+)"
+    sign, whole, fraction, exponent = (F.regexp_extract(value, number, group) for group in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    length = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0.0)) + places
+    return (
+        F.when(whole == "", None)
+        .when((digits == "") | (length < 1), "0")
+        .when(length <= 40, F.concat(sign, F.rpad(digits, length.cast("int"), F.lit("0"))))
     )
-    # A raw control character can't occur in JSON, so it safely marks the place of the old value.
-    marked = F.nullif(F.regexp_replace(text, _up_to(name), "$1\x01"), text)
-    others = F.map_filter(F.parse_json(text).cast("map<string,variant>"), lambda key, _: key != name)
-    rebuilt = F.to_json(F.map_concat(others, F.create_map(F.lit(name), F.parse_json(digits))))
-    return F.when(has_field, F.coalesce(F.replace(marked, F.lit("\x01"), digits), rebuilt)).otherwise(added)
-
-
-def on_one_line(text: ColumnOrName) -> Column:
-    """JSON without line breaks, which can only stand between its tokens."""
-    return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
-
-
-def _up_to(name: str) -> str:
-    """A pattern for a valid object up to a top-level field. Its groups are all before the value, and the value."""
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    container = "(?!)"
-    for _ in range(MAX_TEXT_DEPTH):
-        container = rf'[{{\[](?:{string}|[^"{{}}\[\]]++|{container})*+[}}\]]'
-    until_comma = rf'(?:{string}|[^"{{}}\[\],]++|{container})*+'
-    label = rf'\s*+"{re.escape(name)}"\s*+:\s*+'
-    return rf"\A(\s*+\{{(?:(?!{label}){until_comma},)*+{label})({until_comma})(?=[,}}])"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import json
-from wakeline.functions.columns import any_of, names_where
+from wakeline.functions.columns import ColumnOrName, any_of, names_where
 from wakeline.functions.times import check_time_format, parse_time
 from wakeline.sources.schemas import MESSAGE_ID, MESSAGE_ORDER, METRIC_EVENT, Columns, pick
 
@@ -33,6 +33,12 @@ class JsonFormat:
         if self.ignore_errors and self.fail_on_missing:
             raise ValueError("ignore_errors and fail_on_missing exclude each other")
 
+    def passes(self, verdict: Column) -> Column:
+        """Whether a message with this verdict of ``check_messages`` gives a record."""
+        if self.ignore_errors:
+            return verdict != "malformed"
+        return verdict.isin(["ok"] if self.fail_on_missing else ["ok", "missing_field"])
+
 
 LENIENT = JsonFormat(ignore_errors=True)
 
@@ -44,81 +50,83 @@ def spread(messages: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``parsed``, for the functions in ``wakeline.functions.json``, and ``is_object``."""
-    # Filters can't be pushed through a generator, so each payload is parsed once however often it is used.
-    parsed = messages.withColumn("parsed", F.explode(F.array(json.parse("payload"))))
-    return parsed.withColumn("is_object", json.is_object("payload", "parsed"))
+    """Add the ``members`` of each payload, for the functions in ``wakeline.functions.json``, and ``is_object``."""
+    return messages.withColumn("members", json.members("payload")).withColumn("is_object", F.isnotnull("members"))
+
+
+def without_read_payloads(parsed: DataFrame) -> DataFrame:
+    """Keep only the payloads that aren't objects, for the quarantine. The others are whole in their ``members``."""
+    return parsed.drop("msg_key").withColumn("payload", F.when(~F.col("is_object"), F.col("payload")))
+
 
+def with_nested(parsed: DataFrame, name: str, column: str) -> DataFrame:
+    """Add as ``column`` the members of the object in the field ``name``; null if there is no such object."""
+    return parsed.withColumn(column, json.field("members", name)).withColumn(column, json.members(f"`{column}`"))
 
-def field(path: str, sql_type: str, time_format: str = "SQL") -> Column:
-    """A field of a parsed message as ``sql_type``; null if it is absent, null or unreadable."""
+
+def typed(value: ColumnOrName, sql_type: str, time_format: str = "SQL") -> Column:
+    """A field's JSON text as ``sql_type``; null if it is absent, null or unreadable."""
     if sql_type == "string":
-        return json.lenient_string("payload", "parsed", path)
+        return json.lenient_string(value)
     if sql_type in INTEGER_TYPES:
-        return json.lenient_integer("parsed", path).try_cast(sql_type)
+        return json.lenient_integer(value).try_cast(sql_type)
     if sql_type == "timestamp_ntz":
-        return parse_time(json.exact_string("parsed", path), time_format)
-    return json.get("parsed", path, sql_type)
-
-
-def has_object(path: str) -> Column:
-    return json.spark_type("parsed", path).startswith("OBJECT")
+        return parse_time(json.exact_string(value), time_format)
+    return json.lenient_string(value).try_cast(sql_type)
 
 
 def with_fields(parsed: DataFrame, schema: Columns, time_format: str = "SQL") -> DataFrame:
-    """Add each declared top-level ``field`` to parsed messages.
-
-    Casting one variant costs about as much as parsing a whole message. So plain text and integers are taken from one
-    more pass over the payload, and only the unusual values from the variant.
-    """
-    typed = {}
-    for name, sql_type in schema.items():
-        text, typed[name] = F.col(name), field(name, sql_type, time_format)
-        if sql_type == "string":
-            typed[name] = F.when(~text.contains("."), text).otherwise(typed[name])
-        elif sql_type in INTEGER_TYPES:
-            typed[name] = F.when(text.rlike(json.INTEGER_TEXT), text.try_cast(sql_type)).otherwise(typed[name])
-    return parsed.select("*", F.json_tuple("payload", *schema).alias(*schema)).withColumns(typed)
+    """Add each declared top-level field to parsed messages, ``typed``."""
+    # The generator keeps filters on the typed fields from cutting the same text out again and again.
+    texts = F.inline(F.array(F.struct(*[json.field("members", name).alias(name) for name in schema])))
+    return parsed.select("*", texts).withColumns({name: typed(name, schema[name], time_format) for name in schema})
 
 
 def check_messages(messages: DataFrame, schema: Columns, time_format: str = "SQL") -> DataFrame:
-    """Parse messages and add ``missing_fields`` and a ``verdict``: malformed, bad_value, missing_field or ok."""
+    """Add the declared fields, ``missing_fields`` and a ``verdict``: malformed, bad_value, missing_field or ok."""
     unreadable = any_of(
-        (json.spark_type("parsed", name) != "VOID") & field(name, sql_type, time_format).isNull()
-        for name, sql_type in schema.items()
-        if sql_type != "string"
+        F.isnull(name) & (json.field("members", name) != "null") for name in schema if schema[name] != "string"
     )
-    missing = names_where({name: json.get("parsed", name).isNull() for name in schema})
+    missing = names_where({name: json.field("members", name).isNull() for name in schema})
     verdict = (
         F.when(~F.col("is_object"), "malformed")
         .when(unreadable, "bad_value")
         .when(F.col("missing_fields") != "", "missing_field")
         .otherwise("ok")
     )
-    with_missing = parse_messages(messages).withColumn("missing_fields", F.when(F.col("is_object"), missing))
-    return with_missing.withColumn("verdict", verdict)
+    decoded = with_fields(parse_messages(messages), schema, time_format)
+    return decoded.withColumn("missing_fields", F.when(F.col("is_object"), missing)).withColumn("verdict", verdict)
 
 
-def decode(messages: DataFrame, schema: Columns, json_format: JsonFormat) -> DataFrame:
-    """Each message's time, partition and offset with its declared fields. Works on batches and streams."""
+def read_messages(messages: DataFrame, schema: Columns, json_format: JsonFormat) -> DataFrame:
+    """Every message, parsed and with its declared fields. One that the format doesn't pass stops the job."""
     if json_format.ignore_errors:
-        accepted = parse_messages(messages).where("is_object")
-    else:
-        passing = ["ok"] if json_format.fail_on_missing else ["ok", "missing_field"]
-        checked = check_messages(messages, schema, json_format.time_format)
-        accepted = require(checked, F.col("verdict").isin(passing), F.col("verdict"))
-    return with_fields(accepted, schema, json_format.time_format).select(*MESSAGE_ORDER, *schema)
+        return with_fields(parse_messages(messages), schema, json_format.time_format)
+    checked = check_messages(messages, schema, json_format.time_format)
+    return require(checked, json_format.passes(F.col("verdict")), F.col("verdict")).drop("verdict", "missing_fields")
+
+
+def decode(messages: DataFrame, schema: Columns, json_format: JsonFormat) -> DataFrame:
+    """Each object's time, partition and offset with its declared fields. Works on batches and streams."""
+    return read_messages(messages, schema, json_format).where("is_object").select(*MESSAGE_ORDER, *schema)
 
 
 def require(messages: DataFrame, condition: Column, problem: Column) -> DataFrame:
     """Fail the job at the first message that doesn't meet the condition, and say which one it is."""
     complaint = F.format_string("%s message at partition %d, offset %d", problem, *MESSAGE_ID)
-    return messages.where(F.when(condition, True).otherwise(F.raise_error(complaint)))
+    # Every column passes through the generator, so no later filter can drop a message before it is checked.
+    return messages.select(F.inline(F.array(F.when(condition, F.struct("*")).otherwise(F.raise_error(complaint)))))
+
 
+def metric_events(
+    messages: DataFrame, names: Sequence[str], not_null: str | None = None, json_format: JsonFormat = LENIENT
+) -> DataFrame:
+    """The named fields of each metric event, less the events in which ``not_null`` is null.
 
-def metric_events(messages: DataFrame, names: Sequence[str], not_null: str | None = None) -> DataFrame:
-    """The named fields of each metric event, leniently decoded, less the events in which ``not_null`` is null."""
-    events = decode(messages, pick(METRIC_EVENT, names), LENIENT)
+    A strict format checks all declared fields, named or not.
+    """
+    schema = pick(METRIC_EVENT, names) if json_format.ignore_errors else METRIC_EVENT
+    events = decode(messages, schema, json_format).select(*MESSAGE_ORDER, *names)
     return events if not_null is None else events.where(F.isnotnull(not_null))
 
 

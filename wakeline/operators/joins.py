@@ -13,9 +13,12 @@ from wakeline.session import broadcast_limit, parallelism
 
 MAX_SALTS = 4096
 
-# What one word of a Bloom filter takes up as a broadcast row, and how many of its bits a key sets.
-_BYTES_PER_WORD = 32
-_BITS_PER_KEY = 3
+# Up to this many keys are handed to Parquet as a filter. It skips pages for each value of a list of at most ten, but
+# for a longer list only outside its range.
+MAX_PUSHED_KEYS = 250
+_KEYS_PER_LIST = 10
+# What a key takes up as a broadcast row.
+_BYTES_PER_KEY = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,20 +60,49 @@ def _join_salted(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def with_keys_of(rows: DataFrame, probe: DataFrame, on: Sequence[str], sorted_by: str | None = None) -> DataFrame:
+    """The rows whose key occurs in ``probe``, and perhaps others. All rows of a key go the same way.
+
+    If the rows' files are ``sorted_by`` one of the key's columns, a small probe reads only the pages that may hold its
+    keys, and a larger one those between its least and greatest. A probe's key hashes are broadcast if they fit the
+    session's limit. Only beyond that are the rows shuffled.
+    """
+    if sorted_by not in on:
+        return _semi_joined(rows, probe, on, probe.count())
+    key = F.col(sorted_by)
+    size, filled, least, greatest = probe.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+    nulls = [key.isNull()] if filled < size else []
+    if size > MAX_PUSHED_KEYS:
+        return _semi_joined(rows.where(any_of([key.between(least, greatest), *nulls])), probe, on, size)
+    keys = sorted({value for (value,) in probe.select(key).dropna().collect()}) if filled else []
+    lists = [key.isin(keys[start : start + _KEYS_PER_LIST]) for start in range(0, len(keys), _KEYS_PER_LIST)]
+    narrowed = rows.where(any_of([*lists, *nulls]))
+    return _semi_joined(narrowed, probe, on, size) if size and len(on) > 1 else narrowed
+
+
 def split_by_keys(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows, where they are scanned, into those whose key may occur in ``probe`` and those whose key doesn't.
 
-    The probe's keys are broadcast as a Bloom filter: a table of 64-bit words that can't outgrow the session's broadcast
-    limit, however many keys there are. More keys only let more other keys pass. All rows of a key go the same way.
+    This spares the second part a shuffle. If the probe's keys are too many to broadcast, all rows are in the first.
     """
-    words = broadcast_limit(rows.sparkSession) // _BYTES_PER_WORD
-    if words < 1:
+    if not _can_broadcast(rows, probe.count()):
         return rows, rows.limit(0)
-    digest = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
-    bits = [f"shiftleft(1L, CAST(shiftright({digest}, {6 * n}) & 63 AS int))" for n in range(_BITS_PER_KEY)]
-    word, mask = f"pmod(shiftright({digest}, {6 * _BITS_PER_KEY}), {words})", f"({' | '.join(bits)})"
+    hashes, matches = F.broadcast(_key_hashes(rows, probe, on)), F.xxhash64(*on) == F.col("_key")
+    return rows.join(hashes, matches, "left_semi"), rows.join(hashes, matches, "left_anti")
+
+
+def _can_broadcast(rows: DataFrame, keys: int) -> bool:
+    return keys * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession)
+
+
+def _key_hashes(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> DataFrame:
     # Equal values of different types hash differently.
-    keys = probe.select(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    bloom = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits")))
-    passes = F.expr(f"{word} = _word AND (_bits & {mask}) = {mask}")
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+    return probe.select(F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]).alias("_key"))
+
+
+def _semi_joined(rows: DataFrame, probe: DataFrame, on: Sequence[str], probe_size: int) -> DataFrame:
+    hashes = _key_hashes(rows, probe, on)
+    if _can_broadcast(rows, probe_size):
+        return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left_semi")
+    hashed = rows.withColumn("_key", F.xxhash64(*on))
+    return balanced_join(hashed, hashes.distinct(), ["_key"], rows.columns).drop("_key")

@@ -1,84 +1,131 @@
-"""Working on JSON objects without a declared schema."""
+"""Working on JSON objects without a declared schema. Each object is given by its ``members``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from json import loads
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import json
-from wakeline.storage import materialize
 
-LEVELS_PER_PASS = 6
+# Tasks run ``_walk``, so it travels with them and executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NUMBER_PLACES = 6
+
+_HAS_CHILDREN = rf"\A[{{\[]{json.SPACE}[^}}\]]"
+_STEP = re.compile(rf"({json.STRING}){json.SPACE}:|({json.SCALAR}|[{{\[]{json.SPACE}[}}\]])|([{{}}\[\],])")
 
 
 def stamp_objects(objects: DataFrame, epoch_seconds: float) -> DataFrame:
-    """Make each ``payload`` a ``doc`` whose field ``time`` is the given one, and note its ``field_count``."""
-    named = objects.withColumns({"time": F.lit(int(epoch_seconds)), "names": F.json_object_keys("payload")})
-    replaced = F.array_contains("names", "time")
+    """Make each object a ``doc`` whose field ``time`` is the given one, and note its ``field_count``."""
+    time = F.lit(int(epoch_seconds))
     stamps = {
-        "doc": json.on_one_line(json.with_integer("payload", replaced, "time", F.col("time"))),
-        "field_count": F.size("names") + F.when(replaced, 0).otherwise(1),
-        "replaced_time": replaced,
+        "time": time,
+        "replaced_time": json.field("members", "time").isNotNull(),
+        "members": json.with_integer("members", "time", time),
     }
-    return named.withColumns(stamps).drop("names")
+    documents = {"doc": json.as_object("members"), "field_count": json.field_count("members")}
+    return objects.withColumns(stamps).withColumns(documents)
 
 
 def top_level_fields(objects: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per ``field_name`` with its JSON ``kind``, and one with both null for an empty object.
 
-    ``is_first`` marks one row of each object, so that objects can be counted in the same pass.
+    Objects that agree in the columns ``keep`` are repeats and count once; only names and kinds are shuffled to find
+    them. ``is_first`` marks one row of each object, so that objects can be counted in the same pass.
     """
-    members = objects.select(*keep, F.posexplode_outer(json.members("parsed")).alias("position", "field_name", "value"))
-    return members.select(
+    outlines = objects.select(*keep, json.outline("members").alias("outline")).distinct()
+    fields = outlines.select(*keep, F.posexplode_outer(json.entries("outline")).alias("position", "entry"))
+    return fields.select(
         *keep,
-        "field_name",
-        F.when(F.isnotnull("field_name"), json.kind_of(F.schema_of_variant("value"))).alias("kind"),
+        json.exact_string("entry.name").alias("field_name"),
+        json.kind_of("entry.value").alias("kind"),
         (F.coalesce("position", F.lit(0)) == 0).alias("is_first"),
     )
 
 
-def leaves(objects: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per scalar or empty container at any depth, under its JSON Pointer ``field_path``.
+def open_objects(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per JSON ``node`` under its JSON Pointer ``field_path``, without a shuffle.
 
-    A pass opens several levels without a shuffle. Only what lies deeper goes on to another pass.
+    A node is a leaf, or a field too deep for a pattern, which is left whole and marked ``is_deep``. A message without
+    any field keeps one row, in which these columns are null.
     """
-    nodes = objects.select(
-        *keep, F.lit("").alias("field_path"), json.get("parsed", "").alias("node"), F.lit(True).alias("unopened")
-    )
-    found = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            nodes = _open_one_level(nodes, keep)
-        opened = materialize(_described(nodes, keep))
-        found.append(opened.where("NOT unopened AND field_path != ''").drop("node", "unopened"))
-        nodes = opened.where("unopened")
-        if nodes.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-
-
-def _open_one_level(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Replace each unopened node by its children. One that has none stays, as a leaf."""
-    parent = F.when(F.col("unopened").outer(), F.col("node").outer())
-    children = nodes.lateralJoin(nodes.sparkSession.tvf.variant_explode_outer(parent))
-    step = "coalesce(replace(replace(key, '~', '~0'), '/', '~1'), CAST(pos AS string))"
-    return children.selectExpr(
+    fields = messages.select(*keep, F.inline_outer(json.entries("members")).alias("name", "node"))
+    is_deep = F.col("node").rlike(_HAS_CHILDREN) & ~F.col("node").rlike(rf"\A{json.value_pattern()}")
+    nodes = fields.select(*keep, _step("name").alias("field_path"), "node", is_deep.alias("is_deep"))
+    for depth in reversed(range(json.PATTERN_DEPTH)):
+        nodes = _open_one_level(nodes, keep, depth)
+    return nodes
+
+
+def leaves(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per scalar or empty container at any depth, given the stored result of ``open_objects``."""
+    found, deep = nodes.where("NOT is_deep").select(*keep, "field_path", "node"), nodes.where("is_deep")
+    if not deep.isEmpty():
+        found = found.union(deep.select(*found.columns).mapInArrow(_walk_batches, found.schema))
+    kind = json.kind_of("node")
+    return found.select(
         *keep,
-        f"concat_ws('/', field_path, {step}) AS field_path",
-        "IF(pos IS NULL, node, value) AS node",
-        "pos IS NOT NULL AS unopened",
+        "field_path",
+        kind.alias("kind"),
+        F.when(kind == "boolean", F.col("node")).otherwise(json.exact_string("node")).alias("text_value"),
+        F.when(kind == "number", _number("node")).alias("number_value"),
     )
 
 
-def _described(nodes: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return nodes.withColumn("kind", json.kind_of(F.schema_of_variant("node"))).selectExpr(
+def _number(value: str) -> Column:
+    return F.coalesce(json.exact_integer(value), json.rounded_decimal(value, NUMBER_PLACES))
+
+
+def _step(name: str) -> Column:
+    """What a JSON name adds to a pointer."""
+    escaped = F.replace(F.replace(json.exact_string(name), F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    return F.concat(F.lit("/"), escaped)
+
+
+def _open_one_level(nodes: DataFrame, keep: Sequence[str], depth: int) -> DataFrame:
+    """Replace each container by its children, which nest at most ``depth`` deep. Other nodes stay."""
+    space = json.SPACE
+    child = F.lit(rf"\G[{{\[,]{space}(?:({json.STRING}){space}:{space}|)({json.value_pattern(depth)}){space}")
+    children = F.arrays_zip(*[F.regexp_extract_all("node", child, n).alias(a) for n, a in [(1, "name"), (2, "value")]])
+    opens = (F.col("node") >= "[") & ~F.col("is_deep") & F.col("node").rlike(_HAS_CHILDREN)
+    opened = nodes.select(
         *keep,
         "field_path",
-        "kind",
-        "IF(kind IN ('string', 'boolean'), CAST(node AS string), NULL) AS text_value",
-        "IF(kind = 'number', TRY_CAST(node AS decimal(38,6)), NULL) AS number_value",
-        "IF(unopened, node, NULL) AS node",
-        "unopened",
-    )
+        "is_deep",
+        F.when(~opens, F.col("node")).alias("closed"),
+        F.when(opens, children).alias("children"),
+    ).select(*keep, "field_path", "is_deep", "closed", F.posexplode_outer("children").alias("position", "child"))
+    step = F.coalesce(_step("child.name"), F.concat(F.lit("/"), "position"), F.lit(""))
+    path, node = F.concat("field_path", step), F.coalesce("child.value", "closed")
+    return opened.select(*keep, path.alias("field_path"), node.alias("node"), "is_deep")
+
+
+def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            found = [{**row, "field_path": row["field_path"] + path, "node": leaf} for path, leaf in _walk(row["node"])]
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
+def _walk(value: str) -> Iterator[tuple[str, str]]:
+    """The pointer and the text of each leaf of a valid JSON value. It uses no recursion, so depth doesn't matter."""
+    path: list[int | str] = []
+    for name, leaf, mark in _STEP.findall(value):
+        if name:
+            path[-1] = loads(name).encode(errors="replace").decode().replace("~", "~0").replace("/", "~1")
+        elif leaf:
+            yield "".join(f"/{step}" for step in path), leaf
+        elif mark in "{[":
+            path.append(0)
+        elif mark in "}]":
+            path.pop()
+        elif isinstance(path[-1], int):
+            path[-1] += 1

@@ -9,17 +9,32 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import json
 from wakeline.functions.times import parse_time
-from wakeline.operators.decode import JsonFormat, check_messages, decode, parse_messages, readings, require
+from wakeline.operators.decode import (
+    JsonFormat,
+    check_messages,
+    decode,
+    parse_messages,
+    readings,
+    require,
+    with_nested,
+    without_read_payloads,
+)
 from wakeline.operators.envelopes import change_events, invalid_envelopes, read_envelopes
-from wakeline.operators.schemaless import leaves, top_level_fields
+from wakeline.operators.schemaless import leaves, open_objects, top_level_fields
 from wakeline.sinks.quarantine import Quarantine
 from wakeline.sources.parquet import ParquetSource
-from wakeline.sources.schemas import CHANGE_TOPIC, COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE_ID, METRIC_EVENT
+from wakeline.sources.schemas import (
+    CHANGE_TOPIC,
+    COUNTER_TOPIC,
+    GAUGE_TOPIC,
+    MESSAGE_ID,
+    MESSAGE_ORDER,
+    METRIC_EVENT,
+    METRIC_TOPICS,
+)
 from wakeline.sql_fragments import VALUE_SQL, json_kind_sql, json_string_sql, messages_sql, readings_sql
 from wakeline.storage import materialize, new_folder
 
-METRIC_TOPICS = (GAUGE_TOPIC, COUNTER_TOPIC)
-
 
 def json_lenient_decode(spark: SparkSession, data_dir: str, *, topic: str = GAUGE_TOPIC) -> DataFrame:
     """Each metric event under the declared schema. Bad messages are skipped and bad fields are null."""
@@ -48,8 +63,11 @@ def json_timestamp_decode(
     spark: SparkSession, data_dir: str, *, topic: str = CHANGE_TOPIC, path: str = "after.utime"
 ) -> DataFrame:
     """The string at ``path`` of each message that has one, read under the SQL and under the ISO-8601 format."""
-    objects = parse_messages(ParquetSource(spark, data_dir).to_decode(topic)).where("is_object")
-    texts = objects.select(*MESSAGE_ID, json.exact_string("parsed", path).alias("raw_text"))
+    objects = parse_messages(ParquetSource(spark, data_dir).to_decode(topic))
+    *parents, name = path.split(".")
+    for parent in parents:
+        objects = with_nested(objects, parent, "members")
+    texts = objects.select(*MESSAGE_ID, json.exact_string(json.field("members", name)).alias("raw_text"))
     times = {"sql_time": parse_time("raw_text", "SQL"), "iso_time": parse_time("raw_text", "ISO-8601")}
     return texts.where("raw_text IS NOT NULL").distinct().withColumns(times)
 
@@ -63,22 +81,31 @@ def json_schemaless_decode(
     output: str | None = None,
 ) -> DataFrame:
     """Every leaf of every message with its path and type. Other messages are quarantined, or stop the job."""
-    messages = ParquetSource(spark, data_dir).to_decode(topic)
-    parsed = parse_messages(messages.select(*MESSAGE_ID, "payload").distinct())
+    parsed = parse_messages(ParquetSource(spark, data_dir).to_decode(topic))
     if fail_on_malformed:
-        return leaves(require(parsed, F.col("is_object"), F.lit("malformed")), MESSAGE_ID)
-    quarantine = Quarantine(spark, output or new_folder(spark, "schemaless"), "schemaless_decode")
-    quarantine.add(parse_messages(messages).where("NOT is_object"))
-    return leaves(parsed.where("is_object"), MESSAGE_ID)
+        parsed = require(parsed, F.col("is_object"), F.lit("malformed"))
+    deliveries = without_read_payloads(parsed).withColumn("delivery", F.monotonically_increasing_id())
+    nodes = materialize(open_objects(deliveries, [*MESSAGE_ORDER, "delivery", "is_object", "payload"]))
+    if not fail_on_malformed:
+        quarantine = Quarantine(spark, output or new_folder(spark, "schemaless"), "schemaless_decode")
+        quarantine.add(nodes.where("NOT is_object"))
+    return _first_deliveries(leaves(nodes, [*MESSAGE_ID, "delivery"]), nodes)
+
+
+def _first_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Drop the rows of repeated deliveries. Only ids are shuffled to find those, and Spark broadcasts them if few."""
+    spans = deliveries.groupBy(*MESSAGE_ID).agg(F.min("delivery").alias("first"), F.max("delivery").alias("last"))
+    marked = rows.join(materialize(spans.where("first < last")), MESSAGE_ID, "left")
+    return marked.where("first IS NULL OR delivery = first").drop("delivery", "first", "last")
 
 
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and from when to when, each top-level field occurs with each JSON type on the metric topics."""
     source = ParquetSource(spark, data_dir)
-    topics = [source.topic(topic).drop("msg_key").withColumn("topic", F.lit(topic)) for topic in METRIC_TOPICS]
-    objects = parse_messages(reduce(DataFrame.unionByName, topics).distinct()).where("is_object")
+    topics = [source.to_decode(topic).withColumn("topic", F.lit(topic)) for topic in METRIC_TOPICS]
+    objects = parse_messages(reduce(DataFrame.unionByName, topics)).where("is_object")
     profile = materialize(
-        top_level_fields(objects, ["topic", "msg_time"])
+        top_level_fields(objects, ["topic", *MESSAGE_ORDER])
         .groupBy("topic", "field_name", "kind")
         .agg(
             F.count("*").alias("messages"),

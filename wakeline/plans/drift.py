@@ -12,7 +12,7 @@ from wakeline.operators.decode import parse_messages
 from wakeline.operators.envelopes import change_events, read_envelopes
 from wakeline.operators.schemaless import top_level_fields
 from wakeline.sources.parquet import ParquetSource
-from wakeline.sources.schemas import CHANGE_TOPIC, SHOP_TABLES, SourceTable
+from wakeline.sources.schemas import CHANGE_TOPIC, MESSAGE_ID, SHOP_TABLES, SourceTable
 from wakeline.sql_fragments import CHANGE_EVENTS_SQL, json_kind_sql
 
 
@@ -21,9 +21,9 @@ def change_schema_drift(spark: SparkSession, data_dir: str, *, topic: str = CHAN
 
     A column that isn't ``declared`` is one that the typed jobs silently drop.
     """
-    messages = ParquetSource(spark, data_dir).topic(topic).drop("msg_key").distinct()
+    messages = ParquetSource(spark, data_dir).to_decode(topic)
     images = change_events(read_envelopes(messages)).withColumnRenamed("row_json", "payload")
-    columns = top_level_fields(parse_messages(images), ["table_name", "pos"])
+    columns = top_level_fields(parse_messages(images), [*MESSAGE_ID, "op", "table_name", "pos"])
     declared = any_of(
         (F.col("table_name") == table.name) & F.col("column_name").isin(*table.columns) for table in SHOP_TABLES
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import change_records, latest_per_key
+from wakeline.functions.columns import wide
+from wakeline.operators.changelog import change_records, latest_per_key, snapshot_records
 from wakeline.sinks.table import Table
 from wakeline.sinks.tracked import TrackedTable
 from wakeline.sources.parquet import ParquetSource
@@ -24,48 +26,59 @@ OUTCOMES = {
     "already_absent": "deleted AND replaced IS NULL",
 }
 
+_RUN = {"merge_day": "date", "digest": "string", **dict.fromkeys(["ids", *OUTCOMES, "first_rows"], "bigint")}
+
 
 class DailyMerge:
-    """The table ``<output>/<name>``, and beside it the report of its runs.
+    """The table ``<output>/<name>``, and beside it the record of its runs.
 
-    A run is one commit to the table, followed by its report row. A day that has a report row is never merged again,
-    so merge a day only once it is over. One that stopped in between is finished from the table's commit.
+    A run is one commit to the table, followed by its record, which holds a digest of the changes that had landed on
+    its day. One that stopped in between is finished from the table's commit. If more changes land on a day that was
+    merged, as they do while it lasts, the next merge gives that day a further run. The report adds up a day's runs, so
+    an id that two of them wrote counts in both.
     """
 
     def __init__(self, spark: SparkSession, output: str, table: SourceTable):
-        report = {"merge_day": "date", **dict.fromkeys([*OUTCOMES, "stale", "rows_after"], "bigint")}
         self.rows = TrackedTable(spark, f"{output}/{table.name}", table, list(table.fields))
-        self.runs = Table(spark, f"{output}/{table.name}_runs", report)
+        self.runs = Table(spark, f"{output}/{table.name}_runs", _RUN)
 
     def merge(self, snapshot: DataFrame, log: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-        """Merge the changes that landed on the given days, by default all, oldest day first. Returns the report."""
+        """Merge what has landed on the given days, by default all, or newly on merged ones. Returns the report."""
         if not self.rows.exists():
-            self.rows.load(snapshot)
-        row_counts = dict(self.runs.read().select("merge_day", "rows_after").collect())
-        landed = F.col("landed_ts").cast("date")
-        due = ~landed.isin(list(row_counts)) if days is None else landed.isin(list(set(days) - set(row_counts)))
-        records = change_records(log.where(due).withColumn("day", landed), self.rows.fields, keep=["day"])
-        by_day = materialize(latest_per_key(records, ["day", "id"], ["seq"]), partition_by="day")
-
+            self.rows.load(snapshot_records(snapshot, self.rows.fields))
+        log = log.withColumn("day", F.col("landed_ts").cast("date"))
+        records = change_records(log, self.rows.fields, keep=["day"])
+        if unfinished := re.fullmatch(rf"run{self.runs.version() + 1}\.(\d+)", self.rows.newest_tag()):
+            self._run(date.fromordinal(int(unfinished[1])), records, id_count=0, digest=None)
+
+        done = {tuple(run) for run in self.runs.read().select("merge_day", "digest").collect()}
+        merged = {day for day, _ in done}
+        digests = dict(log.groupBy("day").agg(F.sum(wide(F.xxhash64("seq"))).cast("string")).collect())
+        due = [day for day, _ in digests.items() - done if days is None or day in days or day in merged]
+        by_day = materialize(latest_per_key(records.where(F.col("day").isin(due)), ["day", "id"], ["seq"]), "day")
         for day, id_count in sorted(by_day.groupBy("day").count().collect()):
-            last_day = max(row_counts, default=None)
-            if last_day is not None and day < last_day:
-                raise ValueError(f"{day} can't be merged after {last_day}")
-            row_counts[day] = self._run(day, by_day.where(F.col("day") == day), id_count, row_counts.get(last_day))
-        return self.runs.read()
-
-    def _run(self, day: date, changes: DataFrame, id_count: int, rows_before: int | None) -> int:
-        """Merge one day's newest changes, report the run, and return the number of rows after it."""
-        tag = f"day{day:%Y%m%d}"
-        if rows_before is None:
-            rows_before = self.rows.read(before=tag).count()
+            self._run(day, by_day.where(F.col("day") == day), id_count, digests[day])
+        return self.report()
+
+    def report(self) -> DataFrame:
+        """Per merged day, what became of each id's newest change, and the number of rows after it."""
+        days = self.runs.read().groupBy("merge_day").agg(
+            F.max("ids").alias("ids"), *[F.sum(name).alias(name) for name in (*OUTCOMES, "first_rows")]
+        )
+        # The window has one row per day.
+        rows_after = F.sum(F.expr("first_rows + inserted - deleted")).over(Window.orderBy("merge_day"))
+        stale = F.greatest(F.col("ids") - sum(map(F.col, OUTCOMES)), F.lit(0))
+        return days.select("merge_day", *OUTCOMES, stale.alias("stale"), rows_after.alias("rows_after"))
+
+    def _run(self, day: date, changes: DataFrame, id_count: int, digest: str | None) -> None:
+        """Merge one day's newest changes and record the run. The first also records the rows that it began with."""
+        number = self.runs.version() + 1
+        tag = f"run{number}.{day.toordinal()}"
+        first_rows = 0 if number else self.rows.read(before=tag).count()
         outcomes = [f"count_if({condition}) AS {name}" for name, condition in OUTCOMES.items()]
-        counts = self.rows.merge(changes, tag).selectExpr(*outcomes).first()
-        rows_after = rows_before + counts.inserted - counts.deleted
-        report = {"merge_day": day, **counts.asDict(), "stale": id_count - sum(counts), "rows_after": rows_after}
-        one_row = changes.sparkSession.range(1, numPartitions=1)
-        self.runs.append(one_row.withColumns({name: F.lit(value) for name, value in report.items()}), tag)
-        return rows_after
+        facts = {"merge_day": day, "digest": digest, "ids": id_count, "first_rows": first_rows}
+        counts = self.rows.merge(changes, tag).selectExpr(*outcomes)
+        self.runs.append(counts.withColumns({name: F.lit(value) for name, value in facts.items()}), tag)
 
 
 def orders_daily_merge(

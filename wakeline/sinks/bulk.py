@@ -20,9 +20,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ACCEPTED = "accepted"
 REFUSED = "refused"
+OUTDATED = "the index holds a higher version"
 
 Send = Callable[[bytes], list[str]]
-"""Sends one request body, and answers each action with ``ACCEPTED``, ``REFUSED`` for load, or the text of an error."""
+"""Sends one request body, and answers each action with ``ACCEPTED``, ``REFUSED`` for load, ``OUTDATED`` or an error."""
 
 
 class Transport(Protocol):
@@ -78,8 +79,12 @@ class BulkSender:
     retry: Retry = field(default_factory=Retry)
     isolate_documents: bool = True
 
-    def deliver(self, actions: DataFrame, index: str) -> int:
-        """Send rows of ``doc_id``, ``seq`` and ``doc``, null for a delete. Returns their number, once all are in."""
+    def deliver(self, actions: DataFrame, index: str, must_apply: bool = False) -> int:
+        """Send rows of ``doc_id``, ``seq`` and ``doc``, null for a delete. Returns their number, once all are in.
+
+        An outdated action counts as delivered, since a retried task sends a document's earlier changes again. Where
+        each action is its document's newest, ``must_apply`` makes it an error.
+        """
         delivery = uuid.uuid4().hex
 
         def run_writer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +92,7 @@ class BulkSender:
             sent = 0
             with self.transport.connect(delivery, TaskContext.get().partitionId()) as send:
                 for request in pack(pending, self.limits, self.isolate_documents):
-                    send_until_accepted(request, send, self.retry)
+                    send_until_accepted(request, send if must_apply else _tolerating_outdated(send), self.retry)
                     sent += len(request)
             yield pa.record_batch({"sent": [sent]})
 
@@ -99,6 +104,10 @@ class BulkSender:
         return by_writer.mapInArrow(run_writer, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 
 
+def _tolerating_outdated(send: Send) -> Send:
+    return lambda body: [ACCEPTED if answer == OUTDATED else answer for answer in send(body)]
+
+
 def _action_lines(index: str) -> Column:
     """An action in the newline-delimited JSON of the bulk API: a header, and for an upsert the document."""
     target = F.struct(

@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.documents import MILLISECOND_TIMES, document_id, from_document, to_document
+from wakeline.functions.documents import MILLISECOND_TIMES, NULL_KEY, document_id, from_document, to_document
 from wakeline.operators.changelog import latest_per_key
 from wakeline.operators.joins import join_null_safe
 from wakeline.sinks.bulk import BulkSender
 from wakeline.sinks.keyed import KeyedTable, with_deleted_flag, with_deletes
 from wakeline.sinks.table import UNTAGGED
 from wakeline.sources.schemas import Columns, ddl
+from wakeline.storage import Folder
+
+_EPOCH_PREFIX = "_epoch-"
 
 
 class DocumentIndex:
@@ -22,10 +25,15 @@ class DocumentIndex:
 
     Documents are made from the columns ``fields`` of the written rows. Without ``fields``, rows bring their own JSON in
     the column ``doc``. Rows may also have a column ``deleted``, and must have the ``rank`` columns, which decide
-    between versions of a document as in a ``KeyedTable``. The ``extra`` columns are stored beside the document.
+    between versions of a document as in a ``KeyedTable``. The ``extra`` columns are stored beside the document. An
+    index that is ``looked_up`` is stored sorted by its first key.
 
     Documents are stored under their exact ``keys``, so keys that share a ``doc_id`` stay apart here, though they
     overwrite each other in a search cluster.
+
+    A forwarded document's version is the number of the write that sends it, on top of the time at which the index sent
+    its first. Both are stored, so versions only rise, whatever the clock does later. An index that is rebuilt in a new
+    folder starts above the old one; should it not, the cluster reports a conflict and the job fails.
     """
 
     def __init__(
@@ -40,6 +48,7 @@ class DocumentIndex:
         extra: Columns | None = None,
         times: str = MILLISECOND_TIMES,
         time_column: str | None = None,
+        looked_up: bool = False,
         sender: BulkSender | None = None,
     ):
         self.name = name
@@ -49,7 +58,8 @@ class DocumentIndex:
         self.times = times
         self.sender = sender
         columns = {**keys, **(rank or {}), **(extra or {}), "doc_id": "string", "doc": "string"}
-        self.table = KeyedTable(spark, f"{root}/{name}", columns, keys, rank=rank or (), time_column=time_column)
+        layout = {"time_column": time_column, "sorted_by": self.keys[0] if looked_up or rank and sender else None}
+        self.table = KeyedTable(spark, f"{root}/{name}", columns, keys, rank=rank or (), **layout)
 
     def documents(self) -> DataFrame:
         """Every document as stored, with its ``doc_id`` and ``doc``."""
@@ -66,15 +76,18 @@ class DocumentIndex:
     def lookup(self, probe: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
         return self._decoded(self.table.lookup(probe, on, before))
 
-    def write(self, rows: DataFrame, tag: str = UNTAGGED) -> None:
-        """Upsert or delete one document per row."""
-        written = self.table.append(self._encoded(rows), tag)
+    def write(self, rows: DataFrame, tag: str = UNTAGGED, tasks: int | None = None) -> None:
+        """Upsert or delete one document per row. With ``tasks``, the finished documents are written by that many."""
+        documents = self._encoded(rows)
+        written = self.table.append(documents.repartition(tasks, "doc_id") if tasks else documents, tag)
         if self.sender is None:
             return
         if self.table.rank:
             # A late change may have lost to a stored one, so send whichever is current now.
             versions = join_null_safe(self.table.versions(written), written.select(*self.keys), self.keys, "left_semi")
             written = latest_per_key(versions, self.keys, [*self.table.rank, "_version"])
+        elif [self.table.columns[key] for key in self.keys] == ["string"]:
+            written = self._with_shared_id_settled(written)
         self._send(written)
 
     def write_new(self, rows: DataFrame, tag: str = UNTAGGED) -> None:
@@ -91,7 +104,7 @@ class DocumentIndex:
             self.table.replace(documents)
             return
         if self.table.exists():
-            self._send(with_deletes(documents, self.documents(), ["doc_id"]).where("deleted"))
+            self._send(with_deletes(documents, self.documents(), ["doc_id"]).where("deleted"), ahead=1)
         self._send(self.table.replace(documents))
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
@@ -105,6 +118,17 @@ class DocumentIndex:
             return documents.select(*outside, "doc")
         return documents.select(*outside, F.inline(F.array(from_document("doc", ddl(self.fields), self.times))))
 
-    def _send(self, documents: DataFrame) -> None:
-        # The time serves as the version, since it keeps rising even when an index is rebuilt in a new folder.
-        self.sender.deliver(documents.select("doc_id", "doc", F.lit(time.time_ns()).alias("seq")), self.name)
+    def _with_shared_id_settled(self, written: DataFrame) -> DataFrame:
+        """A null key and the key ``NULL_KEY`` share an id, whose document must stay as long as either key does."""
+        is_shared = F.col("doc_id") == NULL_KEY
+        if written.where(is_shared & F.col("deleted")).isEmpty():
+            return written
+        both = written.sparkSession.sql("SELECT explode(array(NULL, ?))", [NULL_KEY]).toDF(*self.keys)
+        staying = self.table.lookup(both, self.keys).agg(F.lit(NULL_KEY), F.max("doc"))
+        return written.where(~is_shared).select("doc_id", "doc").union(staying)
+
+    def _send(self, documents: DataFrame, ahead: int = 0) -> None:
+        """Deliver documents under the version of the newest write, or of one so many ``ahead``."""
+        epoch = Folder(self.table.spark, self.table.path).remember(_EPOCH_PREFIX, str(time.time_ns()))
+        version = F.lit(int(epoch) + self.table.version() + ahead).alias("seq")
+        self.sender.deliver(documents.select("doc_id", "doc", version), self.name, must_apply=True)

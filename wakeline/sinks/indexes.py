@@ -21,10 +21,12 @@ class Mirror:
     index_name: str
     fields: tuple[str, ...]
 
-    def index(self, spark: SparkSession, root: str, sender: BulkSender | None = None) -> DocumentIndex:
+    def index(
+        self, spark: SparkSession, root: str, sender: BulkSender | None = None, name: str | None = None
+    ) -> DocumentIndex:
         """The index, in which a document is ranked by the ``seq`` of the change that made it."""
         fields = pick(self.table.columns, ["id", *self.fields])
-        return DocumentIndex(spark, root, self.index_name, _ID, fields, rank={"seq": "bigint"}, sender=sender)
+        return DocumentIndex(spark, root, name or self.index_name, _ID, fields, rank={"seq": "bigint"}, sender=sender)
 
 
 USERS_MIRROR = Mirror(USERS, "users_sink", ("name", "age", "ctime", "utime"))
@@ -32,9 +34,13 @@ ORDERS_MIRROR = Mirror(ORDERS, "orders_sink", ("amount", "user_id", "ctime", "ut
 ITEMS_MIRROR = Mirror(ITEMS, "order_items_view", ("product_id", "order_id", "price", "ctime", "utime"))
 
 
-def spend_index(spark: SparkSession, root: str, sender: BulkSender | None = None) -> DocumentIndex:
-    return DocumentIndex(spark, root, "user_prices_sink", _ID, {**_ID, "price1": "bigint"}, sender=sender)
+def spend_index(
+    spark: SparkSession, root: str, sender: BulkSender | None = None, name: str | None = None
+) -> DocumentIndex:
+    return DocumentIndex(spark, root, name or "user_prices_sink", _ID, {**_ID, "price1": "bigint"}, sender=sender)
 
 
-def sales_index(spark: SparkSession, root: str, sender: BulkSender | None = None) -> DocumentIndex:
-    return DocumentIndex(spark, root, "products_sale_sink", _ID, {**_ID, "quantity": "bigint"}, sender=sender)
+def sales_index(
+    spark: SparkSession, root: str, sender: BulkSender | None = None, name: str | None = None
+) -> DocumentIndex:
+    return DocumentIndex(spark, root, name or "products_sale_sink", _ID, {**_ID, "quantity": "bigint"}, sender=sender)

@@ -16,10 +16,8 @@ from wakeline.sources.schemas import Columns
 class _MergedByKey(Table):
     """A table in which each commit holds a key at most once, and reading merges the rows of a key."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], *, time_column: str | None = None
-    ):
-        super().__init__(spark, path, columns, time_column=time_column)
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], **layout: str | None):
+        super().__init__(spark, path, columns, **layout)
         self.keys = list(keys)
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -52,9 +50,9 @@ class KeyedTable(_MergedByKey):
         keys: Sequence[str],
         *,
         rank: Sequence[str] = (),
-        time_column: str | None = None,
+        **layout: str | None,
     ):
-        super().__init__(spark, path, {**columns, "deleted": "boolean"}, keys, time_column=time_column)
+        super().__init__(spark, path, {**columns, "deleted": "boolean"}, keys, **layout)
         self.rank = list(rank)
 
     def replace_groups(self, groups: DataFrame, on: Sequence[str], rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
@@ -85,8 +83,8 @@ class Ledger(_MergedByKey):
     def append(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         return super().append(self._merge(rows), tag)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(self._merge(rows))
+    def replace(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
+        return super().replace(self._merge(rows), tag)
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         return net(stored, self.keys, self.measures)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
-from wakeline.operators.joins import join_null_safe, split_by_keys
+from wakeline.operators.joins import join_null_safe, with_keys_of
 from wakeline.sources.schemas import Columns, conform, ddl
 from wakeline.storage import Folder
 
@@ -29,6 +29,8 @@ _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-([\w.]+)-[0-9a-f]+")
 
 # Hours are stored modulo this number, which bounds the list of hours that a lookup filters on.
 _HOUR_CYCLE = 4096
+# A page is the least that a lookup reads of a sorted file.
+_SORTED_PAGE_ROWS = 1000
 
 
 class LoadTarget(Protocol):
@@ -55,16 +57,26 @@ class Table:
     A ``tag`` names a unit of work, such as a micro-batch. Writing the newest tag again does nothing, and reading
     ``before`` it leaves it out, so work that stopped midway can simply be done again.
 
-    With a ``time_column``, a lookup skips the files that hold none of the hours it asks for.
+    With a ``time_column``, a lookup skips the files that hold none of the hours it asks for. With ``sorted_by``, each
+    writing task sorts its rows by that column, and Parquet's own statistics let a lookup skip row groups and pages.
     """
 
     max_commits = 24
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, *, time_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        *,
+        time_column: str | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.columns = dict(columns)
         self.time_column = time_column
+        self.sorted_by = sorted_by
         self._folder = Folder(spark, path)
 
     def version(self) -> int:
@@ -75,13 +87,21 @@ class Table:
     def exists(self) -> bool:
         return self.version() >= 0
 
+    def newest_tag(self) -> str | None:
+        return next((commit.tag for commit in reversed(self._commits())), None)
+
     def read(self, before: str | None = None) -> DataFrame:
         return self._visible(self._scan(self._commits(before)))
 
-    def candidates(self, probe: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
-        """The rows that match a row of ``probe`` in the columns ``on``, and some others. The rest aren't shuffled."""
+    def candidates(
+        self, probe: DataFrame, on: Sequence[str], before: str | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The rows that match a row of a stored or cached ``probe`` in the columns ``on``, and perhaps some others.
+
+        ``where`` is applied in the scan. If it holds for a version of a row, it must hold for all later ones.
+        """
         commits = self._commits(before)
-        stored = self._narrowed(commits, probe, on)
+        stored = self._narrowed(commits, probe, on, where)
         return self._visible(self._merge(stored) if len(commits) > 1 else stored)
 
     def lookup(self, probe: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
@@ -104,10 +124,13 @@ class Table:
         unique = rows.dropDuplicates(list(keys))
         return self.append(join_null_safe(unique, known, keys, "left_anti"), tag)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        version = self.version() + 1
-        return self._write(self._stamped(rows, version), 0, version, UNTAGGED)
+        commits = self._commits()
+        if commits and commits[-1].tag == tag != UNTAGGED:
+            return self._scan(commits[-1:]).select(*self.columns)
+        version = commits[-1].last + 1 if commits else 0
+        return self._write(self._stamped(rows, version), 0, version, tag)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither this version nor the one before needs. They may go once older readers are done."""
@@ -152,14 +175,16 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return self.spark.read.schema(ddl(columns)).parquet(*[f"{self.path}/{commit.name}" for commit in commits])
 
-    def _narrowed(self, commits: Sequence[Commit], probe: DataFrame, on: Sequence[str]) -> DataFrame:
-        stored = self._scan(commits)
+    def _narrowed(
+        self, commits: Sequence[Commit], probe: DataFrame, on: Sequence[str], where: Column | None = None
+    ) -> DataFrame:
+        stored = self._scan(commits) if where is None else self._scan(commits).where(where)
         if not commits:
             return stored
         if self.time_column in on:
             (hours,) = probe.agg(F.collect_set(self._hour())).first()
             stored = stored.where(F.col("_hour").isin(hours))
-        return split_by_keys(stored, probe, on)[0]
+        return with_keys_of(stored, probe, list(on), self.sorted_by)
 
     def _hour(self) -> Column:
         return F.pmod(floor_div(epoch_micros(self.time_column), 3600 * MICROS_PER_SECOND), _HOUR_CYCLE).cast("int")
@@ -172,8 +197,11 @@ class Table:
         commit = Commit(first, last, tag, f"{first:010d}-{last:010d}-{tag}-{uuid.uuid4().hex[:12]}")
         if not _FOLDER_NAME.fullmatch(commit.name):
             raise ValueError(f"a tag may hold only letters, digits, dots and underscores, not {tag!r}")
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit.name}")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.sorted_by:
+            stamped = stamped.sortWithinPartitions(self.sorted_by)
+            options["parquet.page.row.count.limit"] = str(_SORTED_PAGE_ROWS)
+        stamped.write.options(**options).parquet(f"{self.path}/{commit.name}")
         return self._scan([commit]).select(*self.columns)
 
     def _compact(self, commits: Sequence[Commit]) -> None:

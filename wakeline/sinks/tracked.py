@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import as_writes, signed_rows, snapshot_records
+from wakeline.operators.changelog import as_writes, signed_rows
 from wakeline.sinks.keyed import KeyedTable
 from wakeline.sources.schemas import SourceTable, pick, struct_of
 
@@ -25,11 +25,14 @@ class TrackedTable:
         self.fields = list(fields)
         typed = pick(table.fields, fields)
         columns = {"id": "string", "seq": "bigint", **typed, "replaced": struct_of({"seq": "bigint", **typed})}
-        self._rows = KeyedTable(spark, path, columns, ["id"], rank=["seq"])
+        self._rows = KeyedTable(spark, path, columns, ["id"], rank=["seq"], sorted_by="id")
 
     def exists(self) -> bool:
         return self._rows.exists()
 
+    def newest_tag(self) -> str | None:
+        return self._rows.newest_tag()
+
     def read(self, before: str | None = None) -> DataFrame:
         return self._rows.read(before).select("id", *self.fields)
 
@@ -39,10 +42,10 @@ class TrackedTable:
     def lookup(self, ids: DataFrame, before: str | None = None) -> DataFrame:
         return self._rows.lookup(ids, ["id"], before).select("id", *self.fields)
 
-    def load(self, snapshot: DataFrame) -> DataFrame:
-        """Start the table from a snapshot, without a shuffle. Returns its rows, each with ``weight`` 1."""
-        records = snapshot_records(snapshot, self.fields).withColumn("replaced", F.lit(None))
-        return self._rows.append(records, SNAPSHOT).selectExpr("id", *self.fields, "1 AS weight")
+    def load(self, records: DataFrame) -> DataFrame:
+        """Start the table from one record per id, without a shuffle. Returns its rows, each with ``weight`` 1."""
+        stored = self._rows.append(as_writes(records).withColumn("replaced", F.lit(None)), SNAPSHOT)
+        return stored.where("NOT deleted").selectExpr("id", *self.fields, "1 AS weight")
 
     def merge(self, changes: DataFrame, tag: str) -> DataFrame:
         """Store each id's newest change record, unless a newer one is stored.

@@ -7,6 +7,7 @@ import itertools
 import json
 import sys
 import uuid
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -16,8 +17,9 @@ from urllib.parse import unquote, urlsplit
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wakeline.sinks.bulk import ACCEPTED, REFUSED, DeliveryError, Send
+from wakeline.sinks.bulk import ACCEPTED, OUTDATED, REFUSED, DeliveryError, Send
 from wakeline.storage import Folder
 
 # Tasks run the code below, so it travels with them and executors need no copy of the package.
@@ -74,11 +76,11 @@ class HttpTransport:
 
 def _answer(operation: str, outcome: dict) -> str:
     status = outcome["status"]
-    already_newer = status == http.HTTPStatus.CONFLICT
     already_gone = status == http.HTTPStatus.NOT_FOUND and operation == "delete"
-    if 200 <= status < 300 or already_newer or already_gone:
+    if 200 <= status < 300 or already_gone:
         return ACCEPTED
-    return REFUSED if status == http.HTTPStatus.TOO_MANY_REQUESTS else f"status {status}: {outcome.get('error')}"
+    known = {http.HTTPStatus.TOO_MANY_REQUESTS: REFUSED, http.HTTPStatus.CONFLICT: OUTDATED}
+    return known.get(status, f"status {status}: {outcome.get('error')}")
 
 
 @dataclass(frozen=True)
@@ -86,12 +88,13 @@ class RecordingTransport:
     """A stand-in index for dry runs and overload drills, which stores every request with its answers.
 
     ``refusals`` maps a divisor to the number of attempts on which an action is refused if its ``seq`` is divisible by
-    it; the highest number that applies counts. A writer's record appears only when the writer has finished, so a task
-    that is retried leaves one record.
+    it; the highest number that applies counts. With ``refuse_one_in``, about one action in so many is refused once. A
+    writer's record appears only when the writer has finished, so a task that is retried leaves one record.
     """
 
     uri: str
     refusals: Mapping[int, int] = field(default_factory=dict)
+    refuse_one_in: int | None = None
 
     @contextmanager
     def connect(self, delivery: str, writer: int) -> Iterator[Send]:
@@ -117,9 +120,17 @@ class RecordingTransport:
         actions = requests.selectExpr("writer", "request_no", "posexplode(actions) AS (position, sent)")
         return actions.selectExpr("writer", "request_no", "position + 1 AS action_no", "sent.*")
 
+    def documents(self, spark: SparkSession) -> DataFrame:
+        """What a search cluster would hold by now: ``index_name``, ``doc_id`` and the highest accepted ``doc``."""
+        accepted = self.attempts(spark).where(F.col("answer") == ACCEPTED)
+        newest = accepted.groupBy("index_name", "doc_id").agg(F.max_by("doc", "seq").alias("doc"))
+        return newest.where("doc IS NOT NULL")
+
     def _answer(self, action: dict, refused_so_far: Counter) -> str:
         key = action["doc_id"], action["seq"]
         due = max((count for divisor, count in self.refusals.items() if action["seq"] % divisor == 0), default=0)
+        if self.refuse_one_in and zlib.crc32(repr(key).encode()) % self.refuse_one_in == 0:
+            due = max(due, 1)
         if refused_so_far[key] < due:
             refused_so_far[key] += 1
             return REFUSED
@@ -127,8 +138,10 @@ class RecordingTransport:
         return ACCEPTED
 
 
-def record_in(spark: SparkSession, folder: str, refusals: Mapping[int, int] | None = None) -> RecordingTransport:
+def record_in(
+    spark: SparkSession, folder: str, refusals: Mapping[int, int] | None = None, refuse_one_in: int | None = None
+) -> RecordingTransport:
     """A stand-in index that records in ``folder``, which every executor must be able to reach."""
     location = Folder(spark, folder)
     location.touch("_requests")
-    return RecordingTransport(location.uri(), refusals or {})
+    return RecordingTransport(location.uri(), refusals or {}, refuse_one_in)

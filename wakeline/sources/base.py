@@ -21,5 +21,14 @@ class Source(Protocol):
     def change_stream(self, table: SourceTable) -> DataFrame:
         """The changes that follow the snapshot, with ``table.log_columns``, in any order and possibly repeated."""
 
+    def rejected_changes(self) -> DataFrame | None:
+        """The stream of messages that should be changes but can't be read; None if changes arrive already typed."""
+
+    def position(self, table: SourceTable) -> int | None:
+        """A log position that the table has reached by now, the later the better; None before any change."""
+
+    def partitions(self, topic: str) -> list[int]:
+        """The partitions of a topic that have messages."""
+
     def topic_stream(self, topic: str) -> DataFrame:
         """A topic's messages, with the columns of ``MESSAGE``, in any order and possibly repeated."""

@@ -15,13 +15,15 @@ from wakeline.sources.schemas import SourceTable, conform
 class Database:
     """A database, with its credentials and other JDBC options in ``properties``.
 
-    A table is read in ranges of its primary key of about ``chunk_rows`` rows, one per task.
+    A table is read in ranges of its primary key of about ``chunk_rows`` rows, one per task. ``position_query`` is a
+    statement whose one value is the database's current log position.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     chunk_rows: int = 1_000_000
+    position_query: str | None = None
 
     @property
     def options(self) -> dict[str, str]:

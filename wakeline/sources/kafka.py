@@ -9,11 +9,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.json import field as json_field
 from wakeline.functions.times import TIME_FORMATS, from_epoch_micros
-from wakeline.operators import decode
-from wakeline.operators.envelopes import read_envelopes
+from wakeline.operators.decode import typed
+from wakeline.operators.envelopes import invalid_envelopes, read_envelopes
 from wakeline.sources.jdbc import Database
-from wakeline.sources.schemas import CHANGE_TOPIC, SourceTable, conform
+from wakeline.sources.schemas import CHANGE_TOPIC, MESSAGE_ORDER, SourceTable, conform
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,9 @@ class KafkaSource:
     """Topics from a Kafka cluster, snapshots from ``database``, and changes from the envelopes on ``change_topic``.
 
     ``starting_offsets`` is ``earliest``, ``latest`` or an offset per partition. It applies to a job's first run; later
-    runs continue from the job's checkpoint, not from a consumer group.
+    runs continue from the job's checkpoint, not from a consumer group. A batch takes at most ``batch_messages``.
+    ``consumer`` holds Kafka's own consumer properties, such as those for authentication, and ``options`` any further
+    ones of Spark's connector.
     """
 
     spark: SparkSession
@@ -29,6 +32,8 @@ class KafkaSource:
     database: Database | None = None
     change_topic: str = CHANGE_TOPIC
     starting_offsets: str | Mapping[int, int] = "earliest"
+    batch_messages: int = 10_000_000
+    consumer: Mapping[str, str] = field(default_factory=dict, repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def snapshot(self, table: SourceTable) -> DataFrame:
@@ -37,8 +42,11 @@ class KafkaSource:
         return self.database.snapshot(table)
 
     def changes(self, table: SourceTable) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.reader_options(self.change_topic))
-        return as_log(as_messages(reader.option("startingOffsets", "earliest").load()), table)
+        return as_log(self.topic(self.change_topic), table)
+
+    def topic(self, topic: str) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.reader_options(topic))
+        return as_messages(reader.option("startingOffsets", "earliest").load())
 
     def change_stream(self, table: SourceTable) -> DataFrame:
         return as_log(self.topic_stream(self.change_topic), table)
@@ -46,6 +54,18 @@ class KafkaSource:
     def topic_stream(self, topic: str) -> DataFrame:
         return as_messages(self.spark.readStream.format("kafka").options(**self.reader_options(topic)).load())
 
+    def rejected_changes(self) -> DataFrame:
+        return invalid_envelopes(read_envelopes(self.topic_stream(self.change_topic))).select(*MESSAGE_ORDER, "payload")
+
+    def position(self, table: SourceTable) -> int | None:
+        """What the database says if it has a ``position_query``, and otherwise the highest position captured."""
+        if self.database and self.database.position_query:
+            return self.database.query(self.database.position_query).first()[0]
+        return self.changes(table).agg(F.max("seq")).first()[0]
+
+    def partitions(self, topic: str) -> list[int]:
+        return sorted(self.topic(topic).agg(F.collect_set("topic_partition")).first()[0])
+
     def reader_options(self, topic: str) -> dict[str, str]:
         start = self.starting_offsets
         return {
@@ -54,6 +74,8 @@ class KafkaSource:
             "startingOffsets": start if isinstance(start, str) else json.dumps({topic: dict(start)}),
             # A busy partition is read by several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(self.batch_messages),
+            **{f"kafka.{name}": value for name, value in self.consumer.items()},
             **self.options,
         }
 
@@ -71,14 +93,18 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 def as_log(messages: DataFrame, table: SourceTable) -> DataFrame:
     """One table's valid envelopes as its change log. The message's time stands for both commit and arrival."""
-    envelopes = decode.parse_messages(read_envelopes(messages).where(F.col("table_name") == table.name))
+
+    def forms(sql_type: str) -> list[str]:
+        return list(TIME_FORMATS) if sql_type == "timestamp_ntz" else ["SQL"]
+
+    envelopes = read_envelopes(messages, keep=["before", "after"]).where(F.col("table_name") == table.name)
     images = {}
     for column, image in (("old_row", "before"), ("new_row", "after")):
         values = [
-            F.coalesce(*[decode.field(f"{image}.{name}", sql_type, form) for form in TIME_FORMATS]).alias(name)
+            F.coalesce(*[typed(json_field(image, name), sql_type, form) for form in forms(sql_type)]).alias(name)
             for name, sql_type in table.fields.items()
         ]
-        images[column] = F.when(decode.has_object(image), F.struct(*values))
+        images[column] = F.when(F.isnotnull(image), F.struct(*values))
     changes = envelopes.withColumns(images).selectExpr("pos", "msg_time", "old_row", "new_row", "inline(events)")
     log = changes.selectExpr(
         "pos AS seq",

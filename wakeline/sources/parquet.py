@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import current_rows
 from wakeline.operators.decode import spread
@@ -51,6 +52,15 @@ class ParquetSource:
     def topic_stream(self, topic: str) -> DataFrame:
         return self._stream(topic, MESSAGE)
 
+    def rejected_changes(self) -> None:
+        """Landed change logs are typed already."""
+
+    def position(self, table: SourceTable) -> int | None:
+        return self.changes(table).agg(F.max("seq")).first()[0]
+
+    def partitions(self, topic: str) -> list[int]:
+        return sorted(self.topic(topic).agg(F.collect_set("topic_partition")).first()[0])
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -35,6 +35,13 @@ class Folder:
     def touch(self, name: str) -> None:
         self._system.createNewFile(self._path.suffix(f"/{name}"))
 
+    def remember(self, prefix: str, value: str) -> str:
+        """The value that was first noted in this folder under a prefix, as the name of an empty file."""
+        noted = min((name for name in self.names() if name.startswith(prefix)), default=None)
+        if noted is None:
+            self.touch(noted := prefix + value)
+        return noted.removeprefix(prefix)
+
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toString()
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import time_literal
-from wakeline.operators.decode import parse_messages, spread
+from wakeline.operators.decode import parse_messages, spread, without_read_payloads
 from wakeline.operators.frequent import hot_values
 from wakeline.operators.joins import salted_join
 from wakeline.operators.schemaless import stamp_objects
@@ -125,7 +125,7 @@ class AppendDocuments(TopicJob):
         self.quarantine = Quarantine(self.spark, self.output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        with cached(parse_messages(spread(batch)).drop("msg_key", "parsed")) as messages:
+        with cached(without_read_payloads(parse_messages(spread(batch)))) as messages:
             self.quarantine.add(messages.where("NOT is_object"), tag)
             self.index.write_new(stamp_objects(messages.where("is_object"), self.clock()), tag)
 

@@ -1,60 +1,98 @@
-"""Copying a table that is being written, and handing over to its change stream without gap or overlap."""
+"""Copying a table that is being written, and handing over to its change stream without gap or overlap.
+
+The tasks of a parallel scan each see the table at another moment, somewhere between the log position ``low`` before the
+scan and ``high`` after it. Replaying the changes in between gives the table exactly as of ``high``, and only that is
+published. The stream then applies what is left: everything above ``high``, and any change above ``low`` that was
+captured too late for the replay. No lock is needed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import as_writes, change_records, latest_per_key, newest_records
+from wakeline.operators.changelog import as_writes, change_records, latest_per_key, newest_records, snapshot_records
 from wakeline.sinks.keyed import KeyedTable
 from wakeline.sinks.table import Table
 from wakeline.sources.schemas import ITEMS, SourceTable
 from wakeline.storage import cached, materialize
 from wakeline.streaming.job import StreamJob
 
+BEFORE_ANY_CHANGE = -(2**63)
+
+
+@dataclass(kw_only=True)
+class TableJob(StreamJob):
+    """A job that starts from snapshots and then follows their changes.
+
+    With ``live``, the tables may be written while they are scanned, and their logs may reach back before the scan.
+    """
+
+    live: bool = False
+
+    def log_position(self, table: SourceTable) -> int:
+        position = self.source.position(table)
+        return BEFORE_ANY_CHANGE if position is None else position
+
+    def first_records(self, table: SourceTable, fields: Sequence[str]) -> DataFrame:
+        """One record for each id to start from. Only those that a replayed change wrote have a ``seq``."""
+        if not self.live:
+            return snapshot_records(self.source.snapshot(table), fields)
+        low = self.log_position(table)
+        scanned = materialize(self.source.snapshot(table).select("id", *fields))
+        high = self.log_position(table)
+        self.scan_marks(table).replace(self.spark.sql("SELECT :low AS low, :high AS high", {"low": low, "high": high}))
+        replayed = materialize(self.source.changes(table).where(F.col("seq").between(low + 1, high)))
+        return newest_records(scanned, replayed, fields)
+
+    def later_records(self, table: SourceTable, fields: Sequence[str]) -> DataFrame:
+        """The stream of change records that the scan may not have seen."""
+        records = change_records(self.source.change_stream(table), fields)
+        return records.where(F.col("seq") > self.scan_marks(table).read().first().low) if self.live else records
+
+    def scan_marks(self, table: SourceTable) -> Table:
+        return Table(self.spark, f"{self.state}/{table.name}_marks", {"low": "bigint", "high": "bigint"})
+
 
 @dataclass(kw_only=True)
-class SnapshotHandover(StreamJob):
-    """Mirrors a live table without locking it. ``position`` asks the database for its current log position.
+class SnapshotHandover(TableJob):
+    """Keeps a typed copy of a live table, in which each row's ``origin`` says whether scan, replay or stream wrote it.
 
-    The tasks of a parallel scan each see the table at another moment, somewhere between the position ``low`` before
-    the scan and ``high`` after it. Replaying the changes in between gives the table exactly as of ``high``, and only
-    that is published. The stream then applies what is left: everything above ``high``, and any change above ``low``
-    that was captured too late for the replay. Each row's ``origin`` says which of the three steps wrote it.
+    ``position`` gives the database's current log position, if not the source's own.
     """
 
-    position: Callable[[], int]
+    name = "handover"
+
+    live: bool = field(default=True, init=False)
+    position: Callable[[], int] | None = None
     table: SourceTable = ITEMS
 
     def __post_init__(self) -> None:
         self.name = f"{self.table.name}_handover"
         columns = {**self.table.columns, "seq": "bigint", "origin": "string"}
-        self.rows = KeyedTable(self.spark, f"{self.output}/{self.table.name}", columns, ["id"], rank=["seq"])
-        self.marks = Table(self.spark, f"{self.state}/marks", {"low": "bigint", "high": "bigint"})
-        self.replayed = Table(self.spark, f"{self.state}/replayed", self.table.log_columns)
+        path = f"{self.output}/{self.table.name}"
+        self.rows = KeyedTable(self.spark, path, columns, ["id"], rank=["seq"], sorted_by="id")
+        self.marks = self.scan_marks(self.table)
+
+    def log_position(self, table: SourceTable) -> int:
+        return self.position() if self.position else super().log_position(table)
 
     def prepare(self) -> None:
-        low = self.position()
-        scanned = materialize(self.source.snapshot(self.table))
-        high = self.position()
-        replayed = self.replayed.replace(self.source.changes(self.table).where(F.col("seq").between(low + 1, high)))
-        settled = newest_records(scanned, replayed, self.table.fields).withColumns(
-            {"origin": F.expr("IF(seq IS NULL, 'scan', 'replay')"), "seq": F.coalesce("seq", F.lit(low))}
-        )
-        self.rows.replace(as_writes(settled))
-        self.marks.replace(self.spark.sql("SELECT :low AS low, :high AS high", {"low": low, "high": high}))
+        records = self.first_records(self.table, self.table.fields)
+        origin, low = F.expr("IF(seq IS NULL, 'scan', 'replay')"), self.marks.read().first().low
+        self.rows.replace(as_writes(records.withColumns({"origin": origin, "seq": F.coalesce("seq", F.lit(low))})))
 
     def stream(self) -> DataFrame:
-        low, high = self.marks.read().first()
-        changes = change_records(self.source.change_stream(self.table), self.table.fields).where(F.col("seq") > low)
-        return changes.withColumns({"origin": F.lit("stream"), "during_scan": F.col("seq") <= high})
+        marks = {"origin": F.lit("stream"), "during_scan": F.col("seq") <= self.marks.read().first().high}
+        return self.later_records(self.table, self.table.fields).withColumns(marks)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(latest_per_key(batch, ["id"], ["seq"])) as newest:
-            stragglers = newest.where("during_scan").join(self.replayed.read(), ["id", "seq"], "left_anti")
+            during_scan = newest.where("during_scan")
+            stragglers = during_scan.join(self.rows.versions(during_scan, before=tag), ["id", "seq"], "left_anti")
             self.rows.append(as_writes(newest.where("NOT during_scan").unionByName(stragglers)), tag)
 
     def result(self) -> DataFrame:

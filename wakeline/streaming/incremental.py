@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.changelog import change_records
 from wakeline.operators.frequent import hot_values
 from wakeline.operators.joins import salted_join
 from wakeline.operators.spend import weighted
@@ -24,20 +24,22 @@ from wakeline.sinks.keyed import Ledger
 from wakeline.sinks.tracked import SNAPSHOT, TrackedTable
 from wakeline.sources.schemas import Columns, SourceTable
 from wakeline.storage import cached
-from wakeline.streaming.job import StreamJob
+from wakeline.streaming.handover import TableJob
 
 SignedRows = Mapping[SourceTable, DataFrame]
 
 
-class ViewJob(StreamJob):
+@dataclass(kw_only=True)
+class ViewJob(TableJob):
     """Keeps an index current with a view over changing tables. The snapshots are its first set of signed rows."""
 
     inputs: ClassVar[Mapping[SourceTable, tuple[str, ...]]]
     """The fields that the view reads of each table. Changes to other fields go no further."""
 
-    index: DocumentIndex
+    index_name: str | None = None
 
     def __post_init__(self) -> None:
+        self.index: DocumentIndex
         self.tracked = {
             table: TrackedTable(self.spark, f"{self.state}/{table.name}", table, fields)
             for table, fields in self.inputs.items()
@@ -48,12 +50,13 @@ class ViewJob(StreamJob):
         """Work out what the inputs' signed rows do to the view, and ``publish`` it."""
 
     def ledger(self, name: str, keys: Columns, measures: Columns) -> Ledger:
-        """A working table of signed sums."""
-        return Ledger(self.spark, f"{self.state}/{name}", {**keys, **measures}, keys)
+        """A working table of signed sums, sorted for lookups by its first key."""
+        return Ledger(self.spark, f"{self.state}/{name}", {**keys, **measures}, keys, sorted_by=next(iter(keys)))
 
     def new_index(self, keys: Columns, values: Columns) -> DocumentIndex:
-        """An index named after the job."""
-        return DocumentIndex(self.spark, self.output, f"{self.name}_sink", keys, {**keys, **values}, sender=self.sender)
+        """An index that is by default named after the job."""
+        name = self.index_name or f"{self.name}_sink"
+        return DocumentIndex(self.spark, self.output, name, keys, {**keys, **values}, sender=self.sender)
 
     def publish(self, rows: DataFrame, tag: str) -> None:
         if tag == SNAPSHOT:
@@ -62,29 +65,38 @@ class ViewJob(StreamJob):
             self.index.write(rows, tag)
 
     def prepare(self) -> None:
-        loads = [partial(rows.load, self.source.snapshot(table)) for table, rows in self.tracked.items()]
+        self.load({table: self.first_records(table, fields) for table, fields in self.inputs.items()})
+
+    def load(self, records: Mapping[SourceTable, DataFrame]) -> None:
+        loads = [partial(rows.load, records[table]) for table, rows in self.tracked.items()]
         self.revise(dict(zip(self.tracked, concurrently(self.spark, loads))), SNAPSHOT)
 
     def stream(self) -> DataFrame:
-        """All logs as one stream, so that they share batches and a checkpoint. Each has a struct column."""
-        logs = [
-            change_records(self.source.change_stream(table), fields).select(F.struct("*").alias(table.name))
-            for table, fields in self.inputs.items()
-        ]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), logs)
+        return as_one_stream({table: self.later_records(table, fields) for table, fields in self.inputs.items()})
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        def track(table: SourceTable) -> DataFrame:
-            return self.tracked[table].apply(batch.where(F.isnotnull(table.name)).select(f"{table.name}.*"), tag)
-
         with cached(batch):
-            signed = concurrently(self.spark, [partial(track, table) for table in self.tracked])
-        self.revise(dict(zip(self.tracked, signed)), tag)
+            self.follow(batch, tag)
+
+    def follow(self, batch: DataFrame, tag: str) -> None:
+        """Apply a cached batch that has at least the view's inputs."""
+        steps = [partial(rows.apply, part_of(batch, table), tag) for table, rows in self.tracked.items()]
+        self.revise(dict(zip(self.tracked, concurrently(self.spark, steps))), tag)
 
     def result(self) -> DataFrame:
         return self.index.read()
 
 
+def as_one_stream(logs: Mapping[SourceTable, DataFrame]) -> DataFrame:
+    """Several logs as one stream, so that they share batches and a checkpoint. Each has a struct column."""
+    wrapped = [records.select(F.struct("*").alias(table.name)) for table, records in logs.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def part_of(batch: DataFrame, table: SourceTable) -> DataFrame:
+    return batch.where(F.isnotnull(table.name)).select(f"{table.name}.*")
+
+
 class ChangingJoin:
     """An inner join of children to their parents, with no time bound.
 
@@ -105,12 +117,19 @@ class ChangingJoin:
         key = self.foreign_key
         changed_children = self.children.append(children, tag)
         changed_parents = parents.withColumnRenamed("id", key)
-        old_parents = self.parents.candidates(changed_children.selectExpr(f"{key} AS id"), before=tag)
-        old_children = self.children.candidates(changed_parents, [key], before=tag)
-        hot = hot_values(changed_children, key) if self.children.keys != [key] else []
+        old_parents, old_children = concurrently(
+            children.sparkSession,
+            [
+                lambda: self.parents.candidates(changed_children.selectExpr(f"{key} AS id"), before=tag),
+                lambda: self.children.candidates(changed_parents, [key], before=tag),
+            ],
+        )
+        # A parent may be hot through its stored children alone, if it is the parent that changed.
+        all_children = old_children.unionByName(changed_children)
+        hot = hot_values(all_children, key) if self.children.keys != [key] else []
         join = partial(salted_join, on=key, hot=hot, spread_by=self.children.keys)
         by_children = join(changed_children, old_parents.withColumnRenamed("id", key))
-        by_parents = join(old_children.unionByName(changed_children), changed_parents)
+        by_parents = join(all_children, changed_parents)
         return by_children.unionByName(weighted(by_parents, self.children.measures))
 
 

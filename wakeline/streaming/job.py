@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 from typing import Any, ClassVar
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.operators.decode import JsonFormat, metric_events
 from wakeline.session import UNCOMPRESSED_CACHE, configured
 from wakeline.sinks.bulk import BulkSender
 from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.quarantine import Quarantine
 from wakeline.sources.base import Source
 from wakeline.sources.parquet import ParquetSource
 from wakeline.storage import Folder, new_folder
@@ -22,6 +26,7 @@ CHECKPOINT_INTERVAL = "5 minutes"
 
 _RUN_PREFIX = "run-"
 _PREPARED_PREFIX = "prepared-"
+_REJECTED = "_rejected"
 
 
 @dataclass
@@ -32,7 +37,8 @@ class StreamJob(ABC):
     in ``<output>/_state/<name>``. Every write of a batch carries the batch's tag, so a batch that Spark repeats after a
     failure completes the missing writes and doubles none.
 
-    With a ``sender``, whatever a job writes to a document index is also delivered to a search cluster.
+    With a ``sender``, whatever a job writes to a document index is also delivered to a search cluster. Messages
+    that the source can't turn into changes go to ``<output>/quarantine/<name>``.
     """
 
     name: ClassVar[str]
@@ -66,6 +72,10 @@ class StreamJob(ABC):
     def stream(self) -> DataFrame:
         """The streaming input."""
 
+    def rejected(self) -> DataFrame | None:
+        """The stream of messages that the source leaves out of ``stream``, if it can have any."""
+        return self.source.rejected_changes()
+
     @abstractmethod
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Write what follows from one micro-batch."""
@@ -92,7 +102,7 @@ class StreamJob(ABC):
     def _prepare_once(self) -> None:
         """Prepare unless that is done, and refuse state that was made with another topic, window or the like."""
         options = {each.name: getattr(self, each.name) for each in fields(self) if each.kw_only}
-        fixed = {name: value for name, value in options.items() if name not in self.adjustable}
+        fixed = {name: value for name, value in options.items() if name not in self.adjustable and value is not False}
         marker = _PREPARED_PREFIX + urlencode(sorted(item for item in fixed.items() if isinstance(item[1], int | str)))
         state = Folder(self.spark, self.state)
         found = [name for name in state.names() if name.startswith(_PREPARED_PREFIX)]
@@ -105,26 +115,32 @@ class StreamJob(ABC):
     def _start(self, **trigger: Any) -> StreamingQuery:
         self._prepare_once()
         checkpoint = f"{self.checkpoint}/{self.name}"
-        run = _run_id(Folder(self.spark, checkpoint))
+        # Batch numbers restart with a new checkpoint, and tags must not, so each checkpoint has a name.
+        run = Folder(self.spark, checkpoint).remember(_RUN_PREFIX, uuid.uuid4().hex[:8])
         with configured(self.spark, self.settings):
             return (
-                self.stream()
+                self._input()
                 .writeStream.queryName(f"{self.name}-{run}")
                 .outputMode(self.output_mode)
                 .option("checkpointLocation", checkpoint)
-                .foreachBatch(lambda batch, number: self.apply(batch, f"{run}.{number}"))
+                .foreachBatch(lambda batch, number: self._process(batch, f"{run}.{number}"))
                 .trigger(**trigger)
                 .start()
             )
 
+    def _input(self) -> DataFrame:
+        """The stream and the rejected messages as one, so that they share batches and a checkpoint."""
+        stream, rejected = self.stream(), self.rejected()
+        if rejected is None:
+            return stream
+        return stream.unionByName(rejected.select(F.struct("*").alias(_REJECTED)), allowMissingColumns=True)
 
-def _run_id(checkpoint: Folder) -> str:
-    """A name that lasts as long as the checkpoint. Batch numbers restart with a new one, and tags must not."""
-    marker = min((name for name in checkpoint.names() if name.startswith(_RUN_PREFIX)), default=None)
-    if marker is None:
-        marker = f"{_RUN_PREFIX}{uuid.uuid4().hex[:8]}"
-        checkpoint.touch(marker)
-    return marker.removeprefix(_RUN_PREFIX)
+    def _process(self, batch: DataFrame, tag: str) -> None:
+        if _REJECTED in batch.columns:
+            rejected = batch.where(F.isnotnull(_REJECTED)).select(f"{_REJECTED}.*")
+            Quarantine(self.spark, self.output, self.name).add(rejected, tag)
+            batch = batch.where(F.isnull(_REJECTED)).drop(_REJECTED)
+        self.apply(batch, tag)
 
 
 @dataclass(kw_only=True)
@@ -136,8 +152,37 @@ class TopicJob(StreamJob):
     def stream(self) -> DataFrame:
         return self.source.topic_stream(self.topic)
 
+    def rejected(self) -> None:
+        """A topic is passed on whole."""
+
+
+@dataclass(kw_only=True)
+class MetricJob(TopicJob):
+    """A job that reads a topic of metric events.
+
+    It skips what isn't a JSON object and nulls what it can't read. With ``strict`` such a message stops it instead, and
+    with ``fail_on_missing`` as well, so does one that lacks a declared field.
+    """
+
+    adjustable = ("strict", "fail_on_missing")
+
+    strict: bool = False
+    fail_on_missing: bool = False
+
+    @property
+    def json_format(self) -> JsonFormat:
+        return JsonFormat(ignore_errors=not self.strict, fail_on_missing=self.fail_on_missing)
+
+    def events(self, messages: DataFrame, names: Sequence[str], not_null: str | None = None) -> DataFrame:
+        return metric_events(messages, names, not_null, self.json_format)
+
+    def stream(self) -> DataFrame:
+        if self.fail_on_missing and not self.strict:
+            raise ValueError("fail_on_missing needs strict")
+        return super().stream()
+
 
-class StateStoreJob(TopicJob):
+class StateStoreJob(MetricJob):
     """A job whose stream is a windowed aggregate in Spark's state store. What it emits is upserted into ``windows``."""
 
     settings = {

@@ -9,32 +9,34 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.documents import MICROSECOND_TIMES, document_id
 from wakeline.operators.changelog import latest_per_key
-from wakeline.operators.decode import metric_events, spread
+from wakeline.operators.decode import spread
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sources.schemas import GAUGE_TOPIC, MESSAGE, MESSAGE_ORDER, METRIC_EVENT, SERIES, pick, struct_of
 from wakeline.sql_fragments import MESSAGE_ORDER_SQL, readings_sql
 from wakeline.storage import cached
-from wakeline.streaming.job import TopicJob
+from wakeline.streaming.job import MetricJob
 
 _POSITION = pick(MESSAGE, MESSAGE_ORDER)
 _READING = {**_POSITION, **pick(METRIC_EVENT, ["value", "resource", "parent_id"])}
 
 
 @dataclass(kw_only=True)
-class LatestMetric(TopicJob):
-    """Keeps each resource's latest event, whatever its metric. Unreadable messages are skipped."""
+class LatestMetric(MetricJob):
+    """Keeps each resource's latest event, whatever its metric."""
 
     name = "test"
 
     topic: str = GAUGE_TOPIC
+    index_name: str = "test_sink"
 
     def __post_init__(self) -> None:
+        key = {"doc_id": "string"}
         self.index = DocumentIndex(
-            self.spark, self.output, "test_sink", {"doc_id": "string"}, METRIC_EVENT, rank=_POSITION, sender=self.sender
+            self.spark, self.output, self.index_name, key, METRIC_EVENT, rank=_POSITION, sender=self.sender
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        events = metric_events(spread(batch), METRIC_EVENT).withColumn("doc_id", document_id(["resource_id"]))
+        events = self.events(spread(batch), METRIC_EVENT).withColumn("doc_id", document_id(["resource_id"]))
         self.index.write(latest_per_key(events, ["doc_id"], MESSAGE_ORDER), tag)
 
     def result(self) -> DataFrame:
@@ -42,7 +44,7 @@ class LatestMetric(TopicJob):
 
 
 @dataclass(kw_only=True)
-class ResourceMetrics(TopicJob):
+class ResourceMetrics(MetricJob):
     """Keeps the latest and the previous value of every series.
 
     Both readings are stored beside the document, since a late one may fall between them.
@@ -51,6 +53,7 @@ class ResourceMetrics(TopicJob):
     name = "resource_metrics"
 
     topic: str = GAUGE_TOPIC
+    index_name: str = "resource_metrics_sink"
 
     def __post_init__(self) -> None:
         series = pick(METRIC_EVENT, SERIES)
@@ -58,21 +61,22 @@ class ResourceMetrics(TopicJob):
         self.index = DocumentIndex(
             self.spark,
             self.output,
-            f"{self.name}_sink",
+            self.index_name,
             series,
             {**series, **values, **pick(_READING, ["msg_time", "resource", "parent_id"])},
             extra={"newest_two": f"array<{struct_of(_READING)}>"},
             times=MICROSECOND_TIMES,
+            looked_up=True,
             sender=self.sender,
         )
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        with cached(metric_events(spread(batch), METRIC_EVENT, not_null="value")) as arrived:
+        with cached(self.events(spread(batch), METRIC_EVENT, not_null="value")) as arrived:
             stored = self.index.lookup(arrived, SERIES, before=tag).select(*SERIES, F.inline("newest_two"))
-            # Spark applies a limit on row_number before the shuffle too, so each task sends two rows per series.
+            # Spark applies a limit on a rank before the shuffle too, so each task sends two readings per series.
             newest_first = Window.partitionBy(*SERIES).orderBy(*map(F.desc, MESSAGE_ORDER))
-            ranked = arrived.unionByName(stored).distinct().withColumn("age", F.row_number().over(newest_first))
-            newest_two = F.sort_array(F.collect_list(F.struct(*_READING)), asc=False)
+            ranked = arrived.unionByName(stored).withColumn("age", F.dense_rank().over(newest_first))
+            newest_two = F.sort_array(F.collect_set(F.struct(*_READING)), asc=False)
             series = ranked.where("age <= 2").groupBy(*SERIES).agg(newest_two.alias("newest_two"))
             documents = series.selectExpr("*", "newest_two[0] AS last", "get(newest_two, 1).value AS previous_value")
             self.index.write(documents.select("*", "last.*"), tag)

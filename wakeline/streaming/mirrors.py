@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions import json
-from wakeline.operators.changelog import as_writes, change_records, latest_per_key, snapshot_records
+from wakeline.operators.changelog import as_writes, latest_per_key
 from wakeline.operators.decode import parse_messages, spread
 from wakeline.operators.envelopes import change_events, invalid_envelopes, read_envelopes
 from wakeline.session import concurrently
@@ -24,7 +24,8 @@ from wakeline.sinks.quarantine import Quarantine
 from wakeline.sources.schemas import CHANGE_TOPIC, ITEMS, MESSAGE, MESSAGE_ORDER, ORDERS, USERS, pick
 from wakeline.sql_fragments import CHANGE_EVENTS_SQL, current_sql, json_integer_sql, json_string_sql, millis_sql
 from wakeline.storage import cached
-from wakeline.streaming.job import StreamJob, TopicJob
+from wakeline.streaming.handover import TableJob
+from wakeline.streaming.job import TopicJob
 
 ROUTED_TABLES = (USERS.name, ORDERS.name, ITEMS.name)
 ROUTED_FIELDS = {
@@ -35,7 +36,7 @@ ROUTED_FIELDS = {
 
 
 @dataclass(kw_only=True)
-class TableMirror(StreamJob):
+class TableMirror(TableJob):
     """Keeps a document index equal to a table, from its snapshot and then its changes.
 
     ``write_parallelism`` is the number of tasks that write each batch of changes; ``None`` leaves it to Spark. The
@@ -46,19 +47,22 @@ class TableMirror(StreamJob):
     adjustable = ("write_parallelism",)
 
     write_parallelism: int | None = None
+    index_name: str | None = None
 
     def __post_init__(self) -> None:
-        self.index = self.mirror.index(self.spark, self.output, self.sender)
+        self.index = self.mirror.index(self.spark, self.output, self.sender, self.index_name)
 
     def prepare(self) -> None:
-        self.index.replace(snapshot_records(self.source.snapshot(self.mirror.table), self.mirror.fields))
+        self.load(self.first_records(self.mirror.table, self.mirror.fields))
+
+    def load(self, records: DataFrame) -> None:
+        self.index.replace(as_writes(records))
 
     def stream(self) -> DataFrame:
-        return change_records(self.source.change_stream(self.mirror.table), self.mirror.fields)
+        return self.later_records(self.mirror.table, self.mirror.fields)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        newest = as_writes(latest_per_key(batch, ["id"], ["seq"]))
-        self.index.write(newest.repartition(self.write_parallelism, "id") if self.write_parallelism else newest, tag)
+        self.index.write(as_writes(latest_per_key(batch, ["id"], ["seq"])), tag, self.write_parallelism)
 
     def result(self) -> DataFrame:
         return self.index.read()
@@ -119,8 +123,8 @@ class ChangeTopicMirror(TopicJob):
 
 def _exact_field(name: str, sql_type: str) -> Column:
     if sql_type == "string":
-        return json.exact_string("parsed", name).alias(name)
-    return json.exact_integer("parsed", name, sql_type).alias(name)
+        return json.exact_string(json.field("members", name)).alias(name)
+    return json.exact_integer(json.field("members", name), sql_type).alias(name)
 
 
 def users_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.decode import metric_events, spread
+from wakeline.functions.times import plus_seconds, time_literal
+from wakeline.operators.decode import spread
 from wakeline.operators.series import bursts, merge_sessions
-from wakeline.sinks.keyed import KeyedTable, with_deletes
+from wakeline.sinks.keyed import KeyedTable
 from wakeline.sinks.table import Table
 from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE, MESSAGE_ORDER, pick
 from wakeline.sql_fragments import readings_sql
 from wakeline.storage import cached
-from wakeline.streaming.job import StateStoreJob, TopicJob
+from wakeline.streaming.job import MetricJob, StateStoreJob
 
 GAP_SECONDS = 300
 
@@ -23,11 +24,12 @@ RESOURCE_SKETCH_BITS = 14
 
 
 @dataclass(kw_only=True)
-class ReportingSessions(TopicJob):
+class ReportingSessions(MetricJob):
     """Keeps the periods in which each resource reported without a silence of more than ``gap_seconds``.
 
     Spark's session window can't revise a session that it has emitted, and a late reading may join two into one. So a
-    batch is merged with the stored sessions of its resources, and the sessions that differ are written.
+    batch is merged with those stored sessions of its resources that lie within the gap of its times, and the sessions
+    that differ are written.
     """
 
     name = "reporting_sessions"
@@ -40,22 +42,41 @@ class ReportingSessions(TopicJob):
         self.seen = Table(self.spark, f"{self.state}/readings", reading, time_column="msg_time")
         key = {"resource_id": "string", "session_start": "timestamp_ntz"}
         session = {**key, "session_end": "timestamp_ntz", "readings": "bigint"}
-        self.sessions = KeyedTable(self.spark, f"{self.output}/{self.name}", session, key)
+        self.sessions = KeyedTable(self.spark, f"{self.output}/{self.name}", session, key, sorted_by="resource_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         resource = ["resource_id"]
-        with cached(metric_events(spread(batch), resource, not_null="resource_id")) as events:
+        with cached(self.events(spread(batch), resource, not_null="resource_id")) as events:
             fresh = self.seen.append_new(events, MESSAGE_ORDER, tag)
-        arrived = bursts(fresh, resource, "msg_time", self.gap_seconds)
         with (
-            cached(self.sessions.candidates(fresh, resource, before=tag)) as stored,
+            cached(bursts(fresh, resource, "msg_time", self.gap_seconds)) as arrived,
+            cached(self._sessions_near(arrived, tag)) as stored,
             cached(merge_sessions(stored.unionByName(arrived), resource, self.gap_seconds)) as merged,
         ):
-            self.sessions.append(with_deletes(merged.subtract(stored), stored, self.sessions.keys, kept=merged), tag)
+            swallowed = stored.join(merged, self.sessions.keys, "left_anti").withColumn("deleted", F.lit(True))
+            self.sessions.append(merged.subtract(stored).withColumn("deleted", F.lit(False)).unionByName(swallowed), tag)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _sessions_near(self, arrived: DataFrame, tag: str) -> DataFrame:
+        """The stored sessions that new bursts may touch. Files of sessions that ended long before aren't read.
+
+        A session only ever grows, and its delete marker keeps its end, so the filter can't uncover an outdated one.
+        """
+
+        def near(first: Column, last: Column) -> Column:
+            ends_late_enough = F.col("session_end") >= plus_seconds(first, -self.gap_seconds)
+            return ends_late_enough & (F.col("session_start") <= plus_seconds(last, self.gap_seconds))
+
+        span = [F.min("session_start").alias("first"), F.max("session_end").alias("last")]
+        first, last = arrived.agg(*span).first()
+        if first is None:
+            return arrived
+        stored = self.sessions.candidates(arrived, ["resource_id"], tag, near(time_literal(first), time_literal(last)))
+        spans = arrived.groupBy("resource_id").agg(*span)
+        return stored.join(spans, "resource_id").where(near(F.col("first"), F.col("last"))).drop("first", "last")
+
 
 @dataclass(kw_only=True)
 class ActiveResources(StateStoreJob):
@@ -78,7 +99,7 @@ class ActiveResources(StateStoreJob):
         self.windows = KeyedTable(self.spark, f"{self.output}/{self.name}", columns, key)
 
     def stream(self) -> DataFrame:
-        events = metric_events(super().stream(), ["resource", "resource_id"], not_null="resource_id")
+        events = self.events(super().stream(), ["resource", "resource_id"], not_null="resource_id")
         # A sketch ignores the empty string, which is an id like any other, so it is given the id's hash.
         sketch = F.hll_sketch_agg(F.xxhash64("resource_id"), RESOURCE_SKETCH_BITS)
         windows = events.groupBy("resource", F.window("msg_time", self.window, self.slide)).agg(

@@ -51,7 +51,7 @@ class UserSpend(LineTotals):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.index = spend_index(self.spark, self.output, self.sender)
+        self.index = spend_index(self.spark, self.output, self.sender, self.index_name)
 
     def revise(self, signed: SignedRows, tag: str) -> None:
         users = self.revised_totals(signed, tag)
@@ -68,7 +68,7 @@ class ProductSales(LineTotals):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.index = sales_index(self.spark, self.output, self.sender)
+        self.index = sales_index(self.spark, self.output, self.sender, self.index_name)
 
     def measure(self, items: DataFrame) -> DataFrame:
         return items.withColumnRenamed("weight", "item_count")
@@ -162,7 +162,8 @@ class TopSpenders(LineTotals):
 
 
 def _spenders(totals: DataFrame) -> DataFrame:
-    return totals.where("user_id IS NOT NULL AND priced_count > 0").selectExpr("user_id AS id", "price_sum AS price1")
+    ranked = totals.where("user_id IS NOT NULL AND priced_count > 0")
+    return ranked.select(F.col("user_id").alias("id"), total_price().alias("price1"))
 
 
 def user_spend_stream(spark: SparkSession, data_dir: str) -> DataFrame:

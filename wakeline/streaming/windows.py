@@ -1,7 +1,7 @@
 """Windowed results over metric topics.
 
-A watermark drops late readings and holds back the last windows. Except for ``ClosedWindowDeltas``, these jobs instead
-write each window as soon as it has a reading, and revise it whenever another one arrives.
+A watermark drops late readings and holds back the last windows. These jobs instead write each window as soon as it
+has a reading, and revise it whenever another one arrives.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import json
 from wakeline.functions.columns import wide
-from wakeline.functions.times import epoch_micros, from_epoch_micros, plus_seconds
+from wakeline.functions.times import plus_seconds
 from wakeline.operators.changelog import signed_rows
-from wakeline.operators.decode import metric_events, parse_messages, spread, with_fields
+from wakeline.operators.decode import read_messages, spread, without_read_payloads
 from wakeline.operators.folds import (
     WINDOW_KEY,
     WINDOW_SECONDS,
@@ -46,16 +46,16 @@ from wakeline.sources.schemas import (
 )
 from wakeline.sql_fragments import series_windows_sql
 from wakeline.storage import cached
-from wakeline.streaming.job import StateStoreJob, TopicJob
+from wakeline.streaming.job import MetricJob
 
 _WINDOW = {"resource_id": "string", "metric": "string", "window_start": "timestamp_ntz"}
 _PARENT_WINDOW = {"parent_id": "string", "metric": "string", "window_start": "timestamp_ntz"}
 _POSITION = pick(MESSAGE, MESSAGE_ORDER)
-_OPENER = {"resource": "string", "parent_id": "string", "payload": "string"}
+_OPENER = {"resource": "string", "parent_id": "string", "members": "string"}
 
 
 @dataclass(kw_only=True)
-class WindowFold(TopicJob):
+class WindowFold(MetricJob):
     """Folds each series' values per window, and indexes the window's first message with the result as its value.
 
     The fold depends on the place of every reading, so a batch folds the windows it touches again from their stored
@@ -66,6 +66,7 @@ class WindowFold(TopicJob):
 
     topic: str = COUNTER_TOPIC
     window_seconds: int = WINDOW_SECONDS
+    index_name: str = "test_index"
     clock: Callable[[], float] = time.time
 
     def __post_init__(self) -> None:
@@ -82,11 +83,11 @@ class WindowFold(TopicJob):
             **pick(METRIC_EVENT, ["value", "resource", "parent_id"]),
             "time": "bigint",
         }
-        self.index = DocumentIndex(self.spark, self.output, "test_index", _WINDOW, extra=extra, sender=self.sender)
+        self.index = DocumentIndex(self.spark, self.output, self.index_name, _WINDOW, extra=extra, sender=self.sender)
         self.quarantine = Quarantine(self.spark, self.output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        decoded = with_fields(parse_messages(spread(batch)), METRIC_EVENT).drop("msg_key", "parsed")
+        decoded = without_read_payloads(read_messages(spread(batch), METRIC_EVENT, self.json_format))
         with cached(in_windows(decoded, self.window_seconds)) as messages:
             events = messages.where("is_object AND value IS NOT NULL")
             touched, arrived, _ = concurrently(
@@ -116,7 +117,7 @@ class WindowFold(TopicJob):
         openers = _first_per_window(touched.unionByName(self.openers.lookup(touched, WINDOW_KEY, before=tag)))
         folded = join_null_safe(openers, folds, WINDOW_KEY).withColumns(
             {
-                "payload": json.with_integer("payload", F.lit(True), "value", F.col("value")),
+                "members": json.with_integer("members", "value", F.col("value")),
                 "window_end": plus_seconds("window_start", self.window_seconds),
             }
         )
@@ -128,7 +129,7 @@ def _first_per_window(events: DataFrame) -> DataFrame:
 
 
 @dataclass(kw_only=True)
-class ParentWindowTotals(TopicJob):
+class ParentWindowTotals(MetricJob):
     """Rolls each series' movement per window up to its parent resource.
 
     The first aggregate keeps each series' first and last reading per window. What it revises goes as signed rows to
@@ -169,7 +170,7 @@ class ParentWindowTotals(TopicJob):
     def _revised_series(self, batch: DataFrame, tag: str) -> DataFrame:
         """Merge the batch into the stored ends, and return the old and new ``delta`` of each as signed rows."""
         carried = ["value", "parent_id"]
-        events = in_windows(metric_events(spread(batch), [*SERIES, *carried], not_null="value"), self.window_seconds)
+        events = in_windows(self.events(spread(batch), [*SERIES, *carried], not_null="value"), self.window_seconds)
         arrived = events.groupBy(*WINDOW_KEY).agg(
             first_reading(*carried).alias("first"), last_reading(*carried).alias("last")
         )
@@ -188,36 +189,6 @@ def _movement(first: str, last: str) -> Column:
     return F.when(F.isnotnull(first), F.struct(f"{first}.parent_id", delta.alias("delta")))
 
 
-@dataclass(kw_only=True)
-class ClosedWindowDeltas(StateStoreJob):
-    """Writes each series' last value minus its first once per window, for readers who can't take revisions.
-
-    A window closes when a reading arrives that was sent ``allowed_delay`` after its end, and later readings for it are
-    dropped; ``late_message_report`` shows how many. The state is two readings per series and open window.
-    """
-
-    name = "closed_window_deltas"
-    adjustable = ("allowed_delay",)
-
-    topic: str = COUNTER_TOPIC
-    window_seconds: int = WINDOW_SECONDS
-    allowed_delay: str = "30 minutes"
-
-    def __post_init__(self) -> None:
-        self.windows = KeyedTable(self.spark, f"{self.output}/{self.name}", {**_WINDOW, "delta": "bigint"}, _WINDOW)
-
-    def stream(self) -> DataFrame:
-        events = metric_events(super().stream(), [*SERIES, "value"], not_null="value")
-        # A watermark needs an instant rather than a time without zone.
-        timed = events.withColumn("sent", F.timestamp_micros(epoch_micros("msg_time")))
-        ends = (
-            timed.withWatermark("sent", self.allowed_delay)
-            .groupBy(*SERIES, F.window("sent", f"{self.window_seconds} seconds"))
-            .agg((last_reading("value")["value"] - first_reading("value")["value"]).alias("delta"))
-        )
-        return ends.withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-
-
 def window_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' folded value and document per 5-minute window, after the whole topic."""
     return WindowFold.run_once(spark, data_dir)
