@@ -15,6 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from wakeline.plans.scans import CHUNK
 from wakeline.sources.schemas import (
     CHANGE_TOPIC,
     COUNTER_TOPIC,
@@ -68,7 +69,7 @@ def make_tables(seed: int = 0) -> Tables:
     tables[GAUGE_TOPIC] = _messages(rng, _metric_event)
     tables[COUNTER_TOPIC] = _messages(rng, _metric_event)
     tables[CHANGE_TOPIC] = _messages(rng, _envelope)
-    return tables
+    return tables | _scan(rng)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]], part: int = 0) -> str:
@@ -109,7 +110,12 @@ def _schema(name: str) -> pa.Schema:
             return pa.schema(_fields(table.columns))
         if name == table.log:
             return pa.schema([*_fields(table.log_columns), ("old_row", image), ("new_row", image)])
-    return pa.schema(_fields({"line_no": "bigint", **ITEMS.columns} if name == "item_uploads" else MESSAGE))
+    others = {
+        "item_uploads": {"line_no": "bigint", **ITEMS.columns},
+        "item_scan_rows": {"read_no": "bigint", **ITEMS.columns},
+        "item_scan_chunks": CHUNK,
+    }
+    return pa.schema(_fields(others.get(name, MESSAGE)))
 
 
 def _skewed(rng: random.Random, choices: Sequence) -> object:
@@ -158,6 +164,14 @@ def _uploads(rng: random.Random) -> list[dict]:
     return [{"line_no": n, "id": _skewed(rng, ids), **_row(rng, ITEMS, 0.07)} for n in rng.sample(range(500), 90)]
 
 
+def _scan(rng: random.Random) -> Tables:
+    chunks = [(number, start, *sorted(rng.sample(range(500), 2))) for number, start in enumerate(["", "2", "45", "😀"])]
+    return {
+        "item_scan_chunks": [dict(zip(CHUNK, chunk)) for chunk in chunks],
+        "item_scan_rows": [{"read_no": n, "id": _skewed(rng, IDS[ITEMS]), **_row(rng, ITEMS)} for n in range(120)],
+    }
+
+
 def _messages(rng: random.Random, make_body: Callable[[random.Random], dict]) -> list[dict]:
     messages = []
     for offset in rng.sample(range(450), 400):

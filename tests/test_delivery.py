@@ -147,7 +147,8 @@ def test_a_clock_that_is_set_back_loses_no_update(spark, tmp_path, output, monke
 
 def test_a_shared_id_keeps_a_document_while_either_key_is_left(spark, tmp_path, output):
     remote = record_in(spark, str(tmp_path / "remote"))
-    index, schema = spend_index(spark, output, BulkSender(remote, writers=1)), "id string, price1 bigint, deleted boolean"
+    index = spend_index(spark, output, BulkSender(remote, writers=1))
+    schema = "id string, price1 bigint, deleted boolean"
     index.write(frame(spark, [(None, 1, False), ("n/a", 2, False)], schema))
     index.write(frame(spark, [("n/a", None, True)], schema))
     assert remote_content(spark, remote) == [("n/a", '{"id":null,"price1":1}')]

@@ -168,7 +168,7 @@ def test_a_late_series_gains_its_own_history_and_nothing_sees_the_future(spark,
 def test_noise_that_does_not_grow_with_the_level(spark, tmp_path):
     rng = random.Random(2)
     levels = {f"room{number}": rng.gauss(15, 15) for number in range(400)}
-    usual = [(key, minute, round(rng.gauss(level, 3))) for key, level in levels.items() for minute in rng.sample(range(99), 4)]
+    usual = [(key, minute, round(rng.gauss(levels[key], 3))) for key in levels for minute in rng.sample(range(99), 4)]
     spiked = [("cold", minute, value) for minute, value in [(50, 1), (60, -2), (70, 2), (80, 30)]]
     scored = records(metric_anomaly_model(spark, gauges(tmp_path, usual + spiked)))
     flagged = [(row["resource_id"], row["value"]) for row in scored if row["is_anomaly"]]

@@ -59,7 +59,8 @@ def test_values_are_exact_whatever_else_a_message_holds(spark, topic, depth):
 
 @pytest.mark.parametrize("depth", [1, 1000])
 def test_text_fields_keep_their_own_text(spark, topic, depth):
-    texts = ["10000000.0", "1e400", "-0", "12345678901234567890.0", "12345678901234567891.0", LONG_NUMBER, nested(depth)]
+    texts = ["10000000.0", "1e400", "-0", "12345678901234567890.0", "12345678901234567891.0"]
+    texts += [LONG_NUMBER, nested(depth)]
     cases = {**{text: text for text in texts}, '{ "a b" :\n[ 1.50 , "\\" ]" ] }': '{"a b":[1.50,"\\" ]"]}'}
     data_dir = topic(GAUGE_TOPIC, [f'{{"deep":{nested(depth)},"resource_id":{text}}}' for text in cases])
     found = dict(tuples(json_lenient_decode(spark, data_dir), "msg_offset", "resource_id"))
@@ -81,7 +82,7 @@ def test_appended_documents_keep_every_other_field(spark, topic):
     others = [f'"deep":{nested(depth)},{AWKWARD}' for depth in DEPTHS for _ in range(2)]
     payloads = [f'{{{kept},"{name}":1}}' for kept, name in zip(others, ["time", "t\\u0069me"] * len(DEPTHS))]
     found = append_documents_stream(spark, topic(GAUGE_TOPIC, payloads))
-    assert dict(tuples(found, "msg_offset", "doc")) == dict(enumerate(f'{{{kept},"time":1741392000}}' for kept in others))
+    assert tuples(found, "msg_offset", "doc") == list(enumerate(f'{{{kept},"time":1741392000}}' for kept in others))
     assert set(tuples(found, "field_count", "replaced_time")) == {(5, True)}
 
 
@@ -95,7 +96,8 @@ def test_folded_documents_keep_every_other_field(spark, topic):
 
 def test_envelope_images_are_whole(spark, topic):
     images = [f'{{"id":"1","deep":{nested(depth)},{AWKWARD}}}' for depth in DEPTHS]
-    payloads = [f'{{"\\u0061fter":{image},"source":{{"table":"t","pos":9007199254740993}},"op":"c"}}' for image in images]
+    source = '{"table":"t","pos":9007199254740993}'
+    payloads = [f'{{"\\u0061fter":{image},"source":{source},"op":"c"}}' for image in images]
     found = tuples(change_envelope_decode(spark, topic(CHANGE_TOPIC, payloads)), "msg_offset", "pos", "id", "row_json")
     assert found == [(offset, 9007199254740993, "1", image) for offset, image in enumerate(images)]
 
@@ -117,5 +119,5 @@ def test_leaves_and_profiles_at_any_depth(spark, topic):
             "/fine": ("number", None, 1234567890123456789),
             f"/{LONG_NAME}": ("number", None, None),
         }
-    profile = {name: rest for name, *rest in tuples(json_field_profile(spark, data_dir), "field_name", "kind", "messages")}
-    assert profile == {"deep": ["array", 5], **dict.fromkeys(["huge", "fine", LONG_NAME], ["number", 5])}
+    profile = tuples(json_field_profile(spark, data_dir), "field_name", "kind", "messages")
+    assert profile == [("deep", "array", 5), *[(name, "number", 5) for name in ("fine", "huge", LONG_NAME)]]

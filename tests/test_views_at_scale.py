@@ -32,7 +32,8 @@ def large_shop(items: int, order_of) -> dict[str, list[dict]]:
 
 
 @pytest.mark.parametrize(
-    ("job_type", "sql"), [(totals.UserSpend, totals.USER_SPEND_SQL), (totals.ProductSales, totals.PRODUCT_SALES_SQL)],
+    ("job_type", "sql"),
+    [(totals.UserSpend, totals.USER_SPEND_SQL), (totals.ProductSales, totals.PRODUCT_SALES_SQL)],
     ids=["spend", "sales"],
 )
 def test_a_batch_of_two_changes_reads_little_of_the_state(spark, tmp_path, job_type, sql):
@@ -86,8 +87,8 @@ PRICE_SUMS = {
 
 def shop_with_huge_prices(folder: Path, order_id: str) -> str:
     # The ids 5 and 15 have the same salt.
-    prices = {"cheap": ("o", 5), "5": (order_id, 2**62), "15": (order_id, 2**62)}
-    items = [{"id": key, "order_id": order, "product_id": "p", "price": price} for key, (order, price) in prices.items()]
+    prices = [("cheap", "o", 5), ("5", order_id, 2**62), ("15", order_id, 2**62)]
+    items = [{"id": key, "order_id": order, "product_id": "p", "price": price} for key, order, price in prices]
     tables = {
         "shop_users": [{"id": "v"}],
         "shop_products": [{"id": "p"}],

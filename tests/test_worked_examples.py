@@ -26,18 +26,20 @@ def at(seconds: float) -> datetime:
 def run(spark, tmp_path):
     def result_of(job, **tables: list[dict]) -> list[tuple]:
         delivered = {name: rows if name.startswith("shop_") else rows[::-1] * 2 for name, rows in tables.items()}
-        return tuples(job(spark, write_tables(tmp_path, {**{table.snapshot: [] for table in SHOP_TABLES}, **delivered})))
+        empty = {table.snapshot: [] for table in SHOP_TABLES}
+        return tuples(job(spark, write_tables(tmp_path, empty | delivered)))
 
     return result_of
 
 
 def series(**readings: list[tuple[float, object]]) -> list[dict]:
-    events = [({"metric": name, "value": value}, second) for name, points in readings.items() for second, value in points]
+    events = [({"metric": name, "value": value}, second) for name in readings for second, value in readings[name]]
     return topic_of(*zip(*events))
 
 
 def test_counter_increase(run):
-    topic = series(m=[(0, 10), (299.999, 15), (300, 22), (301, -4), (302, None), (310, 3), (310, 3), (3000, 8)], n=[(5, 9)])
+    busy = [(0, 10), (299.999, 15), (300, 22), (301, -4), (302, None), (310, 3), (310, 3), (3000, 8)]
+    topic = series(m=busy, n=[(5, 9)])
     assert run(counters.counter_increase, counter_messages=topic) == [
         (None, "m", at(0), 2, 0, 5),
         (None, "m", at(300), 3, 1, 7 + 3),
@@ -141,7 +143,8 @@ def test_upsert_actions(run):
 
 def test_user_history(run):
     instant = {**change(31, "u", "a"), "commit_ts": at(30)}
-    log = [change(10, "u", "a", name="Ana"), change(20, "d", "a"), change(30, "c", "a", age=3), instant, change(9, "d", "b")]
+    log = [change(10, "u", "a", name="Ana"), change(20, "d", "a"), change(30, "c", "a", age=3), instant]
+    log.append(change(9, "d", "b"))
     users = [{"id": "a", "name": "Ana"}, {"id": "b", "name": "Bo"}]
     assert run(change_logs.user_history, shop_users=users, user_changes=log) == [
         ("a", 1, "Ana", None, None, None, at(10), False),

@@ -19,6 +19,7 @@ from wakeline.plans import (
     resources,
     revisions,
     sales,
+    scans,
     topics,
     windows,
 )
@@ -88,6 +89,7 @@ BATCH_JOBS = (
     drift.update_column_profile,
     loading.snapshot_export,
     loading.order_items_bulk_load,
+    scans.item_scan_settlement,
     merging.orders_daily_merge,
     generate.users_generate,
     generate.shop_dataset_generate,

@@ -92,11 +92,8 @@ def _parser() -> argparse.ArgumentParser:
         pace.add_argument("--once", action="store_true", help="stop after what has arrived so far")
         command.add_argument("--result", help="with --once: new folder for a plain Parquet copy of the job's result")
 
-    batches = commands.add_parser("batch", help="run a batch job").add_subparsers(required=True, metavar="JOB")
-    for job in BATCH_JOBS:
-        command = _job_parser(batches, job.__name__, job, _run_batch)
-        command.add_argument("--source", required=True, help="folder of Parquet snapshots, change logs and topics")
-        command.add_argument("--result", help="new folder for the result as Parquet; default: show its first rows")
+    batch = commands.add_parser("batch", help="run a batch job")
+    add_batch_jobs(batch, BATCH_JOBS, "folder of Parquet snapshots, change logs and topics")
 
     command = commands.add_parser("generate", help="make and load a synthetic shop")
     command.set_defaults(run=_run_generate)
@@ -112,6 +109,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def add_batch_jobs(parser: argparse.ArgumentParser, jobs: Sequence[Callable], source_help: str) -> None:
+    """Add a command for each function of a session and a source folder. The parsed arguments' ``run`` runs it."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        command = _job_parser(commands, job.__name__, job, _run_batch)
+        command.add_argument("--source", required=True, help=source_help)
+        command.add_argument("--result", help="new folder for the result as Parquet; default: show its first rows")
+
+
 def _add_source_flags(command: argparse.ArgumentParser) -> None:
     origin = command.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="folder of Parquet snapshots, change logs and topics")

@@ -103,7 +103,7 @@ def score(evidence: DataFrame, votes: DataFrame) -> DataFrame:
         {
             "position": _on_chosen_scale(lambda _, scale: scale.onto(F.col("observed"))),
             "least_noise": _on_chosen_scale(lambda _, scale: _least_noise(scale)),
-            "own_level": F.try_divide(_on_chosen_scale(lambda name, _: F.col(f"earlier.total_{name}_level")), "history"),
+            "own_level": _on_chosen_scale(lambda name, _: F.try_divide(f"earlier.total_{name}_level", "history")),
             "own_steps": _on_chosen_scale(lambda name, _: F.col(f"earlier.total_{name}_step")),
         }
     )

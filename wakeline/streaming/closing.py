@@ -120,7 +120,8 @@ class ClosedWindowDeltas(MetricJob):
     def _judged(self, messages: DataFrame, closed_until: datetime) -> DataFrame:
         """The readings, each with its window and ``is_late``. A message's own time can't make it late."""
         marked = OrderedGroups.of(messages, ["topic_partition"], ["msg_offset"]).scan(reached=running_max("msg_time"))
-        cutoff = F.greatest(plus_seconds(F.greatest("reached", "high_mark"), -self.delay_seconds), time_literal(closed_until))
+        own_cutoff = plus_seconds(F.greatest("reached", "high_mark"), -self.delay_seconds)
+        cutoff = F.greatest(own_cutoff, time_literal(closed_until))
         readings = in_windows(marked.rows.where("value IS NOT NULL"), self.window_seconds)
         return readings.withColumn("is_late", plus_seconds("window_start", self.window_seconds) <= cutoff)
 

@@ -96,8 +96,9 @@ def nest_orders(orders: DataFrame, items: DataFrame, users: DataFrame) -> DataFr
     )
     names = users.selectExpr("id AS user_id", "name AS user_name")
     named = salted_join(orders, names, "user_id", hot_values(orders, "user_id"), ["id"], "left")
-    nested = named.join(lines.withColumnRenamed("order_id", "id"), "id", "left").fillna(0, ["item_count", "total_price"])
-    return nested.withColumns({"total_price": narrow("total_price"), "order_lines": F.nvl("order_lines", F.array())})
+    nested = named.join(lines.withColumnRenamed("order_id", "id"), "id", "left")
+    finished = {"total_price": narrow("total_price"), "order_lines": F.nvl("order_lines", F.array())}
+    return nested.withColumns(finished).fillna(0, ["item_count", "total_price"])
 
 
 def order_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:

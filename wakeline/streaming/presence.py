@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import plus_seconds, time_literal
 from wakeline.operators.decode import spread
 from wakeline.operators.series import bursts, merge_sessions
-from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.keyed import KeyedTable, with_deleted_flag
 from wakeline.sinks.table import Table
 from wakeline.sources.schemas import COUNTER_TOPIC, GAUGE_TOPIC, MESSAGE, MESSAGE_ORDER, pick
 from wakeline.sql_fragments import readings_sql
@@ -54,7 +54,7 @@ class ReportingSessions(MetricJob):
             cached(merge_sessions(stored.unionByName(arrived), resource, self.gap_seconds)) as merged,
         ):
             swallowed = stored.join(merged, self.sessions.keys, "left_anti").withColumn("deleted", F.lit(True))
-            self.sessions.append(merged.subtract(stored).withColumn("deleted", F.lit(False)).unionByName(swallowed), tag)
+            self.sessions.append(with_deleted_flag(merged.subtract(stored)).unionByName(swallowed), tag)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
