@@ -22,26 +22,30 @@ BODY = "".join(f"<p>{paragraph}</p>\n" for paragraph in PARAGRAPHS)
 STORY = f"<h1>The headline</h1>{BODY}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 NOTICE, COMMENT = prose(4, 25), prose(5, 150)
+THREAD = "".join(f'<div><div><a href="/u">Someone</a> wrote</div><p>{prose(n, 200)}</p></div>' for n in range(9))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article></main>
         <aside><p>{COMMENT}</p></aside><footer>{NOTICE}</footer>""",
-    "named": f"""<div id="topNav">{LINKS}</div><div class="cookie-notice">{NOTICE}</div>
-        <div class="layout has-sidebar"><div class="post tag-social">{STORY}</div><div class="sidebar">{COMMENT}</div></div>""",
-    "anonymous": f"""<div class="x1">{LINKS}</div><div class="x2"><p>{NOTICE}</p></div>
-        <div class="x3"><div class="x7ad4">{STORY}</div><div class="x5"><h3>More</h3>{LINKS}</div></div><div>{NOTICE}</div>""",
-    "anonymous comments": f"<div>{LINKS}</div><div>{STORY}</div><div>"
-    + f'<div><div><a href="/u">Someone</a> wrote</div><p>{prose(6, 40)}</p><a href="#">Reply</a></div>' * 6
-    + "</div>",
+    "named": f"""<div id="topNav">{LINKS}</div><div class="cookie-notice">{NOTICE}</div><div class="layout has-sidebar">
+        <div class="post tag-social">{STORY}</div><div class="sidebar">{COMMENT}</div></div>""",
+    "anonymous": f"""<div class="x1">{LINKS}</div><div class="x2"><p>{NOTICE}</p></div><div class="x3">
+        <div class="x7ad4">{STORY}</div><div class="x5"><h3>More</h3>{LINKS}</div></div><div>{NOTICE}</div>""",
+    "anonymous thread": f"<div>{LINKS}</div><div>{STORY}</div><div>{THREAD}</div>",
+    "thread within": f"<article>{STORY}{THREAD}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{prose(7, 8)}<tr><td>{NOTICE}</table>",
-    "long comments": f'<article>{STORY}<section id="comments">{f"<article><p>{COMMENT}</article>" * 30}</section></article>',
+    "long comments": f"""<article>{STORY}
+        <section id="comments">{f"<article><p>{COMMENT}</article>" * 30}</section></article>""",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><button>Send</button></form>",
-    "headline apart": f'<div>{LINKS}</div><div><h1>The headline</h1><div class="text">{BODY}</div></div><div>{NOTICE}</div>',
-    "article header": f"<header>{NOTICE}</header><article><header><h1>The headline</h1></header><div>{BODY}</div></article>",
+    "headline apart": f"""<div>{LINKS}</div><div><h1>The headline</h1></div><div class="text">{BODY}</div>
+        <div><p>{COMMENT}<p>{COMMENT}</div>""",
+    "article header": f"""<header>{NOTICE}</header>
+        <article><header><h1>The headline</h1></header><div>{BODY}</div></article>""",
     "split by an advert": f"""<div>{LINKS}</div><div><div class="part"><h1>The headline</h1><p>{PARAGRAPHS[0]}</div>
         <div class="ad">{NOTICE}</div><div class="part">{BODY.partition("</p>")[2]}</div></div>""",
-    "furniture within": f"""<article><h1>The headline</h1><div class="ad-slot">{NOTICE}</div><script>a = "</p><p>"</script>
-        {BODY}<p hidden>{NOTICE}</p><div>{LINKS}</div><form><label>Mail</label><input></form><!-- <p>old</p> --></article>""",
+    "furniture within": f"""<article><h1>The headline</h1><div class="ad-slot">{NOTICE}</div>
+        <script>a = "</p><p>"</script>{BODY}<p hidden>{NOTICE}</p><div>{LINKS}</div>
+        <form><label>Mail</label><input></form><!-- <p>old</p> --></article>""",
     "bare": STORY,
 }
 
@@ -86,7 +90,7 @@ def test_hostile_markup_takes_linear_time(unit):
     assert "kept" in extract(f"<article><p>kept</p>{unit * 50_000}")
 
 
-_PIECES = ["<p>", "</p>", "<div>", "</div>", "<a href=x>", "</a>", "<li>", "<td>", "<nav>", "<h1>", "<main>", "w", " ", "<"]
+_PIECES = [*"<p> </p> <div> </div> </a> <li> <td> <nav> <h1> <main> < w".split(), "<a href=x>", " "]
 
 
 @given(st.lists(st.sampled_from(_PIECES), max_size=30))
@@ -107,7 +111,7 @@ def test_sample_pages_give_exactly_their_article(spark):
 
 def test_odd_and_no_pages(spark, tmp_path):
     long = [prose(number) for number in range(5000)]
-    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>😀"), (3, "u", "<p>".join(long)), (4, "u", "x"), (4, "u", "x")]
+    rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>😀"), (3, "u", "<p>".join(long)), *[(4, "u", "x")] * 2]
     for name, pages in [("odd", rows), ("none", [])]:
         with_clashing_columns(frame(spark, pages, PAGE), "text").write.parquet(f"{tmp_path}/{name}/pages.parquet")
     found = tuples(page_texts(spark, f"{tmp_path}/odd"), "page_id", "text", "n_chars")

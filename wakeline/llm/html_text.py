@@ -5,12 +5,14 @@ children have the greatest sum of densities. The lowest density on the path from
 threshold that any further part of the article must reach.
 
 Density alone can't tell a long reader comment from a short article. So text that the page itself declares to be
-furniture weighs like link text and is never returned, and what it declares to be its article is favoured.
+furniture, or lays out as a thread of posts, weighs like link text and is never returned. What it declares to be its
+article, or sets under its headline, is favoured.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -19,10 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName
-from wakeline.llm.html_tree import CONTAINERS, LISTS, Node, read_page
+from wakeline.llm.html_tree import CONTAINERS, HEADINGS, LISTS, Node, read_page
 
-# How many times over a density sum counts within a declared article or main part, or beside the headline.
+# How many times over a density sum counts within a declared article or main part, or around or right under a headline.
 DECLARED_WEIGHT = 4
+# How many lines, such as author and date, may stand between a headline and the article, and how long such a line is.
+BYLINES = 2
+BYLINE_CHARS = 60
 # A subtree that is unlike the article's densest one needs this share of its density sum to be part of the article.
 FURTHER_PART_SHARE = 0.5
 # The formula's logarithm degenerates on a page without links, so each counts as having at least this share of them.
@@ -63,6 +68,7 @@ class _Page:
     def __init__(self, nodes: list[Node]):
         self.nodes = nodes
         self.chars = self._totals([len(node.text) for node in nodes])
+        self.lines_before = [0, *accumulate(bool(node.text) for node in nodes)]
         self.excluded, self.declared = self._read_declarations()
         lines = [(node, self.excluded[place] and bool(node.text)) for place, node in enumerate(nodes)]
         self.link_chars = self._totals([len(node.text) if out else node.link_chars for node, out in lines])
@@ -79,7 +85,7 @@ class _Page:
     def article_parts(self) -> list[int]:
         """The subtrees that make up the article."""
         nodes, headlines = self.nodes, self._headlines()
-        merit = self._merits({nodes[place].parent for place in headlines})
+        merit = self._merits(headlines)
         densest = list(range(len(nodes)))
         for place in reversed(range(1, len(nodes))):
             parent = nodes[place].parent
@@ -134,6 +140,7 @@ class _Page:
         mains = self._totals([node.kind == "main" for node in nodes])
         headlines = self._totals([node.tag == "h1" for node in nodes])
         paragraphs = self._totals([node.tag == "p" for node in nodes])
+        posts = self._posts(headlines)
         excluded, declared = [False] * len(nodes), [False] * len(nodes)
         for place, node in enumerate(nodes[1:], 1):
             declared[place] = declared[node.parent] or node.kind in ("article", "main")
@@ -145,21 +152,43 @@ class _Page:
             elif node.kind == "header":
                 is_furniture = not declared[place]
             else:
-                is_furniture = node.kind in ("furniture", "comments", "hidden")
+                is_furniture = node.kind in ("furniture", "comments", "hidden") or place in posts
             excluded[place] = excluded[node.parent] or is_furniture
         return excluded, declared
 
     def _headlines(self) -> list[int]:
         return [place for place, node in enumerate(self.nodes) if node.tag == "h1" and self.density[place]]
 
-    def _merits(self, beside_headline: set[int]) -> list[float]:
+    def _posts(self, headlines: list[int]) -> set[int]:
+        """Containers of one make that stand side by side after the article's text has begun, each under a byline."""
+        nodes, siblings = self.nodes, defaultdict(list)
+        lines = [node for node in nodes if node.text]
+        headline = next((place for place, node in enumerate(nodes) if node.tag == "h1"), len(nodes))
+        begun = next((place for place in range(headline, len(nodes)) if nodes[place].tag == "p"), len(nodes))
+        for place, node in enumerate(nodes):
+            if node.tag in CONTAINERS or node.tag == "li" and node.classes:
+                siblings[node.parent, node.tag, node.classes].append(place)
+
+        def is_post(place: int) -> bool:
+            first, end = self.lines_before[place], self.lines_before[nodes[place].end]
+            if place < begun or headlines[place] or end - first < 2 or len(lines[first].text) > BYLINE_CHARS:
+                return False
+            byline, body = (nodes[line.parent] for line in lines[first : first + 2])
+            stands_out = lines[first].links or (byline.tag, byline.classes) != (body.tag, body.classes)
+            return bool(stands_out) and byline.tag not in HEADINGS and nodes[place].tag != "td"
+
+        return {place for alike in siblings.values() if len(alike) > 1 and all(map(is_post, alike)) for place in alike}
+
+    def _merits(self, headlines: list[int]) -> list[float]:
         """The weighted density sums of the nodes that can be an article, which a single paragraph or list can't."""
-        return [
-            self.density_sum[place] * (DECLARED_WEIGHT if self.declared[place] or place in beside_headline else 1)
-            if node.tag in CONTAINERS or not place
-            else 0.0
-            for place, node in enumerate(self.nodes)
-        ]
+        around = {self.nodes[place].parent for place in headlines}
+        under = {self.lines_before[self.nodes[place].end] + gap for place in headlines for gap in range(BYLINES + 1)}
+
+        def merit(place: int) -> float:
+            favoured = self.declared[place] or place in around or self.lines_before[place] in under
+            return self.density_sum[place] * (DECLARED_WEIGHT if favoured else 1)
+
+        return [merit(place) if node.tag in CONTAINERS or not place else 0.0 for place, node in enumerate(self.nodes)]
 
     def _continues(self, place: int, core: int) -> bool:
         """Whether a node is a sibling of the same make, like the next section."""

@@ -46,12 +46,13 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 # The tags, ARIA roles, and words in classes and ids, by which a page says that an element isn't its article.
 FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "label", "menu", "nav", "select", "svg", "template"}
-FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar"}
-FURNITURE_ROLES |= {"navigation", "search"}
+FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu"}
+FURNITURE_ROLES |= {"menubar", "navigation", "search"}
 FURNITURE_WORDS = {
     *("breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pager", "pagination", "toolbar", "topbar"),
     *("colophon", "copyright", "foot", "footer", "masthead"),
-    *("aside", "popular", "rail", "recommended", "related", "share", "sharing", "side", "sidebar", "social", "trending"),
+    *("aside", "popular", "rail", "recommended", "related", "side", "sidebar", "trending"),
+    *("share", "sharing", "social"),
     *("alert", "banner", "consent", "cookie", "cookies", "disclaimer", "gdpr", "modal", "notice", "popup"),
     *("ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "promo", "sponsor", "sponsored"),
     *("login", "newsletter", "signup", "subscribe"),
@@ -82,7 +83,7 @@ class Node:
 
 def read_page(markup: str) -> list[Node]:
     tree = _TreeBuilder()
-    position = 1 if markup.startswith("﻿") else 0
+    position = 1 if markup.startswith("\ufeff") else 0
     while found := _MARKUP.search(markup, position):
         tree.add_text(markup[position : found.start()])
         position, tag = found.end(), (found["tag"] or "").lower()
