@@ -44,7 +44,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     sources = Counter(row["source"] for row in mixed.values())
     assert min(sources["a"], sources["b"]) >= 28 and 110 <= sources["hot"] <= 150
     assert encoded.keys() == mixed.keys()
-    assert all(row["lossless"] and row["ids"][-1] == 2 and row["n_tokens"] == len(row["ids"]) for row in encoded.values())
+    for row in encoded.values():
+        assert row["lossless"] and row["ids"][-1] == 2 and row["n_tokens"] == len(row["ids"])
 
 
 def test_sample_corpus(spark):

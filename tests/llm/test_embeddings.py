@@ -43,7 +43,8 @@ def test_range_join_across_cells_and_tiles(spark, as_if_large, min_cosine, cell_
     # In four dimensions many links cross the borders of cells.
     crowd = (np.array(scattered(120, 4, 1)) * 0.08 + [1, 0, 0, 0]).astype(np.float32).tolist()
     vectors = [*scattered(500, 4, 0), *crowd, *[crowd[0]] * 200, *scattered(40, 2, 2), *UNUSABLE * 2]
-    vectors += [[0.0] * 4, [0.0] * 4, [], [], [3.0, 0.0, -0.0, 0.0], [6.0, 0.0, 0.0, 0.0], [2.0**120] * 4, [2.0**-140] * 4]
+    vectors += [[0.0] * 4, [0.0] * 4, [], [], [3.0, 0.0, -0.0, 0.0], [6.0, 0.0, 0.0, 0.0]]
+    vectors += [[2.0**120] * 4, [2.0**-140] * 4]
     labels = [0, 0, 0, 0, 1, 1, None]
     rows = [(7 * number - 100, vector, labels[number % 7]) for number, vector in enumerate(vectors)]
     embeddings = with_clashing_columns(

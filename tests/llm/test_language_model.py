@@ -95,7 +95,7 @@ def test_sample_documents(spark):
 def test_no_training_texts_and_null_ids(spark):
     model = train_language_model(documents_of(spark, []))
     rows = frame(spark, [(None, "a b"), (1, None), (1, None)], "doc_id bigint, text string")
-    assert tuples(model.score(rows)) == [(1, 1, 0, 0.0, 0.0, 1.0), (1, 1, 0, 0.0, 0.0, 1.0), (None, 3, 0, 0.0, 0.0, 1.0)]
+    assert tuples(model.score(rows)) == [*[(1, 1, 0, 0.0, 0.0, 1.0)] * 2, (None, 3, 0, 0.0, 0.0, 1.0)]
     assert model.score(documents_of(spark, [])).isEmpty()
 
 

@@ -93,7 +93,8 @@ def test_query_matches_its_sql(spark, as_if_large, tmp_path):
 def test_repeated_rows_null_ids_and_other_columns(spark):
     other = "A line that one document has thrice"
     rows = [*[(1, f"{BANNER}\n{other}")] * 3, (2, BANNER), (3, BANNER), (4, None), (None, BANNER)]
-    documents = with_clashing_columns(frame(spark, rows, "doc_id int, text string"), "key", "lost", "n_lines", "document")
+    plain = frame(spark, rows, "doc_id int, text string")
+    documents = with_clashing_columns(plain, "key", "lost", "n_lines", "document")
     found = dedup_lines(documents)
     assert found.columns == [*documents.columns, "n_dropped"]
     assert tuples(found, "doc_id", "text", "n_lines", "lost") == [
@@ -120,7 +121,8 @@ def test_any_history_equals_a_fresh_index(spark, tmp_path):
     for action, documents in history:
         index = LineIndex(spark, f"{tmp_path}/line index", shards=2)
         getattr(index, action)(documents_of(spark, documents))
-        indexed = indexed | documents if action == "insert" else {n: t for n, t in indexed.items() if n not in documents}
+        others = {number: text for number, text in indexed.items() if number not in documents}
+        indexed = others | documents if action == "insert" else others
         assert dict(tuples(index.scrub(documents_of(spark, texts)), "doc_id", "text")) == plain_scrub(indexed, texts)
 
     index.delete(documents_of(spark, texts))

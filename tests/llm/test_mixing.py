@@ -50,7 +50,8 @@ def test_one_period_repeats_the_simulation(quotas):
 
 
 def test_mix_by_number_ends_when_a_source_runs_out(spark):
-    documents = with_clashing_columns(corpus(spark, {"a": 40, "b": 7, "c": 30, "left out": 5}), "slot", "size", "document")
+    sizes = {"a": 40, "b": 7, "c": 30, "left out": 5}
+    documents = with_clashing_columns(corpus(spark, sizes), "slot", "size", "document")
     mixed = mix_documents(documents, Mixture({"a": 0.5, "b": 0.3, "c": 0.2}), block_size=1, size=F.lit(1))
     planned = ["abc"[lane] for lane in plain_schedule([5, 3, 2], 40)]
     eighth_b = [slot for slot, source in enumerate(planned) if source == "b"][7]
@@ -78,7 +79,8 @@ def test_tempered_weights_rein_in_a_hot_source_and_pool_tiny_ones(spark):
     documents = corpus(spark, {"hot": 3200, "a": 300, "b": 300, "c": 198, "tiny": 1, None: 1})
     mixture = Mixture.tempered(documents, size=F.lit(1))
     damped = [1000 * 3.2**0.5, 300, 300, 200]
-    assert [*map(mixture.weights.get, ["hot", "a", "b"]), mixture.others] == [int(1e5 * n / sum(damped)) for n in damped]
+    weights = [*map(mixture.weights.get, ["hot", "a", "b"]), mixture.others]
+    assert weights == [int(1e5 * size / sum(damped)) for size in damped]
     kept = Counter(row["source"] for row in records(mix_documents(documents, mixture, block_size=1, size=F.lit(1))))
     assert kept["hot"] == pytest.approx(damped[0], abs=15) and kept["a"] == kept["b"] == 300 and kept["c"] >= 197
 

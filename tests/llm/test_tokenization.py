@@ -20,7 +20,7 @@ from wakeline.llm.queries import piece_round_trip
 from wakeline.llm.tokenization import DEFAULT_MODEL, decode_ids, encode_texts, load_model
 
 # Fragments whose merges overlap or tie.
-FRAGMENTS = [" ", "  ", " " * 15, "▁", "a", "aa", "th", "the", "ing", "e", "=", "==", "-", ".", "\n", "é", "漢", "😀", "𐍈", "0"]
+FRAGMENTS = [" ", "  ", " " * 15, "aa", "th", "the", "ing", "==", *"▁ae=-.\né漢😀𐍈0"]
 
 
 @pytest.fixture(scope="module")

@@ -101,8 +101,9 @@ def test_a_hot_domain_with_a_long_history(spark, as_if_large):
         latest = {entry[0]: entry for entry in earlier}.values()
         return any(action == "block" and (end is None or time < end) for *_, action, _, end in latest)
 
-    visits = [(dice.choice(["hot.example"] * 8 + ["cold.example", "x.example"]), dice.randrange(300)) for _ in range(900)]
-    cases = [(f"http://{host}/{number % 50}", time, is_blocked(host, time)) for number, (host, time) in enumerate(visits)]
+    hosts = ["hot.example"] * 8 + ["cold.example", "x.example"]
+    visits = [(dice.choice(hosts), dice.randrange(50), dice.randrange(300)) for _ in range(900)]
+    cases = [(f"http://{host}/{page}", time, is_blocked(host, time)) for host, page, time in visits]
     assert_verdicts(spark, entries, cases + cases[:1] * 400)
 
 

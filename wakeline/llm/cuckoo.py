@@ -22,7 +22,7 @@ class CuckooFilter:
     table: np.ndarray
     """A power of two of buckets, each of ``SLOTS`` tags. Zero is an empty slot."""
     stash: np.ndarray
-    """The members that found no slot, so that an insertion never fails. Below ``MAX_LOAD`` it is nearly always empty."""
+    """The members that found no slot, so that an insertion never fails. It is rarely needed below ``MAX_LOAD``."""
 
     @classmethod
     def with_room_for(cls, members: int) -> CuckooFilter:

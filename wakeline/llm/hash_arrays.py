@@ -57,7 +57,8 @@ class HashTable:
         found = np.zeros((len(hashes), self.width), np.int64)
         for shard, positions in groups(shard_of(hashes, self.shards)):
             if arrays := self.arrays.get(shard):
-                found[positions] = arrays["rows"].reshape(-1, self.width).take(_codes(arrays, hashes[positions]), axis=0)
+                rows = arrays["rows"].reshape(-1, self.width)
+                found[positions] = rows.take(_codes(arrays, hashes[positions]), axis=0)
         return found.T
 
 

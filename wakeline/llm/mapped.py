@@ -1,6 +1,6 @@
 """NumPy arrays that one task stores in a shared folder and any task can map into memory.
 
-All workers of a machine share the mapped pages, which take no heap and never pass through the driver.
+All workers of a machine share the mapped pages, which take no heap and need no broadcast.
 """
 
 from __future__ import annotations

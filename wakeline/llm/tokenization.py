@@ -43,7 +43,7 @@ def encode_texts(
 
 
 def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the text that each row's ``ids`` are ``decoded`` to. Nulls count as empty, and an unknown id fails the job."""
+    """Add the text that each row's ``ids`` are ``decoded`` to. Nulls count as empty; an unknown id fails the job."""
     return _with_columns(rows, F.col("ids"), lambda ids: [model.decode(ids)], {"decoded": "string"})
 
 

@@ -82,7 +82,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.max_by(rule, weight).alias("rule"))
     )
     rows = captures.select("url", "fetched_at", F.struct("*").alias("capture"))
-    judged = balanced_join(rows, verdicts, ["url", "fetched_at"], [F.col("capture").cast("string")], "left")
+    judged = balanced_join(rows, verdicts, ["url", "fetched_at"], [F.spark_partition_id()], "left")
     blocked = F.col("rule.action").eqNullSafe("block")
     capture = F.col("capture").withField("blocked", blocked).withField("rule", F.col("rule"))
     return judged.select(capture.alias("capture")).select("capture.*")
