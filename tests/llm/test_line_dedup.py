@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -127,17 +126,16 @@ def test_any_history_equals_a_fresh_index(spark, tmp_path):
 
     index.delete(documents_of(spark, texts))
     assert index.repeated_lines().isEmpty()
-    newest = max(Path(index.folder).glob("step-*"))
-    assert [map_arrays(str(file))["table"].any() for file in newest.glob("arrays/*.arrow")] == [False, False]
+    assert [map_arrays(file)["table"].any() for file in index.filter_files().values()] == [False, False]
 
 
-def test_unused_index_and_unfinished_change(spark, tmp_path, monkeypatch):
+def test_an_unfinished_change_is_unseen_until_the_next_completes_it(spark, tmp_path, monkeypatch):
     index, documents = LineIndex(spark, str(tmp_path), shards=2), documents_of(spark, [BANNER] * 3)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(LineIndex, "_refilter", lambda *_: 1 / 0)
+        patch.setattr(LineIndex, "_refiltered", lambda *_: 1 / 0)
         index.insert(documents)
     assert tuples(index.scrub(documents), "n_dropped") == [(0,), (0,), (0,)]
-    index.insert(documents)
-    assert tuples(index.repeated_lines(), "documents", "keeper") == [(3, 2)]
+    index.insert(documents_of(spark, {7: BANNER}))
+    assert tuples(index.repeated_lines(), "documents", "keeper") == [(4, 7)]
     with pytest.raises(ValueError, match="other settings"):
         LineIndex(spark, str(tmp_path), min_documents=5, shards=2)

@@ -7,7 +7,8 @@ The index has three parts:
 - Sharded *cuckoo filters* hold the keys that are repeated often enough to go. Workers map them and test each line where
   its text is scanned, so only the few lines that pass are looked up in the counts, which have the last word.
 
-Each insertion or deletion writes what it changes to a new folder, which counts once it is complete.
+An insertion or deletion looks up and writes only the keys that it touches. It counts once its last table is written, and
+one that stopped before is completed by the next.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.batches import bytes_of, groups, sliced_by_text
@@ -27,18 +28,16 @@ from wakeline.llm.cuckoo import SLOTS, CuckooFilter
 from wakeline.llm.mapped import map_arrays, store_arrays
 from wakeline.operators.joins import balanced_join
 from wakeline.session import parallelism
-from wakeline.storage import Folder, materialize, new_folder, scratch_folder
+from wakeline.sinks.keyed import KeyedTable, Ledger
+from wakeline.sources.schemas import ddl
+from wakeline.storage import Folder, materialize, scratch_folder
 
 KEY_BYTES = 16
 MAX_SHARDS = 4096
 
-_TABLES = {
-    "references": "key binary, doc_id bigint, weight bigint",
-    "counts": "key binary, documents bigint, keeper bigint, was_repeated boolean, step int",
-    "filters": "shard int, file string, members bigint, room bigint, step int",
-}
-_HELD = "doc_id bigint, key binary"
-_COMPLETE = "_COMPLETE"
+_HELD = {"doc_id": "bigint", "key": "binary"}
+_COUNT = {"key": "binary", "documents": "bigint", "keeper": "bigint", "was_repeated": "boolean"}
+_FILTER = {"shard": "int", "file": "string", "members": "bigint", "room": "bigint"}
 
 
 def dedup_lines(documents: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
@@ -50,9 +49,9 @@ def dedup_lines(documents: DataFrame, min_chars: int = 20, min_documents: int =
     return index.scrub(documents)
 
 
-@dataclass(frozen=True)
+@dataclass
 class LineIndex:
-    """The line index in ``folder``. It takes one writer at a time, and its settings are fixed by its first change.
+    """The line index in ``folder``. It takes one writer at a time, and its settings are fixed when it is made.
 
     Texts are split at line feeds. A line's key is a 128-bit digest of the line without ASCII white space at its ends
     and with A-Z in lower case; a line that is then shorter than ``min_chars`` code points has none. A key is repeated
@@ -67,25 +66,38 @@ class LineIndex:
     shards: int = 256
 
     def __post_init__(self) -> None:
-        stored = [name for name in Folder(self.spark, self.folder).names() if name.startswith("_settings")]
-        if stored and stored != [self._settings]:
-            raise ValueError(f"the index in {self.folder} was made with other settings: {stored[0]}")
+        spark, folder = self.spark, self.folder
+        settings = f"chars{self.min_chars}-documents{self.min_documents}-shards{self.shards}"
+        if (stored := Folder(spark, folder).remember("_settings-", settings)) != settings:
+            raise ValueError(f"the index in {folder} was made with other settings: {stored}")
+        weighted = {**_HELD, "weight": "bigint"}
+        self._references = Ledger(spark, f"{folder}/references", weighted, _HELD, sorted_by="doc_id")
+        self._counts = KeyedTable(spark, f"{folder}/counts", _COUNT, ["key"], sorted_by="key")
+        self._repeated = KeyedTable(spark, f"{folder}/repeated", _COUNT, ["key"])
+        self._filters = KeyedTable(spark, f"{folder}/filters", _FILTER, ["shard"])
+        self._arrays = Folder(spark, f"{folder}/arrays").uri()
 
     def insert(self, documents: DataFrame) -> None:
         """Index rows of ``doc_id`` and ``text``, in place of any text that their ids had before.
 
         Rows that share an id count as one document, and rows without an id as none.
         """
-        added = self._keys_of(documents).distinct().withColumn("weight", F.lit(1).cast("bigint"))
-        self._apply(_netted(added.unionByName(self._withdrawn(documents))) if self._steps() else added)
+        self._complete_last_change()
+        added = self._keys_of(documents).distinct().withColumn("weight", F.lit(1))
+        self._apply(added.unionByName(self._withdrawn(documents)) if self._filters.exists() else added)
 
     def delete(self, documents: DataFrame) -> None:
         """Forget the documents with these ``doc_id``s, as if they had never been inserted. Unknown ids do nothing."""
+        self._complete_last_change()
         self._apply(self._withdrawn(documents))
 
     def repeated_lines(self) -> DataFrame:
         """``key``, ``documents`` and ``keeper`` of every repeated key."""
-        return self._repeated(self._steps())
+        return self._repeated.read(before=self._next_tag()).drop("was_repeated")
+
+    def filter_files(self) -> dict[int, str]:
+        """The current filter of each shard that has one."""
+        return {row.shard: f"{self._arrays}/{row.file}" for row in self._filters.read().collect()}
 
     def scrub(self, documents: DataFrame) -> DataFrame:
         """Take the repeated lines out of ``text``, except in their keepers. The rows need not be in the index.
@@ -94,8 +106,7 @@ class LineIndex:
         of those names. A null or empty text is one empty line and stays as it is, and a row without an id loses
         nothing. The index holds no text, so scrubbing the originals again after a deletion brings lines back.
         """
-        filters = {shard: self._uri(entry.file) for shard, entry in self._filters(self._steps()).items()}
-        suspects = materialize(self._keys_of(documents, filters))
+        suspects = materialize(self._keys_of(documents, self.filter_files()))
         confirmed = balanced_join(suspects, self.repeated_lines(), ["key"], ["doc_id"]).where("doc_id != keeper")
         losses = materialize(confirmed.groupBy("doc_id").agg(F.collect_set("key").alias("lost")))
         rows = documents.select("doc_id", F.struct("*").alias("document")).join(losses, "doc_id", "left")
@@ -105,64 +116,43 @@ class LineIndex:
             document = document.withField(name, F.col("outcome")[name])
         return scrubbed.select(document.alias("document")).select("document.*")
 
-    @property
-    def _settings(self) -> str:
-        return f"_settings-chars{self.min_chars}-documents{self.min_documents}-shards{self.shards}"
-
-    def _uri(self, path: str) -> str:
-        return f"{Folder(self.spark, self.folder).uri()}/{path}"
-
-    def _steps(self) -> list[str]:
-        """The names of the complete folders."""
-        folder = Folder(self.spark, self.folder)
-        return [name for name in folder.names() if name.startswith("step-") and folder.has(f"{name}/{_COMPLETE}")]
-
-    def _read(self, table: str, steps: list[str]) -> DataFrame:
-        return self.spark.read.schema(_TABLES[table]).parquet(*[f"{self.folder}/{step}/{table}" for step in steps])
-
     def _keys_of(self, documents: DataFrame, filters: Mapping[int, str] | None = None) -> DataFrame:
         rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna()
-        return rows.mapInArrow(partial(_held_keys, min_chars=self.min_chars, shards=self.shards, files=filters), _HELD)
+        find = partial(_held_keys, min_chars=self.min_chars, shards=self.shards, files=filters)
+        return rows.mapInArrow(find, ddl(_HELD))
 
     def _withdrawn(self, documents: DataFrame) -> DataFrame:
         """References that cancel those of the given ids."""
-        stored = self._read("references", self._steps()).join(documents.select("doc_id").distinct(), "doc_id")
-        return _netted(stored).withColumn("weight", -F.col("weight"))
+        held = self._references.lookup(materialize(documents.select("doc_id")), ["doc_id"])
+        return held.withColumn("weight", -F.col("weight"))
 
-    def _repeated(self, steps: list[str]) -> DataFrame:
-        is_repeated = F.col("documents") >= self.min_documents
-        # The row with which a key ceases to be repeated must be read too, since it outdates the earlier ones.
-        return _newest(self._read("counts", steps).where(is_repeated | F.col("was_repeated"))).where(is_repeated)
+    def _next_tag(self) -> str:
+        return f"change{self._filters.version() + 1}"
 
-    def _filters(self, steps: list[str]) -> dict[int, Row]:
-        """The newest filter of each shard that has one."""
-        newest = self._read("filters", steps).groupBy("shard").agg(F.max_by(F.struct("*"), "step"))
-        return dict(newest.collect()) if steps else {}
+    def _complete_last_change(self) -> None:
+        if self._references.newest_tag() == self._next_tag():
+            self._apply(self._references.read())
 
     def _apply(self, references: DataFrame) -> None:
-        """Store references with a ``weight`` of 1 or -1, and bring the counts and the filters up to date."""
-        earlier = self._steps()
-        path = new_folder(self.spark, f"step-{len(earlier):06}", self.folder)
-        step = path.rpartition("/")[2]
-        references.write.parquet(f"{path}/references")
-        self._recount(earlier, step).withColumn("step", F.lit(len(earlier))).write.parquet(f"{path}/counts")
-        self._refilter(earlier, step).withColumn("step", F.lit(len(earlier))).write.parquet(f"{path}/filters")
-        Folder(self.spark, self.folder).touch(self._settings)
-        Folder(self.spark, path).touch(_COMPLETE)
-
-    def _recount(self, earlier: list[str], step: str) -> DataFrame:
-        """The new counts of the keys that a step touches."""
-        moves = self._read("references", [step]).groupBy("key")
-        if not earlier:
-            counts = moves.agg(F.sum("weight").alias("documents"), F.max("doc_id").alias("keeper"))
-            return counts.withColumn("was_repeated", F.lit(False))
+        """Add references with a ``weight`` of 1 or -1. A table that has this change already returns what it stored."""
+        tag, is_repeated = self._next_tag(), F.col("documents") >= self.min_documents
+        counts = self._recounted(self._references.append(references, tag), tag)
+        counts = self._counts.append(counts.withColumn("deleted", F.col("documents") == 0), tag)
+        repeated = counts.where(is_repeated | F.col("was_repeated")).withColumn("deleted", ~is_repeated)
+        crossings = self._repeated.append(repeated, tag).where("deleted OR NOT was_repeated")
+        self._filters.append(self._refiltered(crossings), tag)
+
+    def _recounted(self, references: DataFrame, tag: str) -> DataFrame:
+        """The new counts of the keys whose references change."""
         came, went = (F.max(F.when(F.col("weight") == weight, F.col("doc_id"))) for weight in (1, -1))
-        moves = materialize(moves.agg(F.sum("weight").alias("moved"), came.alias("came"), went.alias("went")))
-        before = _newest(self._read("counts", earlier).join(moves, "key", "left_semi"))
+        moves = references.groupBy("key").agg(F.sum("weight").alias("moved"), came.alias("came"), went.alias("went"))
+        if not self._filters.exists():
+            return moves.selectExpr("key", "moved AS documents", "came AS keeper", "false AS was_repeated")
+        moves = materialize(moves)
+        before = self._counts.candidates(moves, ["key"], before=tag)
         moves = materialize(moves.join(before, "key", "left").fillna({"documents": 0}))
-        # Only a key whose keeper has left needs its references read.
-        orphaned = moves.where("went = keeper").select("key")
-        holders = _netted(balanced_join(self._read("references", [*earlier, step]), orphaned, ["key"], ["doc_id"]))
+        # Only a key that outlives its keeper needs its references read.
+        holders = self._references.candidates(moves.where("went = keeper AND documents + moved > 0"), ["key"])
         return moves.join(holders.groupBy("key").agg(F.max("doc_id").alias("heir")), "key", "left").select(
             "key",
             F.expr("documents + moved AS documents"),
@@ -170,43 +160,30 @@ class LineIndex:
             (F.col("documents") >= self.min_documents).alias("was_repeated"),
         )
 
-    def _refilter(self, earlier: list[str], step: str) -> DataFrame:
+    def _refiltered(self, crossings: DataFrame) -> DataFrame:
         """Insert and remove the keys that crossed the threshold. A shard that outgrows its filter gets a larger one."""
         shard = F.pmod(F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("bigint"), self.shards).cast("int")
-        change = (F.col("documents") >= self.min_documents).cast("int") - F.col("was_repeated").cast("int")
-        changes = self._read("counts", [step]).select("key", shard.alias("shard"), change.alias("change"))
-        changes = changes.where("change != 0")
-        filters = self._filters(earlier)
+        changes = crossings.select("key", shard.alias("shard"), F.expr("IF(deleted, -1, 1) AS change"))
+        filters, arrays = self._filters.read().collect(), self._arrays
         growth = dict(changes.groupBy("shard").sum("change").collect()) if filters else {}
-        outgrown = {number for number, old in filters.items() if old.members + growth.get(number, 0) > old.room}
+        outgrown = {old.shard for old in filters if old.members + growth.get(old.shard, 0) > old.room}
         if outgrown:
             # A filter has forgotten most of each key, so a larger one is filled from the counts.
-            members = self._repeated([*earlier, step]).select("key", shard.alias("shard"), F.lit(1).alias("change"))
+            members = self._repeated.read().select("key", shard.alias("shard"), F.lit(1).alias("change"))
             is_outgrown = F.col("shard").isin(outgrown)
             changes = changes.where(~is_outgrown).unionByName(members.where(is_outgrown))
-        kept = {number: (self._uri(old.file), old.members) for number, old in filters.items() if number not in outgrown}
-        target = self._uri(f"{step}/arrays")
+        kept = {old.shard: (f"{arrays}/{old.file}", old.members) for old in filters if old.shard not in outgrown}
 
         def update(rows: pa.Table) -> pa.Table:
-            number, change = rows["shard"][0].as_py(), rows["change"].to_numpy()
-            file, members = kept.get(number, (None, 0))
+            change, hashes = rows["change"].to_numpy(), _filter_hashes(rows["key"].combine_chunks())
+            file, members = kept.get(rows["shard"][0].as_py(), (None, 0))
             cuckoo = _open_filter(file, writable=True) if file else CuckooFilter.with_room_for(len(rows))
-            hashes = _filter_hashes(rows["key"].combine_chunks())
             cuckoo.remove(hashes[change < 0])
             cuckoo.insert(hashes[change > 0])
-            name = store_arrays(target, {"table": cuckoo.table.ravel(), "stash": cuckoo.stash})
-            entry = {"file": [f"{step}/arrays/{name}"], "members": [members + int(change.sum())], "room": [cuckoo.room]}
-            return pa.table({"shard": rows["shard"][:1], **entry})
-
-        return changes.groupBy("shard").applyInArrow(update, "shard int, file string, members bigint, room bigint")
-
-
-def _netted(references: DataFrame) -> DataFrame:
-    return references.groupBy("doc_id", "key").agg(F.sum("weight").alias("weight")).where("weight != 0")
-
+            name = store_arrays(arrays, {"table": cuckoo.table.ravel(), "stash": cuckoo.stash})
+            return pa.table([rows["shard"][:1], [name], [members + change.sum()], [cuckoo.room]], list(_FILTER))
 
-def _newest(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(*[F.max_by(name, "step").alias(name) for name in ("documents", "keeper")])
+        return changes.groupBy("shard").applyInArrow(update, ddl(_FILTER))
 
 
 def _line_key(line: bytes, min_chars: int) -> bytes | None:
