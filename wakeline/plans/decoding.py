@@ -102,7 +102,7 @@ def _first_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and from when to when, each top-level field occurs with each JSON type on the metric topics."""
     source = ParquetSource(spark, data_dir)
-    topics = [source.to_decode(topic).withColumn("topic", F.lit(topic)) for topic in METRIC_TOPICS]
+    topics = [source.topic(topic).withColumn("topic", F.lit(topic)) for topic in METRIC_TOPICS]
     objects = parse_messages(reduce(DataFrame.unionByName, topics)).where("is_object")
     profile = materialize(
         top_level_fields(objects, ["topic", *MESSAGE_ORDER])
