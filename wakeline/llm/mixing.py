@@ -36,7 +36,7 @@ Weight = int | float | Fraction
 
 @dataclass(frozen=True)
 class Mixture:
-    """Relative weights by source. All sources that aren't named, a null one too, count as one with weight ``others``."""
+    """Relative weights by source. Those that aren't named, a null one too, count as one of weight ``others``."""
 
     weights: Mapping[str, Weight]
     others: Weight = 0
@@ -140,7 +140,10 @@ def mix_documents(
     pieces = schedule_blocks(documents, mixture, block_size, size, seed)
     places = materialize(pieces.where("in_mix AND start = 0").select("doc_id", "slot", "offset"))
     rows = documents.select("doc_id", F.struct("*").alias("document"))
-    return rows.join(places, "doc_id").orderBy("slot", "offset").select("document.*")
+    # Slots are equally full, so equal ranges of them make even partitions, and no pass is needed to sample the order.
+    parts, slots = parallelism(documents.sparkSession), (places.agg(F.max("slot")).first()[0] or 0) + 1
+    mixed = rows.join(places, "doc_id").repartitionById(parts, F.expr(f"int(slot * {parts} div {slots})"))
+    return mixed.sortWithinPartitions("slot", "offset").select("document.*")
 
 
 def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
