@@ -7,8 +7,8 @@ The index has three parts:
 - Sharded *cuckoo filters* hold the keys that are repeated often enough to go. Workers map them and test each line where
   its text is scanned, so only the few lines that pass are looked up in the counts, which have the last word.
 
-An insertion or deletion looks up and writes only the keys that it touches. It counts once its last table is written, and
-one that stopped before is completed by the next.
+An insertion or deletion looks up and writes only the keys that it touches. It counts once its last table is written,
+and one that stopped before is completed by the next.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.batches import bytes_of, groups, sliced_by_text
 from wakeline.llm.cuckoo import SLOTS, CuckooFilter
+from wakeline.llm.decisions import with_decisions
 from wakeline.llm.mapped import map_arrays, store_arrays
 from wakeline.operators.joins import balanced_join
 from wakeline.session import parallelism
@@ -109,7 +110,7 @@ class LineIndex:
         suspects = materialize(self._keys_of(documents, self.filter_files()))
         confirmed = balanced_join(suspects, self.repeated_lines(), ["key"], ["doc_id"]).where("doc_id != keeper")
         losses = materialize(confirmed.groupBy("doc_id").agg(F.collect_set("key").alias("lost")))
-        rows = documents.select("doc_id", F.struct("*").alias("document")).join(losses, "doc_id", "left")
+        rows = with_decisions(documents, losses, "left")
         scrubbed = rows.select("document", _without_lines("document.text", "lost", self.min_chars).alias("outcome"))
         document = F.col("document")
         for name in ("text", "n_lines", "n_dropped"):

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.llm.decisions import with_decisions
 from wakeline.session import parallelism
 from wakeline.storage import materialize
 
@@ -139,10 +140,9 @@ def mix_documents(
     """The rows of the documents that begin within the mix, whole, with all their columns and in the mix's order."""
     pieces = schedule_blocks(documents, mixture, block_size, size, seed)
     places = materialize(pieces.where("in_mix AND start = 0").select("doc_id", "slot", "offset"))
-    rows = documents.select("doc_id", F.struct("*").alias("document"))
     # Slots are equally full, so equal ranges of them make even partitions, and no pass is needed to sample the order.
     parts, slots = parallelism(documents.sparkSession), (places.agg(F.max("slot")).first()[0] or 0) + 1
-    mixed = rows.join(places, "doc_id").repartitionById(parts, F.expr(f"int(slot * {parts} div {slots})"))
+    mixed = with_decisions(documents, places).repartitionById(parts, F.expr(f"int(slot * {parts} div {slots})"))
     return mixed.sortWithinPartitions("slot", "offset").select("document.*")
 
 

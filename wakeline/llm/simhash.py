@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from wakeline.functions.columns import ColumnOrName
 from wakeline.llm.components import LINK, connected_components, stars
+from wakeline.llm.decisions import with_decisions
 from wakeline.operators.joins import balanced_join
 from wakeline.storage import materialize
 
@@ -69,12 +70,19 @@ def simhash_components(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """One row for each of the ``simhash_components``: that of its smallest id, with all its columns."""
-    components = simhash_components(documents, shingle_words, radius)
-    kept = materialize(components.where("doc_id = component_id").select("doc_id"))
-    rows = documents.select("doc_id", F.struct("*").alias("document")).join(kept, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    return rows.withColumn("copy", copy).where("copy = 1").select("document.*")
+    """One row for each of the ``simhash_components``: that of its smallest id, with all its columns.
+
+    Of the rows of a repeated id, the one with the first text stays.
+    """
+    components = simhash_components(documents, shingle_words, radius).where(F.isnotnull("doc_id"))
+    ids = components.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.count("*").alias("copies"))
+    affected = materialize(ids.where("NOT stays OR copies > 1"))
+    kept = with_decisions(documents.where(F.isnotnull("doc_id")), affected, "left_anti")
+    if not (repeated := affected.where("stays")).isEmpty():
+        copy = F.row_number().over(Window.partitionBy("document.doc_id").orderBy("document.text"))
+        copies = with_decisions(documents, repeated, "left_semi").withColumn("copy", copy)
+        kept = kept.union(copies.where("copy = 1").drop("copy"))
+    return kept.select("document.*")
 
 
 def covering_masks(radius: int, within: int = ALL_BITS) -> list[int]:
@@ -118,7 +126,7 @@ def _buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Compare each member with the next, the one after and so on, in all buckets at once, and keep a spanning forest."""
+    """Compare each member with the next, the one after and so on, in all buckets at once. Keep a spanning forest."""
     for batch in batches:
         fingerprints, nodes = (column.to_numpy() for column in batch["members"].flatten().flatten())
         fingerprints = fingerprints.view(np.uint64)
