@@ -15,7 +15,7 @@ from tests.odd_shop import topic_of, write_tables
 from tests.support import frame, messages_of, records, sql_records, tuples
 from wakeline.functions.json import field
 from wakeline.functions.times import parse_time
-from wakeline.operators.decode import LENIENT, JsonFormat, check_messages, decode, parse_messages
+from wakeline.operators.decode import LENIENT, JsonFormat, check_messages, decode, parse_messages, with_texts
 from wakeline.operators.schemaless import stamp_objects
 from wakeline.plans.decoding import (
     change_envelope_decode,
@@ -81,8 +81,10 @@ def test_corrupted_objects_are_judged_as_a_strict_parser_would(spark, rng):
         except ValueError:
             return False
 
-    judged = tuples(parse_messages(messages_of(spark, [corrupted() for _ in range(500)])), "payload", "is_object")
-    assert [(text, is_object(text)) for text, _ in judged] == judged
+    messages = messages_of(spark, [corrupted() for _ in range(500)])
+    for parsed in (parse_messages(messages), with_texts(messages, ["beta.gamma", "delta"])):
+        judged = tuples(parsed, "payload", "is_object")
+        assert [(text, is_object(text)) for text, _ in judged] == judged
 
 
 def test_integer_fields(spark):

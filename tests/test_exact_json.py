@@ -21,7 +21,7 @@ from wakeline.streaming.windows import window_fold_stream
 
 LONG_NAME, LONG_NUMBER = "n" * 50_001, "7" * 1100
 AWKWARD = f'"huge":1e400,"fine":1.234567890123456789e18,"{LONG_NAME}":{LONG_NUMBER}'
-DEPTHS = [1, 4, 5, 9, 1000]
+DEPTHS = [1, 4, 5, 6, 9, 1000]
 
 INTEGERS = {
     "9007199254740993e0": 9007199254740993,
@@ -82,7 +82,8 @@ def test_appended_documents_keep_every_other_field(spark, topic):
     others = [f'"deep":{nested(depth)},{AWKWARD}' for depth in DEPTHS for _ in range(2)]
     payloads = [f'{{{kept},"{name}":1}}' for kept, name in zip(others, ["time", "t\\u0069me"] * len(DEPTHS))]
     found = append_documents_stream(spark, topic(GAUGE_TOPIC, payloads))
-    assert tuples(found, "msg_offset", "doc") == list(enumerate(f'{{{kept},"time":1741392000}}' for kept in others))
+    documents = [f'{{{kept},"time":1741392000}}' for kept in others]
+    assert dict(tuples(found, "msg_offset", "doc")) == dict(enumerate(documents))
     assert set(tuples(found, "field_count", "replaced_time")) == {(5, True)}
 
 
@@ -120,4 +121,4 @@ def test_leaves_and_profiles_at_any_depth(spark, topic):
             f"/{LONG_NAME}": ("number", None, None),
         }
     profile = tuples(json_field_profile(spark, data_dir), "field_name", "kind", "messages")
-    assert profile == [("deep", "array", 5), *[(name, "number", 5) for name in ("fine", "huge", LONG_NAME)]]
+    assert profile == [("deep", "array", 6), *[(name, "number", 6) for name in ("fine", "huge", LONG_NAME)]]

@@ -1,30 +1,32 @@
 """Exact access to the fields of JSON objects, as column expressions.
 
 Spark's own JSON functions accept trailing text, pass numbers through doubles, and give up on deep nesting and on long
-numbers and names. So a message is only checked and cut into its top-level fields, each of which keeps its own text.
+numbers and names. So a message is only checked and cut into fields, each of which keeps its own JSON text.
 
-``members`` gives those fields as one string in which two control characters, which JSON can't hold raw, mark where each
-name and each value begins. ``field`` takes one value from there, still as JSON, and the other functions read such a
-value. If an object repeats a name, its last value counts.
+``fields`` gives those of some known names. ``members`` gives all top-level ones, as one string in which two control
+characters, which JSON can't hold raw, mark where each name and each value begins. Either reads an ordinary message
+once, with one pattern. The other functions work on what they give. If an object repeats a name, its last value counts.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName, as_column
 
-# The tokens of RFC 8259. The quantifiers are possessive, so that matching takes linear time and no stack.
-SPACE = r"[ \t\n\r]*+"
-STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
-SCALAR = rf"{STRING}|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null"
+# The tokens of RFC 8259. Groups repeat possessively, so that matching needs no stack.
+SPACE = r"[ \t\n\r]*"
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
+STRING = rf'"{_UNESCAPED}(?:"|(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})++")'
+SCALAR = rf"{STRING}|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null"
 
-# Values nested up to this deep are matched by one pattern. Deeper ones are walked token by token, to the same result.
-PATTERN_DEPTH = 4
+# Values nested up to this deep are matched by a pattern. Deeper ones are walked token by token, to the same result.
+PATTERN_DEPTH = 5
 
 # JSON's grammar as a stack machine. A key is what is expected and the next token, with s for a string and n for any
 # other scalar; its value is what is expected instead. V is a value, O and A the inside of a new object or array, M and
@@ -44,41 +46,76 @@ def value_pattern(depth: int = PATTERN_DEPTH) -> str:
     if not depth:
         return f"(?:{SCALAR})"
     inner = value_pattern(depth - 1)
-    array = rf"\[{SPACE}(?:{inner}{SPACE}(?:,{SPACE}(?!\])|(?=\])))*+\]"
-    record = rf"\{{{SPACE}(?:{STRING}{SPACE}:{SPACE}{inner}{SPACE}(?:,{SPACE}(?!\}})|(?=\}})))*+\}}"
+    array = rf"\[{SPACE}(?:{inner}{SPACE}(?:,{SPACE}+(?!\])|(?=\])))*+\]"
+    record = _object_of(f"{STRING}{SPACE}:{SPACE}{inner}")
     return f"(?:{SCALAR}|{array}|{record})"
 
 
-def members(column: str) -> Column:
-    """The top-level fields of a text that is exactly one JSON object; null for any other text.
+def fields(column: str, paths: Sequence[str]) -> Column:
+    """The JSON text at each dotted path, null if absent, as a struct. That is null unless the text is one JSON object.
 
     This is a generator of one row. Filters can't be pushed through it, so the text is read once however often the
     result is used.
     """
-    member = rf'(?:\A{SPACE}\{{|(?!\A),){SPACE}("[^"\\\x00-\x1f]*+"){SPACE}:{SPACE}({value_pattern()}){SPACE}'
+    groups: list[str] = []
+    whole = _capturing_object([path.split(".") for path in paths], groups)
+    # The last group holds the closing brace only if the whole text has matched.
+    pattern = rf"(?s)\A(?:{SPACE}{whole}(?={SPACE}\z)(?<=(\}})))?.*"
+    captured = _VALUE.join(f"${number + 1}" for number in [len(groups), *map(groups.index, paths)])
+    matched = ", ".join(f"'{path}', IF(parts[{n}] = '', NULL, parts[{n}])" for n, path in enumerate(paths, 1))
+    walked = ", ".join(f"'{path}', {_walked_field('marked', path.split('.'))}" for path in paths)
+    return F.expr(
+        f"""explode(transform(
+            array(split(regexp_replace({column}, r'{pattern}', '{captured}'), '{_VALUE}')),
+            parts -> IF(parts[0] = '}}', named_struct({matched}), transform(
+                array({_walked_members(column)}), marked -> nvl2(marked, named_struct({walked}), NULL))[0])))"""
+    )
+
+
+def members(column: str) -> Column:
+    """All top-level fields of a text that is exactly one JSON object, else null. A generator like ``fields``."""
+    member = rf'(?:\A{SPACE}\{{|(?!\A),){SPACE}("{_UNESCAPED}"){SPACE}:{SPACE}({value_pattern()}){SPACE}'
     # Whatever isn't such a member swallows the rest of the text and leaves a last mark without a value.
-    pattern = rf"(?s)\G(?:{member}(?:(?=,)|\}}{SPACE}\z)|.++|\A)"
+    pattern = rf"(?s)\G(?:{member}(?:(?=,)|\}}{SPACE}\z)|.+|\A)"
     return F.expr(
-        rf"""explode(transform(
+        f"""explode(transform(
             array(regexp_replace({column}, r'{pattern}', '{_NAME}$1{_VALUE}$2')),
-            marked -> CASE
-                WHEN NOT endswith(marked, '{_VALUE}') THEN marked
-                WHEN {column} RLIKE r'\A{SPACE}\{{' AND contains({column}, '}}') THEN {_walked_members(column)}
-            END))"""
+            marked -> IF(endswith(marked, '{_VALUE}'), {_walked_members(column)}, marked)))"""
     )
 
 
-def _walked_members(column: str) -> str:
-    """SQL for the ``members`` of any text that begins with a brace, however it nests and whatever its names escape.
+def _capturing_object(paths: list[list[str]], groups: list[str], prefix: str = "") -> str:
+    """A pattern for an object with a group for each path and each of their parents, which are listed in ``groups``."""
+    labels = {path[0]: re.escape(json.dumps(path[0], ensure_ascii=False)) for path in paths}
+    choices = []
+    for name, label in labels.items():
+        groups.append(prefix + name)
+        below = [path[1:] for path in paths if path[0] == name and path[1:]]
+        value = f"{_capturing_object(below, groups, f'{prefix}{name}.')}|{SCALAR}" if below else value_pattern(1)
+        choices.append(f"{label}{SPACE}:{SPACE}({value})")
+    choices.append(f'(?!{"|".join(labels.values())})"{_UNESCAPED}"{SPACE}:{SPACE}{value_pattern()}')
+    return _object_of(f"(?:{'|'.join(choices)})")
+
+
+def _object_of(member: str) -> str:
+    return rf'\{{{SPACE}(?:{member}{SPACE}(?:,{SPACE}(?=")|(?=\}})))*+\}}'
+
+
+def _walked_members(text: str) -> str:
+    """SQL for the ``members`` of any text, however it nests and whatever its names escape.
 
     It runs the tokens through ``_GRAMMAR`` and notes where each top-level member ends. A token that doesn't fit makes
     the stack null.
     """
     rules = ", ".join(f"'{key}', '{value}'" for key, value in _GRAMMAR.items())
     kind = """CASE WHEN startswith(token, '"') THEN 's' WHEN contains('{}[],:', token) THEN token ELSE 'n' END"""
-    name = f"from_json('[' || tokens[ends[n] + 1] || ']', 'array<string>', map('maxStringLen', '{_ANY_LENGTH}'))"
-    return rf"""transform(
-        array(regexp_extract_all({column}, r'(?s)\G{SPACE}(?:({SCALAR}|[{{}}\[\],:])|.++)')),
+    spelled = "tokens[ends[n] + 1]"
+    unescaped = f"from_json('[' || {spelled} || ']', 'array<string>', map('maxStringLen', '{_ANY_LENGTH}'))"
+    name = rf"IF(contains({spelled}, '\\'), btrim(to_json({unescaped}), '[]'), {spelled})"
+    # A text that isn't in braces gives one empty token, and so does the rest of one that breaks off.
+    token = rf"(?s)\G(?:(?:(?!\A)|(?={SPACE}\{{.*\}}{SPACE}\z)){SPACE}({SCALAR}|[{{}}\[\],:]){SPACE}|.+)"
+    return f"""transform(
+        array(regexp_extract_all({text}, r'{token}')),
         tokens -> aggregate(
             tokens,
             struct(binary('V') AS stack, 0 AS place, array(0) AS ends),
@@ -89,41 +126,53 @@ def _walked_members(column: str) -> str:
                 IF(walk.stack = binary('M'), walk.ends || array(walk.place), walk.ends) AS ends),
             walk -> IF(walk.stack = binary(''), transform(array(walk.ends), ends -> array_join(
                 transform(slice(ends, 2, size(ends)), (after, n) -> concat(
-                    '{_NAME}', btrim(to_json({name}), '[]'),
+                    '{_NAME}', {name},
                     '{_VALUE}', array_join(transform(sequence(ends[n] + 3, after - 1), at -> tokens[at]), ''))),
                 ''))[0], NULL)))[0]"""
 
 
-def field(fields: ColumnOrName, name: str) -> Column:
-    """The JSON text of one of the ``members``; null if it is absent."""
-    fields, label = as_column(fields), _label(name)
-    return F.when(fields.contains(label), F.substring_index(F.substring_index(fields, label, -1), _NAME, 1))
+def _walked_field(marked: str, path: list[str]) -> str:
+    value = _field_sql(marked, path[0])
+    if not path[1:]:
+        return value
+    return f"transform(array({_walked_members(value)}), child -> {_walked_field('child', path[1:])})[0]"
+
+
+def _field_sql(marked: str, name: str) -> str:
+    label = f"r'{_label(name)}'"
+    from_value = f"substring_index({marked}, {label}, -1)"
+    return f"IF(contains({marked}, {label}), substring_index({from_value}, '{_NAME}', 1), NULL)"
+
+
+def field(marked: str, name: str) -> Column:
+    """The JSON text of one of the ``members`` in a column; null if it is absent."""
+    return F.expr(_field_sql(marked, name))
 
 
-def entries(fields: ColumnOrName) -> Column:
+def entries(marked: ColumnOrName) -> Column:
     """The ``members`` as an array of ``name`` and ``value``, both as JSON text."""
     patterns = {"name": f"{_NAME}([^{_VALUE}]*+)", "value": f"{_VALUE}([^{_NAME}]*+)"}
-    return F.arrays_zip(*[F.regexp_extract_all(fields, F.lit(each)).alias(part) for part, each in patterns.items()])
+    return F.arrays_zip(*[F.regexp_extract_all(marked, F.lit(each)).alias(part) for part, each in patterns.items()])
 
 
-def outline(fields: ColumnOrName) -> Column:
+def outline(marked: ColumnOrName) -> Column:
     """The ``members`` with each value cut to its first character, which is enough for ``kind_of``."""
-    return F.regexp_replace(fields, f"({_VALUE}.)[^{_NAME}]*+", "$1")
+    return F.regexp_replace(marked, f"({_VALUE}.)[^{_NAME}]*+", "$1")
 
 
-def field_count(fields: ColumnOrName) -> Column:
-    return F.octet_length(fields) - F.octet_length(F.replace(fields, F.lit(_NAME)))
+def field_count(marked: ColumnOrName) -> Column:
+    return F.octet_length(marked) - F.octet_length(F.replace(marked, F.lit(_NAME)))
 
 
-def with_integer(fields: ColumnOrName, name: str, value: Column) -> Column:
+def with_integer(marked: ColumnOrName, name: str, value: Column) -> Column:
     """The ``members`` with one field set to an integer. The others keep their order and their text."""
-    others = F.regexp_replace(fields, f"{re.escape(_label(name))}[^{_NAME}]*+", "")
+    others = F.regexp_replace(marked, f"{re.escape(_label(name))}[^{_NAME}]*+", "")
     return F.concat(others, F.lit(_label(name)), value.cast("string"))
 
 
-def as_object(fields: ColumnOrName) -> Column:
+def as_object(marked: ColumnOrName) -> Column:
     """The ``members`` as JSON on one line. Line breaks can only stand between tokens."""
-    text = F.substring(fields, 2, int(_ANY_LENGTH))
+    text = F.substring(marked, 2, int(_ANY_LENGTH))
     for old, new in {_NAME: ",", _VALUE: ":", "\n": "", "\r": ""}.items():
         text = F.replace(text, F.lit(old), F.lit(new))
     return F.concat(F.lit("{"), text, F.lit("}"))
@@ -146,7 +195,8 @@ def exact_string(value: ColumnOrName) -> Column:
     """A JSON string, unescaped; null for any other type."""
     value = as_column(value)
     unescaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", {"maxStringLen": _ANY_LENGTH})[0]
-    return F.when(value.startswith('"'), F.when(value.contains("\\"), unescaped).otherwise(F.btrim(value, F.lit('"'))))
+    unquoted = F.substr(value, F.lit(2), F.length(value) - 2)
+    return F.when(value.startswith('"'), F.when(value.contains("\\"), unescaped).otherwise(unquoted))
 
 
 def exact_integer(value: ColumnOrName, sql_type: str = "bigint") -> Column:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import json
-from wakeline.functions.columns import ColumnOrName, any_of, names_where
+from wakeline.functions.columns import any_of, names_where
 from wakeline.functions.times import check_time_format, parse_time
 from wakeline.sources.schemas import MESSAGE_ID, MESSAGE_ORDER, METRIC_EVENT, Columns, pick
 
@@ -59,13 +60,15 @@ def without_read_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.drop("msg_key").withColumn("payload", F.when(~F.col("is_object"), F.col("payload")))
 
 
-def with_nested(parsed: DataFrame, name: str, column: str) -> DataFrame:
-    """Add as ``column`` the members of the object in the field ``name``; null if there is no such object."""
-    return parsed.withColumn(column, json.field("members", name)).withColumn(column, json.members(f"`{column}`"))
+def with_texts(messages: DataFrame, paths: Iterable[str]) -> DataFrame:
+    """Add ``is_object``, and the struct ``texts`` with the JSON at each dotted path of the payload."""
+    found = messages.withColumn("texts", json.fields("payload", list(paths)))
+    return found.withColumn("is_object", F.isnotnull("texts"))
 
 
-def typed(value: ColumnOrName, sql_type: str, time_format: str = "SQL") -> Column:
-    """A field's JSON text as ``sql_type``; null if it is absent, null or unreadable."""
+@cache
+def typed(value: str, sql_type: str, time_format: str = "SQL") -> Column:
+    """A field's JSON text as ``sql_type``; null if it is absent, null or unreadable. Built once for all batches."""
     if sql_type == "string":
         return json.lenient_string(value)
     if sql_type in INTEGER_TYPES:
@@ -75,35 +78,33 @@ def typed(value: ColumnOrName, sql_type: str, time_format: str = "SQL") -> Colum
     return json.lenient_string(value).try_cast(sql_type)
 
 
-def with_fields(parsed: DataFrame, schema: Columns, time_format: str = "SQL") -> DataFrame:
-    """Add each declared top-level field to parsed messages, ``typed``."""
-    # The generator keeps filters on the typed fields from cutting the same text out again and again.
-    texts = F.inline(F.array(F.struct(*[json.field("members", name).alias(name) for name in schema])))
-    return parsed.select("*", texts).withColumns({name: typed(name, schema[name], time_format) for name in schema})
+def with_fields(messages: DataFrame, schema: Columns, time_format: str = "SQL") -> DataFrame:
+    """``with_texts`` for the declared top-level fields, and each of them ``typed`` as a column."""
+    values = {name: typed(f"texts.`{name}`", sql_type, time_format) for name, sql_type in schema.items()}
+    return with_texts(messages, schema).withColumns(values)
 
 
 def check_messages(messages: DataFrame, schema: Columns, time_format: str = "SQL") -> DataFrame:
     """Add the declared fields, ``missing_fields`` and a ``verdict``: malformed, bad_value, missing_field or ok."""
-    unreadable = any_of(
-        F.isnull(name) & (json.field("members", name) != "null") for name in schema if schema[name] != "string"
-    )
-    missing = names_where({name: json.field("members", name).isNull() for name in schema})
+    texts = F.col("texts")
+    unreadable = any_of(F.isnull(name) & (texts[name] != "null") for name in schema if schema[name] != "string")
+    missing = names_where({name: texts[name].isNull() for name in schema})
     verdict = (
         F.when(~F.col("is_object"), "malformed")
         .when(unreadable, "bad_value")
         .when(F.col("missing_fields") != "", "missing_field")
         .otherwise("ok")
     )
-    decoded = with_fields(parse_messages(messages), schema, time_format)
+    decoded = with_fields(messages, schema, time_format)
     return decoded.withColumn("missing_fields", F.when(F.col("is_object"), missing)).withColumn("verdict", verdict)
 
 
 def read_messages(messages: DataFrame, schema: Columns, json_format: JsonFormat) -> DataFrame:
-    """Every message, parsed and with its declared fields. One that the format doesn't pass stops the job."""
+    """Every message with ``is_object`` and its declared fields. One that the format doesn't pass stops the job."""
     if json_format.ignore_errors:
-        return with_fields(parse_messages(messages), schema, json_format.time_format)
-    checked = check_messages(messages, schema, json_format.time_format)
-    return require(checked, json_format.passes(F.col("verdict")), F.col("verdict")).drop("verdict", "missing_fields")
+        return with_fields(messages, schema, json_format.time_format).drop("texts")
+    checked = check_messages(messages, schema, json_format.time_format).drop("texts", "missing_fields")
+    return require(checked, json_format.passes(F.col("verdict")), F.col("verdict")).drop("verdict")
 
 
 def decode(messages: DataFrame, schema: Columns, json_format: JsonFormat) -> DataFrame:

@@ -8,30 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import json
-from wakeline.operators.decode import parse_messages, with_nested
+from wakeline.operators.decode import with_texts
 from wakeline.sources.schemas import MESSAGE_ORDER
 
 OPS = ("r", "c", "u", "d")
+IMAGES = ("before", "after")
 
 
-def read_envelopes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def read_envelopes(messages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each message that has a payload, with ``table_name``, ``pos`` and its ``events``, null if it isn't valid.
 
     An event is an ``op``, an ``id`` and the image as ``row_json``. An update that changes the id has two: a delete of
-    the old id and an insert of the new one. ``keep`` may name ``before`` and ``after``, the images' members.
+    the old id and an insert of the new one. Given paths to read ``also``, the result has their ``texts``.
     """
-    parts = parse_messages(messages.where("payload IS NOT NULL"))
-    for name in ("source", "before", "after"):
-        parts = with_nested(parts, name, name)
-    texts = {
-        "op": json.field("members", "op"),
-        "table_name": json.field("source", "table"),
-        "before_id": json.field("before", "id"),
-        "after_id": json.field("after", "id"),
-    }
-    values = [json.exact_string(text).alias(name) for name, text in texts.items()]
-    position = json.exact_integer(json.field("source", "pos")).alias("pos")
-    parts = parts.select("*", F.inline(F.array(F.struct(*values, position))))
+    strings = {"op": "op", "table_name": "source.table", "before_id": "before.id", "after_id": "after.id"}
+    found = with_texts(messages.where("payload IS NOT NULL"), [*strings.values(), "source.pos", *IMAGES, *also])
+    parts = found.select(
+        "*",
+        *[json.exact_string(F.col("texts")[path]).alias(name) for name, path in strings.items()],
+        json.exact_integer(F.col("texts")["source.pos"]).alias("pos"),
+    )
     op = F.col("op")
     image_id = F.when(op == "d", F.col("before_id")).when(op.isin(*OPS), F.col("after_id"))
     valid = F.col("is_object") & F.isnotnull("table_name") & F.isnotnull("pos") & image_id.isNotNull()
@@ -41,7 +37,8 @@ def read_envelopes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .when(rekeyed, F.array(_event(F.lit("d"), "before"), _event(F.lit("c"), "after")))
         .otherwise(F.array(_event(op, "after")))
     )
-    return parts.select(*MESSAGE_ORDER, "payload", "table_name", "pos", F.when(valid, events).alias("events"), *keep)
+    kept = [*MESSAGE_ORDER, "payload", "table_name", "pos", *(["texts"] if also else [])]
+    return parts.select(*kept, F.when(valid, events).alias("events"))
 
 
 def change_events(envelopes: DataFrame) -> DataFrame:
@@ -54,4 +51,4 @@ def invalid_envelopes(envelopes: DataFrame) -> DataFrame:
 
 
 def _event(op: Column, image: str) -> Column:
-    return F.struct(op.alias("op"), F.col(f"{image}_id").alias("id"), json.field("members", image).alias("row_json"))
+    return F.struct(op.alias("op"), F.col(f"{image}_id").alias("id"), F.col(f"texts.{image}").alias("row_json"))

@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NUMBER_PLACES = 6
 
-_HAS_CHILDREN = rf"\A[{{\[]{json.SPACE}[^}}\]]"
+_HAS_CHILDREN = rf"\A[{{\[]{json.SPACE}+[^}}\]]"
 _STEP = re.compile(rf"({json.STRING}){json.SPACE}:|({json.SCALAR}|[{{\[]{json.SPACE}[}}\]])|([{{}}\[\],])")
 
 

@@ -16,7 +16,7 @@ from wakeline.operators.decode import (
     parse_messages,
     readings,
     require,
-    with_nested,
+    with_texts,
     without_read_payloads,
 )
 from wakeline.operators.envelopes import change_events, invalid_envelopes, read_envelopes
@@ -63,11 +63,8 @@ def json_timestamp_decode(
     spark: SparkSession, data_dir: str, *, topic: str = CHANGE_TOPIC, path: str = "after.utime"
 ) -> DataFrame:
     """The string at ``path`` of each message that has one, read under the SQL and under the ISO-8601 format."""
-    objects = parse_messages(ParquetSource(spark, data_dir).to_decode(topic))
-    *parents, name = path.split(".")
-    for parent in parents:
-        objects = with_nested(objects, parent, "members")
-    texts = objects.select(*MESSAGE_ID, json.exact_string(json.field("members", name)).alias("raw_text"))
+    objects = with_texts(ParquetSource(spark, data_dir).to_decode(topic), [path])
+    texts = objects.select(*MESSAGE_ID, json.exact_string(F.col("texts")[path]).alias("raw_text"))
     times = {"sql_time": parse_time("raw_text", "SQL"), "iso_time": parse_time("raw_text", "ISO-8601")}
     return texts.where("raw_text IS NOT NULL").distinct().withColumns(times)
 

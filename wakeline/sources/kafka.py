@@ -9,10 +9,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.json import field as json_field
 from wakeline.functions.times import TIME_FORMATS, from_epoch_micros
 from wakeline.operators.decode import typed
-from wakeline.operators.envelopes import invalid_envelopes, read_envelopes
+from wakeline.operators.envelopes import IMAGES, invalid_envelopes, read_envelopes
 from wakeline.sources.jdbc import Database
 from wakeline.sources.schemas import CHANGE_TOPIC, MESSAGE_ORDER, SourceTable, conform
 
@@ -97,14 +96,15 @@ def as_log(messages: DataFrame, table: SourceTable) -> DataFrame:
     def forms(sql_type: str) -> list[str]:
         return list(TIME_FORMATS) if sql_type == "timestamp_ntz" else ["SQL"]
 
-    envelopes = read_envelopes(messages, keep=["before", "after"]).where(F.col("table_name") == table.name)
+    paths = [f"{image}.{name}" for image in IMAGES for name in table.fields]
+    envelopes = read_envelopes(messages, also=paths).where(F.col("table_name") == table.name)
     images = {}
     for column, image in (("old_row", "before"), ("new_row", "after")):
         values = [
-            F.coalesce(*[typed(json_field(image, name), sql_type, form) for form in forms(sql_type)]).alias(name)
+            F.coalesce(*[typed(f"texts.`{image}.{name}`", sql_type, form) for form in forms(sql_type)]).alias(name)
             for name, sql_type in table.fields.items()
         ]
-        images[column] = F.when(F.isnotnull(image), F.struct(*values))
+        images[column] = F.when(F.col(f"texts.{image}").startswith("{"), F.struct(*values))
     changes = envelopes.withColumns(images).selectExpr("pos", "msg_time", "old_row", "new_row", "inline(events)")
     log = changes.selectExpr(
         "pos AS seq",

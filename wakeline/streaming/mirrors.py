@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import json
 from wakeline.operators.changelog import as_writes, latest_per_key
-from wakeline.operators.decode import parse_messages, spread
+from wakeline.operators.decode import spread, with_texts
 from wakeline.operators.envelopes import change_events, invalid_envelopes, read_envelopes
 from wakeline.session import concurrently
 from wakeline.sinks.indexes import ITEMS_MIRROR, USERS_MIRROR, Mirror
@@ -117,14 +117,14 @@ class ChangeTopicMirror(TopicJob):
 
     def result(self) -> DataFrame:
         tables = [table.read().withColumn("table_name", F.lit(name)) for name, table in self.tables.items()]
-        rows = parse_messages(reduce(DataFrame.unionByName, tables).withColumnRenamed("row_json", "payload"))
+        rows = with_texts(reduce(DataFrame.unionByName, tables).withColumnRenamed("row_json", "payload"), ROUTED_FIELDS)
         return rows.select("table_name", "id", "pos", *[_exact_field(*field) for field in ROUTED_FIELDS.items()])
 
 
 def _exact_field(name: str, sql_type: str) -> Column:
     if sql_type == "string":
-        return json.exact_string(json.field("members", name)).alias(name)
-    return json.exact_integer(json.field("members", name), sql_type).alias(name)
+        return json.exact_string(f"texts.{name}").alias(name)
+    return json.exact_integer(f"texts.{name}", sql_type).alias(name)
 
 
 def users_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:

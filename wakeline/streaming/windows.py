@@ -17,7 +17,7 @@ from wakeline.functions import json
 from wakeline.functions.columns import wide
 from wakeline.functions.times import plus_seconds
 from wakeline.operators.changelog import signed_rows
-from wakeline.operators.decode import read_messages, spread, without_read_payloads
+from wakeline.operators.decode import parse_messages, read_messages, spread
 from wakeline.operators.folds import (
     WINDOW_KEY,
     WINDOW_SECONDS,
@@ -51,7 +51,7 @@ from wakeline.streaming.job import MetricJob
 _WINDOW = {"resource_id": "string", "metric": "string", "window_start": "timestamp_ntz"}
 _PARENT_WINDOW = {"parent_id": "string", "metric": "string", "window_start": "timestamp_ntz"}
 _POSITION = pick(MESSAGE, MESSAGE_ORDER)
-_OPENER = {"resource": "string", "parent_id": "string", "members": "string"}
+_OPENER = {"resource": "string", "parent_id": "string", "payload": "string"}
 
 
 @dataclass(kw_only=True)
@@ -87,7 +87,7 @@ class WindowFold(MetricJob):
         self.quarantine = Quarantine(self.spark, self.output, self.name)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        decoded = without_read_payloads(read_messages(spread(batch), METRIC_EVENT, self.json_format))
+        decoded = read_messages(spread(batch), METRIC_EVENT, self.json_format).drop("msg_key")
         with cached(in_windows(decoded, self.window_seconds)) as messages:
             events = messages.where("is_object AND value IS NOT NULL")
             touched, arrived, _ = concurrently(
@@ -115,7 +115,7 @@ class WindowFold(MetricJob):
     def _documents(self, steps: DataFrame, touched: DataFrame, tag: str) -> DataFrame:
         folds = steps.groupBy(*WINDOW_KEY).agg(F.max_by("accumulator", "step_no").cast("bigint").alias("value"))
         openers = _first_per_window(touched.unionByName(self.openers.lookup(touched, WINDOW_KEY, before=tag)))
-        folded = join_null_safe(openers, folds, WINDOW_KEY).withColumns(
+        folded = parse_messages(join_null_safe(openers, folds, WINDOW_KEY)).withColumns(
             {
                 "members": json.with_integer("members", "value", F.col("value")),
                 "window_end": plus_seconds("window_start", self.window_seconds),
