@@ -114,7 +114,7 @@ class Ngrams:
 
 
 def _store_order(parcels: DataFrame, length: int, shards: int, folder_uri: str) -> DataFrame:
-    """Total and store each shard. Receipts of higher orders are passed on, so that one job can do all orders."""
+    """Total and store one shard per task. Receipts of higher orders are passed on, so that one job does all orders."""
 
     def store(rows: pa.Table) -> pa.Table:
         output = rows.filter(rows["receipt"].is_valid()).cast(_PARCEL).to_batches()
@@ -127,7 +127,7 @@ def _store_order(parcels: DataFrame, length: int, shards: int, folder_uri: str)
                 output.extend(shorter.parcels(shards) for shorter in ngrams.shorter())
         return pa.Table.from_batches(output, _PARCEL)
 
-    return parcels.groupBy("shard").applyInArrow(store, PARCEL)
+    return parcels.repartitionById(shards, "shard").groupBy("shard").applyInArrow(store, PARCEL)
 
 
 def _bytes_by_significance(column: np.ndarray) -> np.ndarray:
