@@ -25,7 +25,7 @@ def tokens_of(text: str | None) -> list[str]:
 
 
 class PlainModel:
-    def __init__(self, texts: list[str | None], order: int):
+    def __init__(self, texts: list[str | None], order: int, drop_singletons: bool = False):
         self.order = order
         self.counts = {order: Counter(ngram for text in texts for ngram in self.ngrams(text))}
         for length in range(order - 1, 0, -1):
@@ -36,6 +36,8 @@ class PlainModel:
             y = n[1] / max(1, n[1] + 2 * n[2])
             found = [c - (c + 1) * y * n[c + 1] / n[c] if n[c] and n[4] else 0 for c in (1, 2, 3)]
             self.discounts[length] = [0, *found] if min(found) > 0 else [0, 0.5, 1, 1.5]
+            if drop_singletons and length > 1:
+                self.discounts[length][1] = 1
             for ngram, count in counts.items():
                 self.totals[ngram[:-1]] += count
                 self.freed[ngram[:-1]] += self.discounts[length][min(count, 3)]
@@ -92,6 +94,18 @@ def test_sample_documents(spark):
     assert sum(row["score"] - row["base_score"] for row in found if row["held_out"]) > 0
 
 
+def test_without_singletons_the_model_is_smaller_and_still_a_distribution(spark, tmp_path):
+    training, texts = [prose(number, 400) for number in range(40)], [prose(1, 400), prose(99), "ka unseen"]
+    sizes = []
+    for name, drop in [("full", False), ("small", True)]:
+        model = train_language_model(documents_of(spark, training), 3, f"{tmp_path}/{name}", drop_singletons=drop)
+        sizes.append(sum(file.stat().st_size for file in (tmp_path / name / "arrays").iterdir()))
+    plain = PlainModel(training, 3, drop_singletons=True)
+    assert sum(plain.probability(("ka", "lo", *word)) for word in [*plain.counts[1], ["unseen"]]) == pytest.approx(1)
+    scores = [score for _, score in tuples(model.score(documents_of(spark, texts)), "doc_id", "score")]
+    assert scores == pytest.approx(list(map(plain.score, texts)), rel=1e-9) and sizes[1] < 0.5 * sizes[0]
+
+
 def test_no_training_texts_and_null_ids(spark):
     model = train_language_model(documents_of(spark, []))
     rows = frame(spark, [(None, "a b"), (1, None), (1, None)], "doc_id bigint, text string")

@@ -25,7 +25,7 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def store_shard(folder_uri: str, hashes: np.ndarray, values: Sequence[np.ndarray], tail_bits: int = 32) -> str:
     """Store rising, distinct hashes with their columns of ``values``, and return the file's name.
 
-    With 32 ``tail_bits``, about one lookup in a billion finds another hash's values, at any size. With 64, none does.
+    With 32 ``tail_bits``, a few lookups in a billion find another hash's values, at any size. With 64, none does.
     """
     lead_bits = max(1, (len(hashes) // MAX_MEAN_BUCKET).bit_length())
     buckets, tails = _split(hashes, lead_bits, tail_bits)
@@ -42,7 +42,7 @@ def store_shard(folder_uri: str, hashes: np.ndarray, values: Sequence[np.ndarray
 
 @dataclass(frozen=True)
 class HashTable:
-    """A mapped table. Shards without entries have no arrays."""
+    """A mapped table. Shards without entries need no arrays."""
 
     arrays: Mapping[int, Mapping[str, np.ndarray]]
     shards: int
@@ -56,7 +56,7 @@ class HashTable:
         """The columns of values for the hashes; zeros where one is absent."""
         found = np.zeros((len(hashes), self.width), np.int64)
         for shard, positions in groups(shard_of(hashes, self.shards)):
-            if arrays := self.arrays.get(shard):
+            if (arrays := self.arrays.get(shard)) and len(arrays["tails"]):
                 rows = arrays["rows"].reshape(-1, self.width)
                 found[positions] = rows.take(_codes(arrays, hashes[positions]), axis=0)
         return found.T

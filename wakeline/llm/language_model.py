@@ -7,7 +7,7 @@ distinct words that precede it,
     p(word | context) = (c - discount(c) + freed(context) * p(word | shorter context)) / total(context)
 
 where ``freed`` is the sum of the discounts within the context. Below single words lies the uniform distribution over
-the vocabulary and one unknown word. No n-gram is pruned and no number is rounded.
+the vocabulary and one unknown word. The model stores exact counts, and by default every n-gram.
 """
 
 from __future__ import annotations
@@ -43,13 +43,20 @@ _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double, per
 
 
 def train_language_model(
-    documents: DataFrame, order: int = 3, folder: str | None = None, shard_rows: int = 1_000_000
+    documents: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    shard_rows: int = 1_000_000,
+    drop_singletons: bool = False,
 ) -> LanguageModel:
     """Count every whole ``text`` and store the model in a new ``folder``, by default until the application ends.
 
     A task holds one shard of about ``shard_rows`` n-grams, at some 150 bytes each, and a scoring worker maps all
     shards. Raise it with the corpus, so that there are no more than a few thousand. A null text counts as empty and a
     repeated row as often as it occurs. A model of no texts knows only the unknown word.
+
+    With ``drop_singletons``, n-grams of several words give up the whole of a count of one, and so needn't be stored.
+    The model is then a fraction of the size, and its probabilities still add up to one.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -60,7 +67,9 @@ def train_language_model(
     vocabulary = _Table.of(spark.read.parquet(f"{folder}/vocabulary").collect(), arrays)
     shards = max(math.ceil(vocabulary.total / shard_rows), MIN_SHARDS)
     parcels = texts.mapInArrow(partial(_count_ngrams, vocabulary=vocabulary, order=order, shards=shards), PARCEL)
-    store_counts(parcels, order, shards, arrays).withColumn("shards", F.lit(shards)).write.parquet(f"{folder}/orders")
+    receipts = store_counts(parcels, order, shards, arrays, drop_singletons)
+    settings = {"shards": F.lit(shards), "has_singletons": F.lit(not drop_singletons)}
+    receipts.withColumns(settings).write.parquet(f"{folder}/orders")
     return load_language_model(spark, folder)
 
 
@@ -70,7 +79,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     words, ngrams = (spark.read.parquet(f"{folder}/{name}").collect() for name in ("vocabulary", "orders"))
     lengths = sorted({receipt.ngram_order for receipt in ngrams})
     orders = [_Table.of([receipt for receipt in ngrams if receipt.ngram_order == n], arrays) for n in lengths]
-    return LanguageModel(_Table.of(words, arrays), tuple(orders))
+    return LanguageModel(_Table.of(words, arrays), tuple(orders), all(receipt.has_singletons for receipt in ngrams))
 
 
 @dataclass(frozen=True)
@@ -101,6 +110,7 @@ class LanguageModel:
     """Each word's id and count, by the hash of its spelling."""
     orders: tuple[_Table, ...]
     """The ``STATISTICS`` of the n-grams of each length, by the hash of their ids."""
+    has_singletons: bool
 
     @property
     def training_tokens(self) -> int:
@@ -111,7 +121,7 @@ class LanguageModel:
         return int(self.vocabulary.by_count.sum())
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Score each row of ``doc_id`` and ``text`` where it is scanned. Null counts as empty; other columns are ignored.
+        """Score each row of ``doc_id`` and ``text`` where it is scanned. Null counts as empty; other columns go.
 
         The result has ``doc_id``, ``n_tokens``, how many of them are known from training as ``n_known``, the text's
         log10 probability as ``score`` and under smoothed word frequencies as ``base_score``, and its ``perplexity``.
@@ -150,6 +160,8 @@ class LanguageModel:
         ids, hashes, context = tokens.ids[tokens.codes], hashes[tokens.codes], [c[tokens.codes] for c in context]
         for ngrams, table in zip(self.orders[1:], tables[1:]):
             discount = discounts(ngrams.by_count)
+            if not self.has_singletons:
+                discount[1] = 1
             total, freed = np.roll(context[0], 1), np.roll(sum(map(np.multiply, discount[1:], context[1:])), 1)
             hashes = scramble(np.roll(hashes, 1) + ids)
             count, *context = table.find(hashes)

@@ -27,18 +27,16 @@ STATISTICS = 5
 # A parcel has either the ``rows``, ``widths`` and ``data`` of n-grams, or the ``receipt`` for a stored shard.
 PARCEL = """shard int, rows int, widths binary, data binary,
     receipt struct<ngram_order: int, file: string, total: bigint, by_count: array<bigint>>"""
-_RECEIPT = {"ngram_order": pa.int32(), "file": pa.string(), "total": pa.int64(), "by_count": pa.list_(pa.int64())}
-_PARCEL = pa.schema(
-    {"shard": pa.int32(), "rows": pa.int32(), "widths": pa.binary(), "data": pa.binary(), "receipt": pa.struct(_RECEIPT)}
-)
+_RECEIPT = pa.struct({"ngram_order": "int32", "file": "string", "total": "int64", "by_count": pa.list_(pa.int64())})
+_PARCEL = pa.schema({"shard": "int32", "rows": "int32", "widths": "binary", "data": "binary", "receipt": _RECEIPT})
 # Receipts say how many n-grams have each count up to this one, which stands for all higher ones.
 HIGHEST_COUNT = 5
 
 
-def store_counts(parcels: DataFrame, order: int, shards: int, folder_uri: str) -> DataFrame:
+def store_counts(parcels: DataFrame, order: int, shards: int, folder_uri: str, drop_singletons: bool) -> DataFrame:
     """Total ``Ngrams.parcels`` of the highest order, store all orders, and return one receipt per order and shard."""
     for length in range(order, 0, -1):
-        parcels = _store_order(parcels, length, shards, folder_uri)
+        parcels = _store_order(parcels, length, shards, folder_uri, drop_singletons and length > 1)
     return parcels.select("shard", "receipt.*")
 
 
@@ -104,8 +102,13 @@ class Ngrams:
             np.cumsum(columns[0][rows], out=columns[0][rows])
         return cls(columns[:length], columns[length:])
 
+    def is_singleton(self) -> np.ndarray:
+        """Whether neither an n-gram nor any that extends it has a count above one."""
+        count, *context = self.statistics
+        return (count <= 1) & (context[0] == context[1] if context else True)
+
     def shorter(self) -> Iterator[Ngrams]:
-        """What distinct n-grams add to the order below: one continuation to their suffix, their count to their context."""
+        """What distinct n-grams add to the order below: one to their suffix, and their count to their context."""
         seen = self.statistics[0] > 0
         words, counts = [column[seen] for column in self.words], self.statistics[0][seen]
         nothing = np.zeros(len(counts), bool)
@@ -113,16 +116,18 @@ class Ngrams:
         yield Ngrams(words[:-1], [nothing, counts, counts == 1, counts == 2, counts > 2])
 
 
-def _store_order(parcels: DataFrame, length: int, shards: int, folder_uri: str) -> DataFrame:
+def _store_order(parcels: DataFrame, length: int, shards: int, folder_uri: str, drop_singletons: bool) -> DataFrame:
     """Total and store one shard per task. Receipts of higher orders are passed on, so that one job does all orders."""
 
     def store(rows: pa.Table) -> pa.Table:
+        shard = rows["shard"][0].as_py()
         output = rows.filter(rows["receipt"].is_valid()).cast(_PARCEL).to_batches()
         if len(counted := rows.filter(rows["data"].is_valid())):
             ngrams, hashes = Ngrams.unpack(counted, length).summed()
-            file = store_shard(folder_uri, hashes, ngrams.statistics)
+            kept = ~ngrams.is_singleton() if drop_singletons else slice(None)
+            file = store_shard(folder_uri, hashes[kept], [column[kept] for column in ngrams.statistics])
             receipt = {"ngram_order": length, "file": file, **tally(ngrams.statistics[0])}
-            output.append(pa.RecordBatch.from_pylist([{"shard": rows["shard"][0].as_py(), "receipt": receipt}], _PARCEL))
+            output.append(pa.RecordBatch.from_pylist([{"shard": shard, "receipt": receipt}], _PARCEL))
             if length > 1:
                 output.extend(shorter.parcels(shards) for shorter in ngrams.shorter())
         return pa.Table.from_batches(output, _PARCEL)
