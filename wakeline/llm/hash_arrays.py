@@ -15,7 +15,8 @@ import numpy as np
 from wakeline.llm.batches import groups, hash_columns, narrowed, offsets_of
 from wakeline.llm.mapped import map_arrays, store_arrays
 
-MAX_MEAN_BUCKET = 6
+# The tails of a bucket then fill about one cache line, and the directory takes a few bits per entry.
+MAX_MEAN_BUCKET = 24
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

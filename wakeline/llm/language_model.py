@@ -12,6 +12,7 @@ the vocabulary and one unknown word. The model stores exact counts, and by defau
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -69,6 +70,7 @@ def train_language_model(
     parcels = texts.mapInArrow(partial(_count_ngrams, vocabulary=vocabulary, order=order, shards=shards), PARCEL)
     receipts = store_counts(parcels, order, shards, arrays, drop_singletons)
     settings = {"shards": F.lit(shards), "has_singletons": F.lit(not drop_singletons)}
+    _release_finished_shuffles(spark)
     receipts.withColumns(settings).write.parquet(f"{folder}/orders")
     return load_language_model(spark, folder)
 
@@ -242,6 +244,12 @@ def _store_vocabulary(texts: DataFrame, folder_uri: str, shard_rows: int) -> Dat
     return words.withColumn("shard", F.pmod("word", shards)).groupBy("shard").applyInArrow(store, receipts)
 
 
+def _release_finished_shuffles(spark: SparkSession) -> None:
+    """Spark drops a shuffle's files only once its plan is garbage-collected, which may otherwise take half an hour."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], vocabulary: _Table, order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
