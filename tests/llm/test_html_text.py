@@ -19,6 +19,7 @@ PAGE = "page_id bigint, url string, html string"
 
 PARAGRAPHS = [prose(1, 70), "Short one.", prose(2, 30), prose(3, 90)]
 BODY = "".join(f"<p>{paragraph}</p>\n" for paragraph in PARAGRAPHS)
+FIRST, REST = BODY.split("\n", 1)
 STORY = f"<h1>The headline</h1>{BODY}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(8)) + "</ul>"
 NOTICE, COMMENT = prose(4, 25), prose(5, 150)
@@ -47,6 +48,19 @@ LAYOUTS = {
         <script>a = "</p><p>"</script>{BODY}<p hidden>{NOTICE}</p><div>{LINKS}</div>
         <form><label>Mail</label><input></form><!-- <p>old</p> --></article>""",
     "bare": STORY,
+    "lead and rest": f"""<div>{LINKS}</div><div><h1>The headline</h1><div class="x1">{FIRST}</div>
+        <div><a href="/buy">{NOTICE}</a></div><div class="x2">{REST}</div></div><div>{NOTICE}</div>""",
+    "unnamed sections": f"""<div>{LINKS}</div><div><h1>The headline</h1>
+        {"".join(f"<div><p>{paragraph}</p></div>" for paragraph in PARAGRAPHS)}</div><div>{NOTICE}</div>""",
+    "standfirst": f"<div>{LINKS}</div><div><div><h1>The headline</h1>{FIRST}</div><div>{REST}</div></div>",
+    "entry header": f"""<div class="header">{NOTICE}</div>
+        <div><div class="entry-header"><h1>The headline</h1></div><div>{BODY}</div></div>""",
+    "thread without bylines": f"""<div>{LINKS}</div><div>{STORY}</div>
+        <div><h3>What readers say</h3>{f"<div><p>{COMMENT}</p></div>" * 4}</div>""",
+    "replies within": f"""<div>{LINKS}</div><div>{STORY}<h3>What readers say</h3>
+        {f'<div><p>{COMMENT}</p><a href="#">Answer</a></div>' * 3}</div>""",
+    "headline over columns": f"""<div>{LINKS}</div><div><h1>The headline</h1><div>{BODY}</div>
+        <div><p>{NOTICE}</p>{LINKS}</div><div>{NOTICE}</div></div>""",
 }
 
 
@@ -56,6 +70,13 @@ def test_layouts(layout):
     assert extract(page).split("\n") == ["The headline", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("heading", ["Salt &amp; stone", '<a href="/here">Salt &amp; stone</a>'])
+def test_a_lower_heading_that_the_title_repeats_is_the_headline(heading):
+    page = f"""<title>Salt &#38; Stone | Site</title><div><h1>Site</h1>{LINKS}</div>
+        <div><h2>{heading}</h2><div>{BODY}</div></div><div><h2>About us</h2><p>{NOTICE}</p></div>"""
+    assert extract(page).split("\n") == ["Salt & stone", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -90,6 +111,11 @@ def test_hostile_markup_takes_linear_time(unit):
     assert "kept" in extract(f"<article><p>kept</p>{unit * 50_000}")
 
 
+@pytest.mark.parametrize("unit", [f"<div><h1>A headline</h1><p>{NOTICE}", f"<div><h1>A headline</h1>{NOTICE}</div>"])
+def test_many_headlines_take_linear_time(unit):
+    assert NOTICE in extract(f"<title>{'A headline ' * 10_000}</title>{unit * 10_000}")
+
+
 _PIECES = [*"<p> </p> <div> </div> </a> <li> <td> <nav> <h1> <main> < w".split(), "<a href=x>", " "]
 
 

@@ -6,15 +6,17 @@ threshold that any further part of the article must reach.
 
 Density alone can't tell a long reader comment from a short article. So text that the page itself declares to be
 furniture, or lays out as a thread of posts, weighs like link text and is never returned. What it declares to be its
-article, or sets under its headline, is favoured.
+article is favoured. So is its *story*, the element that opens with a headline and goes on to running text, which marks
+the article on pages whose markup declares nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,13 +25,17 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import ColumnOrName
 from wakeline.llm.html_tree import CONTAINERS, HEADINGS, LISTS, Node, read_page
 
-# How many times over a density sum counts within a declared article or main part, or around or right under a headline.
+# How many times over a density sum counts within a declared article, main part or story, or right at a headline.
 DECLARED_WEIGHT = 4
 # How many lines, such as author and date, may stand between a headline and the article, and how long such a line is.
 BYLINES = 2
 BYLINE_CHARS = 60
 # A subtree that is unlike the article's densest one needs this share of its density sum to be part of the article.
 FURTHER_PART_SHARE = 0.5
+# A lower heading is a headline if it makes up this share of the page's title.
+MIN_TITLE_SHARE = 0.4
+# A list of so many links is a menu, which ends a story. An advert between two paragraphs has fewer.
+MENU_LINKS = 3
 # The formula's logarithm degenerates on a page without links, so each counts as having at least this share of them.
 MIN_LINK_SHARE = 0.1
 
@@ -50,7 +56,7 @@ def main_text(markup: ColumnOrName) -> Column:
 
 def extract(markup: str) -> str:
     """``main_text`` for one page."""
-    page = _Page(read_page(markup))
+    page = _Page(*read_page(markup))
     return "\n".join(page.lines(page.article_parts()))
 
 
@@ -62,18 +68,30 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(1 + chars / max(link_chars, 1) * tags / max(links, 1), base)
 
 
+def _make_of(node: Node) -> tuple[int, str, str]:
+    """What siblings that were cut from one template have in common."""
+    return node.parent, node.tag, node.classes
+
+
 class _Page:
     """A page's nodes and their measures. The descendants of node ``i`` are those from ``i + 1`` to its ``end``."""
 
-    def __init__(self, nodes: list[Node]):
+    def __init__(self, nodes: list[Node], title: str):
         self.nodes = nodes
         self.chars = self._totals([len(node.text) for node in nodes])
         self.lines_before = [0, *accumulate(bool(node.text) for node in nodes)]
+        self.line_places = [place for place, node in enumerate(nodes) if node.text]
+        self.titled = self._titled_heading(title.casefold())
+        self.is_headline = [node.tag == "h1" or place == self.titled for place, node in enumerate(nodes)]
+        self.headlines = self._totals(self.is_headline)
+        self.posts = self._posts()
         self.excluded, self.declared = self._read_declarations()
         lines = [(node, self.excluded[place] and bool(node.text)) for place, node in enumerate(nodes)]
         self.link_chars = self._totals([len(node.text) if out else node.link_chars for node, out in lines])
         self.excluded_chars = self._totals([len(node.text) * out for node, out in lines])
-        links = self._totals([max(node.links, out) for node, out in lines])
+        self.links = links = self._totals([max(node.links, out) for node, out in lines])
+        self.prose = self._totals([not out and self._is_prose(node) for node, out in lines])
+        self.paragraphs = Counter(nodes[nodes[line].parent].parent for line in self.line_places if self.prose[line])
         elements = self._totals([bool(node.tag) for node in nodes])
         tags = [within - bool(node.tag) + linked for node, within, linked in zip(nodes, elements, links)]
         link_share = max(MIN_LINK_SHARE, self.link_chars[0] / max(1, self.chars[0]))
@@ -81,11 +99,14 @@ class _Page:
         self.density_sum = [0.0] * len(nodes)
         for node, density in zip(nodes[1:], self.density[1:]):
             self.density_sum[node.parent] += density
+        self.dense_lines = [line for line in self.line_places if self.density[line]]
+        self.makes = Counter(map(_make_of, nodes))
 
     def article_parts(self) -> list[int]:
         """The subtrees that make up the article."""
-        nodes, headlines = self.nodes, self._headlines()
-        merit = self._merits(headlines)
+        nodes, headlines = self.nodes, self._usable_headlines()
+        stories = {headline: self._story(headline) for headline in headlines}
+        merit = self._merits(stories)
         densest = list(range(len(nodes)))
         for place in reversed(range(1, len(nodes))):
             parent = nodes[place].parent
@@ -98,15 +119,19 @@ class _Page:
             return enclosing[:1]
 
         threshold = min(self.density[place] for place in path)
-        place = next((place for place in path if nodes[place].kind == "main"), 0)
-        parts, end = [core, *[headline for headline in headlines if place < headline < core][-1:]], nodes[place].end
+        told = set(stories.values())
+        place = next((place for place in path if place in told or nodes[place].kind == "main"), 0)
+        above = [headline for headline in headlines if place < headline < core][-1:]
+        parts, end = [core, *[self._head(headline, core) for headline in above]], nodes[place].end
+        if place in told:
+            parts += self._rest_of_story(path[: path.index(place) + 1])
         while place < end:
             if self.density[place] < threshold or self.excluded[place]:
                 place = nodes[place].end
                 continue
             if self._continues(place, core):
                 parts.append(place)
-            elif merit[densest[place]] >= FURTHER_PART_SHARE * merit[core] and self._has_paragraphs(densest[place]):
+            elif merit[densest[place]] >= FURTHER_PART_SHARE * merit[core] and self.paragraphs[densest[place]] > 1:
                 parts.append(densest[place])
             place += 1
         return parts
@@ -136,11 +161,9 @@ class _Page:
         Some pages wrap everything in a form, or name a wrapper after the sidebar in it. An element isn't furniture if
         it holds the main part, or the headline and much of the text, or nearly the whole page.
         """
-        nodes = self.nodes
+        nodes, headlines = self.nodes, self.headlines
         mains = self._totals([node.kind == "main" for node in nodes])
-        headlines = self._totals([node.tag == "h1" for node in nodes])
         paragraphs = self._totals([node.tag == "p" for node in nodes])
-        posts = self._posts(headlines)
         excluded, declared = [False] * len(nodes), [False] * len(nodes)
         for place, node in enumerate(nodes[1:], 1):
             declared[place] = declared[node.parent] or node.kind in ("article", "main")
@@ -152,53 +175,137 @@ class _Page:
             elif node.kind == "header":
                 is_furniture = not declared[place]
             else:
-                is_furniture = node.kind in ("furniture", "comments", "hidden") or place in posts
+                is_furniture = node.kind in ("furniture", "comments", "hidden") or place in self.posts
             excluded[place] = excluded[node.parent] or is_furniture
         return excluded, declared
 
-    def _headlines(self) -> list[int]:
-        return [place for place, node in enumerate(self.nodes) if node.tag == "h1" and self.density[place]]
-
-    def _posts(self, headlines: list[int]) -> set[int]:
-        """Containers of one make that stand side by side after the article's text has begun, each under a byline."""
+    def _lines_of(self, place: int) -> range:
+        """The positions of a subtree's lines in ``line_places``."""
+        return range(self.lines_before[place], self.lines_before[self.nodes[place].end])
+
+    def _line(self, number: int) -> Node:
+        return self.nodes[self.line_places[number]]
+
+    def _children(self, place: int) -> Iterator[int]:
+        child = place + 1
+        while child < self.nodes[place].end:
+            yield child
+            child = self.nodes[child].end
+
+    def _is_prose(self, line: Node) -> bool:
+        return len(line.text) - line.link_chars > BYLINE_CHARS and self.nodes[line.parent].tag not in HEADINGS
+
+    def _titled_heading(self, title: str) -> int | None:
+        """The longest heading that the title repeats; of equal ones the highest in rank, and then the first."""
+        repeated = [
+            (-len(line.text), tag, line.parent)
+            for line in map(self.nodes.__getitem__, self.line_places)
+            if (tag := self.nodes[line.parent].tag) in ("h1", "h2", "h3")
+            and len(line.text) >= MIN_TITLE_SHARE * len(title)
+            and " " in line.text
+            and line.text.casefold() in title
+        ]
+        return min(repeated)[-1] if repeated else None
+
+    def _usable_headlines(self) -> list[int]:
+        """The headlines outside furniture. One that is all link is the site's logo, unless the title repeats it."""
+        places = (place for place, is_headline in enumerate(self.is_headline) if is_headline)
+        return [place for place in places if self.density[place] or place == self.titled and not self.excluded[place]]
+
+    def _posts(self) -> set[int]:
+        """Containers of one make that stand side by side after the article's text has begun, and the heading over them.
+
+        Each has a byline above its text, or ends in the same link as the others, such as one to reply.
+        """
         nodes, siblings = self.nodes, defaultdict(list)
-        lines = [node for node in nodes if node.text]
-        headline = next((place for place, node in enumerate(nodes) if node.tag == "h1"), len(nodes))
-        begun = next((place for place in range(headline, len(nodes)) if nodes[place].tag == "p"), len(nodes))
+        headline = self.titled or next((place for place, node in enumerate(nodes) if node.tag == "h1"), len(nodes))
+        later = range(headline, len(nodes))
+        begun = next((place for place in later if nodes[place].tag == "p" or self._is_prose(nodes[place])), len(nodes))
         for place, node in enumerate(nodes):
             if node.tag in CONTAINERS or node.tag == "li" and node.classes:
-                siblings[node.parent, node.tag, node.classes].append(place)
+                siblings[_make_of(node)].append(place)
+
+        def has_byline(place: int) -> bool:
+            first, second = map(self._line, self._lines_of(place)[:2])
+            byline, body = nodes[first.parent], nodes[second.parent]
+            stands_out = first.links or (byline.tag, byline.classes) != (body.tag, body.classes)
+            return bool(stands_out) and len(first.text) <= BYLINE_CHARS and byline.tag not in HEADINGS
 
-        def is_post(place: int) -> bool:
-            first, end = self.lines_before[place], self.lines_before[nodes[place].end]
-            if place < begun or headlines[place] or end - first < 2 or len(lines[first].text) > BYLINE_CHARS:
+        def is_thread(alike: list[int]) -> bool:
+            if len(alike) < 2 or alike[0] < begun or nodes[alike[0]].tag == "td":
                 return False
-            byline, body = (nodes[line.parent] for line in lines[first : first + 2])
-            stands_out = lines[first].links or (byline.tag, byline.classes) != (body.tag, body.classes)
-            return bool(stands_out) and byline.tag not in HEADINGS and nodes[place].tag != "td"
+            if any(self.headlines[place] or len(self._lines_of(place)) < 2 for place in alike):
+                return False
+            last = [self._line(self._lines_of(place)[-1]) for place in alike]
+            return all(map(has_byline, alike)) or all(line.links and line.text == last[0].text for line in last)
+
+        posts = set()
+        for alike in filter(is_thread, siblings.values()):
+            above = self._line(self.lines_before[alike[0]] - 1).parent
+            posts.update(alike, [above] if nodes[above].tag in HEADINGS and begun < above < alike[0] else [])
+        return posts
 
-        return {place for alike in siblings.values() if len(alike) > 1 and all(map(is_post, alike)) for place in alike}
+    def _story(self, headline: int) -> int | None:
+        """The smallest element that opens with a headline and holds running text, unless that is the whole page.
 
-    def _merits(self, headlines: list[int]) -> list[float]:
+        The story reaches beyond a standfirst, and beyond the first of several sections.
+        """
+        place = self.nodes[headline].parent
+        while self.chars[place] < self.chars[0] and self.lines_before[headline] - self.lines_before[place] <= BYLINES:
+            if self.prose[place] and not self._is_standfirst(place) and not self._is_section(place):
+                return place
+            place = self.nodes[place].parent
+        return None
+
+    def _is_standfirst(self, place: int) -> bool:
+        """Whether an element has a single paragraph, and another follows closely without a heading between them."""
+        nodes, start = self.nodes, bisect_left(self.dense_lines, self.nodes[place].end)
+        following = self.dense_lines[start : start + BYLINES + 1]
+        unbroken = takewhile(lambda line: nodes[nodes[line].parent].tag not in HEADINGS, following)
+        return self.prose[place] == 1 and any(self.prose[line] for line in unbroken)
+
+    def _is_section(self, place: int) -> bool:
+        node = self.nodes[place]
+        return self.makes[_make_of(node)] > 1 and (bool(node.classes) or node.tag == "section")
+
+    def _rest_of_story(self, path: list[int]) -> Iterator[int]:
+        """What stands beside the path from the densest subtree up to its story, as far as the first menu or thread."""
+        bounds = self._totals([place in self.posts or self._is_menu(place) for place in range(len(self.nodes))])
+        for inner, outer in pairwise(path):
+            for child in self._children(outer):
+                if bounds[child] and child > inner:
+                    return
+                if not bounds[child] and child != inner and self.density[child] and not self._is_link_list(child):
+                    yield child
+
+    def _merits(self, stories: dict[int, int | None]) -> list[float]:
         """The weighted density sums of the nodes that can be an article, which a single paragraph or list can't."""
-        around = {self.nodes[place].parent for place in headlines}
-        under = {self.lines_before[self.nodes[place].end] + gap for place in headlines for gap in range(BYLINES + 1)}
+        nodes, told = self.nodes, set(stories.values())
+        apart = [headline for headline, story in stories.items() if story is None]
+        around = {nodes[place].parent for place in apart}
+        under = {self._lines_of(place).stop + gap for place in apart for gap in range(BYLINES + 1)}
+        in_story = [False] * len(nodes)
+        for place, node in enumerate(nodes[1:], 1):
+            in_story[place] = place in told or in_story[node.parent]
 
         def merit(place: int) -> float:
-            favoured = self.declared[place] or place in around or self.lines_before[place] in under
+            favoured = self.declared[place] or in_story[place] or place in around or self.lines_before[place] in under
             return self.density_sum[place] * (DECLARED_WEIGHT if favoured else 1)
 
-        return [merit(place) if node.tag in CONTAINERS or not place else 0.0 for place, node in enumerate(self.nodes)]
+        return [merit(place) if node.tag in CONTAINERS or not place else 0.0 for place, node in enumerate(nodes)]
 
     def _continues(self, place: int, core: int) -> bool:
         """Whether a node is a sibling of the same make, like the next section."""
-        node, other = self.nodes[place], self.nodes[core]
-        alike = (node.parent, node.tag, node.classes) == (other.parent, other.tag, other.classes)
-        return alike and (bool(node.classes) or node.tag == "section")
+        return _make_of(self.nodes[place]) == _make_of(self.nodes[core]) and self._is_section(core)
+
+    def _head(self, headline: int, core: int) -> int:
+        """A headline, or the element that it shares with a standfirst just above the article's densest subtree."""
+        around = self.nodes[headline].parent
+        is_above = self._lines_of(around).stop == self.lines_before[core]
+        return around if is_above and self._is_standfirst(around) else headline
 
-    def _has_paragraphs(self, place: int) -> bool:
-        """Whether a node's density sum comes from several children, unlike that of a notice."""
-        return self.density_sum[place] > 1.5 * self.density[place]
+    def _is_menu(self, place: int) -> bool:
+        return self.links[place] >= MENU_LINKS and self._is_link_list(place)
 
     def _is_link_list(self, place: int) -> bool:
         tag, excluded = self.nodes[place].tag, self.excluded_chars[place]

@@ -58,6 +58,8 @@ FURNITURE_WORDS = {
     *("login", "newsletter", "signup", "subscribe"),
 }
 COMMENT_WORDS = {"comment", "commentlist", "comments", "discussion", "replies", "reply", "respond", "responses"}
+# A header with one of these words in its name, such as "entry-header", is the article's own.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # Classes such as "has-sidebar" and "tag-social" describe the content instead of naming a part of the page.
 _DESCRIPTION = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|category|tag)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -81,8 +83,9 @@ class Node:
     links: int = 0
 
 
-def read_page(markup: str) -> list[Node]:
-    tree = _TreeBuilder()
+def read_page(markup: str) -> tuple[list[Node], str]:
+    """A page's nodes, and its title, which is empty if it has none."""
+    tree, title = _TreeBuilder(), ""
     position = 1 if markup.startswith("\ufeff") else 0
     while found := _MARKUP.search(markup, position):
         tree.add_text(markup[position : found.start()])
@@ -96,12 +99,19 @@ def read_page(markup: str) -> list[Node]:
         elif tag not in BLOCKS and tag != "a" and found["attributes"].endswith("/"):
             continue
         elif tag in RAW:
-            position = _RAW_END[tag].search(markup, position).end()
+            closing = _RAW_END[tag].search(markup, position)
+            if tag == "title" and not title:
+                title = " ".join(_decoded(markup[position : closing.start()]).split())
+            position = closing.end()
         else:
             tree.open(tag, _attributes(found["attributes"]))
     tree.add_text(markup[position:])
     tree.close_from(0)
-    return tree.nodes
+    return tree.nodes, title
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _attributes(markup: str) -> dict[str, str]:
@@ -124,7 +134,7 @@ def _kind_of(tag: str, attributes: dict[str, str], trust_names: bool) -> str:
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
         return "furniture"
     if tag == "header" or "header" in words and tag in CONTAINERS:
-        return "header"
+        return "" if words & ARTICLE_WORDS else "header"
     return "article" if "article" in (tag, role) else ""
 
 
@@ -146,8 +156,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         if not text or self._open[-1].muted:
             return
-        if "&" in text:
-            text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+        text = _decoded(text)
         self._line.append(text)
         if self._open[-1].in_link:
             self._linked["chars"] += len(" ".join(text.split()))
