@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MIN_SPLIT_ROWS = "spark.wakeline.minSplitRows"
+BUCKET_BYTES = "spark.wakeline.bucketBytes"
 
 # The jobs cache only for the length of a batch, which is too short for compression to pay.
 UNCOMPRESSED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
@@ -61,6 +62,11 @@ def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS, "1000"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """About the most that a bucket of a large stored table takes on disk."""
+    return int(spark.conf.get(BUCKET_BYTES, str(32 * 1024**2)))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -4,7 +4,8 @@ Plain Parquet has no ``MERGE`` and its overwrite isn't atomic, so every write go
 ``<first>-<last>-<tag>-<attempt>``, which counts once Spark has left its ``_SUCCESS`` file there. The folder holds the
 rows of the versions ``first`` to ``last``: one version for an append, several after a compaction, and all from zero
 for a replacement. Nothing is ever changed or deleted, so readers see a write whole or not at all, and a stop midway
-leaves the earlier version in force. A table has one writer at a time.
+leaves the earlier version in force. A table has one writer at a time. The name of a folder that is partitioned into
+buckets ends in their number.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
 from wakeline.operators.joins import join_null_safe, with_keys_of
+from wakeline.sinks.buckets import bucket_count, bucket_pattern, buckets_of, sorted_writer
 from wakeline.sources.schemas import Columns, conform, ddl
 from wakeline.storage import Folder
 
 UNTAGGED = "untagged"
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-([\w.]+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-([\w.]+)-[0-9a-f]+(?:-(\d+))?")
 
 # Hours are stored modulo this number, which bounds the list of hours that a lookup filters on.
 _HOUR_CYCLE = 4096
@@ -49,6 +51,7 @@ class Commit:
     last: int
     tag: str
     name: str
+    buckets: int = 1
 
 
 class Table:
@@ -59,6 +62,8 @@ class Table:
 
     With a ``time_column``, a lookup skips the files that hold none of the hours it asks for. With ``sorted_by``, each
     writing task sorts its rows by that column, and Parquet's own statistics let a lookup skip row groups and pages.
+    A large write is also partitioned into buckets of that column as soon as another follows it, and a lookup then opens
+    only the buckets of its keys. A table that is written just once is spared that shuffle.
     """
 
     max_commits = 24
@@ -115,6 +120,8 @@ class Table:
             return self._scan(commits[-1:]).select(*self.columns)
         if len(commits) >= self.max_commits:
             self._compact(commits)
+        elif commits and self.sorted_by:
+            self._partition_if_large(commits[-1])
         version = commits[-1].last + 1 if commits else 0
         return self._write(self._stamped(rows, version), version, version, tag)
 
@@ -150,12 +157,12 @@ class Table:
 
     def _listed(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [Commit(int(match[1]), int(match[2]), match[3], match[0]) for match in matches]
+        return [Commit(int(match[1]), int(match[2]), match[3], match[0], int(match[4] or 1)) for match in matches]
 
     def _chain(self, listed: Sequence[Commit], version: float) -> list[Commit]:
         """The fewest finished folders that make up the table as of a version, oldest first."""
         chain = []
-        for commit in sorted(listed, key=lambda c: (-c.last, c.first, c.name)):
+        for commit in sorted(listed, key=lambda c: (-c.last, c.first, -c.buckets, c.name)):
             if commit.last <= version and self._folder.has(f"{commit.name}/_SUCCESS"):
                 chain.append(commit)
                 version = commit.first - 1
@@ -168,17 +175,23 @@ class Table:
             return self._chain(listed, chain[-1].last - 1)
         return chain
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], buckets: Sequence[int] | None = None) -> DataFrame:
         columns = {**self.columns, "_version": "bigint", **({"_hour": "int"} if self.time_column else {})}
         if not commits:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self.spark.read.schema(ddl(columns)).parquet(*[f"{self.path}/{commit.name}" for commit in commits])
+        paths = [f"{self.path}/{commit.name}" for commit in commits]
+        if buckets is not None:
+            paths = [bucket_pattern(path, commit.buckets, buckets) for path, commit in zip(paths, commits)]
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
 
     def _narrowed(
         self, commits: Sequence[Commit], probe: DataFrame, on: Sequence[str], where: Column | None = None
     ) -> DataFrame:
-        stored = self._scan(commits) if where is None else self._scan(commits).where(where)
+        buckets = None
+        if self.sorted_by in on and any(commit.buckets > 1 for commit in commits):
+            buckets = buckets_of(probe, F.col(self.sorted_by).cast(self.columns[self.sorted_by]))
+        stored = self._scan(commits, buckets) if where is None else self._scan(commits, buckets).where(where)
         if not commits:
             return stored
         if self.time_column in on:
@@ -193,17 +206,22 @@ class Table:
         stamps = {"_version": F.lit(version).cast("bigint"), **({"_hour": self._hour()} if self.time_column else {})}
         return conform(rows, self.columns).withColumns(stamps)
 
-    def _write(self, stamped: DataFrame, first: int, last: int, tag: str) -> DataFrame:
-        commit = Commit(first, last, tag, f"{first:010d}-{last:010d}-{tag}-{uuid.uuid4().hex[:12]}")
-        if not _FOLDER_NAME.fullmatch(commit.name):
+    def _write(self, stamped: DataFrame, first: int, last: int, tag: str, buckets: int = 1) -> DataFrame:
+        if not re.fullmatch(r"[\w.]+", tag):
             raise ValueError(f"a tag may hold only letters, digits, dots and underscores, not {tag!r}")
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        name = f"{first:010d}-{last:010d}-{tag}-{uuid.uuid4().hex[:12]}"
+        commit = Commit(first, last, tag, f"{name}-{buckets}" if buckets > 1 else name, buckets)
+        writer, options = stamped.write, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.sorted_by:
-            stamped = stamped.sortWithinPartitions(self.sorted_by)
+            writer = sorted_writer(stamped, self.sorted_by, buckets)
             options["parquet.page.row.count.limit"] = str(_SORTED_PAGE_ROWS)
-        stamped.write.options(**options).parquet(f"{self.path}/{commit.name}")
+        writer.options(**options).parquet(f"{self.path}/{commit.name}")
         return self._scan([commit]).select(*self.columns)
 
+    def _partition_if_large(self, commit: Commit) -> None:
+        if commit.buckets == 1 and (buckets := bucket_count(self.spark, self._folder.size_of(commit.name))) > 1:
+            self._write(self._scan([commit]), commit.first, commit.last, commit.tag, buckets)
+
     def _compact(self, commits: Sequence[Commit]) -> None:
         """Merge the newer half of the commits, and older ones as long as they are of comparable size.
 
@@ -216,7 +234,8 @@ class Table:
         merged = self._stamped(self._merge(self._scan(commits[start:])), commits[-1].last)
         if self.time_column:
             merged = merged.sortWithinPartitions("_hour")
-        self._write(merged, commits[start].first, commits[-1].last, UNTAGGED)
+        buckets = bucket_count(self.spark, sum(sizes[start:])) if self.sorted_by else 1
+        self._write(merged, commits[start].first, commits[-1].last, UNTAGGED, buckets)
 
 
 def obsolete_under(spark: SparkSession, root: str) -> list[str]:
