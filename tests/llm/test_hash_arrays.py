@@ -1,0 +1,33 @@
+"""Sorted hash arrays give back exactly what was stored, in few bytes."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from wakeline.llm.batches import scramble
+from wakeline.llm.hash_arrays import HashTable, store_shard
+
+
+def hashes_of(start: int, end: int) -> np.ndarray:
+    return np.sort(scramble(np.arange(start, end, dtype=np.uint64)))
+
+
+def counts_of(size: int, repeated_share: float) -> np.ndarray:
+    dice = np.random.default_rng(size)
+    return np.where(dice.random(size) < repeated_share, dice.integers(2, 1000, size), 1)
+
+
+@pytest.mark.parametrize("repeated_share", [0, 0.1, 1])
+@pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 256, 70_000])
+def test_every_entry_is_found_and_no_other(tmp_path, size, repeated_share):
+    hashes, counts = hashes_of(0, size), counts_of(size, repeated_share)
+    file = tmp_path / store_shard(tmp_path.as_uri(), hashes, [counts, counts % 7])
+    table = HashTable.open({0: file.as_uri()}, shards=1, width=2)
+    assert np.array_equal(table.find(hashes[::-1]), [counts[::-1], counts[::-1] % 7])
+    assert not table.find(hashes_of(size, size + 1000)).any()
+
+
+def test_an_entry_with_the_usual_count_takes_little_more_than_its_hash(tmp_path):
+    file = tmp_path / store_shard(tmp_path.as_uri(), hashes_of(0, 100_000), [counts_of(100_000, 0.1)])
+    assert file.stat().st_size < 4.8 * 100_000

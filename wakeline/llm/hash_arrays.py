@@ -2,7 +2,8 @@
 
 A shard lists its hashes in order. A directory says where each value of their leading bits begins, so only the
 following bits are stored, and a lookup reads a few neighbouring entries instead of searching the whole array. Equal
-rows of values, of which a table of counts is full, are stored once.
+rows of values, of which a table of counts is full, are stored once. Most entries have the same row, that of a count of
+one, so a single bit marks the others, and only those have a code that names their row.
 """
 
 from __future__ import annotations
@@ -31,11 +32,15 @@ def store_shard(folder_uri: str, hashes: np.ndarray, values: Sequence[np.ndarray
     lead_bits = max(1, (len(hashes) // MAX_MEAN_BUCKET).bit_length())
     buckets, tails = _split(hashes, lead_bits, tail_bits)
     _, first, codes = np.unique(hash_columns(values), return_index=True, return_inverse=True)
+    usual = np.bincount(codes, minlength=1).argmax()
+    marks = np.packbits(np.pad(codes != usual, (0, 64 - len(codes) % 64)), bitorder="little").view("<u8")
     arrays = {
         "starts": narrowed(offsets_of(np.bincount(buckets, minlength=1 << lead_bits))),
         "tails": tails,
+        "marks": marks,
+        "marks_before": narrowed(offsets_of(np.bitwise_count(marks))),
         # Row 0 is for the hashes that are absent.
-        "codes": narrowed(codes + 1),
+        "codes": narrowed(np.r_[usual, codes[codes != usual]] + 1),
         "rows": narrowed(np.pad(np.column_stack([column[first] for column in values]), [(1, 0), (0, 0)])).ravel(),
     }
     return store_arrays(folder_uri, arrays)
@@ -77,4 +82,12 @@ def _codes(arrays: Mapping[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
         below = tails.take(np.minimum(place + ((1 << power) - 1), last)) < wanted
         place += below * (1 << power)
     present = (place <= last) & (tails.take(place, mode="clip") == wanted)
-    return arrays["codes"].take(place, mode="clip") * present
+    return arrays["codes"].take(_mark_numbers(arrays, place * present)) * present
+
+
+def _mark_numbers(arrays: Mapping[str, np.ndarray], places: np.ndarray) -> np.ndarray:
+    """Which of the marked entries, counted from one, is at each place; zero where the entry isn't marked."""
+    words = places >> 6
+    up_to_own = arrays["marks"].take(words) << (~places & 63).view(np.uint64)
+    numbers = arrays["marks_before"].take(words).astype(np.int64) + np.bitwise_count(up_to_own)
+    return numbers * (up_to_own >> 63).view(np.int64)
