@@ -31,16 +31,19 @@ def store_shard(folder_uri: str, hashes: np.ndarray, values: Sequence[np.ndarray
     """
     lead_bits = max(1, (len(hashes) // MAX_MEAN_BUCKET).bit_length())
     buckets, tails = _split(hashes, lead_bits, tail_bits)
+    usual = _usual_entry(values)
+    is_marked = np.logical_or.reduce([column != column[usual] for column in values])
+    marks = np.packbits(np.pad(is_marked, (0, 64 - len(hashes) % 64)), bitorder="little").view("<u8")
+    coded = np.r_[usual, np.flatnonzero(is_marked)]
+    values = [column[coded] for column in values]
     _, first, codes = np.unique(hash_columns(values), return_index=True, return_inverse=True)
-    usual = np.bincount(codes, minlength=1).argmax()
-    marks = np.packbits(np.pad(codes != usual, (0, 64 - len(codes) % 64)), bitorder="little").view("<u8")
     arrays = {
         "starts": narrowed(offsets_of(np.bincount(buckets, minlength=1 << lead_bits))),
         "tails": tails,
         "marks": marks,
         "marks_before": narrowed(offsets_of(np.bitwise_count(marks))),
         # Row 0 is for the hashes that are absent.
-        "codes": narrowed(np.r_[usual, codes[codes != usual]] + 1),
+        "codes": narrowed(codes + 1),
         "rows": narrowed(np.pad(np.column_stack([column[first] for column in values]), [(1, 0), (0, 0)])).ravel(),
     }
     return store_arrays(folder_uri, arrays)
@@ -68,6 +71,15 @@ class HashTable:
         return found.T
 
 
+def _usual_entry(values: Sequence[np.ndarray]) -> np.ndarray:
+    """The place of an entry with a very common row, or no place if there are no entries.
+
+    Any row would give the same lookups. Hash order is random, so the first entries tell which one saves the most bytes.
+    """
+    _, first, counts = np.unique(hash_columns(c[:1024] for c in values), return_index=True, return_counts=True)
+    return first[np.argsort(counts)[-1:]]
+
+
 def _split(hashes: np.ndarray, lead_bits: int, tail_bits: int) -> tuple[np.ndarray, np.ndarray]:
     tails = hashes << lead_bits >> (64 - tail_bits)
     return (hashes >> (64 - lead_bits)).astype(np.int64), tails.astype(f"uint{tail_bits}")
