@@ -27,7 +27,7 @@ from wakeline.sql_fragments import (
     window_sql,
 )
 from wakeline.streaming import activity, archives, closing, ingest, metrics, mirrors, orders, presence, totals, windows
-from wakeline.streaming.handover import SnapshotHandover
+from wakeline.streaming.handover import BEFORE_ANY_CHANGE, SnapshotHandover
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.search_sync import SHOP_DOCUMENTS_SQL, ShopSearchSync, shop_search_sync_stream
 
@@ -158,7 +158,8 @@ def test_sample_tables_match_plain_sql(spark, job_type):
 
 @pytest.mark.parametrize("job_type", [job_type for job_type in CHECKS if job_type not in PLAIN_SQL])
 def test_sample_tables_match_brute_force(spark, tmp_path, output, job_type):
-    options = OPTIONS.get(job_type, {})
+    # The sample snapshots were read before their logs began, not at the logs' current position.
+    options = {**OPTIONS, SnapshotHandover: {"position": lambda: BEFORE_ANY_CHANGE}}.get(job_type, {})
     job = job_type(ParquetSource(spark, sample_dir()), output, str(tmp_path / "checkpoints"), **options)
     assert not job.catch_up().isEmpty()
     CHECKS[job_type](job, sample_dir())
