@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import frame, records, sample_dir, tuples
+from wakeline.llm import mixing
 from wakeline.llm.mixing import Mixture, earliest_deadline_first, mix_documents, schedule_blocks
 from wakeline.llm.queries import source_mix
 from wakeline.session import configured
@@ -75,14 +76,55 @@ def test_pieces_fill_blocks_and_cover_documents(spark):
     assert_within_one_block(list(mix.values()), {piece["source"]: piece["weight"] for piece in pieces})
 
 
-def test_tempered_weights_rein_in_a_hot_source_and_pool_tiny_ones(spark):
-    documents = corpus(spark, {"hot": 3200, "a": 300, "b": 300, "c": 198, "tiny": 1, None: 1})
+def test_tempered_weights_rein_in_a_hot_source_and_keep_tiny_ones(spark):
+    small = {"a": 300, "b": 300, "c": 198, "tiny": 1, None: 1}
+    documents = corpus(spark, {"hot": 3200, **small})
     mixture = Mixture.tempered(documents, size=F.lit(1))
-    damped = [1000 * 3.2**0.5, 300, 300, 200]
-    weights = [*map(mixture.weights.get, ["hot", "a", "b"]), mixture.others]
-    assert weights == [int(1e5 * size / sum(damped)) for size in damped]
+    damped = round(4000 / 6 * 4.8**0.5)
+    assert dict(mixture.amounts.collect()) == {"hot": damped, **small}
     kept = Counter(row["source"] for row in records(mix_documents(documents, mixture, block_size=1, size=F.lit(1))))
-    assert kept["hot"] == pytest.approx(damped[0], abs=15) and kept["a"] == kept["b"] == 300 and kept["c"] >= 197
+    assert kept.pop("hot") == pytest.approx(damped, abs=15) and kept == small
+
+
+@pytest.mark.parametrize("block_size", [1, 4])
+def test_thousands_of_small_sources_stay_whole_and_within_one_block(spark, block_size):
+    small = {f"s{n}": 1 + n % 5 for n in range(3000)}
+    documents = corpus(spark, {"hot": 4500, **small})
+    pieces = records(schedule_blocks(documents, Mixture.tempered(documents, size=F.lit(1)), block_size, F.lit(1)))
+    damped = round((13_500 / 3001 * 4500) ** 0.5)
+    kept = Counter(piece["source"] for piece in pieces if piece["in_mix"])
+    assert damped <= kept.pop("hot") < damped + 2 * block_size and kept == small
+
+    quotas = {source: math.ceil(amount / block_size) for source, amount in {"hot": damped, **small}.items()}
+    period, counts = sum(quotas.values()), Counter()
+    for slot, piece in sorted({piece["slot"]: piece for piece in pieces}.items()):
+        weight, block = Fraction(quotas[piece["source"]], period), counts[piece["source"]]
+        assert (piece["weight"], piece["block"]) == (float(weight), block)
+        assert (piece["release"], piece["deadline"]) == (math.floor(block / weight), math.ceil((block + 1) / weight))
+        assert abs(block - weight * slot) < 1 and abs(block + 1 - weight * (slot + 1)) < 1
+        counts[piece["source"]] += 1
+    mix = sorted(slot for slot, _ in {(piece["slot"], piece["source"]) for piece in pieces if piece["in_mix"]})
+    assert mix == list(range(len(mix)))
+
+
+def test_a_long_period_in_stretches_repeats_the_simulation(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 7)
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 7)
+    sizes = {None: 1} | {f"s{n:02}": size for n, size in enumerate([*[1] * 20, 2, 2, 2, 3, 7, 7, 19, 40])}
+    documents = corpus(spark, sizes)
+    mixed = mix_documents(documents, Mixture.tempered(documents, 1, F.lit(1)), block_size=1, size=F.lit(1))
+    planned = plain_schedule(list(sizes.values()), sum(sizes.values()))
+    assert [row["source"] for row in records(mixed)] == [list(sizes)[source] for source in planned]
+
+
+@given(st.lists(st.tuples(st.integers(1, 12), st.integers(1, 3)), min_size=1, max_size=5))
+def test_the_backlog_tells_what_was_given_before_any_slot(lanes):
+    quotas, members = zip(*lanes)
+    lane_of = [lane for lane, count in enumerate(members) for _ in range(count)]
+    order = [lane_of[n] for n in plain_schedule([quotas[lane] for lane in lane_of], math.sumprod(quotas, members))]
+    for slot in range(1, len(order)):
+        found = mixing._given_so_far(quotas, members, mixing._least_backlogs(quotas, members, range(slot)))
+        assert found == [order[:slot].count(lane) for lane in range(len(lanes))]
 
 
 def test_result_depends_on_the_seed_but_not_on_partitions(spark):

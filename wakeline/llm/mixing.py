@@ -6,7 +6,9 @@ ceil((j + 1) / w). Every slot goes to the released block with the earliest deadl
 after any number t of slots each source has given within less than one block of w * t.
 
 Weights are fractions, so the schedule repeats with their common denominator. One period is worked out in advance, and
-each block then finds its slot by arithmetic, without a global sort.
+each block then finds its slot by arithmetic, without a global sort. Sources of equal weight have the same releases and
+deadlines, so they simply take turns. Scheduling them as the members of one *lane* thus changes no slot, and a period of
+p slots has fewer than sqrt(2 * p) different weights, however many sources there are.
 """
 
 from __future__ import annotations
@@ -14,26 +16,30 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.decisions import with_decisions
+from wakeline.operators.joins import join_null_safe
+from wakeline.operators.ordered import OrderedGroups, running_count
 from wakeline.session import parallelism
 from wakeline.storage import materialize
 
-# Bounds the table of one period, which is broadcast.
+# The longest period that is broadcast, and that stated weights may have. That of derived weights has no bound.
 MAX_PERIOD = 1_000_000
-# The resolution of derived weights, and the share of the corpus below which sources share one weight.
-WEIGHT_PARTS = 100_000
-MIN_OWN_SHARE = 0.001
+# How many consecutive slots of a period are worked out in one go.
+STRETCH_SLOTS = 50_000
 
 Weight = int | float | Fraction
 
+_SEAT = ["lane", "member"]
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -42,26 +48,18 @@ class Mixture:
     weights: Mapping[str, Weight]
     others: Weight = 0
 
-    @classmethod
-    def tempered(cls, documents: DataFrame, exponent: float = 0.5, size: Column | None = None) -> Mixture:
+    @staticmethod
+    def tempered(documents: DataFrame, exponent: float = 0.5, size: Column | None = None) -> DerivedMixture:
         """Weights that rein in large sources, and that all sources can meet without repeating a document.
 
-        A source up to the mean size weighs its size. One that is r times the mean weighs ``r ** exponent`` times the
-        mean. Sources below ``MIN_OWN_SHARE`` are weighed together, which bounds the number of weights. If they are that
-        small even together, the next smallest source joins them, so that rounding can't make them end the mix early.
+        A source up to the mean size weighs its size, and is in the mix whole. One that is r times the mean weighs
+        ``r ** exponent`` times the mean. Every source has a weight of its own, a null one too.
         """
         sizes = materialize(_sized(documents, size).groupBy("source").agg(F.sum("size").alias("size")))
-        total = sizes.agg(F.sum("size")).first()[0]
-        if not total:
-            return cls({}, others=1)
-        named = dict(sizes.where(F.isnotnull("source") & (F.col("size") >= MIN_OWN_SHARE * total)).collect())
-        if 0 < total - sum(named.values()) < MIN_OWN_SHARE * total:
-            del named[min(sorted(named), key=named.get)]
-        rest = total - sum(named.values())
-        mean = total / (len(named) + bool(rest))
-        damped = [min(size, mean * (size / mean) ** exponent) for size in (*named.values(), rest)]
-        *weights, others = (math.floor(WEIGHT_PARTS * size / sum(damped)) for size in damped)
-        return cls(dict(zip(named, weights)), others)
+        total, count = sizes.agg(F.sum("size"), F.count("*")).first()
+        own, mean = F.col("size"), total / count if count else 1
+        damped = F.when(own > mean, F.least(own, F.round(mean * (own / mean) ** exponent))).otherwise(own)
+        return DerivedMixture(sizes.select("source", F.greatest(damped.cast("bigint"), F.lit(1)).alias("amount")))
 
     @property
     def sources(self) -> list[str]:
@@ -77,9 +75,54 @@ class Mixture:
             raise ValueError(f"these weights repeat only after {period} slots; round them to fewer digits")
         return [int(period * share / total) for share in shares]
 
+    def lanes(self, rows: DataFrame, block_size: int) -> _Lanes:
+        """One lane for each of ``sources``, and one for the others."""
+        spark, quotas, first = rows.sparkSession, self.quotas(), F.lit(0).alias("member")
+        names = pa.table({"source": pa.array(self.sources, pa.string()), "lane": range(len(self.sources))})
+        rows = rows.join(F.broadcast(spark.createDataFrame(names, "source string, lane bigint")), "source", "left")
+        seats = spark.range(len(quotas)).select(F.col("id").alias("lane"), first)
+        return _Lanes(quotas, [1] * len(quotas), seats, rows.fillna({"lane": len(self.sources)}).select("*", first))
+
+
+@dataclass(frozen=True)
+class DerivedMixture:
+    """A table of any length with the ``amount`` that each ``source`` is to give.
+
+    A block takes a slot even if it is only partly filled, so a source weighs its amount in blocks, rounded up. All
+    amounts are then due within the first period, before any source can run out.
+    """
+
+    amounts: DataFrame
+
+    def lanes(self, rows: DataFrame, block_size: int) -> _Lanes:
+        """One lane for each weight, the lightest first, with its members in the order of their names."""
+        sources = self.amounts.selectExpr("source", f"(amount + {block_size - 1}) div {block_size} AS quota")
+        quotas, members = zip(*sorted(sources.groupBy("quota").count().collect()) or [(1, 1)])
+        numbers = rows.sparkSession.createDataFrame(pa.table({"quota": quotas, "lane": range(len(quotas))}))
+        ranked = OrderedGroups.of(sources, ["quota"], ["source"]).scan(rank=running_count()).rows
+        seats = ranked.join(F.broadcast(numbers), "quota").selectExpr("source", "lane", "rank - 1 AS member")
+        seats = materialize(seats)
+        return _Lanes(quotas, members, seats.drop("source"), join_null_safe(rows, seats, ["source"], "inner"))
+
+
+@dataclass(frozen=True)
+class _Lanes:
+    quotas: Sequence[int]
+    """For each lane, the slots per period of each of its members."""
+    members: Sequence[int]
+    """For each lane, how many members it has."""
+    seats: DataFrame
+    """Every pair of ``lane`` and ``member``."""
+    rows: DataFrame
+    """The documents, each with its ``lane`` and ``member``."""
+
 
 def schedule_blocks(
-    documents: DataFrame, mixture: Mixture, block_size: int = 8192, size: Column | None = None, seed: int = 0
+    documents: DataFrame,
+    mixture: Mixture | DerivedMixture,
+    block_size: int = 8192,
+    size: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Where each document goes: one row for each block that it has a piece in.
 
@@ -92,50 +135,48 @@ def schedule_blocks(
     Later blocks are listed with the slots they would have had.
 
     Sources of weight zero have no rows, and a positive weight without documents ends the mix at its first slot. Ties
-    go to the source whose name sorts first. An id counts once, with its greatest source and size, and a row without an
-    id not at all. Other columns are ignored. The result doesn't depend on how the rows are partitioned.
+    go to the source whose name sorts first, though with derived weights to the lighter source before that. An id counts
+    once, with its greatest source and size, and a row without an id not at all. Other columns are ignored. The result
+    doesn't depend on how the rows are partitioned.
     """
-    spark, quotas = documents.sparkSession, mixture.quotas()
-    turns, period = earliest_deadline_first(quotas), sum(quotas)
-    names = pa.table({"source": pa.array(mixture.sources, pa.string()), "lane": range(len(mixture.sources))})
-    rows = materialize(
-        _sized(documents, size)
-        .join(F.broadcast(spark.createDataFrame(names, "source string, lane bigint")), "source", "left")
-        .fillna({"lane": len(mixture.sources)})
-    )
-    totals = dict(rows.groupBy("lane").sum("size").collect())
-    missing = {lane: divmod(-(-totals.get(lane, 0) // block_size), quota) for lane, quota in enumerate(quotas) if quota}
-    end = min(cycle * period + turns[lane][turn] for lane, (cycle, turn) in missing.items())
-
-    timetable = pa.table(
-        list(zip(*((lane, turn, slot) for lane, slots in enumerate(turns) for turn, slot in enumerate(slots)))),
-        ["lane", "turn", "first_slot"],
-    )
-    lanes = pa.table({"lane": range(len(quotas)), "quota": quotas})
-    slot = F.expr(f"block div quota * {period} + first_slot")
-    return (
-        _pieces(_laid_end_to_end(rows, seed), block_size)
-        .join(F.broadcast(spark.createDataFrame(lanes).where("quota > 0")), "lane")
-        .withColumn("turn", F.try_mod("block", "quota"))
-        .join(F.broadcast(spark.createDataFrame(timetable)), ["lane", "turn"])
-        .select(
-            "doc_id",
-            "source",
-            "start",
-            "length",
-            (F.col("quota") / period).alias("weight"),
-            "block",
-            F.expr(f"block * {period} div quota").alias("release"),
-            F.expr(f"((block + 1) * {period} + quota - 1) div quota").alias("deadline"),
-            slot.alias("slot"),
-            "offset",
-            (slot < end).alias("in_mix"),
+    spark, lanes = documents.sparkSession, mixture.lanes(_sized(documents, size), block_size)
+    rows, period = materialize(lanes.rows), math.sumprod(lanes.quotas, lanes.members)
+    shares = pa.table({"lane": range(len(lanes.quotas)), "quota": lanes.quotas, "members": lanes.members})
+    timetable = materialize(_timetable(spark, lanes.quotas, lanes.members))
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        return (
+            blocks.join(F.broadcast(spark.createDataFrame(shares).where("quota > 0")), "lane")
+            .withColumn("turn", F.expr("try_mod(block, quota) * members + member"))
+            .join(timetable.hint("broadcast" if period <= MAX_PERIOD else "merge"), ["lane", "turn"])
+            .withColumn("slot", F.expr(f"block div quota * {period} + first_slot"))
         )
+
+    totals = lanes.seats.join(rows.groupBy(*_SEAT).agg(F.sum("size").alias("size")), _SEAT, "left")
+    missing = totals.withColumn("block", F.expr(f"(coalesce(size, 0) + {block_size - 1}) div {block_size}"))
+    end = with_slots(missing).agg(F.min("slot")).first()[0] or 0
+    # The period is a decimal here, because on a large corpus its product with a block's number exceeds 64 bits.
+    return with_slots(_pieces(_laid_end_to_end(rows, seed), block_size)).select(
+        "doc_id",
+        "source",
+        "start",
+        "length",
+        (F.col("quota") / period).alias("weight"),
+        "block",
+        F.expr(f"block * {period}BD div quota").alias("release"),
+        F.expr(f"((block + 1) * {period}BD + quota - 1) div quota").alias("deadline"),
+        "slot",
+        "offset",
+        (F.col("slot") < end).alias("in_mix"),
     )
 
 
 def mix_documents(
-    documents: DataFrame, mixture: Mixture, block_size: int = 8192, size: Column | None = None, seed: int = 0
+    documents: DataFrame,
+    mixture: Mixture | DerivedMixture,
+    block_size: int = 8192,
+    size: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """The rows of the documents that begin within the mix, whole, with all their columns and in the mix's order."""
     pieces = schedule_blocks(documents, mixture, block_size, size, seed)
@@ -146,21 +187,117 @@ def mix_documents(
     return mixed.sortWithinPartitions("slot", "offset").select("document.*")
 
 
-def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """For each quota, the slots that it gets within one period."""
-    period = sum(quotas)
+def earliest_deadline_first(
+    quotas: Sequence[int], members: Sequence[int] = (), slots: range | None = None, given: Sequence[int] = ()
+) -> list[list[int]]:
+    """For each lane, which of the ``slots`` it gets, after it has ``given`` so many blocks in the slots before them.
+
+    By default each lane has one member, and the slots are one whole period.
+    """
+    members, given = members or [1] * len(quotas), list(given or [0] * len(quotas))
+    period = math.sumprod(quotas, members)
+    slots = range(period) if slots is None else slots
     turns: list[list[int]] = [[] for _ in quotas]
-    releases = defaultdict(list, {0: [lane for lane, quota in enumerate(quotas) if quota]})
+    releases = defaultdict(list)
     ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        for lane in releases.pop(slot, ()):
-            heapq.heappush(ready, (-(-(len(turns[lane]) + 1) * period // quotas[lane]), lane))
+
+    def queue_next(lane: int, earliest: int) -> None:
+        release, deadline = _window(given[lane] // members[lane], quotas[lane], period)
+        releases[max(earliest, release)].append((deadline, lane))
+
+    for lane, quota in enumerate(quotas):
+        if quota:
+            queue_next(lane, slots.start)
+    for slot in slots:
+        for block in releases.pop(slot, ()):
+            heapq.heappush(ready, block)
         _, lane = heapq.heappop(ready)
         turns[lane].append(slot)
-        releases[max(slot + 1, len(turns[lane]) * period // quotas[lane])].append(lane)
+        given[lane] += 1
+        queue_next(lane, slot + 1)
     return turns
 
 
+def _window(block: int, quota: int, period: int) -> tuple[int, int]:
+    """A block's release and deadline."""
+    return block * period // quota, -(-(block + 1) * period // quota)
+
+
+def _timetable(spark: SparkSession, quotas: Sequence[int], members: Sequence[int]) -> DataFrame:
+    """The ``first_slot`` of each ``turn`` that a ``lane`` has in a period, worked out in parallel stretches.
+
+    How many released blocks wait after a slot, the backlog, doesn't depend on which were chosen. A first pass finds its
+    low points. They tell each stretch exactly which blocks wait at its start, without the schedule before it.
+    """
+    period, length = math.sumprod(quotas, members), max(STRETCH_SLOTS, len(quotas))
+    count = -(-period // length)
+    tasks = min(count, parallelism(spark))
+
+    def slots_of(stretch: int) -> range:
+        return range(stretch * length, min((stretch + 1) * length, period))
+
+    def low_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (number for batch in batches for number in batch["id"].to_pylist()):
+            found = [(stretch + 1, *low) for low in _least_backlogs(quotas, members, slots_of(stretch))]
+            yield pa.record_batch(list(zip(*found)), ["id", "lane", "block", "backlog"])
+
+    def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch, lows in (row for batch in batches for row in zip(batch["id"], batch["lows"])):
+            given = _given_so_far(quotas, members, lows.as_py() or ())
+            slots = earliest_deadline_first(quotas, members, slots_of(stretch.as_py()), given)
+            found = [(lane, *turn) for lane, own in enumerate(slots) for turn in enumerate(own, given[lane])]
+            yield pa.record_batch(list(zip(*found)), ["lane", "turn", "first_slot"])
+
+    stretches = spark.range(count, numPartitions=tasks)
+    lows = (
+        stretches.mapInArrow(low_points, "id bigint, lane bigint, block bigint, backlog bigint")
+        .withColumn("backlog", F.min("backlog").over(Window.partitionBy("lane", "block").orderBy("id")))
+        .groupBy("id")
+        .agg(F.collect_list(F.array("lane", "block", "backlog")).alias("lows"))
+    )
+    starts = stretches.join(lows.hint("merge"), "id", "left").repartitionById(tasks, F.expr(f"int(id % {tasks})"))
+    return starts.mapInArrow(turns, "lane bigint, turn bigint, first_slot bigint")
+
+
+def _least_backlogs(quotas: Sequence[int], members: Sequence[int], slots: range) -> Iterator[tuple[int, int, int]]:
+    """Each lane, its newest block by the end of the ``slots``, and the least backlog in them since its release."""
+    period = math.sumprod(quotas, members)
+    released = [range(-(-slots.start * quota // period), -(-slots.stop * quota // period)) for quota in quotas]
+    growth = [-1] * len(slots)
+    growth[0] += math.sumprod([blocks.start for blocks in released], members) - slots.start
+    for quota, count, blocks in zip(quotas, members, released):
+        for block in blocks:
+            growth[block * period // quota - slots.start] += count
+    least = list(accumulate(reversed(list(accumulate(growth))), min))[::-1]
+    for lane, (quota, blocks) in enumerate(zip(quotas, released)):
+        if quota:
+            newest = blocks.stop - 1
+            yield lane, newest, least[max(newest * period // quota - slots.start, 0)]
+
+
+def _given_so_far(quotas: Sequence[int], members: Sequence[int], lows: Iterable[Sequence[int]]) -> list[int]:
+    """How many blocks each lane has given, from each lane's newest block and the least backlog since its release.
+
+    Older blocks are past their deadline. Of the newest ones released by some slot, no more can still wait than the
+    least backlog since then, and those that went are the ones with the earliest deadlines.
+    """
+    period, given, waiting = math.sumprod(quotas, members), [0] * len(quotas), 0
+    newest = sorted((*_window(block, quotas[lane], period), lane, block, least) for lane, block, least in lows)
+    ready: list[tuple[int, int, int]] = []
+    for _, deadline, lane, block, least in newest:
+        given[lane] = block * members[lane]
+        waiting += members[lane]
+        heapq.heappush(ready, (deadline, lane, members[lane]))
+        while waiting > least:
+            due, first, left = heapq.heappop(ready)
+            gone = min(left, waiting - least)
+            given[first] += gone
+            waiting -= gone
+            if gone < left:
+                heapq.heappush(ready, (due, first, left - gone))
+    return given
+
+
 def _sized(documents: DataFrame, size: Column | None) -> DataFrame:
     size = F.greatest((F.length("text") + 1 if size is None else size).cast("bigint"), F.lit(1))
     facts = F.struct(F.col("source").cast("string").alias("source"), size.alias("size"))
@@ -169,23 +306,23 @@ def _sized(documents: DataFrame, size: Column | None) -> DataFrame:
 
 
 def _laid_end_to_end(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``position`` in its lane, in the order of a hash.
+    """Add each document's ``position`` in its source, in the order of a hash.
 
-    A running sum per lane would put a large source into one task. So it runs within ranges of the hash, which are
+    A running sum per source would put a large one into one task. So it runs within ranges of the hash, which are
     evenly filled, and a second one over the ranges' totals says where each range begins.
     """
     range_bits = min(parallelism(rows.sparkSession).bit_length(), 16)
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     rows = rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
-    ranges = rows.groupBy("lane", "range").agg(F.sum("size").alias("size"))
+    ranges = rows.groupBy(*_SEAT, "range").agg(F.sum("size").alias("size"))
 
     def before(keys: list[str], *order: str) -> Column:
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("size").over(earlier), F.lit(0))
 
-    origins = ranges.select("lane", "range", before(["lane"], "range").alias("origin"))
-    position = F.col("origin") + before(["lane", "range"], "draw", "doc_id")
-    return rows.join(origins, ["lane", "range"]).withColumn("position", position)
+    origins = ranges.select(*_SEAT, "range", before(_SEAT, "range").alias("origin"))
+    position = F.col("origin") + before([*_SEAT, "range"], "draw", "doc_id")
+    return rows.join(origins, [*_SEAT, "range"]).withColumn("position", position)
 
 
 def _pieces(rows: DataFrame, block_size: int) -> DataFrame:
