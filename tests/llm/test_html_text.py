@@ -70,6 +70,40 @@ def test_layouts(layout):
     assert extract(page).split("\n") == ["The headline", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("densest", range(3))
+@pytest.mark.parametrize("around", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<article>{}</article>",
+        '<article class="part">{}</article>',
+        '<div role="article">{}</div>',
+        "<div><article><div>{}</div></article></div>",
+    ],
+)
+def test_a_story_split_over_several_articles_is_whole(part, around, densest):
+    texts = [[prose(3 * n + line, 80 if n == densest else 60) for line in range(3)] for n in range(3)]
+    first, *rest = ["".join(f"<p>{line}</p>" for line in lines) for lines in texts]
+    story = f'<div class="ad">{NOTICE}</div>'.join(map(part.format, [f"<h1>The headline</h1>{first}", *rest]))
+    page = f"<div>{LINKS}</div>{around.format(story)}<div><p>{NOTICE}</p></div>"
+    assert extract(page).split("\n") == ["The headline", *sum(texts, [])]
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        f"<article><h1>Another headline</h1><p>{NOTICE}</p><p>{NOTICE}</p></article>",
+        f'<article><h2><a href="/next">Read next</a></h2><p>{prose(6, 90)}</p></article>',
+        f"<article><p>Too thin.</p>{LINKS}</article>",
+        f"<div><p>{COMMENT}</p><p>{COMMENT}</p><p>{COMMENT}</p></div>",
+    ],
+    ids=["story", "teaser", "below the threshold", "undeclared"],
+)
+def test_what_only_stands_beside_an_article_is_left_out(other):
+    page = f"<div>{LINKS}</div><div><article>{STORY}</article>{other}</div>"
+    assert extract(page).split("\n") == ["The headline", *PARAGRAPHS]
+
+
 @pytest.mark.parametrize("heading", ["Salt &amp; stone", '<a href="/here">Salt &amp; stone</a>'])
 def test_a_lower_heading_that_the_title_repeats_is_the_headline(heading):
     page = f"""<title>Salt &#38; Stone | Site</title><div><h1>Site</h1>{LINKS}</div>

@@ -111,30 +111,35 @@ class _Page:
         for place in reversed(range(1, len(nodes))):
             parent = nodes[place].parent
             densest[parent] = max(densest[parent], densest[place], key=lambda best: (merit[best], -best))
-        core = densest[0]
-        path = [core]
+        path = [densest[0]]
         while path[-1]:
             path.append(nodes[path[-1]].parent)
-        if enclosing := [place for place in path if nodes[place].kind == "article"]:
-            return enclosing[:1]
+        threshold, least_merit = min(self.density[place] for place in path), FURTHER_PART_SHARE * merit[path[0]]
+        core = next((place for place in path if nodes[place].kind == "article"), path[0])
+        path, is_declared = path[path.index(core) :], nodes[core].kind == "article"
 
-        threshold = min(self.density[place] for place in path)
         told = set(stories.values())
-        place = next((place for place in path if place in told or nodes[place].kind == "main"), 0)
-        above = [headline for headline in headlines if place < headline < core][-1:]
-        parts, end = [core, *[self._head(headline, core) for headline in above]], nodes[place].end
-        if place in told:
-            parts += self._rest_of_story(path[: path.index(place) + 1])
+        scope = next((place for place in path if place in told or nodes[place].kind == "main"), 0)
+        above = [headline for headline in headlines if scope < headline < core][-1:]
+        parts = [self._head(headline, core) for headline in above]
+        if scope in told and not is_declared:
+            parts += self._rest_of_story(path[: path.index(scope) + 1])
+        # A declared article may go on beyond its story, but only in parts that are declared too.
+        place = 0 if is_declared else scope
+        end = nodes[place].end
         while place < end:
             if self.density[place] < threshold or self.excluded[place]:
                 place = nodes[place].end
                 continue
             if self._continues(place, core):
                 parts.append(place)
-            elif merit[densest[place]] >= FURTHER_PART_SHARE * merit[core] and self.paragraphs[densest[place]] > 1:
-                parts.append(densest[place])
+            elif merit[densest[place]] >= least_merit and self.paragraphs[densest[place]] > 1:
+                if is_declared and nodes[place].kind == "article" and not place < core < nodes[place].end:
+                    parts.append(place)
+                elif scope <= place < nodes[scope].end:
+                    parts.append(densest[place])
             place += 1
-        return parts
+        return [core, *[part for part in parts if not (is_declared and self._is_other_story(part, core, headlines))]]
 
     def lines(self, parts: list[int]) -> Iterator[str]:
         """The lines of the subtrees, each once, without furniture and lists of links."""
@@ -296,7 +301,15 @@ class _Page:
 
     def _continues(self, place: int, core: int) -> bool:
         """Whether a node is a sibling of the same make, like the next section."""
-        return _make_of(self.nodes[place]) == _make_of(self.nodes[core]) and self._is_section(core)
+        node, own = self.nodes[place], self.nodes[core]
+        return _make_of(node) == _make_of(own) and (self._is_section(core) or node.kind == own.kind == "article")
+
+    def _is_other_story(self, part: int, core: int, headlines: list[int]) -> bool:
+        """Whether a subtree stands under another headline than the core, or opens with a link as a teaser does."""
+        if bisect_left(headlines, self.nodes[part].end) != bisect_left(headlines, self.nodes[core].end):
+            return True
+        opening = map(self._line, self._lines_of(part)[:1])
+        return not self.headlines[part] and any(line.link_chars == len(line.text) for line in opening)
 
     def _head(self, headline: int, core: int) -> int:
         """A headline, or the element that it shares with a standfirst just above the article's densest subtree."""
