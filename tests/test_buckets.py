@@ -32,6 +32,17 @@ def keys(spark, *values):
     return frame(spark, [(value,) for value in values], "key int")
 
 
+def file_scans(rows):
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+
+
+def files_opened(rows):
+    """The files that tasks are given. ``inputFiles`` would list those of pruned partitions too."""
+    tasks = [task for scan in file_scans(rows) for task in scan.inputRDD().partitions()]
+    return {file.toPath().toString() for task in tasks for file in task.files()}
+
+
 @pytest.fixture
 def table(spark, output):
     stored = KeyedTable(spark, output, COLUMNS, ["key"], sorted_by="key")
@@ -47,7 +58,7 @@ def test_a_lookup_opens_one_file_per_key(spark, output, table):
     assert not list(Path(output).glob("*/_bucket=*"))
     table.append(spark.sql("SELECT 7L AS key, 0L AS number"), "second")
     probe = keys(spark, 7, None, 19_999, -1)
-    assert len(table.read().inputFiles()) > 30 and len(table.versions(probe).inputFiles()) <= 4 + 1
+    assert len(table.read().inputFiles()) > 30 and len(files_opened(table.versions(probe))) <= 4 + 1
     expected = table.read().where("key IS NULL OR key IN (7, 19999)")
     assert tuples(table.lookup(probe, ["key"])) == tuples(expected) and (7, 0) in tuples(expected)
     assert tuples(table.read(before="second")) == tuples(numbers(spark, 0, 20_000, "nullif(id, 0)"))
@@ -55,6 +66,14 @@ def test_a_lookup_opens_one_file_per_key(spark, output, table):
     assert table.lookup(keys(spark, *range(0, 20_000, 20)), ["key"]).count() == 999
 
 
+def test_a_lookup_prunes_by_a_partition_filter(spark, table):
+    table.append(numbers(spark, -1, 0), "second")
+    found = table.versions(keys(spark, 7))
+    assert any("_bucket" in scan.partitionFilters().toString() for scan in file_scans(found))
+    assert sum("_bucket=" in file for file in files_opened(found)) == 1
+    assert tuples(found, "key", "number") == tuples(numbers(spark, 7, 8))
+
+
 def test_a_stop_after_partitioning_changes_nothing(spark, table, monkeypatch):
     fail_after_writes(monkeypatch, 1)
     with pytest.raises(ConnectionError):
@@ -70,7 +89,7 @@ def test_a_compaction_is_partitioned_too(spark, table):
     table.append(numbers(spark, 20_000, 40_000))
     table.append(numbers(spark, -1, 0))
     found = table.versions(keys(spark, 30_000))
-    assert sum("_bucket=" in file for file in found.inputFiles()) == 1
+    assert sum("_bucket=" in file for file in files_opened(found)) == 1
     assert found.count() == 1 and table.read().count() == 40_001
 
 

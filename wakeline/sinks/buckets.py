@@ -38,13 +38,11 @@ def buckets_of(probe: DataFrame, key: Column) -> list[int]:
     return probe.agg(F.collect_set(_bucket_of(key, MAX_BUCKETS))).first()[0]
 
 
-def bucket_pattern(folder: str, buckets: int, wanted: Iterable[int]) -> str:
-    """A path pattern for those of a finished folder's ``buckets`` that hold the ``wanted`` ones of ``buckets_of``."""
-    chosen = sorted({bucket % buckets for bucket in wanted})
-    if buckets == 1 or len(chosen) == buckets:
-        return folder
-    # An empty bucket has no folder, and Spark refuses a pattern that matches nothing. It reads no marker file.
-    return f"{folder}/{{{','.join(['_SUCCESS', *[f'_bucket={bucket}' for bucket in chosen]])}}}"
+def read_buckets(spark: SparkSession, folder: str, schema: str, buckets: int, wanted: Iterable[int]) -> DataFrame:
+    """The rows in those of a folder's ``buckets`` that hold the ``wanted`` ones of ``buckets_of``."""
+    chosen = ", ".join(map(str, sorted({bucket % buckets for bucket in wanted})))
+    rows = spark.read.schema(f"{schema}, _bucket int").parquet(folder)
+    return rows.where(f"_bucket IN ({chosen})" if chosen else "false").drop("_bucket")
 
 
 def _bucket_of(key: ColumnOrName, buckets: int) -> Column:

@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
 from wakeline.operators.joins import join_null_safe, with_keys_of
-from wakeline.sinks.buckets import bucket_count, bucket_pattern, buckets_of, sorted_writer
+from wakeline.sinks.buckets import bucket_count, buckets_of, read_buckets, sorted_writer
 from wakeline.sources.schemas import Columns, conform, ddl
 from wakeline.storage import Folder
 
@@ -180,10 +181,16 @@ class Table:
         if not commits:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        paths = [f"{self.path}/{commit.name}" for commit in commits]
-        if buckets is not None:
-            paths = [bucket_pattern(path, commit.buckets, buckets) for path, commit in zip(paths, commits)]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+        paths, scans = [], []
+        for commit in commits:
+            path = f"{self.path}/{commit.name}"
+            if buckets is None or commit.buckets == 1:
+                paths.append(path)
+            else:
+                scans.append(read_buckets(self.spark, path, ddl(columns), commit.buckets, buckets))
+        if paths:
+            scans.append(self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True))
+        return reduce(DataFrame.unionByName, scans)
 
     def _narrowed(
         self, commits: Sequence[Commit], probe: DataFrame, on: Sequence[str], where: Column | None = None
