@@ -48,6 +48,14 @@ def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for number, stage in stage_metrics(spark).items() if number > last)
 
 
+def rows_moved_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows some work shuffles and writes."""
+    last = max(stage_metrics(spark), default=-1)
+    work()
+    stages = [stage for number, stage in stage_metrics(spark).items() if number > last]
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 def fail_after_writes(monkeypatch: pytest.MonkeyPatch, writes: int) -> None:
     """Let the job stop once, right after that many of its writes have been committed."""
     write, remaining = Table._write, iter(reversed(range(writes)))

@@ -60,24 +60,29 @@ def _join_salted(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def with_keys_of(rows: DataFrame, probe: DataFrame, on: Sequence[str], sorted_by: str | None = None) -> DataFrame:
+def with_keys_of(
+    rows: DataFrame, probe: DataFrame, on: Sequence[str], sorted_by: str | None = None, may_be_hot: bool = True
+) -> DataFrame:
     """The rows whose key occurs in ``probe``, and perhaps others. All rows of a key go the same way.
 
     If the rows' files are ``sorted_by`` one of the key's columns, a small probe reads only the pages that may hold its
     keys, and a larger one those between its least and greatest. A probe's key hashes are broadcast if they fit the
-    session's limit. Only beyond that are the rows shuffled.
+    session's limit. Only beyond that are the rows shuffled, and unless a key is null or hot by the key itself, so that
+    grouping or joining them by it takes no second shuffle. Hot keys are looked for only if a key ``may_be_hot``.
     """
+    counts = F.count("*"), F.count_if(any_of(map(F.isnull, on)))
     if sorted_by not in on:
-        return _semi_joined(rows, probe, on, probe.count())
+        return _semi_joined(rows, probe, on, *probe.agg(*counts).first(), may_be_hot)
     key = F.col(sorted_by)
-    size, filled, least, greatest = probe.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+    size, null_keys, filled, least, greatest = probe.agg(*counts, F.count(key), F.min(key), F.max(key)).first()
     nulls = [key.isNull()] if filled < size else []
     if size > MAX_PUSHED_KEYS:
-        return _semi_joined(rows.where(any_of([key.between(least, greatest), *nulls])), probe, on, size)
+        in_range = rows.where(any_of([key.between(least, greatest), *nulls]))
+        return _semi_joined(in_range, probe, on, size, null_keys, may_be_hot)
     keys = sorted({value for (value,) in probe.select(key).dropna().collect()}) if filled else []
     lists = [key.isin(keys[start : start + _KEYS_PER_LIST]) for start in range(0, len(keys), _KEYS_PER_LIST)]
     narrowed = rows.where(any_of([*lists, *nulls]))
-    return _semi_joined(narrowed, probe, on, size) if size and len(on) > 1 else narrowed
+    return _semi_joined(narrowed, probe, on, size, null_keys, may_be_hot) if size and len(on) > 1 else narrowed
 
 
 def split_by_keys(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -95,14 +100,24 @@ def _can_broadcast(rows: DataFrame, keys: int) -> bool:
     return keys * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession)
 
 
+def _typed_keys(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> DataFrame:
+    return probe.select(*[F.col(name).cast(rows.schema[name].dataType).alias(name) for name in on])
+
+
 def _key_hashes(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> DataFrame:
     # Equal values of different types hash differently.
-    return probe.select(F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on]).alias("_key"))
+    return _typed_keys(rows, probe, on).select(F.xxhash64(*on).alias("_key"))
 
 
-def _semi_joined(rows: DataFrame, probe: DataFrame, on: Sequence[str], probe_size: int) -> DataFrame:
+def _semi_joined(
+    rows: DataFrame, probe: DataFrame, on: Sequence[str], probe_size: int, null_keys: int, may_be_hot: bool
+) -> DataFrame:
     hashes = _key_hashes(rows, probe, on)
     if _can_broadcast(rows, probe_size):
         return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left_semi")
-    hashed = rows.withColumn("_key", F.xxhash64(*on))
-    return balanced_join(hashed, hashes.distinct(), ["_key"], rows.columns).drop("_key")
+    if null_keys:
+        many, keys = rows.withColumn("_key", F.xxhash64(*on)), hashes.distinct()
+    else:
+        many, keys = rows, _typed_keys(rows, probe, on).distinct()
+    joined = balanced_join(many, keys, keys.columns, rows.columns) if may_be_hot else many.join(keys, keys.columns)
+    return joined.select(*rows.columns)

@@ -17,6 +17,8 @@ from wakeline.session import bucket_bytes
 MIN_BUCKETS = 8
 # Bounds the list of buckets that a lookup collects. Every other number of buckets divides it.
 MAX_BUCKETS = 65_536
+# A lookup with this many keys for each bucket opens 98% of them.
+SATURATING_KEYS = 4
 
 
 def bucket_count(spark: SparkSession, size: int) -> int:

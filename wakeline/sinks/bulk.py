@@ -83,7 +83,7 @@ class BulkSender:
         """Send rows of ``doc_id``, ``seq`` and ``doc``, null for a delete. Returns their number, once all are in.
 
         An outdated action counts as delivered, since a retried task sends a document's earlier changes again. Where
-        each action is its document's newest, ``must_apply`` makes it an error.
+        each action is its document's newest, ``must_apply`` makes it an error. Such actions need no order.
         """
         delivery = uuid.uuid4().hex
 
@@ -96,12 +96,10 @@ class BulkSender:
                     sent += len(request)
             yield pa.record_batch({"sent": [sent]})
 
-        by_writer = (
-            actions.repartition(self.writers or actions.sparkSession.sparkContext.defaultParallelism, "doc_id")
-            .sortWithinPartitions("seq", "doc_id")
-            .select("doc_id", _action_lines(index).cast("binary"))
-        )
-        return by_writer.mapInArrow(run_writer, "sent bigint").agg(F.sum("sent")).first()[0] or 0
+        by_writer = actions.repartition(self.writers or actions.sparkSession.sparkContext.defaultParallelism, "doc_id")
+        in_turn = by_writer if must_apply else by_writer.sortWithinPartitions("seq", "doc_id")
+        lines = in_turn.select("doc_id", _action_lines(index).cast("binary"))
+        return lines.mapInArrow(run_writer, "sent bigint").agg(F.sum("sent")).first()[0] or 0
 
 
 def _tolerating_outdated(send: Send) -> Send:

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.documents import MILLISECOND_TIMES, NULL_KEY, document_id, from_document, to_document
-from wakeline.operators.changelog import latest_per_key
-from wakeline.operators.joins import join_null_safe
 from wakeline.sinks.bulk import BulkSender
 from wakeline.sinks.keyed import KeyedTable, with_deleted_flag, with_deletes
 from wakeline.sinks.table import UNTAGGED
@@ -58,7 +56,7 @@ class DocumentIndex:
         self.times = times
         self.sender = sender
         columns = {**keys, **(rank or {}), **(extra or {}), "doc_id": "string", "doc": "string"}
-        layout = {"time_column": time_column, "sorted_by": self.keys[0] if looked_up or rank and sender else None}
+        layout = {"time_column": time_column, "sorted_by": self.keys[0] if looked_up else None}
         self.table = KeyedTable(spark, f"{root}/{name}", columns, keys, rank=rank or (), **layout)
 
     def documents(self) -> DataFrame:
@@ -84,8 +82,7 @@ class DocumentIndex:
             return
         if self.table.rank:
             # A late change may have lost to a stored one, so send whichever is current now.
-            versions = join_null_safe(self.table.versions(written), written.select(*self.keys), self.keys, "left_semi")
-            written = latest_per_key(versions, self.keys, [*self.table.rank, "_version"])
+            written = self.table.winners_of_newest_write()
         elif [self.table.columns[key] for key in self.keys] == ["string"]:
             written = self._with_shared_id_settled(written)
         self._send(written)

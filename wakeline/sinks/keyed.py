@@ -33,6 +33,9 @@ class _MergedByKey(Table):
         """``candidates`` by the whole key, unmerged: each commit's row, delete markers too, with its ``_version``."""
         return self._narrowed(self._commits(before), probe, self.keys)
 
+    def _may_be_hot(self, on: Sequence[str]) -> bool:
+        return not set(self.keys) <= set(on)
+
 
 class KeyedTable(_MergedByKey):
     """One row per key, null being a value. Lookups must be on key columns.
@@ -60,6 +63,22 @@ class KeyedTable(_MergedByKey):
         earlier = self.lookup(groups, on, before=tag)
         return self.append(with_deletes(rows, earlier, self.keys), tag)
 
+    def winners_of_newest_write(self) -> DataFrame:
+        """The current row or delete marker of each key in the newest write to a table with a ``rank``.
+
+        Only rows that rank at least as high as the lowest written one can win. Parquet's statistics skip the files
+        without any, so a write that isn't late costs no lookup, however large the table is.
+        """
+        commits, leading = self._commits(), self.rank[0]
+        written = self._scan(commits[-1:])
+        # As text, a time passes through Python untouched by time zones.
+        unranked, lowest = written.agg(F.count_if(F.isnull(leading)), F.min(leading).cast("string")).first()
+        may_win = F.lit(True) if unranked else F.col(leading) >= F.lit(lowest).cast(self.columns[leading])
+        if self._scan(commits[:-1]).where(may_win).isEmpty():
+            return written
+        rivals = self._narrowed(commits, written, self.keys, may_win)
+        return self._merge(join_null_safe(rivals, written.select(*self.keys), self.keys, "left_semi"))
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return super()._stamped(with_deleted_flag(rows), version)
 
@@ -80,8 +99,8 @@ class Ledger(_MergedByKey):
     def measures(self) -> list[str]:
         return [name for name in self.columns if name not in self.keys]
 
-    def append(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
-        return super().append(self._merge(rows), tag)
+    def append(self, rows: DataFrame, tag: str = UNTAGGED, batch: DataFrame | None = None) -> DataFrame:
+        return super().append(self._merge(rows), tag, batch)
 
     def replace(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         return super().replace(self._merge(rows), tag)

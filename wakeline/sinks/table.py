@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
 from wakeline.operators.joins import join_null_safe, with_keys_of
-from wakeline.sinks.buckets import bucket_count, buckets_of, read_buckets, sorted_writer
+from wakeline.sinks.buckets import SATURATING_KEYS, bucket_count, buckets_of, read_buckets, sorted_writer
 from wakeline.sources.schemas import Columns, conform, ddl
 from wakeline.storage import Folder
 
@@ -64,7 +64,7 @@ class Table:
     With a ``time_column``, a lookup skips the files that hold none of the hours it asks for. With ``sorted_by``, each
     writing task sorts its rows by that column, and Parquet's own statistics let a lookup skip row groups and pages.
     A large write is also partitioned into buckets of that column as soon as another follows it, and a lookup then opens
-    only the buckets of its keys. A table that is written just once is spared that shuffle.
+    only the buckets of its keys. A table that is written just once, or only in large batches, is spared that shuffle.
     """
 
     max_commits = 24
@@ -114,15 +114,19 @@ class Table:
         """Exactly the rows that match a stored or cached ``probe``, null matching null."""
         return join_null_safe(self.candidates(probe, on, before), probe.select(*on).distinct(), on, "left_semi")
 
-    def append(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
-        """Add rows, and return them as stored, free of their lineage."""
+    def append(self, rows: DataFrame, tag: str = UNTAGGED, batch: DataFrame | None = None) -> DataFrame:
+        """Add rows, and return them as stored, free of their lineage.
+
+        ``batch`` holds the stored or cached changes behind the rows. If they are so many that their lookups would open
+        every bucket anyway, earlier writes aren't partitioned until a smaller batch comes.
+        """
         commits = self._commits()
         if commits and commits[-1].tag == tag != UNTAGGED:
             return self._scan(commits[-1:]).select(*self.columns)
         if len(commits) >= self.max_commits:
             self._compact(commits)
         elif commits and self.sorted_by:
-            self._partition_if_large(commits[-1])
+            self._partition_large(commits, batch)
         version = commits[-1].last + 1 if commits else 0
         return self._write(self._stamped(rows, version), version, version, tag)
 
@@ -204,7 +208,11 @@ class Table:
         if self.time_column in on:
             (hours,) = probe.agg(F.collect_set(self._hour())).first()
             stored = stored.where(F.col("_hour").isin(hours))
-        return with_keys_of(stored, probe, list(on), self.sorted_by)
+        return with_keys_of(stored, probe, list(on), self.sorted_by, self._may_be_hot(on))
+
+    def _may_be_hot(self, on: Sequence[str]) -> bool:
+        """Whether any number of stored rows can be equal in the columns ``on``."""
+        return True
 
     def _hour(self) -> Column:
         return F.pmod(floor_div(epoch_micros(self.time_column), 3600 * MICROS_PER_SECOND), _HOUR_CYCLE).cast("int")
@@ -225,9 +233,13 @@ class Table:
         writer.options(**options).parquet(f"{self.path}/{commit.name}")
         return self._scan([commit]).select(*self.columns)
 
-    def _partition_if_large(self, commit: Commit) -> None:
-        if commit.buckets == 1 and (buckets := bucket_count(self.spark, self._folder.size_of(commit.name))) > 1:
-            self._write(self._scan([commit]), commit.first, commit.last, commit.tag, buckets)
+    def _partition_large(self, commits: Sequence[Commit], batch: DataFrame | None) -> None:
+        counts = {c: bucket_count(self.spark, self._folder.size_of(c.name)) for c in commits if c.buckets == 1}
+        large = {commit: buckets for commit, buckets in counts.items() if buckets > 1}
+        changes = batch.count() if large and batch is not None else 0
+        for commit, buckets in large.items():
+            if changes < SATURATING_KEYS * buckets:
+                self._write(self._scan([commit]), commit.first, commit.last, commit.tag, buckets)
 
     def _compact(self, commits: Sequence[Commit]) -> None:
         """Merge the newer half of the commits, and older ones as long as they are of comparable size.

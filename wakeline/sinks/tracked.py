@@ -59,7 +59,7 @@ class TrackedTable:
         newest = both.groupBy("id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
         replaced = F.when(~F.col("old.deleted"), F.col("old").dropFields("deleted"))
         fresh = newest.where("new IS NOT NULL AND (old.seq IS NULL OR old.seq < new.seq)")
-        return self._rows.append(fresh.select("id", "new.*", replaced.alias("replaced")), tag)
+        return self._rows.append(fresh.select("id", "new.*", replaced.alias("replaced")), tag, batch=changes)
 
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
         """``merge`` the changes, and return the rows that left, with ``weight`` -1, and those that came, with 1."""

@@ -9,15 +9,18 @@ import sys
 import uuid
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.sinks.bulk import ACCEPTED, OUTDATED, REFUSED, DeliveryError, Send
 from wakeline.storage import Folder
@@ -25,11 +28,22 @@ from wakeline.storage import Folder
 # Tasks run the code below, so it travels with them and executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_REQUEST_SCHEMA = """
-    writer int, request_no bigint,
-    actions array<struct<index_name string, doc_id string, seq bigint, action string, doc string,
-                         action_bytes bigint, answer string>>
-"""
+_ATTEMPT = pa.schema(
+    {
+        "writer": pa.int32(),
+        "request_no": pa.int64(),
+        "action_no": pa.int32(),
+        "index_name": pa.string(),
+        "doc_id": pa.string(),
+        "seq": pa.int64(),
+        "action": pa.string(),
+        "doc": pa.string(),
+        "action_bytes": pa.int64(),
+        "answer": pa.string(),
+    }
+)
+# A writer holds about this many bytes of actions in memory before it stores them as a row group.
+_ROW_GROUP_BYTES = 4 * 1024**2
 
 
 def read_body(body: bytes) -> Iterator[dict]:
@@ -103,27 +117,30 @@ class RecordingTransport:
         request_numbers = itertools.count(1)
         refused_so_far: Counter = Counter()
 
-        with system.open_output_stream(unfinished, buffer_size=1024 * 1024) as record:
+        with system.open_output_stream(unfinished) as file, _recorder(file) as record:
 
             def send(body: bytes) -> list[str]:
-                actions = [{**action, "answer": self._answer(action, refused_so_far)} for action in read_body(body)]
-                request = {"writer": writer, "request_no": next(request_numbers), "actions": actions}
-                record.write(json.dumps(request).encode() + b"\n")
+                request = {"writer": writer, "request_no": next(request_numbers)}
+                actions = [
+                    {**request, "action_no": number, **action, "answer": self._answer(action, refused_so_far)}
+                    for number, action in enumerate(read_body(body), 1)
+                ]
+                record(actions)
                 return [action["answer"] for action in actions]
 
             yield send
-        system.move(unfinished, f"{folder}/{delivery}-{writer}.json")
+        system.move(unfinished, f"{folder}/{delivery}-{writer}.parquet")
 
     def attempts(self, spark: SparkSession) -> DataFrame:
         """One row for each action of each stored request, numbered by ``action_no``."""
-        requests = spark.read.schema(_REQUEST_SCHEMA).json(unquote(self.uri))
-        actions = requests.selectExpr("writer", "request_no", "posexplode(actions) AS (position, sent)")
-        return actions.selectExpr("writer", "request_no", "position + 1 AS action_no", "sent.*")
+        return spark.read.schema(from_arrow_schema(_ATTEMPT)).parquet(unquote(self.uri))
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """What a search cluster would hold by now: ``index_name``, ``doc_id`` and the highest accepted ``doc``."""
         accepted = self.attempts(spark).where(F.col("answer") == ACCEPTED)
-        newest = accepted.groupBy("index_name", "doc_id").agg(F.max_by("doc", "seq").alias("doc"))
+        # A writer's record seldom holds a document twice, so reducing before the shuffle would only add a sort.
+        by_document = accepted.repartition("index_name", "doc_id").groupBy("index_name", "doc_id")
+        newest = by_document.agg(F.max_by("doc", "seq").alias("doc"))
         return newest.where("doc IS NOT NULL")
 
     def _answer(self, action: dict, refused_so_far: Counter) -> str:
@@ -138,6 +155,26 @@ class RecordingTransport:
         return ACCEPTED
 
 
+@contextmanager
+def _recorder(file: pa.NativeFile) -> Iterator[Callable[[list[dict]], None]]:
+    """A function that adds answered actions to a compressed Parquet file, which is complete at the end of the block."""
+    held: list[dict] = []
+    held_bytes = 0
+    with pq.ParquetWriter(file, _ATTEMPT, compression="zstd", use_dictionary=False) as parquet:
+
+        def record(actions: list[dict]) -> None:
+            nonlocal held, held_bytes
+            held += actions
+            held_bytes += sum(action["action_bytes"] for action in actions)
+            if held_bytes >= _ROW_GROUP_BYTES:
+                parquet.write_table(pa.Table.from_pylist(held, _ATTEMPT))
+                held, held_bytes = [], 0
+
+        yield record
+        if held:
+            parquet.write_table(pa.Table.from_pylist(held, _ATTEMPT))
+
+
 def record_in(
     spark: SparkSession, folder: str, refusals: Mapping[int, int] | None = None, refuse_one_in: int | None = None
 ) -> RecordingTransport:

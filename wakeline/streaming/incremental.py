@@ -115,7 +115,7 @@ class ChangingJoin:
         pair that changed on both sides counts once.
         """
         key = self.foreign_key
-        changed_children = self.children.append(children, tag)
+        changed_children = self.children.append(children, tag, batch=children)
         changed_parents = parents.withColumnRenamed("id", key)
         old_parents, old_children = concurrently(
             children.sparkSession,
