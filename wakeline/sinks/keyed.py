@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import latest_per_key, net
 from wakeline.operators.joins import join_null_safe, split_by_keys
-from wakeline.sinks.table import UNTAGGED, Table
+from wakeline.sinks.table import UNTAGGED, Commit, Table
 from wakeline.sources.schemas import Columns
 
 
@@ -25,14 +25,17 @@ class _MergedByKey(Table):
         commits = self._commits(before)
         if len(commits) < 2:
             return self._visible(self._scan(commits))
-        later = self._scan(commits[1:])
-        revised, untouched = split_by_keys(self._scan(commits[:1]), later, self.keys)
-        return self._visible(untouched).unionByName(self._visible(self._merge(revised.unionByName(later))))
+        revised, untouched = split_by_keys(self._scan(commits[:1]), self._scan(commits[1:]), self.keys)
+        return self._visible(untouched).unionByName(self._visible(self._revised_by(revised, commits[1:])))
 
     def versions(self, probe: DataFrame, before: str | None = None) -> DataFrame:
         """``candidates`` by the whole key, unmerged: each commit's row, delete markers too, with its ``_version``."""
         return self._narrowed(self._commits(before), probe, self.keys)
 
+    def _revised_by(self, rows: DataFrame, later: Sequence[Commit]) -> DataFrame:
+        """Rows of one commit, merged with those of the ``later`` ones."""
+        return self._merge(rows.unionByName(self._scan(later)))
+
     def _may_be_hot(self, on: Sequence[str]) -> bool:
         return not set(self.keys) <= set(on)
 
@@ -85,6 +88,14 @@ class KeyedTable(_MergedByKey):
     def _merge(self, stored: DataFrame) -> DataFrame:
         return latest_per_key(stored, self.keys, [*self.rank, "_version"])
 
+    def _revised_by(self, rows: DataFrame, later: Sequence[Commit]) -> DataFrame:
+        if self.rank:
+            return super()._revised_by(rows, later)
+        # A later row always wins, so the later keys alone tell which rows stay.
+        newer = self._scan(later)
+        staying = join_null_safe(rows, newer.select(*self.keys), self.keys, "left_anti")
+        return staying.unionByName(self._merge(newer) if len(later) > 1 else newer)
+
     def _visible(self, merged: DataFrame) -> DataFrame:
         return super()._visible(merged).where("NOT deleted").drop("deleted")
 
@@ -102,6 +113,10 @@ class Ledger(_MergedByKey):
     def append(self, rows: DataFrame, tag: str = UNTAGGED, batch: DataFrame | None = None) -> DataFrame:
         return super().append(self._merge(rows), tag, batch)
 
+    def append_netted(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
+        """``append`` without a shuffle, for rows that hold each key once and with amounts that aren't all zero."""
+        return super().append(rows, tag)
+
     def replace(self, rows: DataFrame, tag: str = UNTAGGED) -> DataFrame:
         return super().replace(self._merge(rows), tag)
 

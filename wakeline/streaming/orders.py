@@ -66,23 +66,39 @@ class OrderDocuments(ViewJob):
         self.index = self.new_index({"id": "string"}, document)
 
     def revise(self, signed: SignedRows, tag: str) -> None:
+        if tag == SNAPSHOT:
+            self._start_from(signed)
+            return
         concurrently(
             self.spark,
             [
-                lambda: self.items_by_order.append(signed[ITEMS], tag),
-                lambda: self.orders_by_user.append(signed[ORDERS], tag),
+                lambda: self.items_by_order.append(signed[ITEMS], tag, batch=signed[ITEMS]),
+                lambda: self.orders_by_user.append(signed[ORDERS], tag, batch=signed[ORDERS]),
+            ],
+        )
+        # Candidates will do, since an order that is rebuilt without need gets the document it had.
+        with cached(self._touched_orders(signed)) as ids, cached(self.tracked[ORDERS].candidates(ids)) as orders:
+            items, users = concurrently(
+                self.spark,
+                [
+                    lambda: self.items_by_order.candidates(orders.selectExpr("id AS order_id"), ["order_id"]),
+                    lambda: self.tracked[USERS].candidates(orders.selectExpr("user_id AS id")),
+                ],
+            )
+            self.publish(with_deletes(nest_orders(orders, items, users), ids, ["id"], kept=orders), tag)
+
+    def _start_from(self, snapshots: SignedRows) -> None:
+        concurrently(
+            self.spark,
+            [
+                lambda: self.items_by_order.append_netted(snapshots[ITEMS], SNAPSHOT),
+                lambda: self.orders_by_user.append_netted(snapshots[ORDERS], SNAPSHOT),
+                lambda: self.publish(nest_orders(snapshots[ORDERS], snapshots[ITEMS], snapshots[USERS]), SNAPSHOT),
             ],
         )
-        if tag == SNAPSHOT:
-            self.publish(nest_orders(signed[ORDERS], signed[ITEMS], signed[USERS]), tag)
-            return
-        with cached(self._touched_orders(signed)) as touched, cached(self.tracked[ORDERS].lookup(touched)) as orders:
-            items = self.items_by_order.candidates(orders.selectExpr("id AS order_id"), ["order_id"])
-            users = self.tracked[USERS].candidates(orders.selectExpr("user_id AS id"))
-            self.publish(with_deletes(nest_orders(orders, items, users), touched, ["id"], kept=orders), tag)
 
     def _touched_orders(self, signed: SignedRows) -> DataFrame:
-        of_users = self.orders_by_user.lookup(signed[USERS].selectExpr("id AS user_id"), ["user_id"])
+        of_users = self.orders_by_user.candidates(signed[USERS].selectExpr("id AS user_id"), ["user_id"])
         of_items = signed[ITEMS].where("order_id IS NOT NULL").selectExpr("order_id AS id")
         return signed[ORDERS].select("id").union(of_items).union(of_users.select("id")).distinct()
 
