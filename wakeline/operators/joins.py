shop_search_sync_stream: track items and orders once

Symptom: The sync read its largest tables again and again: 27.6 million rows for 2.4 million rows of input.
Evidence: Spend and sales each loaded and revised their own copy of items and orders. A large batch filtered stored rows with one join just before joining them on the same key, steps raced to fill the batch's cache, and the stored indexes were counted for a result that was thrown away.
Fix: Both totals share one stored copy, and rows that are joined next skip the filtering join, in the other views too. The batch is cached before its readers start, and the unused result is no longer built. Existing state with separate copies keeps working.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1590 -> 1310 s, shuffle 4.21 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 19.59 -> 7.44 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6674 -> 6340 s, shuffle 28.01 -> 24.66 GB, spill 0.39 -> 0.00 GB, read 164.91 -> 57.51 GB, longest task 145 -> 155 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1540 -> 1441 s, shuffle 4.14 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 14.54 -> 7.41 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -61,7 +61,12 @@ def _join_salted(
 
 
 def with_keys_of(
-    rows: DataFrame, probe: DataFrame, on: Sequence[str], sorted_by: str | None = None, may_be_hot: bool = True
+    rows: DataFrame,
+    probe: DataFrame,
+    on: Sequence[str],
+    sorted_by: str | None = None,
+    may_be_hot: bool = True,
+    to_join: bool = False,
 ) -> DataFrame:
     """The rows whose key occurs in ``probe``, and perhaps others. All rows of a key go the same way.
 
@@ -69,20 +74,28 @@ def with_keys_of(
     keys, and a larger one those between its least and greatest. A probe's key hashes are broadcast if they fit the
     session's limit. Only beyond that are the rows shuffled, and unless a key is null or hot by the key itself, so that
     grouping or joining them by it takes no second shuffle. Hot keys are looked for only if a key ``may_be_hot``.
+
+    Rows that the caller is about ``to_join`` with the probe are never shuffled here, since that join drops the others.
     """
+
+    def matching(scanned: DataFrame, size: int, null_keys: int) -> DataFrame:
+        if to_join and not _can_broadcast(rows, size):
+            return scanned
+        return _semi_joined(scanned, probe, on, size, null_keys, may_be_hot)
+
     counts = F.count("*"), F.count_if(any_of(map(F.isnull, on)))
     if sorted_by not in on:
-        return _semi_joined(rows, probe, on, *probe.agg(*counts).first(), may_be_hot)
+        return matching(rows, *probe.agg(*counts).first())
     key = F.col(sorted_by)
     size, null_keys, filled, least, greatest = probe.agg(*counts, F.count(key), F.min(key), F.max(key)).first()
     nulls = [key.isNull()] if filled < size else []
     if size > MAX_PUSHED_KEYS:
         in_range = rows.where(any_of([key.between(least, greatest), *nulls]))
-        return _semi_joined(in_range, probe, on, size, null_keys, may_be_hot)
+        return matching(in_range, size, null_keys)
     keys = sorted({value for (value,) in probe.select(key).dropna().collect()}) if filled else []
     lists = [key.isin(keys[start : start + _KEYS_PER_LIST]) for start in range(0, len(keys), _KEYS_PER_LIST)]
     narrowed = rows.where(any_of([*lists, *nulls]))
-    return _semi_joined(narrowed, probe, on, size, null_keys, may_be_hot) if size and len(on) > 1 else narrowed
+    return matching(narrowed, size, null_keys) if size and len(on) > 1 else narrowed
 
 
 def split_by_keys(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -28,9 +28,9 @@ class _MergedByKey(Table):
         revised, untouched = split_by_keys(self._scan(commits[:1]), self._scan(commits[1:]), self.keys)
         return self._visible(untouched).unionByName(self._visible(self._revised_by(revised, commits[1:])))
 
-    def versions(self, probe: DataFrame, before: str | None = None) -> DataFrame:
+    def versions(self, probe: DataFrame, before: str | None = None, to_join: bool = False) -> DataFrame:
         """``candidates`` by the whole key, unmerged: each commit's row, delete markers too, with its ``_version``."""
-        return self._narrowed(self._commits(before), probe, self.keys)
+        return self._narrowed(self._commits(before), probe, self.keys, to_join=to_join)
 
     def _revised_by(self, rows: DataFrame, later: Sequence[Commit]) -> DataFrame:
         """Rows of one commit, merged with those of the ``later`` ones."""
@@ -110,6 +110,10 @@ class Ledger(_MergedByKey):
     def measures(self) -> list[str]:
         return [name for name in self.columns if name not in self.keys]
 
+    def amounts_to_join(self, probe: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
+        """``candidates`` for a join with ``probe`` whose result is summed anyway: each commit's amounts, unmerged."""
+        return self._visible(self._narrowed(self._commits(before), probe, on, to_join=True))
+
     def append(self, rows: DataFrame, tag: str = UNTAGGED, batch: DataFrame | None = None) -> DataFrame:
         return super().append(self._merge(rows), tag, batch)
 

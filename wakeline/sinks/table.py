@@ -100,14 +100,20 @@ class Table:
         return self._visible(self._scan(self._commits(before)))
 
     def candidates(
-        self, probe: DataFrame, on: Sequence[str], before: str | None = None, where: Column | None = None
+        self,
+        probe: DataFrame,
+        on: Sequence[str],
+        before: str | None = None,
+        where: Column | None = None,
+        to_join: bool = False,
     ) -> DataFrame:
         """The rows that match a row of a stored or cached ``probe`` in the columns ``on``, and perhaps some others.
 
         ``where`` is applied in the scan. If it holds for a version of a row, it must hold for all later ones.
+        ``to_join`` is as in ``with_keys_of``, but rows that have to be merged are always narrowed first.
         """
         commits = self._commits(before)
-        stored = self._narrowed(commits, probe, on, where)
+        stored = self._narrowed(commits, probe, on, where, to_join and len(commits) == 1)
         return self._visible(self._merge(stored) if len(commits) > 1 else stored)
 
     def lookup(self, probe: DataFrame, on: Sequence[str], before: str | None = None) -> DataFrame:
@@ -197,7 +203,12 @@ class Table:
         return reduce(DataFrame.unionByName, scans)
 
     def _narrowed(
-        self, commits: Sequence[Commit], probe: DataFrame, on: Sequence[str], where: Column | None = None
+        self,
+        commits: Sequence[Commit],
+        probe: DataFrame,
+        on: Sequence[str],
+        where: Column | None = None,
+        to_join: bool = False,
     ) -> DataFrame:
         buckets = None
         if self.sorted_by in on and any(commit.buckets > 1 for commit in commits):
@@ -208,7 +219,7 @@ class Table:
         if self.time_column in on:
             (hours,) = probe.agg(F.collect_set(self._hour())).first()
             stored = stored.where(F.col("_hour").isin(hours))
-        return with_keys_of(stored, probe, list(on), self.sorted_by, self._may_be_hot(on))
+        return with_keys_of(stored, probe, list(on), self.sorted_by, self._may_be_hot(on), to_join)
 
     def _may_be_hot(self, on: Sequence[str]) -> bool:
         """Whether any number of stored rows can be equal in the columns ``on``."""

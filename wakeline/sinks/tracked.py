@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.changelog import as_writes, signed_rows
@@ -13,17 +13,20 @@ from wakeline.sources.schemas import SourceTable, pick, struct_of
 
 SNAPSHOT = "snapshot"
 
+_KEY = ["id", "has_id"]
+
 
 class TrackedTable:
-    """The current rows of a source table, narrowed to ``fields``.
+    """The current rows of a source table, narrowed to the fields that one or more ``readers`` name.
 
     What a change replaces is looked up here rather than taken from its ``old_row``, so changes may arrive late, twice
     or not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: SourceTable, fields: Sequence[str]):
-        self.fields = list(fields)
-        typed = pick(table.fields, fields)
+    def __init__(self, spark: SparkSession, path: str, table: SourceTable, *readers: Sequence[str]):
+        typed = pick(table.fields, [name for fields in readers for name in fields])
+        self.fields = list(typed)
+        self._readers = readers
         columns = {"id": "string", "seq": "bigint", **typed, "replaced": struct_of({"seq": "bigint", **typed})}
         self._rows = KeyedTable(spark, path, columns, ["id"], rank=["seq"], sorted_by="id")
 
@@ -36,8 +39,8 @@ class TrackedTable:
     def read(self, before: str | None = None) -> DataFrame:
         return self._rows.read(before).select("id", *self.fields)
 
-    def candidates(self, ids: DataFrame, before: str | None = None) -> DataFrame:
-        return self._rows.candidates(ids, ["id"], before).select("id", *self.fields)
+    def candidates(self, ids: DataFrame, before: str | None = None, to_join: bool = False) -> DataFrame:
+        return self._rows.candidates(ids, ["id"], before, to_join=to_join).select("id", *self.fields)
 
     def lookup(self, ids: DataFrame, before: str | None = None) -> DataFrame:
         return self._rows.lookup(ids, ["id"], before).select("id", *self.fields)
@@ -52,17 +55,31 @@ class TrackedTable:
 
         Returns those records, each with ``deleted`` and the row that it ``replaced``, if any.
         """
-        version = F.struct("seq", "deleted", *self.fields)
-        incoming = as_writes(changes).select("id", version.alias("new"))
-        stored = self._rows.versions(changes, before=tag).select("id", version.alias("old"))
-        both = incoming.unionByName(stored, allowMissingColumns=True)
-        newest = both.groupBy("id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        incoming = _keyed(as_writes(changes)).groupBy(*_KEY).agg(self._newest().alias("new"))
+        stored = _keyed(self._rows.versions(changes, before=tag, to_join=True))
+        # The changes are already sorted by key, and stored rows take far more room in a broadcast than on disk.
+        both = incoming.join(stored.hint("merge"), _KEY, "left")
+        newest = both.groupBy(*_KEY).agg(F.first("new").alias("new"), self._newest().alias("old"))
         replaced = F.when(~F.col("old.deleted"), F.col("old").dropFields("deleted"))
         fresh = newest.where("new IS NOT NULL AND (old.seq IS NULL OR old.seq < new.seq)")
-        return self._rows.append(fresh.select("id", "new.*", replaced.alias("replaced")), tag, batch=changes)
+        records = fresh.select(F.expr("IF(has_id, id, NULL) AS id"), "new.*", replaced.alias("replaced"))
+        return self._rows.append(records, tag, batch=changes)
 
     def apply(self, changes: DataFrame, tag: str) -> DataFrame:
         """``merge`` the changes, and return the rows that left, with ``weight`` -1, and those that came, with 1."""
         before = F.when(F.isnotnull("replaced"), F.struct("id", *[f"replaced.{name}" for name in self.fields]))
         after = F.when(~F.col("deleted"), F.struct("id", *self.fields))
         return signed_rows(self.merge(changes, tag), before, after, keep=[])
+
+    def _newest(self) -> Column:
+        """An aggregate: the version with the highest ``seq``. Each reader's own fields break a tie for that reader."""
+        values = {}
+        for fields in self._readers:
+            names = ["seq", "deleted", *fields]
+            values |= {name: F.max(F.struct(*names))[name].alias(name) for name in names}
+        return F.struct(*values.values())
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Make a null id a value. Unlike a null-safe join, this lets a join share its shuffle with aggregates."""
+    return rows.withColumns({"id": F.coalesce("id", F.lit("")), "has_id": F.isnotnull("id")})

@@ -112,16 +112,17 @@ class ChangingJoin:
         """The join's signed measures, given the children's signed measures and the parents' signed rows.
 
         Changed children meet the parents as they were, and changed parents meet the children as they are now, so a
-        pair that changed on both sides counts once.
+        pair that changed on both sides counts once. A pair's measures may come in several rows, which are to be summed.
         """
         key = self.foreign_key
         changed_children = self.children.append(children, tag, batch=children)
         changed_parents = parents.withColumnRenamed("id", key)
+        parent_ids = changed_children.selectExpr(f"{key} AS id")
         old_parents, old_children = concurrently(
             children.sparkSession,
             [
-                lambda: self.parents.candidates(changed_children.selectExpr(f"{key} AS id"), before=tag),
-                lambda: self.children.candidates(changed_parents, [key], before=tag),
+                lambda: self.parents.candidates(parent_ids, before=tag, to_join=True),
+                lambda: self.children.amounts_to_join(changed_parents, [key], before=tag),
             ],
         )
         # A parent may be hot through its stored children alone, if it is the parent that changed.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,13 +13,14 @@ from wakeline.functions.documents import NULL_KEY, from_document
 from wakeline.session import concurrently
 from wakeline.sinks.bulk import BulkLimits, BulkSender, Retry
 from wakeline.sinks.indexes import ITEMS_MIRROR, USERS_MIRROR
+from wakeline.sinks.tracked import TrackedTable
 from wakeline.sinks.transports import record_in
 from wakeline.sources.schemas import ITEMS, ORDERS, ROW_TIMES, USERS, ddl, pick
 from wakeline.storage import cached, new_folder
 from wakeline.streaming.handover import TableJob
-from wakeline.streaming.incremental import as_one_stream, part_of
+from wakeline.streaming.incremental import SignedRows, ViewJob, as_one_stream, part_of
 from wakeline.streaming.mirrors import ORDER_ITEMS_MIRROR_SQL, USERS_MIRROR_SQL, OrderItemsMirror, UsersMirror
-from wakeline.streaming.totals import PRODUCT_SALES_SQL, USER_SPEND_SQL, ProductSales, UserSpend
+from wakeline.streaming.totals import PRODUCT_SALES_SQL, USER_SPEND_SQL, LineTotals, ProductSales, UserSpend
 
 _INPUTS = {USERS: USERS_MIRROR.fields, ORDERS: ("user_id",), ITEMS: ITEMS_MIRROR.fields}
 _DOCUMENT_FIELDS = {
@@ -30,12 +32,32 @@ _DOCUMENT_FIELDS = {
 }
 
 
+@dataclass(kw_only=True)
+class _SharedTables(ViewJob):
+    """Tracks order items and orders once for several ``views``, and hands each of them the signed rows."""
+
+    name = "shared_tables"
+
+    views: Sequence[LineTotals]
+
+    def __post_init__(self) -> None:
+        self.tracked = {}
+        for table in (ITEMS, ORDERS):
+            readers = [view.inputs[table] for view in self.views]
+            self.tracked[table] = TrackedTable(self.spark, f"{self.state}/{table.name}", table, *readers)
+        for view in self.views:
+            view.tracked, view.lines.parents = self.tracked, self.tracked[ORDERS]
+
+    def revise(self, signed: SignedRows, tag: str) -> None:
+        concurrently(self.spark, [partial(view.revise, signed, tag) for view in self.views])
+
+
 @dataclass(kw_only=True)
 class ShopSearchSync(TableJob):
     """Keeps the indexes of users, order items, spend per user and sales per product current together.
 
     The four share one stream and one checkpoint, so each log is read once, and a batch counts as done only when all of
-    its documents are stored and delivered.
+    its documents are stored and delivered. Spend and sales also share their stored order items and orders.
     """
 
     name = "shop_search_sync"
@@ -57,19 +79,24 @@ class ShopSearchSync(TableJob):
             UserSpend(*places, sender=sender, index_name=self.spend_index),
             ProductSales(*places, sender=sender, index_name=self.sales_index),
         ]
+        # Views that have already stored tables of their own carry on from those.
+        apart = any(view.tracked[ITEMS].exists() for view in self.views)
+        self.trackers = self.views if apart else [_SharedTables(*places, views=self.views)]
 
     def prepare(self) -> None:
         records = {table: self.first_records(table, fields) for table, fields in _INPUTS.items()}
         loads = [partial(job.load, records[job.mirror.table]) for job in self.mirrors]
-        concurrently(self.spark, [*loads, *[partial(view.load, records) for view in self.views]])
+        concurrently(self.spark, [*loads, *[partial(tracker.load, records) for tracker in self.trackers]])
 
     def stream(self) -> DataFrame:
         return as_one_stream({table: self.later_records(table, fields) for table, fields in _INPUTS.items()})
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
+            # Steps that start together on an empty cache would each read the logs.
+            batch.count()
             steps = [partial(job.apply, part_of(batch, job.mirror.table), tag) for job in self.mirrors]
-            concurrently(self.spark, [*steps, *[partial(view.follow, batch, tag) for view in self.views]])
+            concurrently(self.spark, [*steps, *[partial(tracker.follow, batch, tag) for tracker in self.trackers]])
 
     def result(self) -> DataFrame:
         indexes = (
@@ -79,6 +106,13 @@ class ShopSearchSync(TableJob):
         return decoded_documents(reduce(DataFrame.union, indexes))
 
 
+class _RecordedSync(ShopSearchSync):
+    """A sync to a stand-in cluster, whose result is what that cluster has accepted."""
+
+    def result(self) -> DataFrame:
+        return decoded_documents(self.sender.transport.documents(self.spark))
+
+
 def decoded_documents(documents: DataFrame) -> DataFrame:
     """Documents of the four indexes as rows, in which the other indexes' fields are null."""
     return documents.select("index_name", "doc_id", F.inline(F.array(from_document("doc", ddl(_DOCUMENT_FIELDS)))))
@@ -89,8 +123,7 @@ def shop_search_sync_stream(spark: SparkSession, data_dir: str, *, limits: BulkL
     cluster = record_in(spark, new_folder(spark, "cluster"), refuse_one_in=7)
     # The stand-in recovers at once, so there is nothing to wait for.
     sender = BulkSender(cluster, limits=limits or BulkLimits(), retry=Retry(first_pause=0))
-    ShopSearchSync.run_once(spark, data_dir, sender=sender)
-    return decoded_documents(cluster.documents(spark))
+    return _RecordedSync.run_once(spark, data_dir, sender=sender)
 
 
 # A null key and the key that stands for it each have a row here, of which a search cluster holds one.
