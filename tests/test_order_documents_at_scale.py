@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from tests.odd_shop import change, write_tables
-from tests.support import assert_matches_sql, rows_moved_by
+from tests.support import assert_matches_sql, rows_moved_by, rows_read_by, tuples
 from tests.test_sync_at_scale import NO_BROADCASTS
 from tests.test_views_at_scale import job_in, large_shop
 from wakeline.session import configured
+from wakeline.sources.schemas import USERS
 from wakeline.streaming.orders import ORDER_DOCUMENTS_SQL, OrderDocuments
 
 ITEMS, ORDERS = 9000, 3000
@@ -36,3 +37,41 @@ def test_revised_documents_are_read_without_regrouping_the_index(spark, tmp_path
         result = job_in(spark, tmp_path, OrderDocuments).catch_up()
         assert_matches_sql(result, tmp_path, ORDER_DOCUMENTS_SQL)
     assert "Aggregate" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_orders_of_renamed_users_are_found_in_one_scan_that_splits_a_hot_user(spark, tmp_path):
+    job, count = job_in(spark, tmp_path, OrderDocuments), 40_000
+    orders = spark.range(0, count, 1, 8).selectExpr("md5(string(id)) AS id", "IF(id % 4 = 0, id, 0) AS user_id")
+    job.orders_by_user.append_netted(orders.selectExpr("*", "1 AS weight"))
+    signed = {table: rows.read() for table, rows in job.tracked.items()}
+    signed[USERS] = job.tracked[USERS].load(spark.range(1000).selectExpr("id", "1 AS seq", "'u' AS op", "'x' AS name"))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+
+    def find() -> None:
+        touched = job._touched_orders(signed, "next")
+        assert len(touched.collect()) == 30_250
+        assert "skew=true" in touched._jdf.queryExecution().executedPlan().toString()
+
+    with configured(spark, {**NO_BROADCASTS, **small_tasks}):
+        assert rows_read_by(spark, find) < 1.2 * count
+
+
+def test_a_rename_reaches_orders_that_change_hands_and_revives_none(spark, tmp_path):
+    owners = {"kept": "a", "moved": "a", "gone": "a", "unowned": None}
+    snapshots = {
+        "shop_users": [{"id": "a", "name": "first"}],
+        "shop_orders": [{"id": key, "user_id": user} for key, user in owners.items()],
+        "shop_order_items": [],
+    }
+    moves = [change(1, "u", "moved", user_id="b"), change(2, "d", "gone"), change(3, "c", "new", user_id="a")]
+    write_tables(tmp_path, {**snapshots, "order_changes": moves * 2, "user_changes": [change(4, "c", "b", name="b")]})
+    job = job_in(spark, tmp_path, OrderDocuments)
+    job.catch_up()
+    renames = [change(5, "u", "a", name="second"), change(6, "c", None, name="nobody")]
+    write_tables(tmp_path, {"user_changes": renames * 2}, part=1)
+    names = dict(tuples(job.catch_up(), "id", "user_name"))
+    assert names == {"kept": "second", "moved": "b", "new": "second", "unowned": None}

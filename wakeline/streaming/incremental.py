order_documents_stream: find touched orders in one pass

Symptom: A large batch scanned all orders by user twice, and read parts of the change logs and of the touched orders more than once.
Evidence: The lookup for renamed users made a 615,000-row pass just to find hot users and then scanned the same rows again. Concurrent lookups each filled the same empty caches.
Fix: Renamed users are semi-joined once with their earlier orders, and adaptive execution splits a hot user. Each cache is filled before a second reader starts, the batch's cache in the other views too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 1114 s, shuffle 2.75 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 8.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 3461 -> 3472 s, shuffle 18.77 -> 18.29 GB, spill 4.09 -> 4.09 GB, read 102.64 -> 54.67 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1145 -> 1150 s, shuffle 2.68 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 9.69 -> 8.27 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -76,6 +76,8 @@ class ViewJob(TableJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
+            # Steps that start together on an empty cache would each read the logs.
+            batch.count()
             self.follow(batch, tag)
 
     def follow(self, batch: DataFrame, tag: str) -> None:

@@ -77,14 +77,10 @@ class OrderDocuments(ViewJob):
             ],
         )
         # Candidates will do, since an order that is rebuilt without need gets the document it had.
-        with cached(self._touched_orders(signed)) as ids, cached(self.tracked[ORDERS].candidates(ids)) as orders:
-            items, users = concurrently(
-                self.spark,
-                [
-                    lambda: self.items_by_order.candidates(orders.selectExpr("id AS order_id"), ["order_id"]),
-                    lambda: self.tracked[USERS].candidates(orders.selectExpr("user_id AS id")),
-                ],
-            )
+        with cached(self._touched_orders(signed, tag)) as ids, cached(self.tracked[ORDERS].candidates(ids)) as orders:
+            # The first lookup fills the cache. Side by side, both would compute the orders.
+            users = self.tracked[USERS].candidates(orders.selectExpr("user_id AS id"))
+            items = self.items_by_order.candidates(orders.selectExpr("id AS order_id"), ["order_id"])
             self.publish(with_deletes(nest_orders(orders, items, users), ids, ["id"], kept=orders), tag)
 
     def _start_from(self, snapshots: SignedRows) -> None:
@@ -97,8 +93,12 @@ class OrderDocuments(ViewJob):
             ],
         )
 
-    def _touched_orders(self, signed: SignedRows) -> DataFrame:
-        of_users = self.orders_by_user.candidates(signed[USERS].selectExpr("id AS user_id"), ["user_id"])
+    def _touched_orders(self, signed: SignedRows, tag: str) -> DataFrame:
+        """The ids to rebuild. An order that changes hands is a signed row, so users' earlier orders are enough."""
+        renamed = signed[USERS].selectExpr("id AS user_id")
+        earlier = self.orders_by_user.amounts_to_join(renamed, ["user_id"], before=tag)
+        # Nothing is grouped by user after this join, so adaptive execution is free to split a hot user's orders.
+        of_users = earlier.join(renamed, "user_id", "left_semi")
         of_items = signed[ITEMS].where("order_id IS NOT NULL").selectExpr("order_id AS id")
         return signed[ORDERS].select("id").union(of_items).union(of_users.select("id")).distinct()
 
