@@ -27,7 +27,6 @@ from wakeline.operators.folds import (
     last_reading,
     steps_to_zero,
 )
-from wakeline.operators.joins import join_null_safe
 from wakeline.operators.schemaless import stamp_objects
 from wakeline.session import concurrently
 from wakeline.sinks.index import DocumentIndex
@@ -41,6 +40,7 @@ from wakeline.sources.schemas import (
     MESSAGE_ORDER,
     METRIC_EVENT,
     SERIES,
+    conform,
     pick,
     struct_of,
 )
@@ -90,32 +90,37 @@ class WindowFold(MetricJob):
         decoded = read_messages(spread(batch), METRIC_EVENT, self.json_format).drop("msg_key")
         with cached(in_windows(decoded, self.window_seconds)) as messages:
             events = messages.where("is_object AND value IS NOT NULL")
-            touched, arrived, _ = concurrently(
+            # This write fills the cache. Started together with it, the others would decode the messages again.
+            self.readings.append(events, tag)
+            touched, _ = concurrently(
                 self.spark,
                 [
                     lambda: self.openers.append(_first_per_window(events), tag),
-                    lambda: self.readings.append(events, tag),
                     lambda: self.quarantine.add(messages.where("NOT is_object"), tag),
                 ],
             )
-        # Folding a few untouched windows again costs less than an exact join, which a hot window would skew.
-        earlier = self.readings.candidates(touched, WINDOW_KEY, before=tag)
-        with cached(arrived.unionByName(earlier).distinct()) as readings, cached(fold_steps(readings)) as steps:
-            concurrently(
-                self.spark,
-                [
-                    lambda: self.index.write(self._documents(steps, touched, tag), tag),
-                    lambda: self.zero_steps.replace_groups(touched, WINDOW_KEY, steps_to_zero(steps), tag),
-                ],
-            )
+            # Folding a few untouched windows again costs less than an exact join, which a hot window would skew.
+            earlier = self.readings.candidates(touched, WINDOW_KEY, before=tag)
+            readings = earlier.unionByName(conform(events, self.readings.columns)).distinct()
+            with cached(readings), cached(fold_steps(readings)) as steps:
+                # Planning the fold has filled the cache of readings, so the messages can make room for the steps.
+                messages.unpersist()
+                self.zero_steps.replace_groups(touched, WINDOW_KEY, steps_to_zero(steps), tag)
+                self.index.write(self._documents(steps, touched, tag), tag)
 
     def result(self) -> DataFrame:
         return self.index.read()
 
     def _documents(self, steps: DataFrame, touched: DataFrame, tag: str) -> DataFrame:
         folds = steps.groupBy(*WINDOW_KEY).agg(F.max_by("accumulator", "step_no").cast("bigint").alias("value"))
-        openers = _first_per_window(touched.unionByName(self.openers.lookup(touched, WINDOW_KEY, before=tag)))
-        folded = parse_messages(join_null_safe(openers, folds, WINDOW_KEY)).withColumns(
+        openers = touched.unionByName(self.openers.lookup(touched, WINDOW_KEY, before=tag))
+        firsts = openers.select(*WINDOW_KEY, F.struct(*MESSAGE_ORDER, *_OPENER).alias("first"))
+        # One aggregate picks each window's first message and gives it its fold, so payloads are shuffled once.
+        # A window has about one row per batch here, so reducing before the shuffle would only add a sort.
+        both = firsts.unionByName(folds, allowMissingColumns=True).repartition(*WINDOW_KEY)
+        windows = both.groupBy(*WINDOW_KEY).agg(F.min("first").alias("first"), F.max("value").alias("value"))
+        opened = windows.where(F.isnotnull("first")).select(*WINDOW_KEY, "first.*", "value")
+        folded = parse_messages(opened).withColumns(
             {
                 "members": json.with_integer("members", "value", F.col("value")),
                 "window_end": plus_seconds("window_start", self.window_seconds),
